@@ -21,7 +21,7 @@ from lakeload.functions.lines import has_line_break
 
 # All quantifiers are possessive: matching is linear and needs no stack, however long the line.
 _QUOTED_BODY = r'(?:[^"]++|"")*+"'
-_RAW_FIELD = rf'(?:"{_QUOTED_BODY}|[^,]*+)'
+_RAW_FIELD = rf'(?>"{_QUOTED_BODY}|[^,]*+)'
 _QUOTED_FIELD_OR_REST = rf'"(?:(?<![^,]"){_QUOTED_BODY}(?=,)|(?s:.*+))'
 
 

@@ -22,8 +22,8 @@ PREFIXES = ("36", "37", "38", "39", "40")
 def load_responses(lake: Lake, source_root: str, prefixes: Sequence[str] = PREFIXES) -> list[Row]:
     """Replace the response table by all sound batches together, and return the status of each batch.
 
-    A batch without files, or in which no response has one of the six fields, is reported and skipped. Malformed
-    lines are counted and left out. The JSON is parsed once and the table is written once.
+    A batch without files, or in which no response has one of the six fields, is reported and skipped; if all
+    are, the table stays as it is. Malformed lines are counted and left out. The JSON is parsed only once.
     """
     table = lake.responses().create()
     batches, lines = read_by_prefix(lake.spark, source_root, prefixes)
@@ -32,5 +32,6 @@ def load_responses(lake: Lake, source_root: str, prefixes: Sequence[str] = PREFI
     for status in statuses:
         log.log(logging.INFO if status.status == LOADED else logging.WARNING, "response batch %s", status.asDict())
     sound = [status.prefix for status in statuses if status.status == LOADED]
-    table.overwrite(flatten(well_formed(parsed.where(F.col("prefix").isin(sound)))))
+    if sound:
+        table.overwrite(flatten(well_formed(parsed.where(F.col("prefix").isin(sound)))))
     return statuses

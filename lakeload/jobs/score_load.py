@@ -46,16 +46,22 @@ class LoadReport:
     row_count: int
 
 
-def load_by_path(lake: Lake, *sources: str) -> LoadReport:
-    """Merge the deliveries at or below ``sources`` into the score table at its path, and publish its manifest."""
+def load_by_path(lake: Lake, *sources: str, truncate: bool = False) -> LoadReport:
+    """Merge the deliveries at or below ``sources`` into the score table at its path, and publish its manifest.
+
+    With ``truncate`` the table is emptied first, once the sources are known to exist.
+    """
+    deliveries = find_deliveries(lake.spark, *sources)
     table = lake.scores_by_path().create()
+    if truncate:
+        table.truncate()
 
     def merge(accepted: DataFrame) -> set[Partition]:
         written = merge_into(table, accepted, order_by=FILE_ORDER)
         publish_manifest(table, written)
         return written
 
-    return _report(table, *take_in(lake, find_deliveries(lake.spark, *sources), merge))
+    return _report(table, *take_in(lake, deliveries, merge))
 
 
 def load_by_name(lake: Lake, *sources: str, monthly: bool = False) -> LoadReport:

@@ -63,7 +63,6 @@ def output_path(path: str) -> str:
 def log_progress(item: ScrubbedFile) -> None:
     counts = len(item.kept.names), item.record_count, item.malformed_count
     log.info("%s: %d columns kept, %d records written, %d malformed lines left out", item.output, *counts)
-    log.debug("%s: kept %s", item.output, item.kept.text)
 
 
 def scrub(
@@ -144,6 +143,7 @@ def _scrub_group(
 ) -> list[ScrubbedFile]:
     """Scrub deliveries that share a header in one pass without a shuffle, counting their lines on the way."""
     kept = deny.kept_header(deliveries[0].header)
+    log.info("keeping in %s and %d files like it: %s", deliveries[0].path, len(deliveries) - 1, kept.text)
     observation = Observation()
     counters = [
         F.expr(f"count_if(file_id = {file_id} AND kind = '{kind}') AS {kind}_{file_id}")
@@ -157,7 +157,7 @@ def _scrub_group(
         counts = observation.get
         for file_id, item in enumerate(deliveries):
             staged, output = f"{staging}/file_id={file_id}", outputs[item]
-            complete_folder(storage, staged, kept, item.received_at, item.sequence)
+            complete_folder(storage, staged, kept, item.arrival)
             storage.move(staged, output)
             storage.write_text(f"{output}/{FINISHED_MARK}", "")
             records, malformed = counts[f"{RECORD}_{file_id}"], counts[f"{MALFORMED}_{file_id}"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -28,20 +27,19 @@ def repair_keys(table: LakeTable, prefer: Sequence[str], quarantine_path: str) -
     """Keep one row per key, the greatest by ``prefer``, and move all other rows to quarantine. Sound partitions are
     not written; the others are returned.
 
-    Removed rows are stored before the table changes, under a fingerprint of the files they came from. A repair that
-    is stopped in between and run again therefore neither loses nor doubles them.
+    Removed rows are stored before the table changes, apart by the file they came from. A repair that is stopped at
+    any point and run again therefore neither loses nor doubles them.
     """
     unsound = unsound_partitions(table)
     if not unsound:
         return unsound
-    stored = table.read_partitions(unsound)
     # A row's place on storage tells exact copies apart.
-    rows = stored.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("source_file"), "_metadata.row_index")
+    rows = table.read_partitions(unsound).withColumn("_place", place)
     kept = checkpoint(greatest_per_key(rows.where(has_key(table.keys)), table.keys, prefer))
     kept_places = kept.select(*map(column, table.keys), F.col("_place").alias("_kept"))
     removed = look_up(rows, kept_places, table.keys).where(~F.col("_place").eqNullSafe(F.col("_kept")))
-    fingerprint = hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()
-    set_aside(table.conform(removed).withColumn("repair", F.lit(f"files-{fingerprint[:16]}")), quarantine_path, "repair")
+    set_aside(removed.select(*map(column, table.schema.names), "_place.source_file"), quarantine_path, "source_file")
 
     still_filled = table.partitions_of(kept)
     table.overwrite_partitions(kept, still_filled)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakeload.lake import SCORE_SCHEMA, Lake
-from lakeload.operators.attributes import attribute_names, wide_scores
-from lakeload.operators.merge import merge_into
+from lakeload.functions.names import quote_name
+from lakeload.lake import MEMBER, SCORE, SCORE_KEY, SCORE_SCHEMA, TRADE_DATE, Lake
+from lakeload.operators.attributes import attribute_names, latest_attributes
+from lakeload.operators.merge import upsert
+from lakeload.session import checkpoint
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
 from lakeload.sources.manifest import data_files
 from lakeload.sources.table import LakeTable
@@ -14,24 +19,37 @@ from lakeload.sources.table import LakeTable
 WIDE_SCORES = "credit_attributes"
 
 
-def load_wide(lake: Lake, source: str) -> LakeTable:
-    """Merge the deliveries at or below ``source``; per key, the last line of the last file sets every column.
-
-    The table keeps the attributes it has and gains those that are new; rows stored earlier read as null there.
-    """
-    feed = read_deliveries(lake.spark, find_deliveries(lake.spark, source))
-    names = sorted({*stored_attributes(lake), *attribute_names(feed)})
-    schema = StructType([*SCORE_SCHEMA, *(StructField(name, DoubleType()) for name in names)])
-    table = lake.scores_by_path(WIDE_SCORES, schema).create()
-    merge_into(table, wide_scores(feed, names))
-    return table
+def wide_table(lake: Lake, attributes: Sequence[str]) -> LakeTable:
+    """The wide table as seen with the columns ``attributes``. Partitions stored without one read as null there."""
+    numbers = (StructField(name, DoubleType()) for name in attributes)
+    schema = StructType([SCORE_SCHEMA[MEMBER], SCORE_SCHEMA[SCORE], *numbers, SCORE_SCHEMA[TRADE_DATE]])
+    return lake.scores_by_path(WIDE_SCORES, schema)
 
 
 def stored_attributes(lake: Lake) -> list[str]:
     """The attributes in the wide table. A partition is written as a whole, so one file of each tells its columns."""
-    table = lake.scores_by_path(WIDE_SCORES)
+    table = wide_table(lake, [])
     if not table.partitions():
         return []
-    one_each = data_files(table).groupBy(table.partition_column).agg({"file_path": "min"}).collect()
+    one_each = data_files(table).groupBy(table.partition_column).agg(F.min("file_path")).collect()
     columns = lake.spark.read.parquet(*(path for _, path in one_each), mergeSchema=True).columns
-    return [name for name in columns if name not in SCORE_SCHEMA.names]
+    return sorted(set(columns) - set(SCORE_SCHEMA.names))
+
+
+def load_wide(lake: Lake, *sources: str) -> LakeTable:
+    """Merge the deliveries at or below ``sources``; per key, the last line of the last file sets every column.
+
+    The table keeps the attributes it has and gains those that are new. They go through the merge as one array.
+    """
+    feed = read_deliveries(lake.spark, find_deliveries(lake.spark, *sources))
+    names = sorted({*stored_attributes(lake), *attribute_names(feed)})
+    table = wide_table(lake, names).create()
+    columns = list(map(quote_name, names))
+
+    merged = checkpoint(latest_attributes(feed, names))
+    if folders := table.folders(table.partitions_of(merged)):
+        stored = table.read_paths(folders).selectExpr(*SCORE_KEY, SCORE, f"array({', '.join(columns)}) AS numbers")
+        merged = upsert(stored, merged, SCORE_KEY)
+    unpacked = (f"numbers[{slot}] AS {name}" for slot, name in enumerate(columns))
+    table.overwrite_partitions(merged.selectExpr(*SCORE_KEY, SCORE, *unpacked))
+    return table

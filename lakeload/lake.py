@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from lakeload.sources import catalog
+from lakeload.sources.storage import Storage
 from lakeload.sources.table import LakeTable
 
 # The names under which the lake's readers know its database and tables.
@@ -54,8 +56,13 @@ class Lake:
     root: str
     database: str = DATABASE
 
+    @cached_property
+    def _qualified_root(self) -> str:
+        """The catalog would resolve a relative path against its own folder, and the writers against another."""
+        return Storage(self.spark, self.root).qualified(self.root).rstrip("/")
+
     def path(self, *names: str) -> str:
-        return "/".join((self.root.rstrip("/"), *names))
+        return "/".join((self._qualified_root, *names))
 
     def quarantine_path(self, name: str) -> str:
         """Where a job sets aside what it cannot accept."""
@@ -63,7 +70,7 @@ class Lake:
 
     def catalog_name(self, table: str) -> str:
         """The qualified name of ``table``; the database is created if absent."""
-        catalog.create_database(self.spark, self.database, self.root)
+        catalog.create_database(self.spark, self.database, self.path())
         return f"{self.database}.{table}"
 
     def scores_by_path(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakeload.functions.conversions import is_empty_field, plain_number
 from lakeload.functions.csv_text import raw_fields
 from lakeload.functions.evaluation import once
-from lakeload.functions.names import quote_name
 from lakeload.functions.times import month_of
 from lakeload.lake import SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.keys import greatest_per_key, has_key
@@ -65,15 +64,13 @@ def _cells(records: DataFrame, *keep: str) -> DataFrame:
     return field_rows(records, *keep, "slots").withColumn("slot", F.get("slots", "index")).drop("slots")
 
 
-def wide_scores(feed: BureauFeed, names: Sequence[str]) -> DataFrame:
-    """One row per key with its score and a double column for each of ``names``, all from the last line of the last
-    file that holds the key. Lines are shuffled as text, which is smaller, and only the winners are converted."""
+def latest_attributes(feed: BureauFeed, names: Sequence[str]) -> DataFrame:
+    """One row per key with its score and the ``numbers`` of ``names``, all from the last line of the last file that
+    holds the key. Lines are shuffled as text, which is smaller, and only the winners are converted."""
     order = (*FILE_ORDER, "line_id")
     keyed = scored_records(feed).where(has_key(SCORE_KEY)).select(*SCORE_KEY, *order, SCORE, "line_text")
     winners = greatest_per_key(keyed, SCORE_KEY, order).drop("received_at")
-    numbers = with_numbers(feed.with_files(winners, positions=attribute_positions(names)), *SCORE_KEY, SCORE)
-    columns = (f"numbers[{slot}] AS {quote_name(name)}" for slot, name in enumerate(names))
-    return numbers.selectExpr(*SCORE_KEY, SCORE, *columns)
+    return with_numbers(feed.with_files(winners, positions=attribute_positions(names)), *SCORE_KEY, SCORE)
 
 
 def profile_attributes(feed: BureauFeed) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.lake import HIGHEST_SCORE, LOWEST_SCORE, SCORE, TRADE_DATE
+from lakeload.lake import HIGHEST_SCORE, LOWEST_SCORE, SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.attributes import attribute_names, attribute_positions, with_numbers
 from lakeload.operators.score_lines import scored_records
 from lakeload.sources.feed import BureauFeed
@@ -24,6 +24,8 @@ RIDGE_PENALTY = 20.0
 # Amounts beyond e ** 50 carry no further information, and must not become infinite.
 _LARGEST_FEATURE = 50.0
 
+_LINE = ("line_id", *SCORE_KEY, "actual_score")
+
 
 def _feature(number: Column) -> Column:
     """A signed logarithm puts counts and balances on one scale; an unknown attribute counts as its usual zero."""
@@ -31,10 +33,10 @@ def _feature(number: Column) -> Column:
 
 
 def _examples(feed: BureauFeed, attributes: Sequence[str], wanted: Column) -> DataFrame:
-    """``line_id``, ``actual_score`` (null unless within the model's range) and ``features`` of the wanted records."""
+    """The wanted records with their ``features`` and ``actual_score``, which is null unless it is in range."""
     records = scored_records(feed, positions=attribute_positions(attributes))
     actual = F.when(F.col(SCORE).between(LOWEST_SCORE, HIGHEST_SCORE), F.col(SCORE))
-    numbers = with_numbers(records.withColumn("actual_score", actual).where(wanted), "line_id", "actual_score")
+    numbers = with_numbers(records.withColumn("actual_score", actual).where(wanted), *_LINE)
     return numbers.withColumn("features", array_to_vector(F.transform("numbers", _feature))).drop("numbers")
 
 
@@ -79,13 +81,13 @@ class ScoreModel:
         Storage(spark, path).write_text(f"{path}/attributes.json", json.dumps(list(self.attributes)))
 
     def estimate(self, feed: BureauFeed, trained_before: date | None = None) -> DataFrame:
-        """``line_id``, ``actual_score`` and ``estimated_score`` of each record.
+        """``line_id``, key, ``actual_score`` and ``estimated_score`` of each record.
 
         With ``trained_before``, the records that training with that date has used are left out.
         """
         wanted = ~_is_training_line(trained_before) if trained_before else F.lit(True)
         examples = _examples(feed, self.attributes, wanted)
         if self.regression is None:
-            return examples.select("line_id", "actual_score", F.lit(None).cast("double").alias("estimated_score"))
+            return examples.select(*_LINE, F.lit(None).cast("double").alias("estimated_score"))
         in_range = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-        return self.regression.transform(examples).select("line_id", "actual_score", in_range.alias("estimated_score"))
+        return self.regression.transform(examples).select(*_LINE, in_range.alias("estimated_score"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.lake import SCORE_SCHEMA
+from lakeload.lake import SCORE_KEY, SCORE_SCHEMA
 from lakeload.operators import attributes, delivery_checks, identity, privacy, reconcile, score_lines
 from lakeload.operators.score_model import ScoreModel
 from lakeload.plans.sql_parts import ATTRIBUTES, BUREAU, PERSONAL
@@ -190,4 +190,4 @@ def estimated_scores(spark: SparkSession, data_dir: str, cutoff: date = TRAINING
     feed = Datasets(spark, data_dir).bureau()
     model = ScoreModel.train(feed, cutoff)
     model.save(spark, scratch_folder(spark, "score-model"))
-    return model.estimate(feed, trained_before=cutoff)
+    return model.estimate(feed, trained_before=cutoff).drop(*SCORE_KEY)

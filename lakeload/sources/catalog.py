@@ -67,7 +67,8 @@ def register_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY ({quote_name(partition_column)}) LOCATION {quote_text(path)} TBLPROPERTIES ({settings})"
     )
-    sync_partitions(spark, name)
+    if Storage(spark, path).names_in(path):
+        sync_partitions(spark, name)
 
 
 def list_partitions(spark: SparkSession, name: str) -> set[str | None]:

@@ -5,17 +5,20 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeload.errors import HeaderMismatch, NoInput
+from lakeload.functions.conversions import INFERRED_TYPES, type_rank
+from lakeload.functions.names import quote_name
 from lakeload.session import concurrently, small_frame
-from lakeload.sources.feed import BureauFeed
+from lakeload.sources.feed import BureauFeed, field_rows
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage, escape_glob
 
@@ -43,15 +46,20 @@ _WHOLE_LINES = {
 _EXACT_FIELDS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-@dataclass(frozen=True, order=True)
-class Delivery:
-    """Deliveries sort in the order in which they load. ``received_at`` is in UTC; ``sequence`` breaks its ties."""
+class Arrival(NamedTuple):
+    """A delivery's place in the load order: when it was received (in UTC), then its ``sequence``, then its path."""
 
     received_at: datetime
     sequence: int
+    original_path: str
+
+
+@dataclass(frozen=True, order=True)
+class Delivery:
+    arrival: Arrival
     path: str
     header: Header = field(compare=False, repr=False)
-    in_parts: bool = field(compare=False, default=False)
+    in_parts: bool = field(compare=False)
 
 
 def find_deliveries(spark: SparkSession, *sources: str) -> list[Delivery]:
@@ -86,19 +94,19 @@ def _delivery_of(file_path: Column) -> Column:
 
 def _describe(storage: Storage, found: Row) -> Delivery:
     in_parts = found.first_file != found.delivery
-    received_at, sequence = datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0
     if in_parts and storage.exists(f"{found.delivery}/{RECEIPT}"):
         receipt = json.loads(storage.first_line(f"{found.delivery}/{RECEIPT}"))
-        received_at, sequence = datetime.fromisoformat(receipt["received_at"]), receipt["sequence"]
-    return Delivery(received_at, sequence, found.delivery, Header(storage.first_line(found.first_file)), in_parts)
+        arrival = Arrival(**receipt | {"received_at": datetime.fromisoformat(receipt["received_at"])})
+    else:
+        arrival = Arrival(datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0, found.delivery)
+    return Delivery(arrival, found.delivery, Header(storage.first_line(found.first_file)), in_parts)
 
 
-def complete_folder(storage: Storage, folder: str, header: Header, received_at: datetime, sequence: int) -> None:
+def complete_folder(storage: Storage, folder: str, header: Header, arrival: Arrival) -> None:
     """Turn a folder of written parts into a delivery. If no part was written, it gets one with just the header."""
     if not storage.exists(folder):
         storage.write_text(f"{folder}/part-00000.csv", header.text + "\n")
-    receipt = {"received_at": received_at.isoformat(), "sequence": sequence}
-    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(receipt))
+    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(arrival._asdict(), default=datetime.isoformat))
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> BureauFeed:
@@ -108,7 +116,7 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> Bure
     """
     if not deliveries:
         return BureauFeed(small_frame(spark, [], FILES_SCHEMA), small_frame(spark, [], LINES_SCHEMA), {})
-    rows = [(file_id, item.path, item.received_at, item.header.text) for file_id, item in enumerate(deliveries)]
+    rows = [(at, item.path, item.arrival.received_at, item.header.text) for at, item in enumerate(deliveries)]
     files = small_frame(spark, rows, FILES_SCHEMA)
     scans = defaultdict(list)
     for item in deliveries:
@@ -120,8 +128,9 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> Bure
     lines = scanned.select(
         _delivery_of(file_path).alias("file_path"), F.struct(part, "uri", "split", "row").alias("line_id"), "line_text"
     )
-    lines = lines.join(files.select("file_path", "file_id"), "file_path").select("line_id", "file_id", "line_text")
-    return BureauFeed(files, lines, Counter(item.header for item in deliveries))
+    feed = BureauFeed(files, lines, Counter(item.header for item in deliveries))
+    file_ids = feed.broadcast_if_small(files.select("file_path", "file_id"))
+    return replace(feed, lines=lines.join(file_ids, "file_path").drop("file_path"))
 
 
 def _scan_lines(spark: SparkSession, paths: list[str], header_of_parts: Header | None) -> DataFrame:
@@ -152,10 +161,17 @@ def read_csv(spark: SparkSession, source: str, infer_types: bool = False) -> Dat
     first = deliveries[0]
     if others := [item.path for item in deliveries if item.header.text.lower() != first.header.text.lower()]:
         raise HeaderMismatch(f"{len(others)} files have another header than {first.path}, such as {others[0]}")
-    reader = spark.read.options(**_EXACT_FIELDS, enforceSchema=False, inferSchema=infer_types)
+    types = _widest_types(read_deliveries(spark, deliveries)) if infer_types else {}
+    schema = ", ".join(f"{quote_name(name)} {types.get(at, 'string')}" for at, name in enumerate(first.header.names))
+    reader = spark.read.schema(schema).options(**_EXACT_FIELDS, enforceSchema=False)
     return reader.csv([escape_glob(item.path) for item in deliveries])
 
 
+def _widest_types(feed: BureauFeed) -> dict[int, str]:
+    ranks = field_rows(feed.records()).groupBy("index").agg(F.max(type_rank(F.col("raw")))).collect()
+    return {index: INFERRED_TYPES[rank] for index, rank in ranks if rank is not None}
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Save ``frame`` as a new CSV folder from which ``read_csv`` gets the same text back."""
     frame.write.options(**_EXACT_FIELDS).csv(path)

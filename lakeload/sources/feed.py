@@ -66,11 +66,11 @@ class BureauFeed:
         schema = ", ".join(["header_text string", *(f"{name} {fact.data_type}" for name, fact in facts.items())])
         rows = [(header.text, *(fact.of(header) for fact in facts.values())) for header in self.headers]
         by_header = small_frame(self.files.sparkSession, rows, schema)
-        return self.files.join(self._broadcast_if_small(by_header), "header_text").drop("header_text")
+        return self.files.join(self.broadcast_if_small(by_header), "header_text").drop("header_text")
 
     def with_files(self, rows: DataFrame, how: str = "inner", **facts: HeaderFact) -> DataFrame:
         """``rows`` joined by ``file_id`` to ``describe_files``."""
-        return rows.join(self._broadcast_if_small(self.describe_files(**facts)), "file_id", how)
+        return rows.join(self.broadcast_if_small(self.describe_files(**facts)), "file_id", how)
 
     def judged_lines(self, **facts: HeaderFact) -> DataFrame:
         """Every line with its file's columns, the ``facts`` and its ``kind``. A line of an unknown file cannot be a
@@ -85,8 +85,8 @@ class BureauFeed:
         text = F.col("line_text")
         return lines.where(~is_blank(text) & is_record(text, F.col("column_count")))
 
-    def _broadcast_if_small(self, per_file: DataFrame) -> DataFrame:
-        """Beyond the bound Spark shuffles instead, and adaptive execution splits the large files."""
+    def broadcast_if_small(self, per_file: DataFrame) -> DataFrame:
+        """Mark a frame of one row per file for broadcast. Beyond the bound, Spark shuffles and splits large files."""
         characters = sum(len(header.text) * files for header, files in self.headers.items())
         return F.broadcast(per_file) if characters <= MAX_BROADCAST_HEADER_CHARACTERS else per_file
 

@@ -47,7 +47,9 @@ def publish_manifest(table: LakeTable, partitions: Collection[Partition] | None
     """
     whole = partitions is None or not is_published(table)
     files = data_files(table, None if whole else partitions)
-    writer = files.repartition(column(table.partition_column)).write.partitionBy(table.partition_column)
+    # The lists are tiny but many, so their writers are counted by cores and not by bytes.
+    lists = files.repartition(table.spark.sparkContext.defaultParallelism, column(table.partition_column))
+    writer = lists.write.partitionBy(table.partition_column)
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.text(manifest_path(table))
 

@@ -134,14 +134,10 @@ class LakeTable:
 
     def conform(self, rows: DataFrame, *others: str) -> DataFrame:
         """The table's columns of ``rows``, with the table's types, followed by the columns ``others``."""
-        types = {item.name: item.dataType for item in rows.schema}
-        columns = [
-            quote_name(item.name)
-            if types.get(item.name) == item.dataType
-            else column(item.name).cast(item.dataType).alias(item.name)
-            for item in self.schema
-        ]
-        return rows.select(*columns, *(quote_name(name) for name in others if name not in self.schema.names))
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.path} lack the columns {sorted(missing)}")
+        extra = [rows.schema[name] for name in others if name not in self.schema.names]
+        return rows.to(StructType(self.schema.fields + extra).toNullable())
 
     def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add ``rows`` as new files, whatever their keys.
@@ -180,12 +176,19 @@ class LakeTable:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
+        """Spark reads the partition column last; put it in its place, or hide it if it is only the month."""
+        if self.monthly:
+            return stored.drop(self.partition_column)
+        if self.schema.names[-1] == self.date_column:
+            return stored
         return stored.selectExpr(*map(quote_name, self.schema.names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a crowded one over many tasks. Sorting by key
         lets Parquet statistics skip row groups in lookups."""
         stored = self.conform(rows)
+        if self.name:
+            self.create()
         if self.monthly:
             stored = stored.withColumn(self.partition_column, self.partition_of(column(self.date_column)))
         order = dict.fromkeys((self.partition_column, *self.keys))
@@ -195,9 +198,7 @@ class LakeTable:
     def _update_catalog(self, written: Collection[Partition] | None = None) -> None:
         if not self.name:
             return
-        if not self.spark.catalog.tableExists(quote_table(self.name)):
-            self.create()
-        elif written is None or None in written:
+        if written is None or None in written:
             catalog.sync_partitions(self.spark, self.name)
         else:
             catalog.add_partitions(self.spark, self.name, self.partition_column, written)

@@ -1,17 +1,29 @@
-"""How the streams are paced and where they remember what they have done."""
+"""Where the streams find new files, how they are paced, and where they remember what they have done."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lakeload.functions.lines import MALFORMED
 from lakeload.sources.quarantine import set_aside
 
+FILES_PER_INCREMENT = 1000
+
+
+def arriving(spark: SparkSession, inbox: str, file_format: str, schema: StructType | str) -> DataFrame:
+    """A stream of the files that are moved to any depth below ``inbox``.
+
+    A moved file keeps its modification time, so none is ignored for its age, as Spark would after a week.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    return reader.options(maxFilesPerTrigger=FILES_PER_INCREMENT, maxFileAge="36500d").load(inbox)
+
 
 @dataclass(frozen=True)
 class Progress:

@@ -13,16 +13,14 @@ from lakeload.operators.merge import merge_into
 from lakeload.operators.responses import flatten, hourly_counts, parse_lines, well_formed
 from lakeload.session import checkpoint, concurrently
 from lakeload.sources.table import LakeTable
-from lakeload.streaming.progress import Progress, count_malformed
+from lakeload.streaming.progress import Progress, arriving, count_malformed
 
 MALFORMED_RESPONSES = "response_counts"
 
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_increment: int = 1000) -> DataFrame:
-    """A stream of the ``line_text`` of all files that are moved into ``inbox``, however old they are."""
-    reader = spark.readStream.schema("line_text string")
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment, maxFileAge="36500d")
-    return reader.text(inbox)
+def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the ``line_text`` of all files that are moved into ``inbox``."""
+    return arriving(spark, inbox, "text", "line_text string")
 
 
 def flatten_stream(lake: Lake, lines: DataFrame, progress: Progress) -> StreamingQuery:

@@ -21,13 +21,13 @@ from lakeload.sources.connections import Database
 from lakeload.sources.deliveries import deliveries_of
 from lakeload.sources.manifest import publish_manifest
 from lakeload.sources.table import LakeTable, Partition
-from lakeload.streaming.progress import Progress
+from lakeload.streaming.progress import Progress, arriving
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ORIGIN = "origin struct<received_at: timestamp_ntz, sequence: bigint, path: string>"
+_ORIGIN = "origin struct<received_at: timestamp_ntz, sequence: bigint, original_path: string>"
 
 
-def load_stream(lake: Lake, inbox: str, progress: Progress, files_per_increment: int = 1000) -> StreamingQuery:
+def load_stream(lake: Lake, inbox: str, progress: Progress) -> StreamingQuery:
     """Merge bureau deliveries into the score table at its path as they are moved into ``inbox``, each as a whole.
 
     The stream carries only file names, and a delivery is always read in full, because its lines are checked against
@@ -41,14 +41,10 @@ def load_stream(lake: Lake, inbox: str, progress: Progress, files_per_increment:
 
     def store(listing: DataFrame, _: int) -> None:
         deliveries = deliveries_of(listing)
-        rows = [(file_id, (item.received_at, item.sequence, item.path)) for file_id, item in enumerate(deliveries)]
-        of_file = small_frame(spark, rows, f"file_id bigint, {_ORIGIN}")
+        of_file = small_frame(spark, enumerate(item.arrival for item in deliveries), f"file_id bigint, {_ORIGIN}")
         take_in(lake, deliveries, lambda accepted: _merge_newer(table, origins, accepted.join(of_file, "file_id")))
 
-    files = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    # Files keep their modification time when they are moved in, so none may be ignored for its age.
-    files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment, maxFileAge="36500d")
-    return progress.start(files.load(inbox).select("path", "modificationTime"), store)
+    return progress.start(arriving(spark, inbox, "binaryFile", _LISTING_SCHEMA).drop("content"), store)
 
 
 def _merge_newer(table: LakeTable, origins: LakeTable, scores: DataFrame) -> set[Partition]:
