@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # From narrowest to widest; a column has the widest type that any of its values needs.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+# A raw CSV field that holds an optional minus, digits, and optionally a point and digits.
+PLAIN_NUMBER = r'\A"?-?[0-9]+(?:\.[0-9]+)?"?\z'
+
 
 def whole_number(text: Column) -> Column:
     """An optional sign and digits that fit 32 bits; spaces around them are ignored."""
@@ -22,10 +25,8 @@ def compact_date(value: Column) -> Column:
 
 
 def plain_number(raw: Column) -> Column:
-    """The double in a raw CSV field that holds an optional minus, digits, and optionally a point and digits."""
-    readable = raw.rlike(r'\A"?-?[0-9]++(?:\.[0-9]++)?"?\z')
-    # Most bureau attributes are zero, and the first branch spares them the pattern.
-    return F.when(raw == "0", 0.0).when(readable, F.replace(raw, F.lit('"')).cast("double") + 0.0)
+    """The double in a raw CSV field that is a ``PLAIN_NUMBER``; -0 is 0."""
+    return F.when(raw.rlike(PLAIN_NUMBER), F.replace(raw, F.lit('"')).cast("double") + 0.0)
 
 
 def is_empty_field(raw: Column) -> Column:
@@ -38,8 +39,7 @@ def type_rank(raw: Column) -> Column:
     digits = F.replace(raw, F.lit('"'))
     by_size = F.when(digits.try_cast("int").isNotNull(), 0).when(digits.try_cast("bigint").isNotNull(), 1).otherwise(2)
     return (
-        F.when(raw == "0", 0)
-        .when(is_empty_field(raw), None)
+        F.when(is_empty_field(raw), None)
         .when(raw.rlike(r'\A"?[+-]?[0-9]++"?\z'), by_size)
         .when(raw.rlike(r'\A"?[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"?\z'), 2)
         .otherwise(3)

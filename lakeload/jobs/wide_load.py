@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakeload.functions.names import quote_name
 from lakeload.lake import MEMBER, SCORE, SCORE_KEY, SCORE_SCHEMA, TRADE_DATE, Lake
-from lakeload.operators.attributes import attribute_names, latest_attributes
-from lakeload.operators.merge import upsert
+from lakeload.operators.attributes import attribute_columns, attribute_names, latest_records
 from lakeload.session import checkpoint
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
 from lakeload.sources.manifest import data_files
@@ -39,17 +37,17 @@ def stored_attributes(lake: Lake) -> list[str]:
 def load_wide(lake: Lake, *sources: str) -> LakeTable:
     """Merge the deliveries at or below ``sources``; per key, the last line of the last file sets every column.
 
-    The table keeps the attributes it has and gains those that are new. They go through the merge as one array.
+    The table keeps the attributes it has and gains those that are new. Lines are shuffled as text, which is a third
+    the size of their numbers, and become columns only in the tasks that write them.
     """
     feed = read_deliveries(lake.spark, find_deliveries(lake.spark, *sources))
     names = sorted({*stored_attributes(lake), *attribute_names(feed)})
     table = wide_table(lake, names).create()
-    columns = list(map(quote_name, names))
-
-    merged = checkpoint(latest_attributes(feed, names))
-    if folders := table.folders(table.partitions_of(merged)):
-        stored = table.read_paths(folders).selectExpr(*SCORE_KEY, SCORE, f"array({', '.join(columns)}) AS numbers")
-        merged = upsert(stored, merged, SCORE_KEY)
-    unpacked = (f"numbers[{slot}] AS {name}" for slot, name in enumerate(columns))
-    table.overwrite_partitions(merged.selectExpr(*SCORE_KEY, SCORE, *unpacked))
+
+    winners = checkpoint(latest_records(feed))
+    touched = table.partitions_of(winners)
+    rows = attribute_columns(feed, winners.hint("rebalance", TRADE_DATE), names, SCORE_SCHEMA.names)
+    if folders := table.folders(touched):
+        rows = rows.unionByName(table.read_paths(folders).join(winners, list(SCORE_KEY), "left_anti"))
+    table.overwrite_partitions(rows, touched, arrange=False)
     return table

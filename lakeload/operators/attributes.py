@@ -1,76 +1,86 @@
 """The bureau's roughly one thousand credit attributes.
 
-They travel as one array per line, or as one row per line and attribute, and become columns only when they are
-stored. Plans and generated code therefore stay small however wide the files are.
+Tasks see them as matrices (``lakeload.sources.field_blocks``) and they become columns only when they are stored, so
+plans and generated code stay small however wide the files are. An attribute's ``slot`` is its index in a list of names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lakeload.functions.conversions import is_empty_field, plain_number
-from lakeload.functions.csv_text import raw_fields
-from lakeload.functions.evaluation import once
+from lakeload.functions.names import quote_name
 from lakeload.functions.times import month_of
 from lakeload.lake import SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.keys import greatest_per_key, has_key
 from lakeload.operators.score_lines import FILE_ORDER, scored_records
-from lakeload.profiling.estimates import estimate_array_elements
+from lakeload.profiling.estimates import HLL_BITS
+from lakeload.profiling.quantiles import quantile_neighbours
 from lakeload.session import checkpoint, small_frame
-from lakeload.sources.feed import BureauFeed, HeaderFact, field_rows
-from lakeload.sources.header import Header
+from lakeload.sources.feed import BureauFeed
+from lakeload.sources.field_blocks import Block, Summarise, map_blocks
+
+# A block hands on at most this many points of an attribute's distribution, which moves no rank by half a percent.
+POINTS_PER_BLOCK = 200
 
 
 def attribute_names(feed: BureauFeed) -> list[str]:
-    """The lower-cased attributes of all headers, sorted. An attribute's index in this list is its ``slot``."""
+    """The lower-cased attributes of all headers, sorted."""
     return sorted({name for header in feed.headers for name in header.attributes})
 
 
-def attribute_positions(names: Sequence[str]) -> HeaderFact:
-    """For each of ``names``, where a file has it."""
-    return HeaderFact("array<int>", lambda header: [header.positions.get(name) for name in names])
-
-
-def with_numbers(records: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the array ``numbers``, for records that carry ``attribute_positions`` as ``positions``.
-
-    An attribute that is empty, unreadable or absent from the record's file is null.
-    """
-    split = records.select(*keep, "positions", once(fields=raw_fields(F.col("line_text"))))
-    raws = F.transform("positions", lambda position: F.element_at("fields", position))
-    return split.select(*keep, F.transform(raws, plain_number).alias("numbers"))
+def map_attributes(
+    feed: BureauFeed,
+    records: DataFrame,
+    names: Sequence[str],
+    summarise: Summarise,
+    schema: StructType | str,
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``map_blocks`` for records of ``feed`` that carry their ``layout``. Whatever a file's header, the fields of its
+    blocks are the attributes ``names``, in that order."""
+    indexes = [np.array([header.positions.get(name, 0) - 1 for name in names], np.int32) for header in feed.headers]
 
+    def in_order(blocks: Iterator[Block]) -> Iterator[dict]:
+        return summarise(block.select(indexes[block.shared("layout").as_py()]) for block in blocks)
 
-def _named_slots(feed: BureauFeed) -> DataFrame:
-    return small_frame(feed.files.sparkSession, enumerate(attribute_names(feed)), "slot int, column_name string")
+    return map_blocks(records, in_order, schema, ["layout", *by], keep)
 
 
-def _slots(feed: BureauFeed) -> HeaderFact:
-    """For each field of a file, the slot of its attribute; null for other fields."""
-    names = attribute_names(feed)
+def _named(feed: BureauFeed, per_slot: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """One row for every attribute, under its name; the ``counts`` of one that no line has are 0."""
+    slots = small_frame(per_slot.sparkSession, enumerate(attribute_names(feed)), "slot int, column_name string")
+    return slots.join(per_slot, "slot", "left").drop("slot").fillna(0, list(counts))
 
-    def slots(header: Header) -> list[int | None]:
-        by_position = {header.positions.get(name): slot for slot, name in enumerate(names)}
-        return [by_position.get(position) for position in range(1, len(header.names) + 1)]
 
-    return HeaderFact("array<int>", slots)
+def latest_records(feed: BureauFeed) -> DataFrame:
+    """Per key, the last record of the last file that holds it, with its score."""
+    order = (*FILE_ORDER, "line_id")
+    keyed = scored_records(feed, layout=feed.layout).where(has_key(SCORE_KEY))
+    keyed = keyed.select(*SCORE_KEY, *order, SCORE, "layout", "column_count", "line_text")
+    return greatest_per_key(keyed, SCORE_KEY, order).drop(*order)
 
 
-def _cells(records: DataFrame, *keep: str) -> DataFrame:
-    """``field_rows`` with each field's ``slot``, for records that carry ``slots``."""
-    return field_rows(records, *keep, "slots").withColumn("slot", F.get("slots", "index")).drop("slots")
+def attribute_columns(feed: BureauFeed, records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of ``records`` and a double for each of ``names``: null if empty, unreadable or absent."""
 
+    def convert(blocks: Iterator[Block]) -> Iterator[dict]:
+        for block in blocks:
+            numbers = block.numbers().ravel()
+            offsets = np.arange(len(block.rows) + 1) * len(names)
+            per_line = pa.ListArray.from_arrays(offsets, pa.array(numbers, mask=np.isnan(numbers)))
+            yield {name: block.rows[name] for name in keep} | {"numbers": per_line}
 
-def latest_attributes(feed: BureauFeed, names: Sequence[str]) -> DataFrame:
-    """One row per key with its score and the ``numbers`` of ``names``, all from the last line of the last file that
-    holds the key. Lines are shuffled as text, which is smaller, and only the winners are converted."""
-    order = (*FILE_ORDER, "line_id")
-    keyed = scored_records(feed).where(has_key(SCORE_KEY)).select(*SCORE_KEY, *order, SCORE, "line_text")
-    winners = greatest_per_key(keyed, SCORE_KEY, order).drop("received_at")
-    return with_numbers(feed.with_files(winners, positions=attribute_positions(names)), *SCORE_KEY, SCORE)
+    schema = StructType([*records.select(*keep).schema, StructField("numbers", ArrayType(DoubleType()))])
+    converted = map_attributes(feed, records, names, convert, schema, keep=keep)
+    return converted.selectExpr(*keep, *(f"get(numbers, {at}) AS {quote_name(name)}" for at, name in enumerate(names)))
 
 
 def profile_attributes(feed: BureauFeed) -> DataFrame:
@@ -79,14 +89,18 @@ def profile_attributes(feed: BureauFeed) -> DataFrame:
 
     Fields are counted as text first, so each distinct spelling is converted once and a common value is one row.
     """
-    cells = _cells(feed.records(slots=_slots(feed))).where(F.col("slot").isNotNull())
-    spellings = cells.groupBy("slot", "raw").agg(F.count("*").alias("lines"))
+
+    def count(blocks: Iterator[Block]) -> Iterator[dict]:
+        for block in blocks:
+            slots, codes, rows = block.counts()
+            yield {"slot": slots, "raw": block.spellings.take(codes), "lines": rows}
+
+    records = feed.records(layout=feed.layout)
+    spellings = map_attributes(feed, records, attribute_names(feed), count, "slot int, raw string, lines bigint")
     raw, lines, number = F.col("raw"), F.col("lines"), F.col("number")
-    values = checkpoint(
-        spellings.groupBy("slot", is_empty_field(raw).alias("empty"), plain_number(raw).alias("number")).agg(
-            F.sum(lines).alias("lines")
-        )
-    )
+    values = spellings.groupBy("slot", is_empty_field(raw).alias("empty"), plain_number(raw).alias("number"))
+    values = checkpoint(values.agg(F.sum(lines).alias("lines")))
+
     numbers = F.sum(F.when(number.isNotNull(), lines))
     means = values.groupBy("slot").agg((F.sum(number * lines) / numbers).alias("mean"))
     variance = F.try_divide(F.sum(lines * F.pow(number - F.col("mean"), 2)), numbers - 1)
@@ -105,44 +119,77 @@ def profile_attributes(feed: BureauFeed) -> DataFrame:
     }
     # The means are one row per attribute, whatever the number of lines.
     profile = values.join(F.broadcast(means), "slot").groupBy("slot")
-    profile = profile.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return _named_slots(feed).join(profile, "slot", "left").drop("slot").fillna(0, list(counts))
+    return _named(feed, profile.agg(*(figure.alias(name) for name, figure in figures.items())), counts)
 
 
-def estimate_attributes(feed: BureauFeed) -> DataFrame:
-    """Per attribute, the count of its numbers and estimates of their distinct count, median and 95th percentile."""
-    names = attribute_names(feed)
-    numbers = with_numbers(feed.records(positions=attribute_positions(names)))
-    estimates = estimate_array_elements(numbers, "numbers", len(names), {"median_estimate": 0.5, "p95_estimate": 0.95})
-    named = _named_slots(feed).join(estimates.withColumnRenamed("index", "slot"), "slot", "left")
-    return named.drop("slot").fillna(0, ["value_count", "distinct_estimate"])
+def estimate_attributes(feed: BureauFeed, points: int = POINTS_PER_BLOCK) -> DataFrame:
+    """Per attribute, the count of its numbers and estimates of their distinct count, median and 95th percentile.
+
+    The lines are read once. A block's sorted numbers are cut into ``points`` slices of equal rank, each of which is
+    stood for by its lowest number; all other numbers are shuffled only inside a HyperLogLog sketch.
+    """
+
+    def thin_out(blocks: Iterator[Block]) -> Iterator[dict]:
+        for block in blocks:
+            slots, codes, rows = block.counts()
+            numbers = block.number_by_code()[codes]
+            order = np.lexsort((numbers, slots))
+            order = order[~np.isnan(numbers[order])]
+            slots, numbers, rows = slots[order], numbers[order], rows[order]
+            totals = np.bincount(slots, rows).astype(np.int64)
+            ranks = np.cumsum(rows) - 1 - (np.cumsum(totals) - totals)[slots]
+            _, lowest = np.unique(slots * points + ranks * points // totals[slots], return_index=True)
+            weights = np.zeros_like(rows)
+            weights[lowest] = np.add.reduceat(rows, lowest)
+            yield {"slot": slots, "value": numbers, "weight": weights}
+
+    records = feed.records(layout=feed.layout)
+    weighted = map_attributes(feed, records, attribute_names(feed), thin_out, "slot int, value double, weight bigint")
+    summary = checkpoint(
+        weighted.groupBy("slot", F.when(F.col("weight") > 0, F.col("value")).alias("number")).agg(
+            F.sum("weight").alias("value_count"), F.hll_sketch_agg(F.xxhash64("value"), HLL_BITS).alias("sketch")
+        )
+    )
+    distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("value_count"))
+    counts = summary.groupBy("slot").agg(F.sum("value_count").alias("value_count"), distinct.alias("distinct_estimate"))
+    levels = {"median_estimate": 50, "p95_estimate": 95}
+    quantiles = (
+        quantile_neighbours(summary.where(F.col("number").isNotNull()), "slot", list(levels.values()))
+        .groupBy("slot")
+        .agg(*(F.min(F.when(F.col("percent_level") == at, F.col("below"))).alias(name) for name, at in levels.items()))
+    )
+    return _named(feed, counts.join(quantiles, "slot"), ["value_count", "distinct_estimate"])
 
 
 def attribute_drift(feed: BureauFeed) -> DataFrame:
     """Per month and attribute, the share of lines that have a number for it and their mean, beside the same figures
     of the nearest earlier month. A jump shows that the bureau has changed what the attribute means."""
-    dated = scored_records(feed, slots=_slots(feed)).where(F.col(TRADE_DATE).isNotNull())
-    cells = _cells(dated.withColumn("trade_month", month_of(F.col(TRADE_DATE))), "trade_month")
-    cells = cells.withColumn("number", plain_number(F.col("raw")))
-    sums = cells.groupBy("trade_month", "slot").agg(
-        F.count_if(F.col("index") == 0).alias("first_fields"),
-        F.struct(F.count("number").alias("filled"), F.avg("number").alias("mean")).alias("figures"),
-    )
-    # Each line has one first field. A month's map has at most one entry per attribute.
-    months = sums.groupBy("trade_month").agg(
-        F.sum("first_fields").alias("line_count"),
-        F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "figures")))).alias("of"),
-    )
     names = attribute_names(feed)
-    every_name = F.slice(F.split(F.lit(",".join(names)), ","), 1, len(names))
-    grid = months.select("*", F.posexplode(every_name).alias("slot", "column_name"))
-    figures = F.try_element_at("of", "slot")
-    monthly = grid.select(
-        "trade_month",
-        "column_name",
-        "line_count",
-        (F.zeroifnull(figures["filled"]) / F.col("line_count")).alias("fill_rate"),
-        figures["mean"].alias("mean_value"),
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[dict]:
+        for block in blocks:
+            slots, codes, rows = block.counts()
+            numbers = block.number_by_code()[codes]
+            known = ~np.isnan(numbers)
+            yield {
+                "trade_month": block.shared("trade_month"),
+                "column_name": pa.array(names, pa.string()),
+                "lines": pa.scalar(len(block.rows)),
+                "filled": np.bincount(slots[known], rows[known], len(names)),
+                "total": np.bincount(slots[known], (rows * numbers)[known], len(names)),
+            }
+
+    dated = scored_records(feed, layout=feed.layout).where(F.col(TRADE_DATE).isNotNull())
+    dated = dated.withColumn("trade_month", month_of(F.col(TRADE_DATE)))
+    schema = "trade_month date, column_name string, lines bigint, filled bigint, total double"
+    monthly = (
+        map_attributes(feed, dated, names, add_up, schema, by=["trade_month"])
+        .groupBy("trade_month", "column_name")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            (F.sum("filled") / F.sum("lines")).alias("fill_rate"),
+            F.try_divide(F.sum("total"), F.sum("filled")).alias("mean_value"),
+        )
     )
     earlier = Window.partitionBy("column_name").orderBy("trade_month")
     return monthly.withColumns(

@@ -3,41 +3,78 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lakeload.errors import LakeError
 from lakeload.lake import HIGHEST_SCORE, LOWEST_SCORE, SCORE, SCORE_KEY, TRADE_DATE
-from lakeload.operators.attributes import attribute_names, attribute_positions, with_numbers
+from lakeload.operators.attributes import attribute_names, map_attributes
 from lakeload.operators.score_lines import scored_records
 from lakeload.sources.feed import BureauFeed
+from lakeload.sources.field_blocks import Block
 from lakeload.sources.storage import Storage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # In score points. It keeps the fit stable even when there are fewer training lines than attributes.
 RIDGE_PENALTY = 20.0
 
+# The normal equations take eight bytes per pair of attributes, in every task and where they are solved.
+MAX_ATTRIBUTES = 4096
+
 # Amounts beyond e ** 50 carry no further information, and must not become infinite.
 _LARGEST_FEATURE = 50.0
 
+# A variance below this is the rounding error of a constant.
+_LEAST_VARIANCE = 1e-9
+
 _LINE = ("line_id", *SCORE_KEY, "actual_score")
 
 
-def _feature(number: Column) -> Column:
+def _features(block: Block) -> np.ndarray:
     """A signed logarithm puts counts and balances on one scale; an unknown attribute counts as its usual zero."""
-    return F.coalesce(F.signum(number) * F.least(F.log1p(F.abs(number)), F.lit(_LARGEST_FEATURE)), F.lit(0.0))
-
-
-def _examples(feed: BureauFeed, attributes: Sequence[str], wanted: Column) -> DataFrame:
-    """The wanted records with their ``features`` and ``actual_score``, which is null unless it is in range."""
-    records = scored_records(feed, positions=attribute_positions(attributes))
+    numbers = np.nan_to_num(block.number_by_code())
+    return (np.sign(numbers) * np.minimum(np.log1p(np.abs(numbers)), _LARGEST_FEATURE))[block.codes]
+
+
+def _cross_products(blocks: Iterator[Block]) -> Iterator[dict]:
+    """One task's part of the sums of products between the score, a constant 1 and the features, row by row."""
+    products = None
+    for block in blocks:
+        terms = np.column_stack([block.rows["actual_score"].to_numpy(), np.ones(len(block.rows)), _features(block)])
+        products = terms.T @ terms if products is None else products + terms.T @ terms
+    if products is not None:
+        yield {"row": np.arange(len(products)), "products": pa.array(list(products))}
+
+
+def _fit(products: np.ndarray) -> tuple[list[float], float]:
+    """The weights and intercept of a ridge regression that penalises the weights of standardised features."""
+    means = products[1] / products[1, 1]
+    covariances = products / products[1, 1] - np.outer(means, means)
+    variances = covariances.diagonal()
+    weights = np.zeros(len(products))
+    if variances[0] > _LEAST_VARIANCE:
+        used = 2 + np.flatnonzero(variances[2:] > _LEAST_VARIANCE)
+        penalties = np.diag(variances[used] * RIDGE_PENALTY / np.sqrt(variances[0]))
+        weights[used] = np.linalg.solve(covariances[np.ix_(used, used)] + penalties, covariances[used, 0])
+    return weights[2:].tolist(), float(means[0] - weights @ means)
+
+
+def _labelled_records(feed: BureauFeed) -> DataFrame:
+    """The records with their ``actual_score``, which is null unless it is in range."""
     actual = F.when(F.col(SCORE).between(LOWEST_SCORE, HIGHEST_SCORE), F.col(SCORE))
-    numbers = with_numbers(records.withColumn("actual_score", actual).where(wanted), *_LINE)
-    return numbers.withColumn("features", array_to_vector(F.transform("numbers", _feature))).drop("numbers")
+    return scored_records(feed, layout=feed.layout).withColumn("actual_score", actual)
 
 
 def _is_training_line(before: date) -> Column:
@@ -48,11 +85,12 @@ def _is_training_line(before: date) -> Column:
 class ScoreModel:
     """A ridge regression on named attributes, so that it applies to later deliveries with any header.
 
-    ``regression`` is None if there was nothing to learn from; all estimates are then null.
+    ``intercept`` is None if there was nothing to learn from; all estimates are then null.
     """
 
     attributes: Sequence[str]
-    regression: LinearRegressionModel | None
+    weights: Sequence[float]
+    intercept: float | None
 
     @classmethod
     def train(cls, feed: BureauFeed, before: date) -> ScoreModel:
@@ -61,33 +99,42 @@ class ScoreModel:
         The normal equations need one pass over the lines, and their size depends on the attributes only.
         """
         attributes = attribute_names(feed)
-        examples = _examples(feed, attributes, _is_training_line(before))
-        if not attributes or examples.isEmpty():
-            return cls(attributes, None)
-        ridge = LinearRegression(labelCol="actual_score", regParam=RIDGE_PENALTY, solver="normal", aggregationDepth=3)
-        return cls(attributes, ridge.fit(examples))
+        if len(attributes) > MAX_ATTRIBUTES:
+            raise LakeError(f"the headers name {len(attributes)} attributes; the model takes {MAX_ATTRIBUTES}")
+        examples = _labelled_records(feed).where(_is_training_line(before))
+        parts = map_attributes(
+            feed, examples, attributes, _cross_products, "row int, products array<double>", keep=["actual_score"]
+        )
+        summed = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
+        rows = parts.groupBy("row").agg(summed).toArrow().sort_by("row")
+        if not rows.num_rows:
+            return cls([], [], None)
+        return cls(attributes, *_fit(np.stack(rows["products"].to_numpy())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ScoreModel:
-        storage = Storage(spark, path)
-        attributes = json.loads(storage.first_line(f"{path}/attributes.json"))
-        fitted = storage.exists(f"{path}/regression")
-        return cls(attributes, LinearRegressionModel.load(f"{path}/regression") if fitted else None)
+        return cls(**json.loads(Storage(spark, path).first_line(f"{path}/model.json")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the new folder ``path``."""
-        if self.regression:
-            self.regression.save(f"{path}/regression")
-        Storage(spark, path).write_text(f"{path}/attributes.json", json.dumps(list(self.attributes)))
+        """Store the model in the folder ``path``, which must not hold one yet."""
+        Storage(spark, path).write_text(f"{path}/model.json", json.dumps(asdict(self)))
 
     def estimate(self, feed: BureauFeed, trained_before: date | None = None) -> DataFrame:
         """``line_id``, key, ``actual_score`` and ``estimated_score`` of each record.
 
         With ``trained_before``, the records that training with that date has used are left out.
         """
-        wanted = ~_is_training_line(trained_before) if trained_before else F.lit(True)
-        examples = _examples(feed, self.attributes, wanted)
-        if self.regression is None:
-            return examples.select(*_LINE, F.lit(None).cast("double").alias("estimated_score"))
-        in_range = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-        return self.regression.transform(examples).select(*_LINE, in_range.alias("estimated_score"))
+        records = _labelled_records(feed)
+        if trained_before:
+            records = records.where(~_is_training_line(trained_before))
+        if self.intercept is None:
+            return records.select(*_LINE, F.lit(None).cast("double").alias("estimated_score"))
+        weights, intercept = np.array(self.weights), self.intercept
+
+        def predict(blocks: Iterator[Block]) -> Iterator[dict]:
+            for block in blocks:
+                estimates = np.clip(_features(block) @ weights + intercept, LOWEST_SCORE, HIGHEST_SCORE)
+                yield {name: block.rows[name] for name in _LINE} | {"estimated_score": estimates}
+
+        schema = StructType([*records.select(*_LINE).schema, StructField("estimated_score", DoubleType())])
+        return map_attributes(feed, records, self.attributes, predict, schema, keep=_LINE)

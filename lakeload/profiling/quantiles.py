@@ -22,10 +22,11 @@ def _adjoins(level: Column, start: Column, end: Column) -> Column:
     return (_hundredths(level) > (start - 1) * 100) & (_hundredths(level) < end * 100)
 
 
-def exact_quantiles(counts: DataFrame, group: str, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
-    """Per ``group`` and ``percent_level``, the linearly interpolated ``quantile_value``.
+def quantile_neighbours(counts: DataFrame, group: str, levels: Sequence[int]) -> DataFrame:
+    """Per ``group`` and ``percent_level``, the numbers ``below`` and ``above`` the quantile and the ``fraction`` of the
+    way between them at which it lies.
 
-    ``counts`` has the finite ``number``s of each group with their ``value_count``. They are cut into ranges across
+    ``counts`` has the ``number``s of each group with their ``value_count``. They are cut into ranges across
     the cluster; the sizes of the ranges tell in which a quantile lies, and only those few are sorted.
     """
     ranged = counts.repartitionByRange(group, "number")
@@ -47,7 +48,15 @@ def exact_quantiles(counts: DataFrame, group: str, levels: Sequence[int] = PERCE
         .withColumn("percent_level", F.explode(all_levels))
         .where(_adjoins(level, end - F.col("value_count"), end))
     )
-    below, above, fraction = F.min("number"), F.max("number"), F.first(F.pmod(_hundredths(level), 100)) / 100
     return neighbours.groupBy(F.col("range")[group].alias(group), "percent_level").agg(
-        (below + (fraction * above - fraction * below)).alias("quantile_value")
+        F.min("number").alias("below"),
+        F.max("number").alias("above"),
+        (F.first(F.pmod(_hundredths(level), 100)) / 100).alias("fraction"),
     )
+
+
+def exact_quantiles(counts: DataFrame, group: str, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
+    """Per ``group`` and ``percent_level``, the linearly interpolated ``quantile_value`` of finite numbers."""
+    below, above, fraction = F.col("below"), F.col("above"), F.col("fraction")
+    value = below + (fraction * above - fraction * below)
+    return quantile_neighbours(counts, group, levels).select(group, "percent_level", value.alias("quantile_value"))

@@ -18,7 +18,8 @@ from lakeload.errors import HeaderMismatch, NoInput
 from lakeload.functions.conversions import INFERRED_TYPES, type_rank
 from lakeload.functions.names import quote_name
 from lakeload.session import concurrently, small_frame
-from lakeload.sources.feed import BureauFeed, field_rows
+from lakeload.sources.feed import BureauFeed
+from lakeload.sources.field_blocks import count_fields
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage, escape_glob
 
@@ -102,11 +103,16 @@ def _describe(storage: Storage, found: Row) -> Delivery:
     return Delivery(arrival, found.delivery, Header(storage.first_line(found.first_file)), in_parts)
 
 
+def write_receipt(storage: Storage, folder: str, arrival: Arrival) -> None:
+    """Give the delivery in ``folder`` its place in the load order."""
+    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(arrival._asdict(), default=datetime.isoformat))
+
+
 def complete_folder(storage: Storage, folder: str, header: Header, arrival: Arrival) -> None:
     """Turn a folder of written parts into a delivery. If no part was written, it gets one with just the header."""
     if not storage.exists(folder):
         storage.write_text(f"{folder}/part-00000.csv", header.text + "\n")
-    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(arrival._asdict(), default=datetime.isoformat))
+    write_receipt(storage, folder, arrival)
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> BureauFeed:
@@ -168,7 +174,7 @@ def read_csv(spark: SparkSession, source: str, infer_types: bool = False) -> Dat
 
 
 def _widest_types(feed: BureauFeed) -> dict[int, str]:
-    ranks = field_rows(feed.records()).groupBy("index").agg(F.max(type_rank(F.col("raw")))).collect()
+    ranks = count_fields(feed.records()).groupBy("index").agg(F.max(type_rank(F.col("raw")))).collect()
     return {index: INFERRED_TYPES[rank] for index, rank in ranks if rank is not None}
 
 

@@ -59,6 +59,11 @@ class BureauFeed:
             raise LakeError(f"more than {MAX_DISTINCT_HEADERS} different headers; do the files have header lines?")
         return cls(files, lines, {Header(text): count for text, count in sorted(counts)})
 
+    @property
+    def layout(self) -> HeaderFact:
+        """The index of a file's header in ``headers``."""
+        return HeaderFact("int", {header: index for index, header in enumerate(self.headers)}.get)
+
     def describe_files(self, **facts: HeaderFact) -> DataFrame:
         """``files`` with one column per fact in place of the header."""
         if not facts:

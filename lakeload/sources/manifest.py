@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeload.errors import NoInput
 from lakeload.functions.names import column, quote_name
 from lakeload.session import small_frame
+from lakeload.sources.partitioned import Replacing, save
 from lakeload.sources.storage import Storage, escape_glob
 from lakeload.sources.table import LakeTable, Partition
 
@@ -49,9 +50,8 @@ def publish_manifest(table: LakeTable, partitions: Collection[Partition] | None
     files = data_files(table, None if whole else partitions)
     # The lists are tiny but many, so their writers are counted by cores and not by bytes.
     lists = files.repartition(table.spark.sparkContext.defaultParallelism, column(table.partition_column))
-    writer = lists.write.partitionBy(table.partition_column)
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
-    writer.text(manifest_path(table))
+    writer = lists.write.format("text").partitionBy(table.partition_column)
+    save(table.spark, writer, manifest_path(table), Replacing.EVERYTHING if whole else Replacing.WRITTEN_PARTITIONS)
 
 
 def listed_files(table: LakeTable, partitions: Collection[Partition] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lakeload.sources.partitioned import Replacing, save
 from lakeload.sources.storage import Storage
 
 
@@ -13,5 +14,5 @@ def set_aside(rows: DataFrame, path: str, origin: str) -> None:
     What an earlier attempt stored for the same origins is replaced, so running a job again doubles nothing.
     """
     Storage(rows.sparkSession, path).make_folder(path)
-    writer = rows.hint("rebalance", origin).write.partitionBy(origin)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.hint("rebalance", origin).write.format("parquet").partitionBy(origin)
+    save(rows.sparkSession, writer, path, Replacing.WRITTEN_PARTITIONS)

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -20,6 +20,7 @@ from lakeload.functions.names import column, quote_name, quote_table
 from lakeload.functions.times import month_of
 from lakeload.session import small_frame
 from lakeload.sources import catalog
+from lakeload.sources.partitioned import Replacing, save
 from lakeload.sources.storage import Storage
 
 # A partition is named by its first day in ISO form; None is the partition of rows without a date.
@@ -144,20 +145,22 @@ class LakeTable:
 
         A caller who knows the ``partitions`` of ``rows`` spares the catalog a look at all other folders.
         """
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, Replacing.NOTHING)
         self._update_catalog(partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything by ``rows``, which must not be read from this table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, Replacing.EVERYTHING)
         self._update_catalog()
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, arrange: bool = True
+    ) -> None:
         """Replace the partitions in which ``rows`` has a row, and no others. ``rows`` may be read from this table.
 
-        ``partitions`` is as for ``append``.
+        ``partitions`` is as for ``append``. Without ``arrange``, each task writes the rows it has, as it has them.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, Replacing.WRITTEN_PARTITIONS, arrange)
         self._update_catalog(partitions)
 
     def truncate(self, partitions: Collection[Partition] | None = None) -> None:
@@ -183,7 +186,7 @@ class LakeTable:
             return stored
         return stored.selectExpr(*map(quote_name, self.schema.names))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, replacing: Replacing, arrange: bool = True) -> None:
         """Rebalancing gives a small partition one file and spreads a crowded one over many tasks. Sorting by key
         lets Parquet statistics skip row groups in lookups."""
         stored = self.conform(rows)
@@ -191,9 +194,10 @@ class LakeTable:
             self.create()
         if self.monthly:
             stored = stored.withColumn(self.partition_column, self.partition_of(column(self.date_column)))
-        order = dict.fromkeys((self.partition_column, *self.keys))
-        arranged = stored.hint("rebalance", column(self.partition_column)).sortWithinPartitions(*map(column, order))
-        return arranged.write.partitionBy(self.partition_column)
+        if arrange:
+            order = dict.fromkeys((self.partition_column, *self.keys))
+            stored = stored.hint("rebalance", column(self.partition_column)).sortWithinPartitions(*map(column, order))
+        save(rows.sparkSession, stored.write.format("parquet").partitionBy(self.partition_column), self.path, replacing)
 
     def _update_catalog(self, written: Collection[Partition] | None = None) -> None:
         if not self.name:
