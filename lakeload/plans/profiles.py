@@ -68,7 +68,7 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and fraction of nulls in every column, from one scan without a shuffle of values."""
-    return statistics.null_stats(Datasets(spark, data_dir).taxi_trips()).drop("data_type")
+    return statistics.null_stats(Datasets(spark, data_dir).taxi_trips())
 
 
 NULLS_SQL = f"""

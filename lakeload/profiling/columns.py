@@ -6,11 +6,12 @@ building its plan than on running it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +29,12 @@ _KINDS = (
     ((T.DateType, T.TimestampType, T.TimestampNTZType), "datetime"),
 )
 
-# Wider tables are aggregated in several groups of columns. Each reads only its own from a columnar file.
+# The columns over which ``summarise`` aggregates.
+VALUE = "_value"
+ROW = "_row"
+
+# Wider tables are aggregated in several sets of columns, each of which reads only its own from a columnar file. A set
+# stays below the 100 fields for which Spark generates code, and the 128 groups of sketches that it keeps unsorted.
 _COLUMNS_PER_AGGREGATE = 64
 
 
@@ -48,6 +54,16 @@ class ProfiledColumn:
     def value_sql(self) -> str:
         return quote_name(self.name)
 
+    @property
+    def presence_sql(self) -> str:
+        """Empty text for a value of any type, and null for null."""
+        return f"if({self.value_sql} IS NULL, NULL, '')"
+
+    @property
+    def hash_sql(self) -> str:
+        """A hash that is equal for all NaN and for both zeros, and null for null."""
+        return f"if({self.value_sql} IS NULL, NULL, xxhash64({self.value_sql}))"
+
     @property
     def number_sql(self) -> str:
         """A double, in which -0.0 has become 0.0; null unless the column is numeric."""
@@ -64,16 +80,16 @@ class ProfiledColumn:
     def text_sql(self) -> str:
         """Text for whatever the number and the moment cannot tell apart; for kind ``other`` only a sign of presence."""
         if self.kind == "other":
-            return f"if({self.value_sql} IS NULL, NULL, '')"
+            return self.presence_sql
         beyond_double = isinstance(self.data_type, T.LongType) or (
             isinstance(self.data_type, T.DecimalType) and self.data_type.precision > 15
         )
         return f"string({self.value_sql if beyond_double or self.kind in ('string', 'boolean') else 'NULL'})"
 
 
-def finite(number_sql: str) -> str:
-    """The double, or null if it is NaN or infinite."""
-    return f"if(abs({number_sql}) < double('infinity'), {number_sql}, NULL)"
+def finite(number: str) -> Column:
+    """The double in the column ``number``, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < math.inf, F.col(number))
 
 
 def columns_of(frame: DataFrame, kinds: Sequence[str] = (), without: Sequence[str] = ()) -> list[ProfiledColumn]:
@@ -101,25 +117,30 @@ def cells(frame: DataFrame, columns: Sequence[ProfiledColumn], keep: Sequence[st
 def summarise(
     frame: DataFrame,
     columns: Sequence[ProfiledColumn],
-    figures: Callable[[ProfiledColumn], Mapping[str, str]],
+    value_sql: Callable[[ProfiledColumn], str],
+    figures: Mapping[str, Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group ``by`` and column, with ``column_name`` and the column's named aggregates ``figures``.
+    """One row per group ``by`` and column, with ``column_name`` and the named aggregates ``figures``.
 
-    All figures come from one scan, and a task shuffles one row per group.
+    The aggregates see each column's ``value_sql`` in the column ``VALUE``, and count rows by ``ROW``. All figures
+    come from one scan, and a task shuffles one row per group and column.
     """
     if not columns:
         stand_in = ProfiledColumn("_none", 0, T.StringType())
-        return summarise(frame.withColumn("_none", F.lit("")), [stand_in], figures, by).where(F.lit(False))
+        return summarise(frame.withColumn("_none", F.lit("")), [stand_in], value_sql, figures, by).where(F.lit(False))
     groups = list(map(quote_name, by))
-
-    def summary_sql(column: ProfiledColumn) -> str:
-        named = ", ".join(f"{figure} AS {name}" for name, figure in figures(column).items())
-        return f"struct({quote_text(column.name)} AS column_name, {named})"
+    named_figures = [figure.alias(name) for name, figure in figures.items()]
 
     def aggregate(some: Sequence[ProfiledColumn]) -> DataFrame:
-        summaries = F.expr(f"array({', '.join(map(summary_sql, some))}) AS _summaries")
-        return frame.groupBy(*groups).agg(summaries).selectExpr(*groups, "inline_outer(_summaries)")
+        exploded = f"posexplode_outer(array({', '.join(map(value_sql, some))})) AS (_index, {VALUE})"
+        values = frame.selectExpr(*groups, exploded, f"true AS {ROW}")
+        if not by:
+            # A value that belongs to no row gives each column its figures even if the table is empty.
+            every_column = frame.sparkSession.range(0, len(some), 1, 1).selectExpr("int(id) AS _index")
+            values = values.unionByName(every_column, allowMissingColumns=True)
+        name = f"get(array({', '.join(quote_text(item.name) for item in some)}), _index) AS column_name"
+        return values.groupBy(*groups, "_index").agg(*named_figures).selectExpr(*groups, name, *figures)
 
     starts = range(0, len(columns), _COLUMNS_PER_AGGREGATE)
     return reduce(DataFrame.union, (aggregate(columns[start : start + _COLUMNS_PER_AGGREGATE]) for start in starts))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import column
-from lakeload.profiling.columns import NUMERIC, SCALAR, ProfiledColumn, columns_of, finite, summarise
+from lakeload.profiling.columns import NUMERIC, SCALAR, VALUE, columns_of, finite, summarise
 from lakeload.profiling.quantiles import PERCENT_LEVELS
 
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8 percent.
@@ -22,36 +22,23 @@ HLL_BITS = 14
 KLL_SIZE = 1000
 
 
-def _distinct_sql(value: str) -> str:
-    hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-    return f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {HLL_BITS})), count({value}))"
-
-
-def _quantile_sql(number: str, rank: float) -> str:
-    sketch = f"kll_sketch_agg_double({number}, {KLL_SIZE})"
-    return f"if(count({number}) > 0, kll_sketch_get_quantile_double({sketch}, {rank}D), NULL)"
-
-
 def estimate_cardinality(frame: DataFrame) -> DataFrame:
     """Per scalar column, the exact number of values and an estimate of the distinct ones."""
-
-    def figures(item: ProfiledColumn) -> dict[str, str]:
-        return {"value_count": f"count({item.value_sql})", "distinct_estimate": _distinct_sql(item.value_sql)}
-
-    return summarise(frame, columns_of(frame, SCALAR), figures)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(VALUE, HLL_BITS))
+    figures = {"value_count": F.count(VALUE), "distinct_estimate": F.least(estimate, F.count(VALUE))}
+    return summarise(frame, columns_of(frame, SCALAR), lambda item: item.hash_sql, figures)
 
 
 def estimate_quantiles(frame: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """Per numeric column and level, the exact number of finite values and one of them near that rank."""
+    figures = {"value_count": F.count(finite(VALUE)), "sketch": F.kll_sketch_agg_double(finite(VALUE), KLL_SIZE)}
+    summary = summarise(frame, columns_of(frame, NUMERIC), lambda item: item.number_sql, figures)
 
-    def figures(item: ProfiledColumn) -> dict[str, str]:
-        number = finite(item.number_sql)
-        by_level = ", ".join(f"{level}, {_quantile_sql(number, level / 100)}" for level in levels)
-        return {"value_count": f"count({number})", "estimates": f"map({by_level})"}
+    def at_level(level: int) -> Column:
+        estimate = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(level / 100)))
+        return F.struct(F.lit(level).alias("percent_level"), "value_count", estimate.alias("quantile_estimate"))
 
-    summary = summarise(frame, columns_of(frame, NUMERIC), figures)
-    per_level = summary.select("*", F.explode("estimates").alias("percent_level", "quantile_estimate"))
-    return per_level.select("column_name", "percent_level", "value_count", "quantile_estimate")
+    return summary.select("column_name", F.inline(F.array(*map(at_level, levels))))
 
 
 def dominant_values(frame: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:

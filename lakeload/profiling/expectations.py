@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import quote_name
-from lakeload.profiling.columns import NUMERIC, ProfiledColumn, cells, column_list, columns_of, finite, summarise
+from lakeload.profiling.columns import NUMERIC, cells, column_list, columns_of
 from lakeload.profiling.frequencies import LOW_CARDINALITY, Frequencies
+from lakeload.profiling.statistics import numeric_stats
 
 _CHECKED_KINDS = (*NUMERIC, "string")
 
@@ -17,25 +18,15 @@ _CHECKED_KINDS = (*NUMERIC, "string")
 def learn_expectations(baseline: DataFrame) -> DataFrame:
     """One row per numeric or text column: whether it ``allows_null``, the range of its finite numbers, and for text
     with few distinct values the ``categories`` (null where any text is allowed)."""
+    allows_null = (F.col("null_count") > 0).alias("allows_null")
+    number_rules = numeric_stats(baseline).select("column_name", allows_null, "min_value", "max_value")
 
-    def figures(column: ProfiledColumn) -> dict[str, str]:
-        return {
-            "is_text": str(column.kind == "string"),
-            "allows_null": f"count({column.value_sql}) < count(*)",
-            "min_value": f"min({finite(column.number_sql)})",
-            "max_value": f"max({finite(column.number_sql)})",
-        }
-
-    # One value more than the bound is enough to see that a column is beyond it.
-    frequent = Frequencies.of(baseline, ["string"]).most_frequent(LOW_CARDINALITY + 1)
+    texts = Frequencies.of(baseline, ["string"])
+    frequent = texts.most_frequent(LOW_CARDINALITY)
     seen = frequent.groupBy("column_name").agg(F.sort_array(F.collect_list("value_text")).alias("seen"))
-    values = F.coalesce("seen", F.array())
-    return (
-        summarise(baseline, columns_of(baseline, _CHECKED_KINDS), figures)
-        .join(seen, "column_name", "left")
-        .withColumn("categories", F.when(F.col("is_text") & (F.size(values) <= LOW_CARDINALITY), values))
-        .drop("is_text", "seen")
-    )
+    categories = F.when(F.col("distinct_count") <= LOW_CARDINALITY, F.coalesce("seen", F.array())).alias("categories")
+    text_rules = texts.overview().join(seen, "column_name", "left").select("column_name", allows_null, categories)
+    return number_rules.unionByName(text_rules, allowMissingColumns=True)
 
 
 def validate(frame: DataFrame, expectations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +35,8 @@ def validate(frame: DataFrame, expectations: DataFrame, by: Sequence[str] = ())
     # One row per column, with at most LOW_CARDINALITY categories.
     rules = F.broadcast(column_list(frame.sparkSession, columns).join(expectations, "column_name"))
     in_range = F.col("number").between(F.col("min_value"), F.col("max_value")).eqNullSafe(True)
-    unexpected = F.when(F.col("number").isNotNull(), ~in_range).otherwise(~F.array_contains("categories", F.col("text")))
+    is_category = F.array_contains("categories", F.col("text"))
+    unexpected = F.when(F.col("number").isNotNull(), ~in_range).otherwise(~is_category)
     groups = list(map(quote_name, by))
     counts = (
         cells(frame, columns, keep=by)

@@ -43,7 +43,7 @@ class Frequencies:
 
     def overview(self) -> DataFrame:
         """Per column: its kind, rows, nulls and distinct values, and the range and mean of its finite numbers."""
-        present, number, rows = F.expr(_PRESENT), F.expr(finite("number")), F.col("value_count")
+        present, number, rows = F.expr(_PRESENT), finite("number"), F.col("value_count")
         figures = self.counts.groupBy("column_position").agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(~present, rows)).alias("null_count"),
@@ -106,7 +106,7 @@ class Frequencies:
 
     def quantiles(self, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
         """Per numeric column and level, the exact quantile of its finite values; null if it has none."""
-        numbers = self.counts.where(f"{finite('number')} IS NOT NULL")
+        numbers = self.counts.where(finite("number").isNotNull())
         found = exact_quantiles(numbers, "column_position", levels)
         wanted = self._column_list(NUMERIC).withColumn("percent_level", F.explode(F.lit(list(levels))))
         joined = wanted.join(found, ["column_position", "percent_level"], "left")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.names import quote_name, quote_text
+from lakeload.functions.names import column
 from lakeload.functions.times import month_of
-from lakeload.profiling.columns import NUMERIC, ProfiledColumn, columns_of, finite, summarise
+from lakeload.profiling.columns import NUMERIC, ROW, VALUE, cells, columns_of, finite, summarise
 from lakeload.session import small_frame
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -17,43 +17,33 @@ _PADDING = " \t\n\v\f\r"
 
 
 def null_stats(frame: DataFrame) -> DataFrame:
-    """Per column of any type: its type, the table's rows, and the count and fraction of nulls."""
-
-    def figures(column: ProfiledColumn) -> dict[str, str]:
-        nulls = f"count_if({column.value_sql} IS NULL)"
-        return {
-            "data_type": quote_text(column.data_type.simpleString()),
-            "row_count": "count(*)",
-            "null_count": nulls,
-            "null_fraction": f"try_divide({nulls}, count(*))",
-        }
-
-    return summarise(frame, columns_of(frame), figures)
+    """Per column of any type: the table's rows, and the count and fraction of nulls."""
+    rows = F.count(ROW)
+    nulls = rows - F.count(VALUE)
+    figures = {"row_count": rows, "null_count": nulls, "null_fraction": F.try_divide(nulls, rows)}
+    return summarise(frame, columns_of(frame), lambda item: item.presence_sql, figures)
 
 
 def numeric_stats(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group ``by`` and numeric column: its null, non-finite and finite values, and the range, mean and sample
-    standard deviation of the finite ones. ``frame`` may be a stream."""
-
-    def figures(column: ProfiledColumn) -> dict[str, str]:
-        value = finite(column.number_sql)
-        return {
-            "null_count": f"count(*) - count({column.value_sql})",
-            "non_finite_count": f"count({column.value_sql}) - count({value})",
-            "value_count": f"count({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-            "mean_value": f"sum({value}) / nullif(count({value}), 0)",
-            # Merging the tasks' results can leave a trace of floating-point error where there is no spread at all.
-            "stddev_value": f"stddev_samp({value}) * if(min({value}) = max({value}), 0, 1)",
-        }
-
-    return summarise(frame, columns_of(frame, NUMERIC, without=by), figures, by)
+    standard deviation of the finite ones. With groups, ``frame`` may be a stream."""
+    number = finite(VALUE)
+    figures = {
+        "null_count": F.count(ROW) - F.count(VALUE),
+        "non_finite_count": F.count(VALUE) - F.count(number),
+        "value_count": F.count(number),
+        "min_value": F.min(number),
+        "max_value": F.max(number),
+        "mean_value": F.avg(number),
+        # Merging the tasks' results can leave a trace of floating-point error where there is no spread at all.
+        "stddev_value": F.stddev_samp(number) * (F.min(number) < F.max(number)).cast("int"),
+    }
+    return summarise(frame, columns_of(frame, NUMERIC, without=by), lambda item: item.number_sql, figures, by)
 
 
 def monthly_stats(frame: DataFrame, date_column: str, month_name: str) -> DataFrame:
     """``numeric_stats`` per month of ``date_column``, with the month's rows. Null dates form one month."""
-    months = frame.withColumn(month_name, month_of(F.col(quote_name(date_column))))
+    months = frame.withColumn(month_name, month_of(column(date_column)))
     row_count = (F.col("null_count") + F.col("non_finite_count") + F.col("value_count")).alias("row_count")
     return numeric_stats(months, by=[month_name]).select(
         month_name, "column_name", row_count, "null_count", "min_value", "max_value", "mean_value", "stddev_value"
@@ -62,28 +52,30 @@ def monthly_stats(frame: DataFrame, date_column: str, month_name: str) -> DataFr
 
 def string_stats(frame: DataFrame) -> DataFrame:
     """Per text column: its values, their shortest and longest length, and how many are empty or padded."""
-
-    def figures(column: ProfiledColumn) -> dict[str, str]:
-        text = column.value_sql
-        return {
-            "value_count": f"count({text})",
-            "min_length": f"min(length({text}))",
-            "max_length": f"max(length({text}))",
-            "empty_count": f"count_if({text} = '')",
-            "padded_count": f"count_if(btrim({text}, {quote_text(_PADDING)}) <> {text})",
-        }
-
-    return summarise(frame, columns_of(frame, ["string"]), figures)
+    text = F.col(VALUE)
+    figures = {
+        "value_count": F.count(text),
+        "min_length": F.min(F.length(text)),
+        "max_length": F.max(F.length(text)),
+        "empty_count": F.count_if(text == ""),
+        "padded_count": F.count_if(F.btrim(text, F.lit(_PADDING)) != text),
+    }
+    return summarise(frame, columns_of(frame, ["string"]), lambda item: item.text_sql, figures)
 
 
 def time_range(frame: DataFrame) -> DataFrame:
     """Per date or timestamp column: its values, and the earliest and latest of them."""
+    figures = {"value_count": F.count(VALUE), "earliest": F.min(VALUE), "latest": F.max(VALUE)}
+    return summarise(frame, columns_of(frame, ["datetime"]), lambda item: item.moment_sql, figures)
 
-    def figures(column: ProfiledColumn) -> dict[str, str]:
-        moment = column.moment_sql
-        return {"value_count": f"count({moment})", "earliest": f"min({moment})", "latest": f"max({moment})"}
 
-    return summarise(frame, columns_of(frame, ["datetime"]), figures)
+def _bounds(frame: DataFrame) -> DataFrame:
+    """``low`` and ``high`` of each numeric column that has finite values, computed now."""
+    columns = {item.name: item for item in columns_of(frame, NUMERIC)}
+    figures = {"low": F.min(finite(VALUE)), "high": F.max(finite(VALUE))}
+    found = summarise(frame, list(columns.values()), lambda item: item.number_sql, figures).collect()
+    rows = [(columns[name].position, name, low, high) for name, low, high in found if low is not None]
+    return small_frame(frame.sparkSession, rows, "column_position int, column_name string, low double, high double")
 
 
 def histogram(frame: DataFrame, bins: int = 10) -> DataFrame:
@@ -92,35 +84,26 @@ def histogram(frame: DataFrame, bins: int = 10) -> DataFrame:
     The maximum lies in the last bin. A constant column has a single bin, and one without finite values has none.
     A first scan finds the two bounds of each column, and the returned frame counts against them.
     """
-    columns = {column.name: finite(column.number_sql) for column in columns_of(frame, NUMERIC)}
-
-    def bounds(column: ProfiledColumn) -> dict[str, str]:
-        return {"low": f"min({finite(column.number_sql)})", "high": f"max({finite(column.number_sql)})"}
-
-    ranges = [row for row in summarise(frame, columns_of(frame, NUMERIC), bounds).collect() if row.low is not None]
-
-    def bin_sql(name: str, low: float, high: float) -> str:
-        value = columns[name]
-        index = "0" if low == high else f"floor({bins} * ({value} - double('{low!r}')) / double('{high - low!r}'))"
-        return f"if({value} IS NULL, NULL, int(least({index}, {bins - 1})) + 1)"
-
-    binned = frame.selectExpr(
-        f"posexplode(CAST(array({', '.join(bin_sql(*row) for row in ranges)}) AS array<int>)) AS (index, bin_number)"
+    bounds = _bounds(frame)
+    low, high, bin_number = F.col("low"), F.col("high"), F.col("bin_number")
+    bins_below = F.zeroifnull(F.floor(F.try_divide(bins * (F.col("number") - low), high - low)))
+    counts = (
+        cells(frame, columns_of(frame, NUMERIC))
+        .where(finite("number").isNotNull())
+        # The bounds are one row per column.
+        .join(F.broadcast(bounds), "column_position")
+        .groupBy("column_position", (F.least(bins_below, F.lit(bins - 1)) + 1).cast("int").alias("bin_number"))
+        .count()
     )
-    low, high, number = F.col("low"), F.col("high"), F.col("bin_number")
 
     def edge(index: Column) -> Column:
         return low + index * (high - low) / bins
 
-    grid = small_frame(
-        frame.sparkSession,
-        [(index, *row) for index, row in enumerate(ranges)],
-        "index int, column_name string, low double, high double",
-    ).withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.when(low == high, 1).otherwise(bins))))
-    return grid.join(binned.groupBy("index", "bin_number").count(), ["index", "bin_number"], "left").select(
+    grid = bounds.withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.when(low == high, 1).otherwise(bins))))
+    return grid.join(counts, ["column_position", "bin_number"], "left").select(
         "column_name",
         "bin_number",
-        edge(number - 1).alias("lower_bound"),
-        F.when(number == bins, high).otherwise(edge(number)).alias("upper_bound"),
+        edge(bin_number - 1).alias("lower_bound"),
+        F.when(bin_number == bins, high).otherwise(edge(bin_number)).alias("upper_bound"),
         F.zeroifnull("count").alias("value_count"),
     )
