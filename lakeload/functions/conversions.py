@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 # A raw CSV field that holds an optional minus, digits, and optionally a point and digits.
 PLAIN_NUMBER = r'\A"?-?[0-9]+(?:\.[0-9]+)?"?\z'
 
+# Nine bureau attributes in ten are empty or spelled like this. Comparing with these is far cheaper than a pattern.
+_USUAL_SPELLINGS = ("0", "-1", "0.00")
+
 
 def whole_number(text: Column) -> Column:
     """An optional sign and digits that fit 32 bits; spaces around them are ignored."""
@@ -24,9 +29,17 @@ def compact_date(value: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
+def _usually(raw: Column, result: Callable[[str], float]) -> Column:
+    """The first branches of a conversion: null for an empty field, and the ``result`` of each usual spelling."""
+    branches = F.when(raw == "", None)
+    for spelling in _USUAL_SPELLINGS:
+        branches = branches.when(raw == spelling, result(spelling))
+    return branches
+
+
 def plain_number(raw: Column) -> Column:
     """The double in a raw CSV field that is a ``PLAIN_NUMBER``; -0 is 0."""
-    return F.when(raw.rlike(PLAIN_NUMBER), F.replace(raw, F.lit('"')).cast("double") + 0.0)
+    return _usually(raw, float).when(raw.rlike(PLAIN_NUMBER), F.replace(raw, F.lit('"')).cast("double") + 0.0)
 
 
 def is_empty_field(raw: Column) -> Column:
@@ -39,7 +52,8 @@ def type_rank(raw: Column) -> Column:
     digits = F.replace(raw, F.lit('"'))
     by_size = F.when(digits.try_cast("int").isNotNull(), 0).when(digits.try_cast("bigint").isNotNull(), 1).otherwise(2)
     return (
-        F.when(is_empty_field(raw), None)
+        _usually(raw, lambda spelling: 2 if "." in spelling else 0)
+        .when(is_empty_field(raw), None)
         .when(raw.rlike(r'\A"?[+-]?[0-9]++"?\z'), by_size)
         .when(raw.rlike(r'\A"?[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"?\z'), 2)
         .otherwise(3)

@@ -24,6 +24,9 @@ _QUOTED_BODY = r'(?:[^"]++|"")*+"'
 _RAW_FIELD = rf'(?>"{_QUOTED_BODY}|[^,]*+)'
 _QUOTED_FIELD_OR_REST = rf'"(?:(?<![^,]"){_QUOTED_BODY}(?=,)|(?s:.*+))'
 
+# No field of a record can equal this, since it holds a line break.
+_END_MARK = "\nend of line"
+
 
 def is_record(line: Column, field_count: Column) -> Column:
     """Whether ``line`` is a correctly quoted record of exactly ``field_count`` fields.
@@ -31,10 +34,9 @@ def is_record(line: Column, field_count: Column) -> Column:
     An end mark is appended and quoted fields are emptied, while a stray quote wipes out everything after it. The
     line is a record if the mark is then field number ``field_count + 1``.
     """
-    marked = F.concat(line, F.lit(",\n,"))
+    marked = F.concat(line, F.lit(f",{_END_MARK}"))
     unquoted = F.when(line.contains('"'), F.regexp_replace(marked, _QUOTED_FIELD_OR_REST, "")).otherwise(marked)
-    through_mark = F.call_function("substring_index", unquoted, F.lit(","), field_count + 1)
-    return ~has_line_break(line) & through_mark.endswith("\n")
+    return ~has_line_break(line) & (F.find_in_set(F.lit(_END_MARK), unquoted) == field_count + 1)
 
 
 def field_value(raw: Column) -> Column:
@@ -43,9 +45,15 @@ def field_value(raw: Column) -> Column:
 
 
 def field_at(line: Column, position: Column) -> Column:
-    """The value at ``position``, counted from 1; null if ``position`` is."""
+    """The value at ``position``, counted from 1; null if ``position`` is.
+
+    Where no quote comes before the field's end, counting commas finds it and the pattern is not needed.
+    """
+    through_field = F.call_function("substring_index", F.concat(line, F.lit(",")), F.lit(","), position)
+    by_commas = F.nullif(F.substring_index(through_field, ",", -1), F.lit(""))
     pattern = F.concat(F.lit(rf"\A(?:{_RAW_FIELD},){{"), (position - 1).cast("string"), F.lit(f"}}+({_RAW_FIELD})"))
-    return field_value(F.call_function("regexp_extract", line, pattern, F.lit(1)))
+    by_pattern = field_value(F.call_function("regexp_extract", line, pattern, F.lit(1)))
+    return F.when(through_field.contains('"'), by_pattern).otherwise(by_commas)
 
 
 def raw_fields(line: Column) -> Column:
@@ -58,6 +66,15 @@ def raw_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(F.array_join(pieces, '"'), "\n")).otherwise(F.split(line, ","))
 
 
+def number_fields(line: Column) -> Column:
+    """All fields as far as they can be numbers, which is cheaper than ``raw_fields``.
+
+    Quotes around a field are removed, and a field that holds a comma or a quote becomes a single quote.
+    """
+    plain = F.regexp_replace(line, r'"(?:([^",]*+)"(?!")|(?:[^"]++|"")*+("))', "$1$2")
+    return F.split(F.when(line.contains('"'), plain).otherwise(line), ",")
+
+
 def field_values(line: Column) -> Column:
     """All values, in order."""
     return F.transform(raw_fields(line), lambda raw: F.when(raw.startswith('"'), field_value(raw)).when(raw != "", raw))

@@ -1,45 +1,43 @@
-"""Strict JSON on whole lines, parsed into Spark's variant type so that a mistyped field spoils only itself."""
+"""Strict JSON on whole lines, read with a declared schema in which a mistyped field spoils only itself.
 
-from __future__ import annotations
+Spark's parser ignores whatever follows the first value of a line. So the line is parsed as the middle element of an
+array, between two seals that hold its hash: they come out first and third only if the line was exactly one value.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from lakeload.functions.lines import has_line_break
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 
-def parse_sealed(line: Column) -> Column:
-    """The variant of ``[line, hash of line]``, to be opened by ``sealed_object``.
 
-    Spark's parser ignores whatever follows the first value. The hash comes out as the second element only if the
-    line was exactly one value.
-    """
-    candidate = line.rlike(r"\A[ \t]*\{") & ~has_line_break(line)
-    sealed = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
-    return F.when(candidate, F.try_parse_json(sealed))
+def parse_sealed(line: Column, schema: StructType) -> Column:
+    """The parsed line between its seals, to be opened by ``sealed_object``."""
+    element = StructType([*schema, StructField("_seal", LongType())])
+    envelope = StructType([StructField("elements", ArrayType(element)), StructField("doubtful", StringType())])
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    text = F.concat(F.lit('{"elements":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+    candidate = F.ltrim(line, F.lit(" \t")).startswith("{") & ~has_line_break(line)
+    return F.when(candidate, F.from_json(text, envelope, _STRICT))
 
 
 def sealed_object(sealed: Column, line: Column) -> Column:
-    """The line's variant if it is exactly one strict JSON object, else null."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(line)
-    return F.when(intact, F.variant_get(sealed, "$[0]", "variant"))
-
+    """The line's declared fields if it is exactly one strict JSON object, else null.
 
-def value_at(document: Column, names: Sequence[str], data_type: str) -> Column:
-    """The value that the case-sensitive ``names`` lead to; null if absent or not convertible to ``data_type``."""
-    return F.try_variant_get(document, "$" + "".join(f'["{name}"]' for name in names), data_type)
-
-
-def integer_at(document: Column, names: Sequence[str]) -> Column:
-    """Like ``value_at``, but only for a JSON integer of up to 64 bits; text and fractions are not converted."""
-    is_integer = F.schema_of_variant(value_at(document, names, "variant")) == "BIGINT"
-    return F.when(is_integer, value_at(document, names, "bigint"))
+    The parser marks a mistyped field in the same way as broken syntax, so only the lines it marks are parsed a second
+    time, without a schema, to tell the two apart.
+    """
+    before, found, after = (F.get(sealed["elements"], index) for index in range(3))
+    intact = (before["_seal"] == F.xxhash64(line)) & (after["_seal"] == before["_seal"])
+    return F.when(intact & (sealed["doubtful"].isNull() | F.try_parse_json(sealed["doubtful"]).isNotNull()), found)
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    """What a variant holds: ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
     by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.coalesce(F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))

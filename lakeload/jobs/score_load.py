@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import quote_table
-from lakeload.lake import HIGH_SCORE, SCORE, SCORE_KEY, Lake
+from lakeload.lake import HIGH_SCORE, SCORE, SCORE_KEY, SCORE_SCHEMA, Lake
 from lakeload.operators.merge import merge_by_name, merge_into
 from lakeload.operators.score_lines import FILE_ORDER, accepted_scores, check_lines, rejected_lines
 from lakeload.session import checkpoint, concurrently
@@ -81,10 +81,8 @@ def load_by_name(lake: Lake, *sources: str, monthly: bool = False) -> LoadReport
 
 def high_scores(spark: SparkSession, table_name: str, threshold: int = HIGH_SCORE) -> DataFrame:
     """The rows of a catalog score table whose score is strictly above ``threshold``."""
-    return spark.sql(
-        "SELECT member_uuid, vantage_v3_score, trade_date FROM IDENTIFIER(:scores) WHERE vantage_v3_score > :threshold",
-        args={"scores": quote_table(table_name), "threshold": threshold},
-    )
+    columns = ", ".join(SCORE_SCHEMA.names)
+    return spark.sql(f"SELECT {columns} FROM {quote_table(table_name)} WHERE {SCORE} > {threshold:d}")
 
 
 def take_in(
@@ -92,7 +90,7 @@ def take_in(
 ) -> tuple[list[InputShape], set[Partition]]:
     """Check the lines of ``deliveries``, set the rejected ones aside, and hand the accepted scores to ``merge``."""
     feed = read_deliveries(lake.spark, deliveries)
-    checked = checkpoint(check_lines(feed))
+    checked = checkpoint(check_lines(feed).drop("line_id"))
     inputs, written, _ = concurrently(
         lake.spark,
         [

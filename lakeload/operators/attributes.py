@@ -1,7 +1,7 @@
 """The bureau's roughly one thousand credit attributes.
 
-Tasks see them as matrices (``lakeload.sources.field_blocks``) and they become columns only when they are stored, so
-plans and generated code stay small however wide the files are. An attribute's ``slot`` is its index in a list of names.
+They travel as rows or as matrices (``lakeload.sources.field_blocks``) and become columns only when they are stored, so
+plans and generated code stay small however wide the files are. An attribute's ``slot`` is its index among the names.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lakeload.functions.conversions import is_empty_field, plain_number
+from lakeload.functions.csv_text import number_fields
 from lakeload.functions.names import quote_name
 from lakeload.functions.times import month_of
 from lakeload.lake import SCORE, SCORE_KEY, TRADE_DATE
@@ -23,7 +24,7 @@ from lakeload.operators.score_lines import FILE_ORDER, scored_records
 from lakeload.profiling.estimates import HLL_BITS
 from lakeload.profiling.quantiles import quantile_neighbours
 from lakeload.session import checkpoint, small_frame
-from lakeload.sources.feed import BureauFeed
+from lakeload.sources.feed import BureauFeed, field_rows
 from lakeload.sources.field_blocks import Block, Summarise, map_blocks
 
 # A block hands on at most this many points of an attribute's distribution, which moves no rank by half a percent.
@@ -46,7 +47,7 @@ def map_attributes(
 ) -> DataFrame:
     """``map_blocks`` for records of ``feed`` that carry their ``layout``. Whatever a file's header, the fields of its
     blocks are the attributes ``names``, in that order."""
-    indexes = [np.array([header.positions.get(name, 0) - 1 for name in names], np.int32) for header in feed.headers]
+    indexes = [np.array(header.indexes(names), np.int32) for header in feed.headers]
 
     def in_order(blocks: Iterator[Block]) -> Iterator[dict]:
         return summarise(block.select(indexes[block.shared("layout").as_py()]) for block in blocks)
@@ -161,34 +162,42 @@ def estimate_attributes(feed: BureauFeed, points: int = POINTS_PER_BLOCK) -> Dat
     return _named(feed, counts.join(quantiles, "slot"), ["value_count", "distinct_estimate"])
 
 
+def _monthly_sums(feed: BureauFeed) -> DataFrame:
+    """Per month and ``layout``: its ``lines``, and by field index how many hold a number (``filled``) and their
+    ``total``. The map ``fields`` is as large as a header, whatever the number of lines."""
+    dated = scored_records(feed, layout=feed.layout).where(F.col(TRADE_DATE).isNotNull())
+    dated = dated.withColumn("trade_month", month_of(F.col(TRADE_DATE)))
+    sums = F.struct(F.count("number").alias("filled"), F.sum("number").alias("total"))
+    return (
+        field_rows(dated, number_fields, "trade_month", "layout")
+        .withColumn("number", plain_number(F.col("raw")))
+        .groupBy("trade_month", "layout", "index")
+        .agg(F.count("*").alias("lines"), F.struct("index", sums).alias("field"))
+        .groupBy("trade_month", "layout")
+        .agg(F.max("lines").alias("lines"), F.map_from_entries(F.collect_list("field")).alias("fields"))
+    )
+
+
 def attribute_drift(feed: BureauFeed) -> DataFrame:
     """Per month and attribute, the share of lines that have a number for it and their mean, beside the same figures
     of the nearest earlier month. A jump shows that the bureau has changed what the attribute means."""
     names = attribute_names(feed)
-
-    def add_up(blocks: Iterator[Block]) -> Iterator[dict]:
-        for block in blocks:
-            slots, codes, rows = block.counts()
-            numbers = block.number_by_code()[codes]
-            known = ~np.isnan(numbers)
-            yield {
-                "trade_month": block.shared("trade_month"),
-                "column_name": pa.array(names, pa.string()),
-                "lines": pa.scalar(len(block.rows)),
-                "filled": np.bincount(slots[known], rows[known], len(names)),
-                "total": np.bincount(slots[known], (rows * numbers)[known], len(names)),
-            }
-
-    dated = scored_records(feed, layout=feed.layout).where(F.col(TRADE_DATE).isNotNull())
-    dated = dated.withColumn("trade_month", month_of(F.col(TRADE_DATE)))
-    schema = "trade_month date, column_name string, lines bigint, filled bigint, total double"
+    layouts = small_frame(
+        feed.files.sparkSession,
+        [(layout, names, header.indexes(names)) for layout, header in enumerate(feed.headers)],
+        "layout int, column_name array<string>, index array<int>",
+    )
+    field = F.try_element_at("fields", "index")
+    filled = F.zeroifnull(F.sum(field["filled"]))
     monthly = (
-        map_attributes(feed, dated, names, add_up, schema, by=["trade_month"])
+        _monthly_sums(feed)
+        .join(feed.broadcast_if_small(layouts), "layout")
+        .select("trade_month", "lines", "fields", F.inline(F.arrays_zip("column_name", "index")))
         .groupBy("trade_month", "column_name")
         .agg(
             F.sum("lines").alias("line_count"),
-            (F.sum("filled") / F.sum("lines")).alias("fill_rate"),
-            F.try_divide(F.sum("total"), F.sum("filled")).alias("mean_value"),
+            (filled / F.sum("lines")).alias("fill_rate"),
+            F.try_divide(F.sum(field["total"]), filled).alias("mean_value"),
         )
     )
     earlier = Window.partitionBy("column_name").orderBy("trade_month")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.conversions import INFERRED_TYPES, is_empty_field, type_rank
+from lakeload.functions.conversions import INFERRED_TYPES, type_rank
+from lakeload.functions.csv_text import number_fields
 from lakeload.functions.lines import BLANK, MALFORMED, RECORD
-from lakeload.sources.feed import COLUMN_COUNT, COLUMN_NAMES, BureauFeed, HeaderFact
-from lakeload.sources.field_blocks import count_fields
+from lakeload.sources.feed import COLUMN_COUNT, COLUMN_NAMES, BureauFeed, HeaderFact, field_rows
 from lakeload.sources.header import Header
 
 
@@ -26,10 +26,10 @@ def infer_types(feed: BureauFeed) -> DataFrame:
     Nothing is trimmed or sampled, and a column without values is a string. Each task shuffles one row per column.
     """
     ranks = (
-        count_fields(feed.records())
-        .where(~is_empty_field(F.col("raw")))
+        field_rows(feed.records(), number_fields, "file_id")
+        .select("file_id", "index", type_rank(F.col("raw")).alias("rank"))
         .groupBy("file_id", "index")
-        .agg(F.max(type_rank(F.col("raw"))).alias("rank"), F.sum("lines").alias("value_count"))
+        .agg(F.max("rank").alias("rank"), F.count("rank").alias("value_count"))
     )
     columns = feed.describe_files(names=COLUMN_NAMES).select("file_id", F.posexplode("names").alias("index", "name"))
     return columns.join(ranks, ["file_id", "index"], "left").select(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions.evaluation import once
-from lakeload.functions.json_text import json_type, parse_sealed, sealed_object, value_at
+from lakeload.functions.json_text import json_type, parse_sealed, sealed_object
 
 
-def parse_documents(lines: DataFrame) -> DataFrame:
-    """``lines`` with the variant ``document``, which is null unless ``line_text`` is exactly one strict JSON object."""
+def parse_documents(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """``lines`` with the struct ``document``, which has the fields of ``schema`` and is null unless ``line_text`` is
+    exactly one strict JSON object."""
     line = F.col("line_text")
-    sealed = lines.withColumn("_sealed", parse_sealed(line))
+    sealed = lines.withColumn("_sealed", parse_sealed(line, schema or StructType()))
     return sealed.select("*", once(document=sealed_object(F.col("_sealed"), line))).drop("_sealed")
 
 
@@ -22,11 +24,11 @@ def _node(path: Column, value: Column) -> Column:
 
 def _children(node: Column) -> Column:
     members = F.transform(
-        F.map_entries(value_at(node["value"], (), "map<string, variant>")),
+        F.map_entries(node["value"].try_cast("map<string, variant>")),
         lambda entry: _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"]),
     )
     elements = F.transform(
-        value_at(node["value"], (), "array<variant>"), lambda value: _node(F.concat(node["path"], F.lit("[]")), value)
+        node["value"].try_cast("array<variant>"), lambda value: _node(F.concat(node["path"], F.lit("[]")), value)
     )
     return F.coalesce(members, elements, F.array())
 

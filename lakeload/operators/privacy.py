@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.csv_text import FieldCut, field_at, without_fields
+from lakeload.functions.csv_text import FieldCut, field_at, raw_fields, without_fields
 from lakeload.functions.evaluation import once
 from lakeload.functions.lines import RECORD
 from lakeload.sources.feed import COLUMN_NAMES, BureauFeed, HeaderFact, field_rows
@@ -133,8 +133,9 @@ def find_leaks(feed: BureauFeed, deny: DenyList = PERSONAL) -> DataFrame:
     """
     kept = HeaderFact("array<int>", deny.kept_positions)
     scrubbed = feed.records(cut=_cut(deny)).select("file_id", "line_id", once(line_text=_scrubbed_text()))
+    suspects = scrubbed.where(F.col("line_text").rlike(_SOCIAL_SECURITY_NUMBER))
     hits = (
-        field_rows(scrubbed.where(F.col("line_text").rlike(_SOCIAL_SECURITY_NUMBER)), "file_id", "line_id")
+        field_rows(suspects, raw_fields, "file_id", "line_id")
         .where(F.col("raw").rlike(_SOCIAL_SECURITY_NUMBER))
         .groupBy("file_id", "index")
         .agg(F.count("*").alias("hit_count"), F.min("line_id").alias("first_line_id"))

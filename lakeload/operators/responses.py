@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from lakeload.functions.conversions import join_codes
-from lakeload.functions.evaluation import once
-from lakeload.functions.json_text import integer_at, value_at
 from lakeload.functions.lines import MALFORMED, RECORD, line_kind
 from lakeload.functions.times import from_epoch_millis, utc_day, utc_hour
 from lakeload.lake import CODE_LISTS, RESPONSE_SCHEMA
@@ -28,20 +31,35 @@ _REQUIRED_FIELDS = {"timestamp": "request_time", **{name: name for name in (ENTI
 LOADED = "loaded"
 
 
+def _nested(path: Sequence[str], leaf: DataType) -> StructField:
+    return StructField(path[0], StructType([_nested(path[1:], leaf)]) if path[1:] else leaf)
+
+
+# The part of a response that is read. The parser checks the syntax of the rest and builds nothing from it.
+DECLARED_SCHEMA = StructType(
+    [
+        _nested(TIMESTAMP_PATH, LongType()),
+        _nested(ENTITY_PATH, StringType()),
+        _nested(SNAPSHOT_PATH, StringType()),
+        _nested(CODE_LISTS_PATH, StructType([StructField(name, ArrayType(StringType())) for name in CODE_LISTS])),
+    ]
+)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with ``line_text`` replaced by its ``kind``, ``request_time``, the two ids and the three code lists.
 
     A field that is absent or of another type is null, as is every field of a line that is no record.
     """
     document = F.col("document")
-    fields = once(
-        kind=line_kind(F.col("line_text"), document.isNotNull()),
-        request_time=from_epoch_millis(integer_at(document, TIMESTAMP_PATH)),
-        external_entity_id=value_at(document, ENTITY_PATH, "string"),
-        snapshot_id=value_at(document, SNAPSHOT_PATH, "string"),
-        **{name: value_at(document, (*CODE_LISTS_PATH, name), "array<string>") for name in CODE_LISTS},
-    )
-    return parse_documents(lines).select("*", fields).drop("line_text", "document")
+    fields = {
+        "kind": line_kind(F.col("line_text"), document.isNotNull()),
+        "request_time": from_epoch_millis(reduce(getitem, TIMESTAMP_PATH, document)),
+        ENTITY: reduce(getitem, ENTITY_PATH, document),
+        "snapshot_id": reduce(getitem, SNAPSHOT_PATH, document),
+        **{name: reduce(getitem, CODE_LISTS_PATH, document)[name] for name in CODE_LISTS},
+    }
+    return parse_documents(lines, DECLARED_SCHEMA).withColumns(fields).drop("line_text", "document")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeload.errors import HeaderMismatch, NoInput
 from lakeload.functions.conversions import INFERRED_TYPES, type_rank
+from lakeload.functions.csv_text import number_fields
 from lakeload.functions.names import quote_name
 from lakeload.session import concurrently, small_frame
-from lakeload.sources.feed import BureauFeed
-from lakeload.sources.field_blocks import count_fields
+from lakeload.sources.feed import BureauFeed, field_rows
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage, escape_glob
 
@@ -174,7 +174,7 @@ def read_csv(spark: SparkSession, source: str, infer_types: bool = False) -> Dat
 
 
 def _widest_types(feed: BureauFeed) -> dict[int, str]:
-    ranks = count_fields(feed.records()).groupBy("index").agg(F.max(type_rank(F.col("raw")))).collect()
+    ranks = field_rows(feed.records(), number_fields).groupBy("index").agg(F.max(type_rank(F.col("raw")))).collect()
     return {index: INFERRED_TYPES[rank] for index, rank in ranks if rank is not None}
 
 

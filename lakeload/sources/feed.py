@@ -6,11 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.errors import LakeError
-from lakeload.functions.csv_text import is_record, raw_fields
+from lakeload.functions.csv_text import is_record
 from lakeload.functions.evaluation import once
 from lakeload.functions.lines import is_blank, line_kind
 from lakeload.session import small_frame
@@ -96,8 +96,8 @@ class BureauFeed:
         return F.broadcast(per_file) if characters <= MAX_BROADCAST_HEADER_CHARACTERS else per_file
 
 
-def field_rows(records: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` with one row per field of ``line_text``: its ``index``, counted from 0, and ``raw`` text."""
-    split = records.select(*keep, raw_fields(F.col("line_text")).alias("fields"))
+def field_rows(records: DataFrame, split: Callable[[Column], Column], *keep: str) -> DataFrame:
+    """The columns ``keep`` with one row per field that ``split`` finds in ``line_text``: its ``index``, counted from
+    0, and its ``raw`` text."""
     # For an inner explode Spark would add a test for emptiness, and split each line a second time for it.
-    return split.select(*keep, F.posexplode_outer("fields").alias("index", "raw"))
+    return records.select(*keep, F.posexplode_outer(split(F.col("line_text"))).alias("index", "raw"))

@@ -1,7 +1,8 @@
-"""Wide CSV records as NumPy matrices, for the few steps that touch every one of a thousand fields.
+"""Wide CSV records as NumPy matrices.
 
-Exploding a line into a row per field costs ten times as much as cutting up a whole Arrow batch at once. So a task
-reduces its own lines to counts or sums here, without a shuffle, and Spark groups what comes out.
+A row per field (``lakeload.sources.feed.field_rows``) serves for counts and sums. Distributions, matrix products and
+typed rows are cheaper to get from a whole Arrow batch at once: a task reduces its own lines here, without a shuffle,
+and Spark groups what comes out.
 
 This module is sent to executors by value, so they need no installation of the library.
 """
@@ -111,15 +112,3 @@ def map_blocks(
         return (_as_batch(columns, arrow_schema) for columns in summarise(_blocks(batches, alike)))
 
     return records.select("line_text", *alike, *keep).mapInArrow(run, struct)
-
-
-def count_fields(records: DataFrame) -> DataFrame:
-    """Partial counts, to be added up: the ``lines`` of a ``file_id`` that hold the ``raw`` text at an ``index``."""
-
-    def count(blocks: Iterator[Block]) -> Iterator[dict]:
-        for block in blocks:
-            index, codes, lines = block.counts()
-            raw = block.spellings.take(codes)
-            yield {"file_id": block.shared("file_id"), "index": index, "raw": raw, "lines": lines}
-
-    return map_blocks(records, count, "file_id bigint, index int, raw string, lines bigint", by=["file_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,8 +34,13 @@ class Header:
         return positions
 
     def position(self, name: str) -> int | None:
+        """Where the field ``name`` is, counted from 1; None if nowhere."""
         return self.positions.get(name.lower())
 
+    def indexes(self, names: Iterable[str]) -> list[int]:
+        """Where each of ``names`` is, counted from 0; -1 if nowhere."""
+        return [(self.position(name) or 0) - 1 for name in names]
+
     @property
     def attributes(self) -> list[str]:
         """The lower-cased names of the credit attributes."""

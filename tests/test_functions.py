@@ -64,6 +64,8 @@ def test_all_short_records_split_like_by_hand(spark):
     values = [list(map(unquote_by_hand, fields)) for fields in raw]
     assert evaluate(spark, csv_text.raw_fields, SHORT_RECORDS) == raw
     assert evaluate(spark, csv_text.field_values, SHORT_RECORDS) == values
+    plain = [['"' if {",", '"'} & set(value or "") else value or "" for value in fields] for fields in values]
+    assert evaluate(spark, csv_text.number_fields, SHORT_RECORDS) == plain
     for position in (1, 2, 3):
         found = evaluate(spark, lambda line: csv_text.field_at(line, F.lit(position)), SHORT_RECORDS)
         assert found == [fields[position - 1] if position <= len(fields) else None for fields in values]

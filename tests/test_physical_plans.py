@@ -58,12 +58,13 @@ def test_only_needed_columns_are_read(spark, small):
 
 @pytest.mark.parametrize("query", [responses.flat_rows, responses.latest_status, responses.code_counts])
 def test_json_is_parsed_once(spark, small, query):
-    assert plan_of(query(spark, small)).count("parseJson(") == 1
+    plan = plan_of(query(spark, small))
+    assert plan.count("from_json(") == plan.count("parseJson(") == 1
 
 
 @pytest.mark.parametrize("query", [bureau.file_shapes, bureau.missed_loads, bureau.attribute_drift])
 def test_a_csv_line_is_checked_once(spark, small, query):
-    assert plan_of(query(spark, small)).count("substring_index(") == 1
+    assert plan_of(query(spark, small)).count("find_in_set(") == 1
 
 
 def test_the_scrub_does_not_shuffle(spark, tmp_path, settings):
