@@ -30,6 +30,7 @@ def repair_keys(table: LakeTable, prefer: Sequence[str], quarantine_path: str) -
     Removed rows are stored before the table changes, apart by the file they came from. A repair that is stopped at
     any point and run again therefore neither loses nor doubles them.
     """
+    table.recover()
     unsound = unsound_partitions(table)
     if not unsound:
         return unsound

@@ -26,7 +26,7 @@ def wide_table(lake: Lake, attributes: Sequence[str]) -> LakeTable:
 
 def stored_attributes(lake: Lake) -> list[str]:
     """The attributes in the wide table. A partition is written as a whole, so one file of each tells its columns."""
-    table = wide_table(lake, [])
+    table = wide_table(lake, []).create()
     if not table.partitions():
         return []
     one_each = data_files(table).groupBy(table.partition_column).agg(F.min("file_path")).collect()
@@ -42,7 +42,7 @@ def load_wide(lake: Lake, *sources: str) -> LakeTable:
     """
     feed = read_deliveries(lake.spark, find_deliveries(lake.spark, *sources))
     names = sorted({*stored_attributes(lake), *attribute_names(feed)})
-    table = wide_table(lake, names).create()
+    table = wide_table(lake, names)
 
     winners = checkpoint(latest_records(feed))
     touched = table.partitions_of(winners)

@@ -86,6 +86,7 @@ def merge_into(
         raise DuplicateKeys(f"{repeated} keys occur more than once in the source for {table.path}")
     touched = table.partitions_of(source)
     if touched:
+        table.recover()
         table.overwrite_partitions(upsert(table.read_partitions(touched), source, table.keys, update), touched)
     return touched
 

@@ -71,15 +71,15 @@ class DatabaseTable:
     def upsert(self, rows: DataFrame) -> int:
         """Insert or update ``rows``, whose keys must be complete and unique, and return how many were sent.
 
-        Each key goes to one writer, so writers never wait for each other's rows. They commit independently: after
-        a failure some rows are stored and others are not, and sending them all again is harmless.
+        Each writer has its own range of keys, and so its own rows and pages of the unique index. Writers commit
+        independently: after a failure some rows are stored and others are not, and sending all again is harmless.
         """
         keys = [column(key) for key in self.keys]
         values = [
             column(field.name).cast("string" if field.dataType == DateType() else field.dataType)
             for field in self.schema
         ]
-        writers = rows.repartition(self.max_connections, *keys).sortWithinPartitions(*keys).select(*values)
+        writers = rows.repartitionByRange(self.max_connections, *keys).sortWithinPartitions(*keys).select(*values)
         insert = f"INSERT INTO {self._table} AS stored ({_listed(self.schema.names)})"
         counts = writers.mapInArrow(partial(write_batches, self.database, insert, self._on_conflict()), "sent bigint")
         return sum(row.sent for row in counts.collect())

@@ -30,7 +30,13 @@ LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 RECEIPT = "_receipt.json"
 
 _PART_GLOB = "part-[0-9][0-9][0-9][0-9][0-9]*"
-_PART_PATTERN = r"/part-([0-9]{5,})[^/]*\z"
+_PART_PATTERN = r"/part-[0-9]{5}[^/]*\z"
+
+# A line's place in its delivery: the number and name of its part, the split of that part, and its order in the split.
+_LINE_ID = """struct(
+    try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint) AS part,
+    _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS row
+)"""
 
 # With special characters that no line can hold, Spark's CSV format passes whole lines through unchanged. Unlike the
 # text format, it still skips, checks and writes the header line of every file.
@@ -57,8 +63,11 @@ class Arrival(NamedTuple):
 
 @dataclass(frozen=True, order=True)
 class Delivery:
+    """A file, or a folder if it comes ``in_parts``. ``uri`` is its path with the escapes that Spark's scans use."""
+
     arrival: Arrival
     path: str
+    uri: str = field(compare=False, repr=False)
     header: Header = field(compare=False, repr=False)
     in_parts: bool = field(compare=False)
 
@@ -79,7 +88,7 @@ def deliveries_of(listing: DataFrame) -> list[Delivery]:
     """
     spark = listing.sparkSession
     found = (
-        listing.groupBy(_delivery_of(F.col("path")).alias("delivery"))
+        listing.groupBy(F.regexp_replace("path", _PART_PATTERN, "").alias("delivery"))
         .agg(F.min("path").alias("first_file"), F.max(F.unix_micros("modificationTime")).alias("modified"))
         .collect()
     )
@@ -89,10 +98,6 @@ def deliveries_of(listing: DataFrame) -> list[Delivery]:
     return sorted(concurrently(spark, (partial(_describe, storage, row) for row in found)))
 
 
-def _delivery_of(file_path: Column) -> Column:
-    return F.regexp_replace(file_path, _PART_PATTERN, "")
-
-
 def _describe(storage: Storage, found: Row) -> Delivery:
     in_parts = found.first_file != found.delivery
     if in_parts and storage.exists(f"{found.delivery}/{RECEIPT}"):
@@ -100,7 +105,8 @@ def _describe(storage: Storage, found: Row) -> Delivery:
         arrival = Arrival(**receipt | {"received_at": datetime.fromisoformat(receipt["received_at"])})
     else:
         arrival = Arrival(datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0, found.delivery)
-    return Delivery(arrival, found.delivery, Header(storage.first_line(found.first_file)), in_parts)
+    header = Header(storage.first_line(found.first_file))
+    return Delivery(arrival, found.delivery, storage.uri(found.delivery), header, in_parts)
 
 
 def write_receipt(storage: Storage, folder: str, arrival: Arrival) -> None:
@@ -123,30 +129,24 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> Bure
     if not deliveries:
         return BureauFeed(small_frame(spark, [], FILES_SCHEMA), small_frame(spark, [], LINES_SCHEMA), {})
     rows = [(at, item.path, item.arrival.received_at, item.header.text) for at, item in enumerate(deliveries)]
-    files = small_frame(spark, rows, FILES_SCHEMA)
     scans = defaultdict(list)
     for item in deliveries:
         scans[item.header if item.in_parts else None].append(escape_glob(item.path))
-    scanned = reduce(DataFrame.union, (_scan_lines(spark, paths, header) for header, paths in scans.items()))
-
-    file_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    part = F.regexp_extract("uri", _PART_PATTERN, 1).try_cast("bigint").alias("part")
-    lines = scanned.select(
-        _delivery_of(file_path).alias("file_path"), F.struct(part, "uri", "split", "row").alias("line_id"), "line_text"
-    )
-    feed = BureauFeed(files, lines, Counter(item.header for item in deliveries))
-    file_ids = feed.broadcast_if_small(files.select("file_path", "file_id"))
-    return replace(feed, lines=lines.join(file_ids, "file_path").drop("file_path"))
+    lines = reduce(DataFrame.union, (_scan_lines(spark, paths, header) for header, paths in scans.items()))
+    feed = BureauFeed(small_frame(spark, rows, FILES_SCHEMA), lines, Counter(item.header for item in deliveries))
+    file_ids = small_frame(spark, enumerate(item.uri for item in deliveries), "file_id bigint, uri string")
+    return replace(feed, lines=lines.join(feed.broadcast_if_small(file_ids), "uri").drop("uri"))
 
 
 def _scan_lines(spark: SparkSession, paths: list[str], header_of_parts: Header | None) -> DataFrame:
+    """``line_text``, ``line_id`` and the delivery's ``uri`` for single files, or for folders with one header."""
     reader = spark.read.options(**_WHOLE_LINES)
+    uri = "_metadata.file_path"
     if header_of_parts:
         reader = reader.options(enforceSchema=False, pathGlobFilter=_PART_GLOB)
+        uri = f"left({uri}, length({uri}) - length(substring_index({uri}, '/', -1)) - 1)"
     schema = StructType([StructField(header_of_parts.text if header_of_parts else "line_text", StringType())])
-    scan = reader.schema(schema).csv(paths)
-    located = scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()")
-    return located.toDF("line_text", "uri", "split", "row")
+    return reader.schema(schema).csv(paths).selectExpr("*", _LINE_ID, uri).toDF("line_text", "line_id", "uri")
 
 
 def line_writer(lines: DataFrame, header: Header, *partition_by: str) -> DataFrameWriter:

@@ -1,16 +1,29 @@
-"""Writing a folder of ``column=value`` partitions."""
+"""Writing a folder of ``column=value`` partitions.
+
+To replace partitions, Spark first completes all new ones in a hidden folder and then swaps them in one by one. Lost
+executors cannot harm that. An application that is killed during the swap, however, can leave a partition removed and
+its successor still hidden, which ``finish_interrupted_swaps`` makes good.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from lakeload.session import tuned
+from lakeload.sources.storage import Storage, escape_glob
+
+log = logging.getLogger(__name__)
 
 # A write costs time per file as well as per byte, so even a small one is worth all cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+_COMPLETE_STAGING = ".spark-staging-*/_SUCCESS"
+_FINISHED_MARK = "_FINISHED"
+
 
 class Replacing(Enum):
     """What a write replaces, as Spark's save mode and partition overwrite mode."""
@@ -25,3 +38,17 @@ def save(spark: SparkSession, writer: DataFrameWriter, path: str, replacing: Rep
     mode, partition_mode = replacing.value
     with tuned(spark, _ALL_CORES):
         writer.mode(mode).option("partitionOverwriteMode", partition_mode).save(path)
+
+
+def finish_interrupted_swaps(spark: SparkSession, path: str, write_again: Callable[[str], None]) -> None:
+    """Call ``write_again`` once for each hidden folder in ``path`` whose partitions were complete but not all swapped.
+
+    The folder itself is only marked, and is left for an operator to remove.
+    """
+    storage = Storage(spark, path)
+    for success in storage.matches(f"{escape_glob(path)}/{_COMPLETE_STAGING}"):
+        staging = success.rpartition("/")[0]
+        if not storage.exists(f"{staging}/{_FINISHED_MARK}"):
+            write_again(staging)
+            storage.write_text(f"{staging}/{_FINISHED_MARK}", "")
+            log.warning("finished an interrupted write to %s; %s is no longer needed", path, staging)

@@ -22,7 +22,7 @@ def read_by_prefix(spark: SparkSession, root: str, prefixes: Sequence[str]) -> t
     if not storage.exists(root):
         raise NoInput(f"{root} does not exist")
     patterns = {prefix: escape_glob(f"{root}/{prefix}") + "*" for prefix in prefixes}
-    counts = {prefix: storage.count_matches(pattern) for prefix, pattern in patterns.items()}
+    counts = {prefix: len(storage.matches(pattern)) for prefix, pattern in patterns.items()}
     lines = small_frame(spark, [], "prefix string, line_text string")
     for prefix, pattern in patterns.items():
         if counts[prefix]:

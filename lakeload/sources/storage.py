@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +31,12 @@ class Storage:
         """``path`` made absolute and given its scheme, so that two spellings of one place compare equal."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """A qualified ``path`` as Spark's ``_metadata.file_path`` spells it."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
@@ -41,14 +47,18 @@ class Storage:
         """The names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        return [path.rpartition("/")[2] for path in self._paths_of(self._fs.listStatus(self._path(folder)))]
+
+    def matches(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob."""
+        return self._paths_of(self._fs.globStatus(self._path(pattern)) or ())
 
-    def count_matches(self, pattern: str) -> int:
-        """How many files and folders match a glob."""
-        return len(self._fs.globStatus(self._path(pattern)) or ())
+    @staticmethod
+    def _paths_of(statuses: Sequence[Any]) -> list[str]:
+        return [statuses[index].getPath().toString() for index in range(len(statuses))]
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents where absent."""
         if not self.exists(path):
             self._fs.mkdirs(self._path(path))
 
@@ -61,7 +71,7 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     @cached_property
-    def _codecs(self):
+    def _codecs(self) -> Any:
         return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
 
     def first_line(self, path: str) -> str:

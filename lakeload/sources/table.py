@@ -1,14 +1,14 @@
 """Lake tables: Parquet folders partitioned by the day or month of one date column, optionally in the catalog.
 
-These are plain folders that any engine can read. They expect one writer at a time. A write becomes visible only when
-all its tasks have succeeded, so lost executors do no harm, but that last step replaces partition folders one after
-the other and readers are not isolated from it.
+These are plain folders that any engine can read. They expect one writer at a time. New rows become visible only when
+all tasks of their write have succeeded, but that last step goes partition by partition and readers are not isolated
+from it (see ``lakeload.sources.partitioned``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from lakeload.functions.names import column, quote_name, quote_table
 from lakeload.functions.times import month_of
 from lakeload.session import small_frame
 from lakeload.sources import catalog
-from lakeload.sources.partitioned import Replacing, save
+from lakeload.sources.partitioned import Replacing, finish_interrupted_swaps, save
 from lakeload.sources.storage import Storage
 
 # A partition is named by its first day in ISO form; None is the partition of rows without a date.
@@ -69,6 +69,7 @@ class LakeTable:
 
     @property
     def partition_column(self) -> str:
+        """The column by which the folders are named."""
         return f"{self.date_column}_month" if self.monthly else self.date_column
 
     @property
@@ -82,6 +83,7 @@ class LakeTable:
         return month_of(day) if self.monthly else day
 
     def folder_name(self, partition: Partition) -> str:
+        """The name of a partition's folder."""
         return f"{self.partition_column}={partition or catalog.NULL_PARTITION}"
 
     def partitions(self) -> set[Partition]:
@@ -95,15 +97,30 @@ class LakeTable:
         return {row.first_day for row in values.select(F.col("first_day").cast("string")).collect()}
 
     def create(self) -> LakeTable:
-        """Create the folder and the catalog entry where absent. Rows that are already there stay."""
+        """Create the folder and the catalog entry where absent, and ``recover``. Rows that are already there stay."""
         Storage(self.spark, self.path).make_folder(self.path)
         if self.name:
             properties = {_DATE_PROPERTY: self.date_column, _KEYS_PROPERTY: ",".join(self.keys)}
             catalog.register_table(
                 self.spark, self.name, self.path, self.stored_schema, self.partition_column, properties
             )
+        self.recover()
         return self
 
+    def recover(self) -> None:
+        """Finish a write that was killed in its last step. Whoever rewrites stored rows calls this before reading."""
+
+        def write_again(staging: str) -> None:
+            staged = replace(self, path=staging, name=None)
+            if folders := staged.folders(staged.partitions()):
+                # The files bring their own columns, since that write may have been the one to add some.
+                rows = self.spark.read.option("basePath", staging).parquet(*folders)
+                dated = rows.withColumn(self.partition_column, column(self.partition_column).cast("date"))
+                self._save(dated, Replacing.WRITTEN_PARTITIONS)
+            self._update_catalog()
+
+        finish_interrupted_swaps(self.spark, self.path, write_again)
+
     def read(self) -> DataFrame:
         """All rows, through the catalog if the table has a name."""
         return self._visible(self._stored())
@@ -149,7 +166,7 @@ class LakeTable:
         self._update_catalog(partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything by ``rows``, which must not be read from this table."""
+        """Replace everything by ``rows``. The old rows go first, so ``rows`` must not be read from this table."""
         self._write(rows, Replacing.EVERYTHING)
         self._update_catalog()
 
@@ -169,6 +186,7 @@ class LakeTable:
         if partitions is None:
             self.overwrite(nothing)
             return
+        self.recover()
         for folder in self.folders(partitions):
             nothing.drop(self.partition_column).write.mode("overwrite").parquet(folder)
         self._update_catalog(())
@@ -187,17 +205,16 @@ class LakeTable:
         return stored.selectExpr(*map(quote_name, self.schema.names))
 
     def _write(self, rows: DataFrame, replacing: Replacing, arrange: bool = True) -> None:
-        """Rebalancing gives a small partition one file and spreads a crowded one over many tasks. Sorting by key
-        lets Parquet statistics skip row groups in lookups."""
+        """Rebalancing gives a small partition one file and spreads a crowded one over many tasks."""
         stored = self.conform(rows)
-        if self.name:
-            self.create()
+        self.create()
         if self.monthly:
             stored = stored.withColumn(self.partition_column, self.partition_of(column(self.date_column)))
-        if arrange:
-            order = dict.fromkeys((self.partition_column, *self.keys))
-            stored = stored.hint("rebalance", column(self.partition_column)).sortWithinPartitions(*map(column, order))
-        save(rows.sparkSession, stored.write.format("parquet").partitionBy(self.partition_column), self.path, replacing)
+        self._save(stored.hint("rebalance", column(self.partition_column)) if arrange else stored, replacing)
+
+    def _save(self, stored: DataFrame, replacing: Replacing) -> None:
+        writer = stored.write.format("parquet").partitionBy(self.partition_column)
+        save(stored.sparkSession, writer, self.path, replacing)
 
     def _update_catalog(self, written: Collection[Partition] | None = None) -> None:
         if not self.name:

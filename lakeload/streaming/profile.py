@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.profiling.statistics import monthly_stats
 from lakeload.session import checkpoint
-from lakeload.streaming.progress import Progress
+from lakeload.streaming.progress import Progress, small_state
 
 
 def profile_stream(rows: DataFrame, date_column: str, month_name: str, path: str, progress: Progress) -> StreamingQuery:
@@ -21,4 +21,5 @@ def profile_stream(rows: DataFrame, date_column: str, month_name: str, path: str
         # The increment is aggregated first, so that the old table stays readable for as long as that takes.
         checkpoint(current).coalesce(1).write.mode("overwrite").parquet(path)
 
-    return progress.start(monthly_stats(rows, date_column, month_name), store, "complete")
+    with small_state(rows.sparkSession):
+        return progress.start(monthly_stats(rows, date_column, month_name), store, "complete")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakeload.functions.lines import MALFORMED
@@ -15,14 +16,38 @@ from lakeload.sources.quarantine import set_aside
 
 FILES_PER_INCREMENT = 1000
 
+# The streams that keep state keep a few rows per hour or month. Spark would spread them over as many stores as the
+# cluster has shuffle partitions, and commit every one of these in every increment.
+STATE_PARTITIONS = 2
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _watcher(spark: SparkSession, file_format: str, schema: StructType | str) -> DataStreamReader:
+    """A moved file keeps its modification time, so none is ignored for its age, as Spark would after a week."""
+    return spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
 
 def arriving(spark: SparkSession, inbox: str, file_format: str, schema: StructType | str) -> DataFrame:
-    """A stream of the files that are moved to any depth below ``inbox``.
+    """A stream of the rows of the files that are moved to any depth below ``inbox``."""
+    return _watcher(spark, file_format, schema).option("maxFilesPerTrigger", FILES_PER_INCREMENT).load(inbox)
 
-    A moved file keeps its modification time, so none is ignored for its age, as Spark would after a week.
-    """
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    return reader.options(maxFilesPerTrigger=FILES_PER_INCREMENT, maxFileAge="36500d").load(inbox)
+
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream that only lists such files. An increment takes all there are, so it never splits a moved folder."""
+    return _watcher(spark, "binaryFile", _LISTING_SCHEMA).load(inbox).drop("content")
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """A stream that is first started within the block keeps ``STATE_PARTITIONS`` for good."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 @dataclass(frozen=True)

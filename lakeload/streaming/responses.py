@@ -13,7 +13,7 @@ from lakeload.operators.merge import merge_into
 from lakeload.operators.responses import flatten, hourly_counts, parse_lines, well_formed
 from lakeload.session import checkpoint, concurrently
 from lakeload.sources.table import LakeTable
-from lakeload.streaming.progress import Progress, arriving, count_malformed
+from lakeload.streaming.progress import Progress, arriving, count_malformed, small_state
 
 MALFORMED_RESPONSES = "response_counts"
 
@@ -65,4 +65,5 @@ def hourly_stream(lake: Lake, lines: DataFrame, progress: Progress) -> Streaming
     def store(hours: DataFrame, _: int) -> None:
         merge_into(table, hours.withColumn("request_date", utc_day(F.col("hour_start"))))
 
-    return progress.start(hourly_counts(well_formed(parse_lines(lines))), store, "update")
+    with small_state(lines.sparkSession):
+        return progress.start(hourly_counts(well_formed(parse_lines(lines))), store, "update")

@@ -21,9 +21,8 @@ from lakeload.sources.connections import Database
 from lakeload.sources.deliveries import deliveries_of
 from lakeload.sources.manifest import publish_manifest
 from lakeload.sources.table import LakeTable, Partition
-from lakeload.streaming.progress import Progress, arriving
+from lakeload.streaming.progress import Progress, arriving_files
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ORIGIN = "origin struct<received_at: timestamp_ntz, sequence: bigint, original_path: string>"
 
 
@@ -44,7 +43,7 @@ def load_stream(lake: Lake, inbox: str, progress: Progress) -> StreamingQuery:
         of_file = small_frame(spark, enumerate(item.arrival for item in deliveries), f"file_id bigint, {_ORIGIN}")
         take_in(lake, deliveries, lambda accepted: _merge_newer(table, origins, accepted.join(of_file, "file_id")))
 
-    return progress.start(arriving(spark, inbox, "binaryFile", _LISTING_SCHEMA).drop("content"), store)
+    return progress.start(arriving_files(spark, inbox), store)
 
 
 def _merge_newer(table: LakeTable, origins: LakeTable, scores: DataFrame) -> set[Partition]:

@@ -129,3 +129,19 @@ def test_mistaken_arguments_are_refused(spark, table):
         merge_into(replace(table, keys=()), source)
     with pytest.raises(ValueError, match="must include trade_date"):
         replace(table, keys=("member_uuid",))
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_write_killed_while_swapping_partitions_is_finished_by_the_next_merge(spark, lake, by_name):
+    table = lake.scores_by_name() if by_name else lake.scores_by_path()
+    table.append(scores(spark, ("old", 1, OCT_5), ("kept", 1, NOV_2)))
+    # What Spark leaves behind: one partition is still the old one, two are gone, and all their successors are hidden.
+    complete = [("new", 2, OCT_5), ("a", 2, OCT_12), ("b", 2, OCT_12), ("c", 2, None)]
+    scores(spark, *complete).write.partitionBy("trade_date").parquet(f"{table.path}/.spark-staging-complete")
+    scores(spark, ("torn", 3, NOV_2)).write.parquet(f"{table.path}/.spark-staging-torn/trade_date={NOV_2}")
+
+    merge_into(table, scores(spark, ("a", 4, OCT_12)))
+    merge_into(table, scores(spark, ("b", 5, OCT_12)))
+    assert bag(table.read()) == bag(
+        [("new", 2, OCT_5), ("a", 4, OCT_12), ("b", 5, OCT_12), ("c", 2, None), ("kept", 1, NOV_2)]
+    )

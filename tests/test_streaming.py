@@ -87,14 +87,15 @@ def test_a_file_that_arrives_late_does_not_overwrite_a_newer_one(spark, lake, in
     assert spark.read.parquet(lake.quarantine_path(REJECTED_LINES)).count() == 1
 
 
-def test_a_delivery_is_checked_as_a_whole_even_if_its_parts_come_in_different_increments(
-    lake, inbox, catch_up, monkeypatch
+def test_a_delivery_is_checked_as_a_whole_and_once_however_many_parts_it_has(
+    lake, inbox, catch_up, monkeypatch, tmp_path
 ):
     monkeypatch.setattr(progress_module, "FILES_PER_INCREMENT", 1)
     write_file(inbox / "folder/part-00000.csv", SCORE_HEADER, "a,1,20221012", "b,1,20221012")
     write_file(inbox / "folder/part-00001.csv", SCORE_HEADER, "a,2,20221012")
     catch_up(lambda progress: load_stream(lake, str(inbox), progress))
     assert bag(lake.scores_by_path().read()) == bag([("b", 1, OCT_12)])
+    assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 1
 
 
 def test_an_older_update_never_overwrites_a_newer_one(spark, database, inbox, catch_up):
@@ -124,7 +125,7 @@ def test_a_retried_response_is_stored_once(spark, lake, inbox, catch_up):
     assert bag(spark.read.parquet(lake.quarantine_path(MALFORMED_RESPONSES))) == bag([(1, 0), (2, 1)])
 
 
-def test_a_late_response_counts_in_its_own_hour(spark, lake, inbox, catch_up):
+def test_a_late_response_counts_in_its_own_hour(spark, lake, inbox, catch_up, tmp_path):
     def start(progress):
         return hourly_stream(lake, arriving_lines(spark, str(inbox)), progress)
 
@@ -135,6 +136,8 @@ def test_a_late_response_counts_in_its_own_hour(spark, lake, inbox, catch_up):
     catch_up(start, interrupted=True)
     hours = hourly_table(lake).read().selectExpr("unix_millis(hour_start)", "* EXCEPT (hour_start, request_date)")
     assert bag(hours) == bag([(MIDNIGHT, 2, 1, 0), (MIDNIGHT + HOUR, 1, 1, 0), (much_later, 1, 0, 1)])
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == progress_module.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_the_profile_grows_without_reading_earlier_rows(spark, inbox, catch_up, tmp_path):
