@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.errors import LakeError
 from lakeload.jobs.batch_load import load_batches
 from lakeload.jobs.bronze_to_serving import bronze_to_serving
+from lakeload.jobs.compaction import compact
 from lakeload.jobs.profile_report import profile_dataset
 from lakeload.jobs.response_load import PREFIXES, load_responses
 from lakeload.jobs.score_load import high_scores, load_by_name, load_by_path
@@ -34,6 +35,7 @@ from lakeload.sources import catalog
 from lakeload.sources.connections import Database
 from lakeload.sources.datasets import UPDATES_SCHEMA
 from lakeload.sources.deliveries import LINES_SCHEMA, find_deliveries, read_deliveries
+from lakeload.sources.manifest import CURRENT, audit_manifest, publish_manifest
 from lakeload.streaming.profile import profile_stream
 from lakeload.streaming.progress import Progress, arriving
 from lakeload.streaming.responses import arriving_lines, flatten_stream, hourly_stream
@@ -171,6 +173,26 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     repair_keys(lake.scores_by_path(), [SCORE], lake.quarantine_path(SCORES_BY_PATH))
 
 
+@_command("compact-responses", "lake_root", "--catalog-database")
+def _compact_responses(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the dates of the response table that lie in many small files."""
+    compact(_lake(spark, args).responses().create())
+
+
+@_command("publish-manifest", "lake_root")
+def _publish_manifest(spark: SparkSession, args: Namespace) -> None:
+    """List all data files of the score table anew for outside readers."""
+    publish_manifest(_lake(spark, args).scores_by_path().create())
+
+
+@_command("check-manifest", "lake_root")
+def _check_manifest(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless the score table's manifest lists exactly its data files."""
+    states = audit_manifest(_lake(spark, args).scores_by_path()).collect()
+    if stale := sorted(f"{day} is {state}" for day, state in states if state != CURRENT):
+        raise LakeError(f"the manifest must be published again: {', '.join(stale)}")
+
+
 @_command("export", "lake_root", "database", "date", "--preview")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Upsert one trade date into the serving database."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.names import column
 from lakeload.operators.keys import greatest_per_key, has_key, look_up
 from lakeload.session import checkpoint
-from lakeload.sources.manifest import is_published, publish_manifest
+from lakeload.sources.manifest import refresh_manifest
 from lakeload.sources.quarantine import set_aside
 from lakeload.sources.table import LakeTable, Partition
 
@@ -45,7 +45,6 @@ def repair_keys(table: LakeTable, prefer: Sequence[str], quarantine_path: str) -
     still_filled = table.partitions_of(kept)
     table.overwrite_partitions(kept, still_filled)
     table.truncate(unsound - still_filled)
-    if is_published(table):
-        publish_manifest(table, unsound)
+    refresh_manifest(table, unsound)
     log.info("%s: repaired %d partitions", table.path, len(unsound))
     return unsound

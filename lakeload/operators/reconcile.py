@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.lake import SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.keys import has_key, look_up
 from lakeload.operators.score_history import highest_scores
-from lakeload.operators.score_lines import scored_records
+from lakeload.operators.score_lines import FILE_ORDER, accepted_scores, check_lines, scored_records
 from lakeload.sources.feed import BureauFeed
 
 
+def deliveries_against_earlier(feed: BureauFeed) -> DataFrame:
+    """Per file, how many of its accepted keys are new, and how many repeat or correct the last file that had them."""
+    # This window is over one row per file that holds the key.
+    earlier = F.lag(F.struct(SCORE)).over(Window.partitionBy(*SCORE_KEY).orderBy(*FILE_ORDER))
+    compared = accepted_scores(feed, check_lines(feed)).withColumn("same", earlier == F.struct(SCORE))
+    counts = compared.groupBy("file_id").agg(
+        F.count_if(F.col("same").isNull()).alias("new_keys"),
+        F.count_if("same").alias("repeated_keys"),
+        F.count_if(~F.col("same")).alias("corrected_keys"),
+    )
+    return feed.files.select("file_id").join(counts, "file_id", "left").fillna(0)
+
+
 def deliveries_against_lake(feed: BureauFeed, scores: DataFrame) -> DataFrame:
     """Per file, how many of its distinct (member, date, score) entries the lake lacks, holds, or holds differently."""
     # Inside a struct, a null score joins like any other value.

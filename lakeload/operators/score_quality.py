@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.times import month_of
-from lakeload.lake import HIGH_SCORE, LOWEST_SCORE, MEMBER, SCORE, TRADE_DATE
+from lakeload.lake import HIGH_SCORE, LOWEST_SCORE, MEMBER, SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.keys import has_key
 from lakeload.profiling.quantiles import exact_quantiles
 
@@ -14,6 +14,12 @@ BAND_WIDTH = 50
 BANDS = 11
 
 
+def score_band(score: Column) -> Column:
+    """The band of a known score, counted from 0. Scores out of range count in the first or last band."""
+    band = F.floor((score.cast("bigint") - LOWEST_SCORE) / BAND_WIDTH)
+    return F.least(F.greatest(band, F.lit(0)), F.lit(BANDS - 1)).cast("int")
+
+
 def totals_by_date(scores: DataFrame) -> DataFrame:
     """Per trade date, the rows and the sum of their scores: a cheap fingerprint to compare two states of a table."""
     return scores.groupBy(TRADE_DATE).agg(
@@ -42,15 +48,34 @@ def profile_dates(scores: DataFrame, threshold: int = HIGH_SCORE) -> DataFrame:
     return dates.join(medians, F.col(TRADE_DATE).eqNullSafe(F.col("day")), "left").drop("day")
 
 
+def coverage_by_date(scores: DataFrame) -> DataFrame:
+    """Per trade date: its members, those seen on it for the first or last time, and the ``missing_members`` who have
+    an earlier and a later date but not this one. Many of the latter point to a delivery that was cut short.
+
+    No member is paired with the dates it lacks: the missing ones are those who have come and not gone, less those
+    present.
+    """
+    day = F.col(TRADE_DATE)
+    # The first window is over one member's distinct dates, the second over one row per date.
+    history, so_far = Window.partitionBy(MEMBER), Window.orderBy(TRADE_DATE)
+    keys = scores.where(has_key(SCORE_KEY)).select(*SCORE_KEY).distinct()
+    ends = keys.withColumns({"is_first": day == F.min(day).over(history), "is_last": day == F.max(day).over(history)})
+    dates = ends.groupBy(TRADE_DATE).agg(
+        F.count("*").alias("member_count"),
+        F.count_if("is_first").alias("first_seen"),
+        F.count_if("is_last").alias("last_seen"),
+    )
+    expected = F.sum(F.col("first_seen") - F.col("last_seen")).over(so_far) + F.col("last_seen")
+    return dates.withColumn("missing_members", expected - F.col("member_count"))
+
+
 def stability_by_month(scores: DataFrame) -> DataFrame:
     """Per month, the population stability index of its score bands against the nearest earlier month.
 
     Every band counts one row more than it has, which keeps the index finite when a band is empty.
     """
-    band = F.floor((F.col(SCORE).cast("bigint") - LOWEST_SCORE) / BAND_WIDTH)
     banded = scores.where(has_key([SCORE, TRADE_DATE])).select(
-        month_of(F.col(TRADE_DATE)).alias("trade_month"),
-        F.least(F.greatest(band, F.lit(0)), F.lit(BANDS - 1)).alias("band"),
+        month_of(F.col(TRADE_DATE)).alias("trade_month"), score_band(F.col(SCORE)).alias("band")
     )
     shares = F.array(*((F.count_if(F.col("band") == at) + 1) / (F.count("*") + BANDS) for at in range(BANDS)))
     months = banded.groupBy("trade_month").agg(F.count("*").alias("score_count"), shares.alias("shares"))
@@ -62,3 +87,27 @@ def stability_by_month(scores: DataFrame) -> DataFrame:
     terms = F.zip_with("shares", "previous", lambda now, before: (now - before) * F.ln(now / before))
     index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return paired.select("trade_month", "score_count", "previous_month", index.alias("stability_index"))
+
+
+def band_migration(scores: DataFrame) -> DataFrame:
+    """Per month, how many members moved from one score band to another since the calendar month before, and which
+    ``share`` of the old band they are. Unlike the stability index, this shows moves that cancel each other out.
+
+    A member's band in a month is that of the highest score on the last scored date.
+    """
+    closing = (
+        scores.where(has_key([*SCORE_KEY, SCORE]))
+        .groupBy(MEMBER, month_of(F.col(TRADE_DATE)).alias("trade_month"))
+        .agg(score_band(F.max(F.struct(TRADE_DATE, SCORE))[SCORE]).alias("to_band"))
+    )
+    # The first window is over one member's months, the second over at most BANDS rows.
+    history = Window.partitionBy(MEMBER).orderBy("trade_month")
+    old_band = Window.partitionBy("trade_month", "from_band")
+    follows = F.add_months(F.lag("trade_month").over(history), 1) == F.col("trade_month")
+    return (
+        closing.withColumn("from_band", F.when(follows, F.lag("to_band").over(history)))
+        .where(F.col("from_band").isNotNull())
+        .groupBy("trade_month", "from_band", "to_band")
+        .agg(F.count("*").alias("member_count"))
+        .withColumn("share", F.col("member_count") / F.sum("member_count").over(old_band))
+    )

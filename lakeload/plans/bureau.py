@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.lake import SCORE_KEY, SCORE_SCHEMA
 from lakeload.operators import attributes, delivery_checks, identity, privacy, reconcile, score_lines
 from lakeload.operators.score_model import ScoreModel
-from lakeload.plans.sql_parts import ATTRIBUTES, BUREAU, PERSONAL
+from lakeload.plans.sql_parts import ACCEPTED, ATTRIBUTES, BUREAU, PERSONAL
 from lakeload.session import checkpoint, scratch_folder
 from lakeload.sources.datasets import Datasets
 from lakeload.sources.quarantine import set_aside
@@ -122,6 +122,28 @@ FROM bureau_files LEFT JOIN entries USING (file_id) GROUP BY ALL
 """
 
 
+def resent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files bring new scores, which are merely sent again, and which correct earlier ones."""
+    return reconcile.deliveries_against_earlier(Datasets(spark, data_dir).bureau())
+
+
+RESENT_SCORES_SQL = f"""
+WITH {BUREAU}, {ACCEPTED},
+compared AS (
+    SELECT a.file_id, e.file_id IS NULL AS is_new, a.vantage_v3_score IS NOT DISTINCT FROM e.vantage_v3_score AS same
+    FROM accepted a LEFT JOIN accepted e
+        ON a.member_uuid = e.member_uuid AND a.trade_date = e.trade_date
+       AND (e.received_at, e.file_id) < (a.received_at, a.file_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY a.file_id, a.member_uuid, a.trade_date ORDER BY e.received_at DESC, e.file_id DESC
+    ) = 1
+)
+SELECT file_id, count(*) FILTER (is_new) AS new_keys, count(*) FILTER (NOT is_new AND same) AS repeated_keys,
+       count(*) FILTER (NOT is_new AND NOT same) AS corrected_keys
+FROM bureau_files LEFT JOIN compared USING (file_id) GROUP BY ALL
+"""
+
+
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of every credit attribute across all files."""
     return attributes.profile_attributes(Datasets(spark, data_dir).bureau())

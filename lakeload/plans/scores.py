@@ -57,6 +57,21 @@ FROM credit_scores GROUP BY ALL
 """
 
 
+def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members each date lacks although they are scored before and after it."""
+    return score_quality.coverage_by_date(Datasets(spark, data_dir).credit_scores())
+
+
+DATE_COVERAGE_SQL = f"""
+WITH {LAKE_KEYS},
+spans AS (SELECT member_uuid, min(trade_date) AS first_day, max(trade_date) AS last_day FROM lake_keys GROUP BY ALL),
+expected AS (FROM spans JOIN (SELECT DISTINCT trade_date FROM lake_keys) ON trade_date BETWEEN first_day AND last_day)
+SELECT trade_date, count(k.member_uuid) AS member_count, count(*) FILTER (trade_date = first_day) AS first_seen,
+       count(*) FILTER (trade_date = last_day) AS last_seen, count(*) FILTER (k.member_uuid IS NULL) AS missing_members
+FROM expected LEFT JOIN lake_keys k USING (member_uuid, trade_date) GROUP BY ALL
+"""
+
+
 def monthly_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's score distribution has moved from the month before."""
     return score_quality.stability_by_month(Datasets(spark, data_dir).credit_scores())
@@ -78,6 +93,26 @@ SELECT trade_month, score_count, previous_month, sum((p - q) * ln(p / q)) AS sta
 """
 
 
+def band_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How members move between the score bands from one month to the next."""
+    return score_quality.band_migration(Datasets(spark, data_dir).credit_scores())
+
+
+BAND_MOVES_SQL = f"""
+WITH {LAKE_KEYS},
+closing AS (
+    SELECT member_uuid, date_trunc('month', trade_date)::DATE AS trade_month,
+           least(greatest(floor((arg_max(vantage_v3_score, trade_date)::BIGINT - 300) / 50), 0), 10)::INT AS band
+    FROM lake_keys WHERE vantage_v3_score IS NOT NULL GROUP BY 1, 2
+)
+SELECT later.trade_month, earlier.band AS from_band, later.band AS to_band, count(*) AS member_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY later.trade_month, earlier.band) AS share
+FROM closing later JOIN closing earlier
+    ON later.member_uuid = earlier.member_uuid AND date_diff('month', earlier.trade_month, later.trade_month) = 1
+GROUP BY 1, 2, 3
+"""
+
+
 def member_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated members of each month and up to it, from stored sketches to which later loads can append."""
     sketches = member_sketches.sketch_months(Datasets(spark, data_dir).credit_scores())

@@ -38,6 +38,14 @@ fields AS (
     SELECT line_id, file_id, generate_subscripts(vals, 1)::INT AS place, unnest(vals) AS val FROM records
 )"""
 
+# After BUREAU: accepted (per file, the keys on whose score its lines agree).
+ACCEPTED = """
+accepted AS (
+    SELECT received_at, file_id, member_uuid, trade_date, max(vantage_v3_score) AS vantage_v3_score
+    FROM records WHERE has_columns AND member_uuid IS NOT NULL AND trade_date IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT coalesce(vantage_v3_score::VARCHAR, '')) = 1
+)"""
+
 # After BUREAU: attribute_columns (per file) and attribute_fields (per line, with the number).
 ATTRIBUTES = r"""
 attribute_columns AS (

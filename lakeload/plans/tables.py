@@ -22,7 +22,7 @@ from lakeload.session import checkpoint, concurrently, scratch_folder
 from lakeload.sources import catalog
 from lakeload.sources.datasets import Datasets
 from lakeload.sources.deliveries import read_csv, write_csv
-from lakeload.sources.manifest import publish_manifest, read_through_manifest
+from lakeload.sources.manifest import audit_manifest, publish_manifest, read_through_manifest
 
 
 def described_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,23 @@ FROM merged GROUP BY trade_date
 """
 
 
+def stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the state in which outside readers would find the manifest if the merge were not published."""
+    data = Datasets(spark, data_dir)
+    table = filled(new_lake(spark).scores_by_path(), data.credit_scores())
+    publish_manifest(table)
+    merge_into(table, data.score_updates().where(has_key(SCORE_KEY)), order_by=UPDATE_ORDER)
+    return audit_manifest(table)
+
+
+STALE_DATES_SQL = f"""
+WITH {WINNERS}
+SELECT trade_date, CASE WHEN bool_and(stored) THEN 'current' WHEN bool_or(stored) THEN 'broken' ELSE 'behind' END
+           AS manifest_state
+FROM (SELECT trade_date, true AS stored FROM credit_scores UNION ALL SELECT trade_date, false FROM winners) GROUP BY ALL
+"""
+
+
 def high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high scores, asked by SQL of the catalog's score table; the comparison is pushed into the Parquet scan."""
     table = filled(new_lake(spark).scores_by_name(), Datasets(spark, data_dir).credit_scores())

@@ -28,4 +28,5 @@ def first_rows(frame: DataFrame, order_by: Sequence[str], count: int = SAMPLE_RO
     Each task keeps its own first rows; the table is never sorted.
     """
     order = [column(name).asc_nulls_last() for name in order_by]
-    return frame.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_position"), "*")
+    first = frame.orderBy(*order).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_position"), "*")

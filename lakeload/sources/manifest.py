@@ -19,9 +19,11 @@ from lakeload.sources.storage import Storage, escape_glob
 from lakeload.sources.table import LakeTable, Partition
 
 MANIFEST_FOLDER = "_symlink_format_manifest"
+CURRENT = "current"
 
 
 def manifest_path(table: LakeTable) -> str:
+    """The folder that outside readers take as the table's location."""
     return f"{table.path}/{MANIFEST_FOLDER}"
 
 
@@ -31,14 +33,14 @@ def is_published(table: LakeTable) -> bool:
 
 
 def data_files(table: LakeTable, partitions: Collection[Partition] | None = None) -> DataFrame:
-    """``file_path`` and the partition column for each data file now on storage. No file is opened."""
+    """``file_path``, ``length`` and the partition column for each data file now on storage. No file is opened."""
     folders = table.folders(table.partitions() if partitions is None else partitions)
     if folders:
         files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
     else:
-        files = small_frame(table.spark, [], "path string")
+        files = small_frame(table.spark, [], "path string, length bigint")
     partition = F.regexp_extract("path", r"=([^/=]+)/[^/]+\z", 1).try_cast("date")
-    return files.select(F.col("path").alias("file_path"), partition.alias(table.partition_column))
+    return files.select(F.col("path").alias("file_path"), "length", partition.alias(table.partition_column))
 
 
 def publish_manifest(table: LakeTable, partitions: Collection[Partition] | None = None) -> None:
@@ -47,13 +49,19 @@ def publish_manifest(table: LakeTable, partitions: Collection[Partition] | None
     Without ``partitions``, and the first time in any case, the whole table is listed.
     """
     whole = partitions is None or not is_published(table)
-    files = data_files(table, None if whole else partitions)
+    files = data_files(table, None if whole else partitions).drop("length")
     # The lists are tiny but many, so their writers are counted by cores and not by bytes.
     lists = files.repartition(table.spark.sparkContext.defaultParallelism, column(table.partition_column))
     writer = lists.write.format("text").partitionBy(table.partition_column)
     save(table.spark, writer, manifest_path(table), Replacing.EVERYTHING if whole else Replacing.WRITTEN_PARTITIONS)
 
 
+def refresh_manifest(table: LakeTable, partitions: Collection[Partition]) -> None:
+    """Publish rewritten ``partitions`` again if the table has a manifest, and give it none otherwise."""
+    if is_published(table):
+        publish_manifest(table, partitions)
+
+
 def listed_files(table: LakeTable, partitions: Collection[Partition] | None = None) -> DataFrame:
     """``file_path`` and the partition column for each entry of the manifest."""
     if not is_published(table):
@@ -75,3 +83,15 @@ def read_through_manifest(table: LakeTable, partitions: Collection[Partition] |
     """
     entries = listed_files(table, partitions).select("file_path").collect()
     return table.read_paths([escape_glob(entry.file_path) for entry in entries])
+
+
+def audit_manifest(table: LakeTable) -> DataFrame:
+    """Per partition, its ``manifest_state``: ``broken`` if a listed file is gone, so that outside readers fail, else
+    ``behind`` if a data file is not listed, so that they miss rows, else ``current``. No data file is opened."""
+    # Inside a struct, the null partition joins like any other.
+    entry = F.struct("file_path", column(table.partition_column).alias("partition")).alias("entry")
+    stored = data_files(table).select(entry, F.lit(True).alias("stored"))
+    listed = listed_files(table).select(entry, F.lit(True).alias("listed"))
+    state = F.when(F.some(F.isnull("stored")), "broken").when(F.some(F.isnull("listed")), "behind").otherwise(CURRENT)
+    partitions = stored.join(listed, "entry", "full").groupBy(F.col("entry.partition").alias(table.partition_column))
+    return partitions.agg(state.alias("manifest_state"))

@@ -84,7 +84,8 @@ _ODD_RESPONSES = [
     '{"deep": ' + "[" * 40 + '{"end" : false}' + "]" * 40 + "}",
 ]
 _NO_RESPONSES = ["", "  ", "\t", "42", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{},1]", "{}\r", "{\n}"]
-_NO_RESPONSES += ["{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": "']
+_NO_RESPONSES += ["{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}']
+_NO_RESPONSES += ['{"a": "\t"}', '{"a": "\\x"}', '{"a": "']
 
 
 def _response_lines(pick):

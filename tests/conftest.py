@@ -12,12 +12,12 @@ from tests import awkward_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session is deliberately not in UTC: no result may depend on its time zone."""
+    """Tasks get a second attempt, as on a cluster. The time zone is not UTC, since no result may depend on it."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "lakeload tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -98,13 +98,22 @@ def test_very_long_lines_are_read_to_their_end(spark):
 
 
 CONVERSIONS = [
-    (conversions.whole_number, {"700": 700, " +07 ": 7, "-2147483648": -(2**31)}, ["2147483648", "7.0", "\t7", "7\n", "٧"]),
+    (
+        conversions.whole_number,
+        {"700": 700, " +07 ": 7, "-2147483648": -(2**31)},
+        ["2147483648", "7.0", "\t7", "7\n", "٧"],
+    ),
     (
         conversions.compact_date,
         {"20221012": date(2022, 10, 12), "20240229": date(2024, 2, 29), "15821010": date(1582, 10, 10)},
         ["20221340", "20220230", "2022101", "0", "2022-10-12", "20221012 ", "00000101"],
     ),
-    (conversions.plain_number, {"0": 0.0, "-1": -1.0, '"007.50"': 7.5}, ["", '""', "1.", ".5", "+1", "1e3", "N/A", "NaN"]),
+    (
+        conversions.plain_number,
+        {"0": 0.0, "0.00": 0.0, "-1": -1.0, '"007.50"': 7.5},
+        ["", '""', "1.", ".5", "+1", "1e3", "N/A", "NaN"],
+    ),
+    (conversions.type_rank, {"-1": 0, "0.00": 2}, []),
     (
         conversions.type_rank,
         {"0": 0, '"+007"': 0, "2147483648": 1, "9" * 19: 2, "1.": 2, "-.5E+3": 2, ".": 3, " 1": 3, "1d": 3, "NaN": 3},

@@ -67,11 +67,15 @@ def test_a_thousand_columns(spark):
 def test_exact_quantiles_equal_numpy_across_many_ranges(spark, settings, size):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"})
     chance, levels = random.Random(size), [0, 1, 5, 33, 50, 95, 100]
-    rows = [(chance.gauss(0, 1e6), chance.choice([7.0, 7.0, chance.random(), 10 + chance.random()])) for _ in range(size)]
+    rows = [
+        (chance.gauss(0, 1e6), chance.choice([7.0, 7.0, chance.random(), 10 + chance.random()])) for _ in range(size)
+    ]
     frame = small_frame(spark, [*rows, (None, math.nan), (math.inf, -math.inf)], "spread double, hot double")
     found = {(name, level): value for name, level, value in Frequencies.of(frame).quantiles(levels).collect()}
     expected = {
-        (name, level): np.percentile(values, level) for name, values in zip(frame.columns, zip(*rows)) for level in levels
+        (name, level): np.percentile(values, level)
+        for name, values in zip(frame.columns, zip(*rows))
+        for level in levels
     }
     assert found == pytest.approx(expected, rel=1e-12)
 

@@ -15,6 +15,8 @@ from lakeload.sources import catalog
 from tests.awkward_data import response
 from tests.support import OCT_12, bag, text_lines, write_file
 
+ALL_FIELDS = "timestamp,external_entity_id,snapshot_id,alert_codes,all_reason_codes,score_codes"
+
 
 def test_sound_batches_end_up_together_and_the_others_are_reported(spark, lake, tmp_path):
     write_file(tmp_path / "in/360.json", response(entity="a"), '{"cut', "")
@@ -26,9 +28,9 @@ def test_sound_batches_end_up_together_and_the_others_are_reported(spark, lake,
         assert list(map(tuple, load_responses(lake, str(tmp_path / "in")))) == [
             ("36", "loaded", 2, 2, 1, ""),
             ("37", "loaded", 1, 2, 0, ""),
-            ("38", "no_files", 0, 0, 0, "timestamp,external_entity_id,snapshot_id,alert_codes,all_reason_codes,score_codes"),
+            ("38", "no_files", 0, 0, 0, ALL_FIELDS),
             ("39", "missing_field", 1, 1, 0, "all_reason_codes,score_codes"),
-            ("40", "no_files", 0, 0, 0, "timestamp,external_entity_id,snapshot_id,alert_codes,all_reason_codes,score_codes"),
+            ("40", "no_files", 0, 0, 0, ALL_FIELDS),
         ]
         stored = spark.sql(f"SELECT external_entity_id, all_reason_codes, request_date FROM {lake.database}.mla_status")
         assert bag(stored) == bag([*((entity, "R1,R2", OCT_12) for entity in "aab"), ("undated", "R1,R2", None)])

@@ -17,7 +17,13 @@ from lakeload.sources.manifest import read_through_manifest
 from lakeload.streaming import progress as progress_module
 from lakeload.streaming.profile import profile_stream
 from lakeload.streaming.progress import Progress, arriving
-from lakeload.streaming.responses import MALFORMED_RESPONSES, arriving_lines, flatten_stream, hourly_stream, hourly_table
+from lakeload.streaming.responses import (
+    MALFORMED_RESPONSES,
+    arriving_lines,
+    flatten_stream,
+    hourly_stream,
+    hourly_table,
+)
 from lakeload.streaming.scores import load_stream, serve_stream
 from lakeload.streaming.scrub import MALFORMED_COUNTS, scrub_stream
 from tests.awkward_data import response
@@ -144,7 +150,8 @@ def test_the_profile_grows_without_reading_earlier_rows(spark, inbox, catch_up,
     schema = "day date, fare double"
 
     def start(progress):
-        return profile_stream(arriving(spark, str(inbox), "parquet", schema), "day", "month", f"{tmp_path}/out", progress)
+        rows = arriving(spark, str(inbox), "parquet", schema)
+        return profile_stream(rows, "day", "month", f"{tmp_path}/out", progress)
 
     small_frame(spark, [(OCT_5, 1.0), (OCT_12, None), (None, 7.0)], schema).write.parquet(str(inbox))
     catch_up(start)

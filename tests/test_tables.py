@@ -8,15 +8,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from lakeload.errors import NoInput, TableMismatch
+from lakeload.jobs.compaction import compact
 from lakeload.jobs.table_repair import repair_keys
 from lakeload.lake import SCORE, SCORE_SCHEMA
 from lakeload.operators.merge import merge_into
 from lakeload.sources import catalog
-from lakeload.sources.manifest import listed_files, manifest_path, publish_manifest, read_through_manifest
+from lakeload.sources.manifest import (
+    audit_manifest,
+    listed_files,
+    manifest_path,
+    publish_manifest,
+    read_through_manifest,
+)
 from lakeload.sources.table import LakeTable
 from tests.support import NOV_2, OCT_5, OCT_12, OCT_19, bag, files_in, local, scores
 
-ROWS = [("a", 1, OCT_5), ("b", 2, OCT_12), ("b", 2, OCT_12), ("c", 3, NOV_2), ("d", 4, date(2021, 10, 12)), ("e", 5, None)]
+YEAR_BEFORE = date(2021, 10, 12)
+ROWS = [("a", 1, OCT_5), ("b", 2, OCT_12), ("b", 2, OCT_12), ("c", 3, NOV_2), ("d", 4, YEAR_BEFORE), ("e", 5, None)]
 
 
 @pytest.fixture(params=["by path", "by name", "by path and month", "by name and month"])
@@ -135,6 +143,30 @@ def test_a_stale_or_absent_manifest_is_an_error(spark, table):
         read_through_manifest(table).collect()
 
 
+def test_the_audit_tells_broken_lists_from_incomplete_ones(spark, table):
+    publish_manifest(table)
+    merge_into(table, scores(spark, ("b", 9, OCT_12), ("z", 9, OCT_19)))
+    table.append(scores(spark, ("z", 9, None)))
+    stale = "manifest_state <> 'current'"
+    assert bag(audit_manifest(table).where(stale)) == bag([(OCT_12, "broken"), (OCT_19, "behind"), (None, "behind")])
+    publish_manifest(table)
+    assert audit_manifest(table).where(stale).isEmpty()
+
+
+def test_compaction_keeps_all_rows_and_writes_only_fragmented_partitions(spark, any_table):
+    added = [("b", 2, OCT_12), ("z", 9, None)]
+    any_table.append(scores(spark, *added))
+    publish_manifest(any_table)
+    sound = {path: changed for path, changed in files_in(any_table.path).items() if "=2022-11" in path.parent.name}
+    assert compact(any_table, small_file_bytes=1) == set()
+
+    assert len(compact(any_table)) == 2
+    assert bag(any_table.read()) == bag(read_through_manifest(any_table)) == bag(ROWS + added)
+    assert len(list(local(any_table.path).glob("trade_date*/*.parquet"))) == len(any_table.partitions())
+    assert sound.items() <= files_in(any_table.path).items()
+    assert compact(any_table) == set()
+
+
 def test_a_repair_moves_exactly_the_surplus_rows_to_quarantine(spark, lake, any_table):
     any_table.append(scores(spark, ("b", None, OCT_12), ("b", 1, OCT_12), (None, 7, OCT_19)))
     publish_manifest(any_table)
