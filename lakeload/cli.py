@@ -285,6 +285,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by that job's docstring."""
     parser = argparse.ArgumentParser(prog="lakeload", description="Load, check and serve a lender's data lake.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
@@ -296,6 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Spark starts only once the arguments are known to be right."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

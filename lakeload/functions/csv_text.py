@@ -75,9 +75,16 @@ def number_fields(line: Column) -> Column:
     return F.split(F.when(line.contains('"'), plain).otherwise(line), ",")
 
 
-def field_values(line: Column) -> Column:
-    """All values, in order."""
-    return F.transform(raw_fields(line), lambda raw: F.when(raw.startswith('"'), field_value(raw)).when(raw != "", raw))
+def joined_values(line: Column, separator: str) -> Column:
+    """All values in order, without their quotes and with one ``separator`` character between. Null is empty text."""
+
+    def unquoted(piece: Column, index: Column) -> Column:
+        # Nothing at all between two quoted pieces is a doubled quote.
+        return F.when(index % 2 == 1, piece).when(piece == "", '"').otherwise(F.replace(piece, comma, F.lit(separator)))
+
+    comma = F.lit(",")
+    joined = F.array_join(F.transform(F.split(F.concat(comma, line, comma), '"'), unquoted), "")
+    return F.substr(joined, F.lit(2), F.length(joined) - 2)
 
 
 class FieldCut(NamedTuple):

@@ -29,15 +29,9 @@ def sealed_object(sealed: Column, line: Column) -> Column:
     """The line's declared fields if it is exactly one strict JSON object, else null.
 
     The parser marks a mistyped field in the same way as broken syntax, so only the lines it marks are parsed a second
-    time, without a schema, to tell the two apart.
+    time, without any field, to tell the two apart.
     """
     before, found, after = (F.get(sealed["elements"], index) for index in range(3))
     intact = (before["_seal"] == F.xxhash64(line)) & (after["_seal"] == before["_seal"])
-    return F.when(intact & (sealed["doubtful"].isNull() | F.try_parse_json(sealed["doubtful"]).isNotNull()), found)
-
-
-def json_type(value: Column) -> Column:
-    """What a variant holds: ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
-    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
+    syntax_error = F.from_json(sealed["doubtful"], "doubtful string", _STRICT)["doubtful"]
+    return F.when(intact & syntax_error.isNull(), found)

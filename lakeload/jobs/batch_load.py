@@ -38,12 +38,15 @@ class BatchJournal:
 
     @classmethod
     def of(cls, lake: Lake) -> BatchJournal:
+        """The journal of the lake's score table at its path."""
         return cls(lake.spark, lake.path("journals", SCORES_BY_PATH))
 
     def finished(self) -> set[date]:
+        """The batches recorded so far."""
         return set(map(date.fromisoformat, self._storage.names_in(self._path)))
 
     def record(self, batches: Iterable[date]) -> None:
+        """Note that ``batches`` need never be merged again."""
         for batch in batches:
             self._storage.write_text(f"{self._path}/{batch}", "")
 

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 
 class SavedProfile(NamedTuple):
+    """Where the page was written, and the figures on it."""
+
     path: str
     profile: Profile
 

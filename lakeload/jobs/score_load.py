@@ -32,6 +32,8 @@ REJECTED_LINES = "bureau_lines"
 
 @dataclass(frozen=True)
 class InputShape:
+    """The size of one delivery as it was read."""
+
     path: str
     column_count: int
     record_count: int
@@ -40,6 +42,8 @@ class InputShape:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load has read, the partitions it has ``written``, and the table's rows afterwards."""
+
     table: LakeTable
     inputs: list[InputShape]
     written: set[Partition]

@@ -35,6 +35,8 @@ _DELIVERIES_PER_JOB = 100
 
 @dataclass(frozen=True)
 class ScrubbedFile:
+    """One finished output, with the columns it ``kept``, the records written and the malformed lines left out."""
+
     source: str
     output: str
     kept: Header = field(repr=False)
@@ -52,6 +54,7 @@ class ScrubReport:
 
     @property
     def outputs(self) -> list[str]:
+        """All scrubbed copies, whichever run wrote them."""
         return self.finished + [item.output for item in self.written]
 
 
@@ -61,6 +64,7 @@ def output_path(path: str) -> str:
 
 
 def log_progress(item: ScrubbedFile) -> None:
+    """What the scrub does by default whenever an output is finished."""
     counts = len(item.kept.names), item.record_count, item.malformed_count
     log.info("%s: %d columns kept, %d records written, %d malformed lines left out", item.output, *counts)
 

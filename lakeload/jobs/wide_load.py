@@ -9,13 +9,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakeload.lake import MEMBER, SCORE, SCORE_KEY, SCORE_SCHEMA, TRADE_DATE, Lake
 from lakeload.operators.attributes import attribute_columns, attribute_names, latest_records
-from lakeload.session import checkpoint
+from lakeload.session import checkpoint, tuned
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
 from lakeload.sources.manifest import data_files
 from lakeload.sources.table import LakeTable
 
 WIDE_SCORES = "credit_attributes"
 
+# A task with up to this many dates keeps a file open for each, instead of sorting rows of eight kilobytes by date.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
+
 
 def wide_table(lake: Lake, attributes: Sequence[str]) -> LakeTable:
     """The wide table as seen with the columns ``attributes``. Partitions stored without one read as null there."""
@@ -46,8 +49,11 @@ def load_wide(lake: Lake, *sources: str) -> LakeTable:
 
     winners = checkpoint(latest_records(feed))
     touched = table.partitions_of(winners)
-    rows = attribute_columns(feed, winners.hint("rebalance", TRADE_DATE), names, SCORE_SCHEMA.names)
+    # Keys are unique now, so their ranges give every writer an equal share of few dates.
+    rows = attribute_columns(feed, winners.repartitionByRange(TRADE_DATE, MEMBER), names, SCORE_SCHEMA.names)
     if folders := table.folders(touched):
-        rows = rows.unionByName(table.read_paths(folders).join(winners, list(SCORE_KEY), "left_anti"))
-    table.overwrite_partitions(rows, touched, arrange=False)
+        kept = table.read_paths(folders).join(winners, list(SCORE_KEY), "left_anti")
+        rows = rows.unionByName(kept.hint("rebalance", TRADE_DATE))
+    with tuned(lake.spark, _WRITE_UNSORTED):
+        table.overwrite_partitions(rows, touched, arrange=False)
     return table

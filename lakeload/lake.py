@@ -62,6 +62,7 @@ class Lake:
         return Storage(self.spark, self.root).qualified(self.root).rstrip("/")
 
     def path(self, *names: str) -> str:
+        """A place below the root."""
         return "/".join((self._qualified_root, *names))
 
     def quarantine_path(self, name: str) -> str:

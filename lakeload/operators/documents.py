@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.evaluation import once
-from lakeload.functions.json_text import json_type, parse_sealed, sealed_object
+from lakeload.functions.json_text import parse_sealed, sealed_object
 
 
 def parse_documents(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -18,41 +18,54 @@ def parse_documents(lines: DataFrame, schema: StructType | None = None) -> DataF
     return sealed.select("*", once(document=sealed_object(F.col("_sealed"), line))).drop("_sealed")
 
 
+def _shape(text: Column) -> Column:
+    """Valid JSON ``text`` with every string value emptied and every number set to zero; names stay."""
+    body = r'(?:[^"\\]++|\\.)*+'
+    unpadded = F.btrim(text, F.lit(" \t"))
+    marked = F.regexp_replace(unpadded, rf'("{body}")(?=\s*+:)|("){body}(")|-?[0-9][0-9.eE+-]*+', "$1$2$3\n")
+    return F.replace(F.replace(marked, F.lit('"\n'), F.lit('"')), F.lit("\n"), F.lit("0"))
+
+
+def _json_type(value: Column) -> Column:
+    """The type of a value inside a shape, from the text as which ``from_json`` reads it."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value == "0", "number")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .otherwise("boolean")
+    )
+
+
 def _node(path: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"))
 
 
 def _children(node: Column) -> Column:
+    path, value = node["path"], node["value"]
     members = F.transform(
-        F.map_entries(node["value"].try_cast("map<string, variant>")),
-        lambda entry: _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"]),
-    )
-    elements = F.transform(
-        node["value"].try_cast("array<variant>"), lambda value: _node(F.concat(node["path"], F.lit("[]")), value)
+        F.map_entries(F.from_json(value, "map<string, string>")),
+        lambda entry: _node(F.concat_ws(".", path, entry["key"]), entry["value"]),
     )
-    return F.coalesce(members, elements, F.array())
+    elements = F.transform(F.from_json(value, "array<string>"), lambda item: _node(F.concat(path, F.lit("[]")), item))
+    return F.when(value.startswith("{"), members).when(value.startswith("["), elements).otherwise(F.array())
 
 
-def _descendants(document: Column, depth_bound: Column) -> Column:
-    """All values inside ``document`` with their paths, gathered level by level within the row."""
+def _descendants(shape: Column) -> Column:
+    """All values inside a shape with their paths, gathered level by level within the row."""
 
     def descend(levels: Column, _: Column) -> Column:
         deepest = F.element_at(levels, -1)
         below = F.flatten(F.transform(deepest, _children))
         return F.when(F.size(deepest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
 
-    root = F.array(F.array(_node(F.lit(None), document))).cast("array<array<struct<path: string, value: variant>>>")
+    root = F.array(F.array(_node(F.lit(None), shape))).cast("array<array<struct<path: string, value: string>>>")
+    depth_bound = F.regexp_count(shape, F.lit(r"[\[{]"))
     levels = F.aggregate(F.array_repeat(F.lit(0), depth_bound), root, descend)
     return F.filter(F.flatten(levels), lambda node: node["path"].isNotNull())
 
 
-def _shape(text: Column) -> Column:
-    """Valid JSON ``text`` with every string value emptied and every number set to zero; names stay."""
-    body = r'(?:[^"\\]++|\\.)*+'
-    marked = F.regexp_replace(text, rf'("{body}")(?=\s*+:)|("){body}(")|-?[0-9][0-9.eE+-]*+', "$1$2$3\n")
-    return F.replace(F.replace(marked, F.lit('"\n'), F.lit('"')), F.lit("\n"), F.lit("0"))
-
-
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Per path (such as ``a.b[].c``) and JSON type at any depth of the well-formed lines, how many values and how many
     lines have it.
@@ -61,9 +74,9 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     """
     well_formed = parse_documents(lines.select("line_text")).where(F.col("document").isNotNull())
     shapes = well_formed.groupBy(_shape(F.col("line_text")).alias("shape")).agg(F.count("*").alias("lines"))
-    nodes = _descendants(F.parse_json("shape"), F.regexp_count("shape", F.lit(r"[\[{]")))
     found = F.transform(
-        nodes, lambda node: F.struct(node["path"].alias("json_path"), json_type(node["value"]).alias("json_type"))
+        _descendants(F.col("shape")),
+        lambda node: F.struct(node["path"].alias("json_path"), _json_type(node["value"]).alias("json_type")),
     )
     # Sorted, a pair's first occurrence in a line is the one that differs from its predecessor.
     pairs = shapes.select("lines", once(found=F.sort_array(found)))

@@ -30,12 +30,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return winners.selectExpr(*(("" if name in keys else "_winner.") + quote_name(name) for name in rows.columns))
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that ``rows`` holds more than once, with their ``row_count``."""
-    counts = rows.where(has_key(keys)).groupBy(*map(column, keys)).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
-
-
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a frame with at most one row per key.
 

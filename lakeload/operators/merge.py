@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.errors import DuplicateKeys
 from lakeload.functions.names import column, quote_name
-from lakeload.operators.keys import greatest_per_key, has_key, look_up, repeated_keys
+from lakeload.operators.keys import greatest_per_key, has_key, look_up
 from lakeload.session import checkpoint
 from lakeload.sources.table import LakeTable, Partition
 
@@ -67,6 +67,16 @@ def preview_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return stored.union(added)
 
 
+def _partitions_if_unambiguous(table: LakeTable, source: DataFrame) -> set[Partition]:
+    """The partitions of ``source``, found by the same pass that makes sure it holds no key twice."""
+    copies = source.groupBy(*map(column, table.keys)).agg(F.count("*").alias("_copies"))
+    partitions = copies.groupBy(table.partition_of(column(table.date_column)).cast("string"))
+    repeated = dict(partitions.agg(F.count_if(has_key(table.keys) & (F.col("_copies") > 1))).collect())
+    if any(repeated.values()):
+        raise DuplicateKeys(f"{sum(repeated.values())} keys occur more than once in the source for {table.path}")
+    return set(repeated)
+
+
 def merge_into(
     table: LakeTable, source: DataFrame, update: Sequence[str] | None = None, order_by: Sequence[str] = ()
 ) -> set[Partition]:
@@ -82,9 +92,7 @@ def merge_into(
         source = table.conform(pick_winners(source, table.keys, order_by))
     # The partitions that are read must be those that are written, so the source may not change in between.
     source = checkpoint(source)
-    if not order_by and (repeated := repeated_keys(source, table.keys).count()):
-        raise DuplicateKeys(f"{repeated} keys occur more than once in the source for {table.path}")
-    touched = table.partitions_of(source)
+    touched = table.partitions_of(source) if order_by else _partitions_if_unambiguous(table, source)
     if touched:
         table.recover()
         table.overwrite_partitions(upsert(table.read_partitions(touched), source, table.keys, update), touched)

@@ -45,15 +45,19 @@ class DenyList:
     names: tuple[str, ...] = PERSONAL_COLUMNS
 
     def denies(self, name: str) -> bool:
+        """Whether a column of that name is removed."""
         return name.lower() in map(str.lower, self.names)
 
     def dropped_positions(self, header: Header) -> set[int]:
+        """Where ``header`` has denied names, counted from 1. A name given twice is dropped twice."""
         return {position for position, name in enumerate(header.names, 1) if self.denies(name)}
 
     def kept_positions(self, header: Header) -> list[int]:
+        """All other positions, in order."""
         return [position for position, name in enumerate(header.names, 1) if not self.denies(name)]
 
     def kept_header(self, header: Header) -> Header:
+        """The header of the scrubbed copy."""
         return Header(",".join(name for name in header.names if not self.denies(name)))
 
     def missing_from(self, header: Header) -> list[str]:

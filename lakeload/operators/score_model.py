@@ -113,6 +113,7 @@ class ScoreModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ScoreModel:
+        """The model that was saved in the folder ``path``."""
         return cls(**json.loads(Storage(spark, path).first_line(f"{path}/model.json")))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -48,10 +48,12 @@ class ProfiledColumn:
 
     @property
     def kind(self) -> str:
+        """One of ``SCALAR``, or ``other``. It decides which figures the column gets."""
         return next((kind for types, kind in _KINDS if isinstance(self.data_type, types)), "other")
 
     @property
     def value_sql(self) -> str:
+        """The value as it is."""
         return quote_name(self.name)
 
     @property

@@ -41,6 +41,7 @@ def location_of(spark: SparkSession, name: str) -> str:
 
 
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties with which a table was registered."""
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_table(name)}").collect())
 
 

@@ -19,10 +19,13 @@ _SPREAD_BELOW_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class Datasets:
+    """Readers for the data sets in ``folder``."""
+
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
+        """The file or folder of a data set."""
         return f"{self.folder}/{name}.parquet"
 
     def bureau(self) -> BureauFeed:

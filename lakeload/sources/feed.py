@@ -54,6 +54,7 @@ class BureauFeed:
 
     @classmethod
     def of(cls, files: DataFrame, lines: DataFrame) -> BureauFeed:
+        """The feed of deliveries that are kept as tables. Only their distinct headers are fetched."""
         counts = files.groupBy("header_text").count().take(MAX_DISTINCT_HEADERS + 1)
         if len(counts) > MAX_DISTINCT_HEADERS:
             raise LakeError(f"more than {MAX_DISTINCT_HEADERS} different headers; do the files have header lines?")

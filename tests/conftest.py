@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lakeload.jobs.serving_export import serving_table
 from lakeload.lake import Lake
@@ -13,6 +14,9 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Tasks get a second attempt, as on a cluster. The time zone is not UTC, since no result may depend on it."""
+    if running := SparkSession.getActiveSession():
+        # Another suite in this process has set it up, and a second setup would change its folders halfway.
+        return running
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "lakeload tests",

@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions import conversions, csv_text, times
 from lakeload.functions.names import quote_name, quote_text
@@ -63,7 +64,8 @@ def test_all_short_records_split_like_by_hand(spark):
     raw = [split_by_hand(line) for line in SHORT_RECORDS]
     values = [list(map(unquote_by_hand, fields)) for fields in raw]
     assert evaluate(spark, csv_text.raw_fields, SHORT_RECORDS) == raw
-    assert evaluate(spark, csv_text.field_values, SHORT_RECORDS) == values
+    joined = evaluate(spark, lambda line: csv_text.joined_values(line, "|"), SHORT_RECORDS)
+    assert [[value or None for value in line.split("|")] for line in joined] == values
     plain = [['"' if {",", '"'} & set(value or "") else value or "" for value in fields] for fields in values]
     assert evaluate(spark, csv_text.number_fields, SHORT_RECORDS) == plain
     for position in (1, 2, 3):
@@ -165,7 +167,10 @@ def is_object_by_hand(line):
         return False
 
 
-def test_objects_are_recognised_among_all_short_token_sequences(spark):
+@pytest.mark.parametrize("declared", ["other int", "k bigint", "k array<string>", "k struct<k: bigint>"])
+def test_objects_are_recognised_among_all_short_token_sequences(spark, declared):
     lines = ["{" + rest for rest in all_texts(["{", "}", "[", "]", ",", '"k":', "1", '"', " "], 5)]
-    found = parse_documents(text_lines(spark, *lines).repartition(8)).where("document IS NOT NULL").select(LINE)
+    lines += ['{}],"elements":[{}', '{}],"x":[{}', '{"k":{"k":"a" "b"}}', '{"k":[1,]}', '{"k":"\\x"}', '{"k":01}']
+    parsed = parse_documents(text_lines(spark, *lines).repartition(8), StructType.fromDDL(declared))
+    found = parsed.where("document IS NOT NULL").select(LINE)
     assert {row[LINE] for row in found.collect()} == set(filter(is_object_by_hand, lines))

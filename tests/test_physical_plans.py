@@ -58,8 +58,8 @@ def test_only_needed_columns_are_read(spark, small):
 
 @pytest.mark.parametrize("query", [responses.flat_rows, responses.latest_status, responses.code_counts])
 def test_json_is_parsed_once(spark, small, query):
-    plan = plan_of(query(spark, small))
-    assert plan.count("from_json(") == plan.count("parseJson(") == 1
+    """Once with the schema, that is, and only a doubtful line once more for its syntax."""
+    assert re.findall(r"from_json\(StructField\((\w+)", plan_of(query(spark, small))) == ["elements", "doubtful"]
 
 
 @pytest.mark.parametrize("query", [bureau.file_shapes, bureau.missed_loads, bureau.attribute_drift])

@@ -57,6 +57,12 @@ def test_a_mistyped_field_spoils_only_itself(spark):
     assert tuple(parse_lines(text_lines(spark, line)).first()) == (0, "record", None, "a", "s", None, None, ["S", None])
 
 
+def test_a_name_given_twice_does_not_cost_the_line(spark):
+    lines = text_lines(spark, '{"note": 1, "note": 2, "timestamp": "soon", "external_entity_id": "a"}')
+    assert bag(parse_lines(lines).select("kind", "external_entity_id")) == bag([("record", "a")])
+    assert bag(discover_schema(lines))["note", "number", 2, 1] == 1
+
+
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 TEXTS = st.text('a.1:"\\[] \nü', max_size=3)
 LEAVES = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS
