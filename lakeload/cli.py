@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
+import textwrap
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -57,6 +58,10 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _described_reports() -> str:
+    return "\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}" for name, query in reports().items())
+
+
 def _iso_date(text: str) -> date:
     try:
         return date.fromisoformat(text)
@@ -85,7 +90,7 @@ _ARGUMENTS: dict[str, dict] = {
     "database": {"type": _database, "help": "postgresql://user@host/name or sqlite:///path"},
     "date": {"type": _iso_date, "help": "the trade date"},
     "before": {"type": _iso_date, "help": "train on the lines dated before this"},
-    "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "the folder of the Parquet data sets"},
     "--output": {"help": "write below this folder"},
     "--strict": {"action": "store_true", "help": "refuse files that lack a personal column"},
@@ -289,7 +294,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeload", description="Load, check and serve a lender's data lake.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_described_reports() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -22,4 +22,4 @@ class DuplicateKeys(LakeError):
 
 
 class TableMismatch(LakeError):
-    """The catalog already knows the table's name, but with another location or other columns."""
+    """The table exists already, but with another location, other columns or other partitions."""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.errors import NoInput
 from lakeload.functions.names import quote_table
 from lakeload.lake import HIGH_SCORE, SCORE, SCORE_KEY, SCORE_SCHEMA, Lake
 from lakeload.operators.merge import merge_by_name, merge_into
@@ -53,9 +54,11 @@ class LoadReport:
 def load_by_path(lake: Lake, *sources: str, truncate: bool = False) -> LoadReport:
     """Merge the deliveries at or below ``sources`` into the score table at its path, and publish its manifest.
 
-    With ``truncate`` the table is emptied first, once the sources are known to exist.
+    With ``truncate`` the table is emptied first, once the sources are known to hold files.
     """
     deliveries = find_deliveries(lake.spark, *sources)
+    if truncate and not deliveries:
+        raise NoInput(f"there are no files in {', '.join(sources)} to reload the table from")
     table = lake.scores_by_path().create()
     if truncate:
         table.truncate()

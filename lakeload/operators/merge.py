@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakeload.errors import DuplicateKeys
 from lakeload.functions.names import column, quote_name
-from lakeload.operators.keys import greatest_per_key, has_key, look_up
+from lakeload.operators.footprint import Footprint, possible_matches
+from lakeload.operators.keys import greatest_per_key, has_key, look_up, repeated_keys
 from lakeload.session import checkpoint
 from lakeload.sources.table import LakeTable, Partition
 
@@ -35,10 +36,17 @@ def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return source.join(target.select(*map(column, keys)).distinct(), list(keys), "left_anti")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str] | None = None,
+    source_is_small: bool = False,
+) -> DataFrame:
     """The rows of ``target`` after merging ``source``, which must hold each key at most once.
 
-    Matched rows take the columns in ``update``, by default all. A key stored several times stays repeated.
+    Matched rows take the columns in ``update``, by default all. A key stored several times stays repeated. A source
+    that was measured as small, and has the target's types, is broadcast so that the target need not be shuffled.
     """
     values = [name for name in target.columns if name not in keys]
     update = values if update is None else update
@@ -46,10 +54,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Se
         raise ValueError(f"only columns outside the key can be updated, not {sorted(unknown)}")
     changed = set(map(quote_name, update))
     columns = list(map(quote_name, target.columns))
-    stored = _matched(target, source, keys, update).selectExpr(
+    stored = _matched(target, F.broadcast(source) if source_is_small else source, keys, update).selectExpr(
         *(f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in changed else name for name in columns)
     )
-    return stored.union(_unmatched(target, source, keys).selectExpr(*columns))
+    added = _unmatched(possible_matches(target, source, keys, source_is_small), source, keys)
+    return stored.union(added.selectExpr(*columns))
 
 
 def preview_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,16 +76,6 @@ def preview_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return stored.union(added)
 
 
-def _partitions_if_unambiguous(table: LakeTable, source: DataFrame) -> set[Partition]:
-    """The partitions of ``source``, found by the same pass that makes sure it holds no key twice."""
-    copies = source.groupBy(*map(column, table.keys)).agg(F.count("*").alias("_copies"))
-    partitions = copies.groupBy(table.partition_of(column(table.date_column)).cast("string"))
-    repeated = dict(partitions.agg(F.count_if(has_key(table.keys) & (F.col("_copies") > 1))).collect())
-    if any(repeated.values()):
-        raise DuplicateKeys(f"{sum(repeated.values())} keys occur more than once in the source for {table.path}")
-    return set(repeated)
-
-
 def merge_into(
     table: LakeTable, source: DataFrame, update: Sequence[str] | None = None, order_by: Sequence[str] = ()
 ) -> set[Partition]:
@@ -92,13 +91,32 @@ def merge_into(
         source = table.conform(pick_winners(source, table.keys, order_by))
     # The partitions that are read must be those that are written, so the source may not change in between.
     source = checkpoint(source)
-    touched = table.partitions_of(source) if order_by else _partitions_if_unambiguous(table, source)
+    if not order_by and (repeated := repeated_keys(source, table.keys).count()):
+        raise DuplicateKeys(f"{repeated} keys occur more than once in the source for {table.path}")
+    return merge_winners(table, source, update)
+
+
+def merge_winners(table: LakeTable, winners: DataFrame, update: Sequence[str] | None = None) -> set[Partition]:
+    """The second half of ``merge_into``, for a source that is checkpointed and known to hold no key twice."""
+    winners = table.conform(winners)
+    touched, is_small = Footprint.of(table, winners)
     if touched:
         table.recover()
-        table.overwrite_partitions(upsert(table.read_partitions(touched), source, table.keys, update), touched)
+        merged = upsert(table.read_partitions(touched), winners, table.keys, update, is_small)
+        table.overwrite_partitions(merged, touched)
     return touched
 
 
+def append_new(table: LakeTable, rows: DataFrame) -> None:
+    """Add those of the checkpointed ``rows`` that ``table`` does not hold yet, each once. Here the whole row is the
+    key and null equals null, so nothing stored has to be rewritten."""
+    rows = table.conform(rows)
+    touched, is_small = Footprint.of(table, rows)
+    table.recover()
+    stored = possible_matches(table.read_partitions(touched), rows, rows.columns, is_small)
+    table.append(rows.distinct().subtract(stored), touched)
+
+
 def merge_by_name(
     spark: SparkSession, name: str, query: str, update: Sequence[str] | None = None, order_by: Sequence[str] = ()
 ) -> set[Partition]:

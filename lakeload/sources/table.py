@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from lakeload.errors import TableMismatch
+from lakeload.errors import NoInput, TableMismatch
 from lakeload.functions.names import column, quote_name, quote_table
 from lakeload.functions.times import month_of
 from lakeload.session import small_frame
 from lakeload.sources import catalog
 from lakeload.sources.partitioned import Replacing, finish_interrupted_swaps, save
-from lakeload.sources.storage import Storage
+from lakeload.sources.storage import Storage, escape_glob
 
 # A partition is named by its first day in ISO form; None is the partition of rows without a date.
 Partition = str | None
@@ -98,7 +98,11 @@ class LakeTable:
 
     def create(self) -> LakeTable:
         """Create the folder and the catalog entry where absent, and ``recover``. Rows that are already there stay."""
-        Storage(self.spark, self.path).make_folder(self.path)
+        storage = Storage(self.spark, self.path)
+        other_column = replace(self, monthly=not self.monthly).partition_column
+        if storage.matches(f"{escape_glob(self.path)}/{other_column}=*"):
+            raise TableMismatch(f"{self.path} is partitioned by {other_column}, not by {self.partition_column}")
+        storage.make_folder(self.path)
         if self.name:
             properties = {_DATE_PROPERTY: self.date_column, _KEYS_PROPERTY: ",".join(self.keys)}
             catalog.register_table(
@@ -132,6 +136,8 @@ class LakeTable:
         if self.name:
             concerned = column(self.partition_column).between(first_partition, last)
             return self._visible(self._stored().where(concerned & in_range))
+        if not Storage(self.spark, self.path).exists(self.path):
+            raise NoInput(f"there is no table at {self.path}")
         wanted = [day for day in self.partitions() if day and str(first_partition) <= day <= str(last)]
         return self.read_paths([f"{self.path}/{self.folder_name(day)}" for day in wanted]).where(in_range)
 

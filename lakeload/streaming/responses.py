@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeload.functions.times import utc_day
 from lakeload.lake import Lake
-from lakeload.operators.merge import merge_into
+from lakeload.operators.merge import append_new, merge_into
 from lakeload.operators.responses import flatten, hourly_counts, parse_lines, well_formed
 from lakeload.session import checkpoint, concurrently
 from lakeload.sources.table import LakeTable
@@ -31,17 +33,11 @@ def flatten_stream(lake: Lake, lines: DataFrame, progress: Progress) -> Streamin
     """
     table = lake.responses().create()
 
-    def append_new(flat: DataFrame) -> None:
-        dates = table.partitions_of(flat)
-        table.append(flat.distinct().subtract(table.read_partitions(dates)), dates)
-
     def store(arrived: DataFrame, increment: int) -> None:
         parsed = checkpoint(arrived)
-        counts_path = lake.quarantine_path(MALFORMED_RESPONSES)
-        concurrently(
-            lake.spark,
-            [lambda: append_new(flatten(well_formed(parsed))), lambda: count_malformed(parsed, increment, counts_path)],
-        )
+        append = partial(append_new, table, flatten(well_formed(parsed)))
+        count = partial(count_malformed, parsed, increment, lake.quarantine_path(MALFORMED_RESPONSES))
+        concurrently(lake.spark, [append, count])
 
     return progress.start(parse_lines(lines), store)
 

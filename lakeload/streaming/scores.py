@@ -13,8 +13,9 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from lakeload.jobs.score_load import take_in
 from lakeload.jobs.serving_export import serving_table
 from lakeload.lake import SCORE, SCORE_KEY, SCORE_SCHEMA, SCORES_BY_PATH, UPDATE_ORDER, Lake
+from lakeload.operators.footprint import Footprint, possible_matches
 from lakeload.operators.keys import greatest_per_key
-from lakeload.operators.merge import merge_into
+from lakeload.operators.merge import merge_winners
 from lakeload.operators.score_history import latest_updates
 from lakeload.session import checkpoint, concurrently, small_frame
 from lakeload.sources.connections import Database
@@ -49,10 +50,11 @@ def load_stream(lake: Lake, inbox: str, progress: Progress) -> StreamingQuery:
 def _merge_newer(table: LakeTable, origins: LakeTable, scores: DataFrame) -> set[Partition]:
     """A score from the very delivery that set the key counts as newer, which lets an interrupted increment finish."""
     latest = checkpoint(greatest_per_key(scores.select(*SCORE_KEY, "origin", SCORE), SCORE_KEY, ["origin"]))
-    known = origins.read_partitions(origins.partitions_of(latest))
+    dates, is_small = Footprint.of(origins, latest.select(*SCORE_KEY))
+    known = possible_matches(origins.read_partitions(dates), latest, SCORE_KEY, is_small)
     compared = latest.join(known.groupBy(*SCORE_KEY).agg(F.max("origin").alias("known")), list(SCORE_KEY), "left")
     newer = checkpoint(compared.where(F.col("known").isNull() | (F.col("origin") >= F.col("known"))).drop("known"))
-    written, _ = concurrently(table.spark, [lambda: merge_into(table, newer), lambda: origins.append(newer)])
+    written, _ = concurrently(table.spark, [lambda: merge_winners(table, newer), lambda: origins.append(newer)])
     publish_manifest(table, written)
     return written
 

@@ -15,6 +15,7 @@ from lakeload.session import concurrently
 from lakeload.sources.deliveries import FILES_SCHEMA, line_writer
 from lakeload.sources.feed import BureauFeed, HeaderFact
 from lakeload.sources.header import Header
+from lakeload.sources.partitioned import Replacing, save
 from lakeload.streaming.progress import Progress, count_malformed
 
 MALFORMED_COUNTS = "_malformed/counts"
@@ -33,8 +34,7 @@ def scrub_stream(
 
     def write(scrubbed: DataFrame, layout: int, header: Header) -> None:
         records = scrubbed.where((F.col("layout") == layout) & (F.col("kind") == RECORD))
-        writer = line_writer(records, header, "file_id", "increment")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(output_root)
+        save(spark, line_writer(records, header, "file_id", "increment"), output_root, Replacing.WRITTEN_PARTITIONS)
 
     def store(arrived: DataFrame, increment: int) -> None:
         feed = BureauFeed.of(spark.read.schema(FILES_SCHEMA).parquet(files_path), arrived)

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from lakeload.errors import DuplicateKeys
 from lakeload.lake import SCORE, SCORE_KEY, UPDATE_ORDER
-from lakeload.operators.merge import merge_by_name, merge_into, pick_winners, preview_merge, upsert
+from lakeload.operators import footprint
+from lakeload.operators.merge import append_new, merge_by_name, merge_into, pick_winners, preview_merge, upsert
 from lakeload.session import small_frame
 from tests.support import NOV_2, OCT_5, OCT_12, OCT_19, bag, files_in, scores, updates
 
@@ -28,7 +29,7 @@ def merged_by_hand(target, source):
 @given(target=st.lists(ROWS, max_size=12), source=st.lists(ROWS, max_size=8, unique_by=lambda row: (row[0], row[2])))
 def test_upsert_and_its_preview_agree_with_a_dictionary(spark, target, source):
     frames, expected = (scores(spark, *target), scores(spark, *source)), bag(merged_by_hand(target, source))
-    assert bag(upsert(*frames, SCORE_KEY)) == expected
+    assert bag(upsert(*frames, SCORE_KEY)) == bag(upsert(*frames, SCORE_KEY, source_is_small=True)) == expected
     preview = preview_merge(*frames, SCORE_KEY).collect()
     assert bag((row.member_uuid, row.after[SCORE], row.trade_date) for row in preview) == expected
     stored = [(row.member_uuid, row.before[SCORE], row.trade_date) for row in preview if row.action != "insert"]
@@ -60,6 +61,16 @@ def test_a_replay_adds_only_rows_without_a_key_and_keeps_those_stored(spark, tab
     assert once["c", 5, None] == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, footprint.MAX_BROADCAST_BYTES])
+def test_large_and_small_sources_give_the_same_table(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(footprint, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    merge_into(table, scores(spark, ("a", None, OCT_12), ("d", 6, OCT_12)))
+    append_new(table, scores(spark, ("a", None, OCT_12), ("c", 5, None), (None, 5, None), (None, 5, None)))
+    assert bag(table.read()) == bag(
+        [("a", 1, OCT_5), *[("a", None, OCT_12)] * 2, ("b", 4, OCT_12), ("d", 6, OCT_12)]
+    ) + bag([("c", 5, None), (None, 5, None)])
+
+
 def test_disjoint_sources_commute(spark, lake):
     sources = scores(spark, ("a", 1, OCT_5)), scores(spark, ("b", 2, OCT_5), ("a", 3, OCT_12))
     results = []

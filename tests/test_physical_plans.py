@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeload.lake import SCORE_KEY
 from lakeload.operators.delivery_checks import file_shapes
+from lakeload.operators.footprint import MAX_BROADCAST_BYTES, Footprint
 from lakeload.operators.merge import upsert
 from lakeload.operators.privacy import scrub_lines
 from lakeload.operators.score_history import highest_scores
@@ -15,7 +16,8 @@ from lakeload.plans import bureau, merges, profiles, responses, scores, tables
 from lakeload.sources import feed as feed_module
 from lakeload.sources.datasets import Datasets
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
-from tests.support import bag, plan_of, write_file
+from tests.support import OCT_12, bag, plan_of, write_file
+from tests.support import scores as score_rows
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,18 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_merge(spark, settings):
     merged = upsert(target, highest_scores(target), SCORE_KEY)
     assert len(merged.collect()) == 90_000
     assert "skew=true" in plan_of(merged)
+
+
+def test_a_small_source_is_merged_without_shuffling_the_target(spark, lake, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = lake.scores_by_path()
+    table.append(score_rows(spark, ("a", 1, OCT_12)))
+    plan = plan_of(upsert(table.read(), score_rows(spark, ("a", 2, OCT_12)), SCORE_KEY, source_is_small=True))
+    assert "BroadcastHashJoin LeftOuter" in plan and "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_a_source_is_measured_in_bytes_and_not_in_rows(spark, lake):
+    few = score_rows(spark, ("a", 1, OCT_12), (None, None, None))
+    assert Footprint.of(lake.scores_by_path(), few) == ({str(OCT_12), None}, True)
+    long_members = few.withColumn("member_uuid", F.repeat("member_uuid", MAX_BROADCAST_BYTES))
+    assert not Footprint.of(lake.scores_by_path(), long_members).is_small

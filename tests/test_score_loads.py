@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeload.errors import NoInput
 from lakeload.jobs.batch_load import REJECTED_UPDATES, BatchJournal, load_batches
 from lakeload.jobs.bronze_to_serving import bronze_to_serving
 from lakeload.jobs.score_load import REJECTED_LINES, high_scores, load_by_name, load_by_path
@@ -77,6 +78,14 @@ def test_truncating_first_leaves_only_the_new_file_with_the_declared_types(lake,
     assert (bag(read_through_manifest(table)), table.read().schema) == (bag([("x", None, OCT_5)]), SCORE_SCHEMA)
 
 
+def test_a_table_is_not_emptied_for_a_folder_without_files(lake, bronze, tmp_path):
+    table = load_by_path(lake, bronze).table
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(NoInput):
+        load_by_path(lake, str(tmp_path / "nothing"), truncate=True)
+    assert bag(table.read()) == bag(LOADED)
+
+
 def test_raw_files_reach_the_serving_database_in_their_original_order(lake, bronze, database):
     for _ in range(2):
         assert bronze_to_serving(lake, bronze, database, OCT_12) == 2

@@ -102,6 +102,12 @@ def test_a_name_cannot_stand_for_two_tables(spark, lake, table):
         replace(table, schema=StructType.fromDDL("member_uuid string, trade_date date")).create()
 
 
+def test_days_and_months_cannot_share_a_folder(spark, any_table):
+    with pytest.raises(TableMismatch, match="is partitioned by"):
+        replace(any_table, name=None, monthly=not any_table.monthly).append(scores(spark, *ROWS))
+    assert bag(any_table.read()) == bag(ROWS)
+
+
 def test_a_database_is_described_without_temporary_views(spark, lake, table):
     scores(spark).createOrReplaceTempView("passing_view")
     assert bag(catalog.describe_tables(spark, lake.database)) == bag(
