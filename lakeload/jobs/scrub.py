@@ -147,7 +147,7 @@ def _scrub_group(
 ) -> list[ScrubbedFile]:
     """Scrub deliveries that share a header in one pass without a shuffle, counting their lines on the way."""
     kept = deny.kept_header(deliveries[0].header)
-    log.info("keeping in %s and %d files like it: %s", deliveries[0].path, len(deliveries) - 1, kept.text)
+    log.info("columns kept in %s: %s", ", ".join(item.path for item in deliveries), kept.text)
     observation = Observation()
     counters = [
         F.expr(f"count_if(file_id = {file_id} AND kind = '{kind}') AS {kind}_{file_id}")

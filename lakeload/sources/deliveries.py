@@ -76,6 +76,8 @@ def find_deliveries(spark: SparkSession, *sources: str) -> list[Delivery]:
     """The deliveries at or below ``sources``, in load order. Empty and hidden files are no deliveries."""
     if not sources:
         return []
+    if absent := [source for source in sources if not Storage(spark, source).exists(source)]:
+        raise NoInput(f"{absent[0]} does not exist")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return deliveries_of(listing.load([escape_glob(source) for source in sources]))
 
@@ -131,22 +133,22 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> Bure
     rows = [(at, item.path, item.arrival.received_at, item.header.text) for at, item in enumerate(deliveries)]
     scans = defaultdict(list)
     for item in deliveries:
-        scans[item.header if item.in_parts else None].append(escape_glob(item.path))
-    lines = reduce(DataFrame.union, (_scan_lines(spark, paths, header) for header, paths in scans.items()))
+        scans[item.header, item.in_parts].append(escape_glob(item.path))
+    lines = reduce(DataFrame.union, (_scan_lines(spark, paths, *kind) for kind, paths in scans.items()))
     feed = BureauFeed(small_frame(spark, rows, FILES_SCHEMA), lines, Counter(item.header for item in deliveries))
     file_ids = small_frame(spark, enumerate(item.uri for item in deliveries), "file_id bigint, uri string")
     return replace(feed, lines=lines.join(feed.broadcast_if_small(file_ids), "uri").drop("uri"))
 
 
-def _scan_lines(spark: SparkSession, paths: list[str], header_of_parts: Header | None) -> DataFrame:
-    """``line_text``, ``line_id`` and the delivery's ``uri`` for single files, or for folders with one header."""
-    reader = spark.read.options(**_WHOLE_LINES)
+def _scan_lines(spark: SparkSession, paths: list[str], header: Header, in_parts: bool) -> DataFrame:
+    """``line_text``, ``line_id`` and the delivery's ``uri`` for files or for folders that all have ``header``."""
+    schema = StructType([StructField(header.text, StringType())])
+    reader = spark.read.schema(schema).options(**_WHOLE_LINES, enforceSchema=False)
     uri = "_metadata.file_path"
-    if header_of_parts:
-        reader = reader.options(enforceSchema=False, pathGlobFilter=_PART_GLOB)
+    if in_parts:
+        reader = reader.option("pathGlobFilter", _PART_GLOB)
         uri = f"left({uri}, length({uri}) - length(substring_index({uri}, '/', -1)) - 1)"
-    schema = StructType([StructField(header_of_parts.text if header_of_parts else "line_text", StringType())])
-    return reader.schema(schema).csv(paths).selectExpr("*", _LINE_ID, uri).toDF("line_text", "line_id", "uri")
+    return reader.csv(paths).selectExpr("*", _LINE_ID, uri).toDF("line_text", "line_id", "uri")
 
 
 def line_writer(lines: DataFrame, header: Header, *partition_by: str) -> DataFrameWriter:
