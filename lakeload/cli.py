@@ -9,7 +9,7 @@ import logging
 import sys
 import textwrap
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -20,6 +20,7 @@ from lakeload.errors import LakeError
 from lakeload.jobs.batch_load import load_batches
 from lakeload.jobs.bronze_to_serving import bronze_to_serving
 from lakeload.jobs.compaction import compact
+from lakeload.jobs.inspection import CHECKS, inspect_deliveries
 from lakeload.jobs.profile_report import profile_dataset
 from lakeload.jobs.response_load import PREFIXES, load_responses
 from lakeload.jobs.score_load import high_scores, load_by_name, load_by_path
@@ -30,6 +31,7 @@ from lakeload.jobs.wide_load import load_wide
 from lakeload.lake import DATABASE, SCORE, SCORES_BY_PATH, Lake
 from lakeload.operators.score_model import ScoreModel
 from lakeload.plans import bureau, merges, profiles, responses, scores, serving, tables
+from lakeload.profiling.expectations import learn_expectations, validate
 from lakeload.profiling.report import Profile
 from lakeload.session import build_session
 from lakeload.sources import catalog
@@ -58,8 +60,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _described_reports() -> str:
-    return "\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}" for name, query in reports().items())
+def _described(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(item), '    ')}" for name, item in functions.items())
 
 
 def _iso_date(text: str) -> date:
@@ -91,6 +93,8 @@ _ARGUMENTS: dict[str, dict] = {
     "date": {"type": _iso_date, "help": "the trade date"},
     "before": {"type": _iso_date, "help": "train on the lines dated before this"},
     "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of the queries below"},
+    "check": {"choices": list(CHECKS), "metavar": "check", "help": "one of the checks below"},
+    "baseline": {"help": "a Parquet data set that is known to be good"},
     "data_dir": {"help": "the folder of the Parquet data sets"},
     "--output": {"help": "write below this folder"},
     "--strict": {"action": "store_true", "help": "refuse files that lack a personal column"},
@@ -105,12 +109,14 @@ _ARGUMENTS: dict[str, dict] = {
     "--interval": {"help": "keep running at this pace, such as '5 minutes'; by default, end once caught up"},
 }
 
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+_COMMANDS: dict[str, tuple[Command, Sequence[str], str]] = {}
 
 
-def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+def _command(name: str, *arguments: str, epilog: str = "") -> Callable[[Command], Command]:
+    """Register a subcommand that takes the named ``_ARGUMENTS``."""
+
     def register(run: Command) -> Command:
-        _COMMANDS[name] = (run, arguments)
+        _COMMANDS[name] = (run, arguments, epilog)
         return run
 
     return register
@@ -129,6 +135,19 @@ def _progress(args: Namespace) -> Progress:
     return Progress(args.checkpoint, args.interval)
 
 
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+@_command("inspect", "check", "source", "--output", epilog=_described(CHECKS))
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Check delivered CSV files, and show the first findings or save all of them as Parquet."""
+    _show_or_save(inspect_deliveries(spark, args.check, args.source), args)
+
+
 @_command("scrub", "source", "--output", "--strict", "--resume")
 def _scrub(spark: SparkSession, args: Namespace) -> None:
     """Copy CSV files without their personal columns."""
@@ -227,6 +246,17 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     profile_dataset(spark, args.source, args.report_root, partial(Profile.of, exact=not args.estimate), args.rows)
 
 
+@_command("validate", "source", "baseline")
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless a Parquet data set keeps to the columns, ranges, categories and nulls of a baseline."""
+    rows, baseline = spark.read.parquet(args.source), spark.read.parquet(args.baseline)
+    if changed := sorted(name for name, _ in set(baseline.dtypes) - set(rows.dtypes)):
+        raise LakeError(f"missing or of another type: {', '.join(changed)}")
+    verdicts = validate(rows, learn_expectations(baseline)).collect()
+    if failed := sorted(row.column_name for row in verdicts if not row.passed):
+        raise LakeError(f"unexpected values or nulls in {', '.join(failed)}")
+
+
 @_command("train-model", "source", "model", "before")
 def _train_model(spark: SparkSession, args: Namespace) -> None:
     """Learn the score from the attributes in bureau files."""
@@ -279,26 +309,22 @@ def _stream_profile(spark: SparkSession, args: Namespace) -> None:
     profile_stream(rows, args.date_column, f"{args.date_column}_month", args.output, _progress(args)).awaitTermination()
 
 
-@_command("query", "name", "data_dir", "--output")
+@_command("query", "name", "data_dir", "--output", epilog=_described(reports()))
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them as Parquet."""
-    result = reports()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _show_or_save(reports()[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by that job's docstring."""
     parser = argparse.ArgumentParser(prog="lakeload", description="Load, check and serve a lender's data lake.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (run, arguments) in _COMMANDS.items():
+    for name, (run, arguments, epilog) in _COMMANDS.items():
         command = commands.add_parser(
             name,
             help=run.__doc__,
             description=run.__doc__,
-            epilog=_described_reports() if run is _query else None,
+            epilog=epilog,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)

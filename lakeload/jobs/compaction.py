@@ -19,8 +19,8 @@ SMALL_FILE_BYTES = 8 << 20
 def fragmented_partitions(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
     """The partitions that have several files and whose files are small on average. No file is opened."""
     partitions = data_files(table).groupBy(column(table.partition_column).alias(table.date_column))
-    judged = partitions.agg(((F.count("*") > 1) & (F.avg("length") < small_file_bytes)).alias("_fragmented"))
-    return table.partitions_of(judged.where("_fragmented"))
+    marked = partitions.agg(((F.count("*") > 1) & (F.avg("length") < small_file_bytes)).alias("_fragmented"))
+    return table.partitions_of(marked.where("_fragmented"))
 
 
 def compact(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:

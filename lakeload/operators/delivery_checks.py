@@ -15,7 +15,7 @@ from lakeload.sources.header import Header
 def file_shapes(feed: BureauFeed) -> DataFrame:
     """Per file, the number of its columns and of its well-formed, malformed and blank lines."""
     counts = {f"{kind}_count": F.count_if(F.col("kind") == kind) for kind in (RECORD, MALFORMED, BLANK)}
-    counted = feed.judged_lines().groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
+    counted = feed.classified_lines().groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
     files = feed.describe_files(column_count=COLUMN_COUNT).select("file_id", "column_count")
     return files.join(counted, "file_id", "left").fillna(0, list(counts))
 

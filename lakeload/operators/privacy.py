@@ -89,7 +89,7 @@ def scrub_lines(feed: BureauFeed, deny: DenyList = PERSONAL, **facts: HeaderFact
     The text is null unless the line is a record: in any other, personal fields may have shifted to kept positions.
     """
     text = F.when(F.col("kind") == RECORD, _scrubbed_text())
-    return feed.judged_lines(cut=_cut(deny), **facts).select("file_id", "kind", *facts, text.alias("line_text"))
+    return feed.classified_lines(cut=_cut(deny), **facts).select("file_id", "kind", *facts, text.alias("line_text"))
 
 
 def audit_headers(feed: BureauFeed, deny: DenyList = PERSONAL) -> DataFrame:

@@ -49,7 +49,7 @@ def check_lines(feed: BureauFeed) -> DataFrame:
     No personal field is in the result. Nothing at all is taken from a malformed line, whose fields may be shifted;
     ``line_hash`` (``xxhash64`` of the text) finds it again in the delivery.
     """
-    lines = feed.judged_lines(**_POSITIONS).where(F.col("kind") != BLANK)
+    lines = feed.classified_lines(**_POSITIONS).where(F.col("kind") != BLANK)
     reason = (
         F.when(F.col("kind") == MALFORMED, "malformed")
         .when(~has_key(list(_POSITIONS)), "missing_column")

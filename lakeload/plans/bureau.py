@@ -28,7 +28,7 @@ SELECT file_id, len(names)::INT AS column_count,
        count(*) FILTER (kind = 'record') AS record_count,
        count(*) FILTER (kind = 'malformed') AS malformed_count,
        count(*) FILTER (kind = 'blank') AS blank_count
-FROM headers LEFT JOIN judged USING (file_id) GROUP BY ALL
+FROM headers LEFT JOIN line_kinds USING (file_id) GROUP BY ALL
 """
 
 
@@ -74,7 +74,7 @@ def score_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_REJECTS_SQL = f"""
 WITH {BUREAU},
 reasons AS (
-    SELECT line_id, file_id, 'malformed' AS reason FROM judged WHERE kind = 'malformed'
+    SELECT line_id, file_id, 'malformed' AS reason FROM line_kinds WHERE kind = 'malformed'
     UNION ALL
     SELECT line_id, file_id,
            CASE WHEN NOT has_columns THEN 'missing_column'

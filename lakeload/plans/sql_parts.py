@@ -1,6 +1,6 @@
 """Common table expressions, in DuckDB's SQL, that the queries' SQL statements share."""
 
-# headers, judged (every line with its kind), records (with member, score and date) and fields (one row each).
+# headers, line_kinds (every line with its kind), records (with member, score and date) and fields (one row each).
 BUREAU = r"""
 headers AS (
     SELECT file_id, file_path, received_at,
@@ -12,7 +12,7 @@ headers AS (
 header_columns AS (
     SELECT file_id, generate_subscripts(names, 1)::INT AS place, unnest(names) AS name FROM headers
 ),
-judged AS (
+line_kinds AS (
     SELECT line_id, file_id,
            list_transform(
                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
@@ -32,7 +32,7 @@ records AS (
            if(regexp_full_match(vals[date_at], '[0-9]{8}') AND vals[date_at] >= '0001',
               try_cast(concat_ws('-', vals[date_at][1:4], vals[date_at][5:6], vals[date_at][7:8]) AS DATE), NULL)
                AS trade_date
-    FROM judged JOIN headers USING (file_id) WHERE kind = 'record'
+    FROM line_kinds JOIN headers USING (file_id) WHERE kind = 'record'
 ),
 fields AS (
     SELECT line_id, file_id, generate_subscripts(vals, 1)::INT AS place, unnest(vals) AS val FROM records

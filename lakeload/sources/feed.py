@@ -78,7 +78,7 @@ class BureauFeed:
         """``rows`` joined by ``file_id`` to ``describe_files``."""
         return rows.join(self.broadcast_if_small(self.describe_files(**facts)), "file_id", how)
 
-    def judged_lines(self, **facts: HeaderFact) -> DataFrame:
+    def classified_lines(self, **facts: HeaderFact) -> DataFrame:
         """Every line with its file's columns, the ``facts`` and its ``kind``. A line of an unknown file cannot be a
         record."""
         lines = self.with_files(self.lines, "left", column_count=COLUMN_COUNT, **facts)

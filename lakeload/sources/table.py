@@ -21,7 +21,7 @@ from lakeload.functions.times import month_of
 from lakeload.session import small_frame
 from lakeload.sources import catalog
 from lakeload.sources.partitioned import Replacing, finish_interrupted_swaps, save
-from lakeload.sources.storage import Storage, escape_glob
+from lakeload.sources.storage import Storage
 
 # A partition is named by its first day in ISO form; None is the partition of rows without a date.
 Partition = str | None
@@ -29,6 +29,9 @@ Partition = str | None
 _KEYS_PROPERTY = "lakeload.keys"
 _DATE_PROPERTY = "lakeload.date_column"
 
+# A Delta Lake table has the same partition folders, but only this log says which of the files in them count.
+_DELTA_LOG = "_delta_log"
+
 
 @dataclass(frozen=True)
 class LakeTable:
@@ -87,9 +90,16 @@ class LakeTable:
         return f"{self.partition_column}={partition or catalog.NULL_PARTITION}"
 
     def partitions(self) -> set[Partition]:
-        """The partitions that have a folder."""
+        """The partitions that have a folder.
+
+        A folder that holds anything else is not this table, and is refused before a write can replace what is in it.
+        """
         names = Storage(self.spark, self.path).names_in(self.path)
-        return {catalog.partition_value(name) for name in names if name.startswith(f"{self.partition_column}=")}
+        visible = [name for name in names if name == _DELTA_LOG or "=" in name or not name.startswith(("_", "."))]
+        if foreign := [name for name in visible if not name.startswith(f"{self.partition_column}=")]:
+            expected = f"plain Parquet that is partitioned by {self.partition_column}"
+            raise TableMismatch(f"{self.path} holds {foreign[0]} instead of {expected}")
+        return set(map(catalog.partition_value, visible))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong; the calendar bounds their number."""
@@ -97,12 +107,12 @@ class LakeTable:
         return {row.first_day for row in values.select(F.col("first_day").cast("string")).collect()}
 
     def create(self) -> LakeTable:
-        """Create the folder and the catalog entry where absent, and ``recover``. Rows that are already there stay."""
-        storage = Storage(self.spark, self.path)
-        other_column = replace(self, monthly=not self.monthly).partition_column
-        if storage.matches(f"{escape_glob(self.path)}/{other_column}=*"):
-            raise TableMismatch(f"{self.path} is partitioned by {other_column}, not by {self.partition_column}")
-        storage.make_folder(self.path)
+        """Make the table ready for a write: check or create its folder and its catalog entry, and ``recover``.
+
+        Rows that are already there stay.
+        """
+        if not self.partitions():
+            Storage(self.spark, self.path).make_folder(self.path)
         if self.name:
             properties = {_DATE_PROPERTY: self.date_column, _KEYS_PROPERTY: ",".join(self.keys)}
             catalog.register_table(

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lakeload.profiling.statistics import monthly_stats
-from lakeload.session import checkpoint
+from lakeload.sources.table import LakeTable
 from lakeload.streaming.progress import Progress, small_state
 
+_FIGURES = """
+    column_name string, row_count bigint, null_count bigint,
+    min_value double, max_value double, mean_value double, stddev_value double
+"""
+
+
+def profile_table(spark: SparkSession, path: str, month_name: str) -> LakeTable:
+    """The table that ``profile_stream`` keeps, with a partition per month."""
+    schema = StructType([StructField(month_name, DateType()), *StructType.fromDDL(_FIGURES)])
+    return LakeTable(spark, path, schema, month_name)
+
 
 def profile_stream(rows: DataFrame, date_column: str, month_name: str, path: str, progress: Progress) -> StreamingQuery:
-    """Maintain a Parquet table at ``path`` with one row per month of ``date_column`` and numeric column of ``rows``.
+    """Maintain a table at ``path`` with one row per month of ``date_column`` and numeric column of ``rows``.
 
-    The state is each month's counts and moments, which combine exactly like those of two tasks. The table is as
-    small as the state, and is replaced after each increment.
+    The state is each month's counts and moments, which combine exactly like those of two tasks. A row counts for
+    every column, so an increment yields whole months and replaces just those.
     """
+    table = profile_table(rows.sparkSession, path, month_name).create()
 
-    def store(current: DataFrame, _: int) -> None:
-        # The increment is aggregated first, so that the old table stays readable for as long as that takes.
-        checkpoint(current).coalesce(1).write.mode("overwrite").parquet(path)
+    def store(months: DataFrame, _: int) -> None:
+        table.overwrite_partitions(months)
 
     with small_state(rows.sparkSession):
-        return progress.start(monthly_stats(rows, date_column, month_name), store, "complete")
+        return progress.start(monthly_stats(rows, date_column, month_name), store, "update")

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from lakeload.lake import SCORE_KEY
 from lakeload.operators.delivery_checks import file_shapes
 from lakeload.operators.footprint import MAX_BROADCAST_BYTES, Footprint
+from lakeload.operators.identity import identity_groups
 from lakeload.operators.merge import upsert
 from lakeload.operators.privacy import scrub_lines
-from lakeload.operators.score_history import highest_scores
+from lakeload.operators.score_history import highest_scores, score_as_of
 from lakeload.plans import bureau, merges, profiles, responses, scores, tables
 from lakeload.sources import feed as feed_module
 from lakeload.sources.datasets import Datasets
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
+from lakeload.sources.manifest import data_files
 from tests.support import OCT_12, bag, plan_of, write_file
 from tests.support import scores as score_rows
 
@@ -89,7 +91,9 @@ def test_rankings_are_limited_before_they_are_shuffled(spark, small):
     assert "TakeOrderedAndProject" in plan_of(profiles.first_trips(spark, small))
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_in_a_merge(spark, settings):
+@pytest.fixture
+def as_if_large(settings):
+    """Spark's size thresholds, scaled down so that a megabyte is treated like many gigabytes."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -99,6 +103,46 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_merge(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_date_with_a_third_of_the_rows_has_several_writers_and_a_small_one_has_one(spark, lake):
+    day = F.when(F.col("id") < 8, 1).when(F.pmod("id", 3) == 0, 0).otherwise(F.pmod("id", 20) + 2)
+    rows = spark.range(0, 90_000, 1, 8).select(
+        F.col("id").cast("string").alias("member_uuid"),
+        F.hash("id").alias("vantage_v3_score"),
+        F.date_add(F.lit(OCT_12), day.cast("int")).alias("trade_date"),
+    )
+    table = lake.scores_by_path()
+    table.append(rows)
+    files = dict(data_files(table).groupBy("trade_date").count().collect())
+    assert (files[OCT_12], files[date(2022, 10, 13)]) == (8, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_group_with_a_third_of_the_members_is_split(spark, settings):
+    # The join's input comes out of a shuffle, which Spark would otherwise leave in one partition at this size.
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    pin = F.when(F.pmod("id", 3) == 0, 0).otherwise(F.col("id"))
+    pairs = spark.range(0, 90_000, 1, 8).select(F.col("id").cast("string").alias("member_uuid"), pin.alias("pin"))
+    groups = identity_groups(pairs)
+    assert len(groups.collect()) == 90_000
+    assert "skew=true" in plan_of(groups)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_member_with_a_third_of_the_requests_is_split(spark):
+    member = F.when(F.pmod("id", 3) == 0, "placeholder").otherwise(F.col("id").cast("string"))
+    day = F.date_add(F.lit(OCT_12), (F.col("id") < 0).cast("int"))
+    requests = spark.range(0, 90_000, 1, 8).select("id", member.alias("who"), day.alias("day"))
+    history = requests.selectExpr("who AS member_uuid", "1 AS vantage_v3_score", "day AS trade_date")
+    answered = score_as_of(requests, history, "who", "day")
+    assert len(answered.collect()) == 90_000
+    assert "skew=true" in plan_of(answered)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_a_third_of_the_rows_is_split_in_a_merge(spark):
     target = spark.range(0, 90_000, 1, 8).select(
         F.when(F.pmod("id", 3) == 0, "placeholder").otherwise(F.col("id").cast("string")).alias("member_uuid"),
         F.hash("id").alias("vantage_v3_score"),

@@ -15,7 +15,7 @@ from lakeload.sources.datasets import UPDATES_SCHEMA
 from lakeload.sources.deliveries import LINES_SCHEMA
 from lakeload.sources.manifest import read_through_manifest
 from lakeload.streaming import progress as progress_module
-from lakeload.streaming.profile import profile_stream
+from lakeload.streaming.profile import profile_stream, profile_table
 from lakeload.streaming.progress import Progress, arriving
 from lakeload.streaming.responses import (
     MALFORMED_RESPONSES,
@@ -159,6 +159,6 @@ def test_the_profile_grows_without_reading_earlier_rows(spark, inbox, catch_up,
         earlier.write_bytes(b"damaged on purpose")
     small_frame(spark, [(OCT_19, n) for n in (3.0, 5.0, float("nan"))], schema).write.mode("append").parquet(str(inbox))
     catch_up(start, interrupted=True)
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(
+    assert bag(profile_table(spark, f"{tmp_path}/out", "month").read()) == bag(
         [(OCT_5.replace(day=1), "fare", 5, 1, 1.0, 5.0, 3.0, 2.0), (None, "fare", 1, 0, 7.0, 7.0, 7.0, None)]
     )

@@ -21,7 +21,7 @@ from lakeload.sources.manifest import (
     read_through_manifest,
 )
 from lakeload.sources.table import LakeTable
-from tests.support import NOV_2, OCT_5, OCT_12, OCT_19, bag, files_in, local, scores
+from tests.support import NOV_2, OCT_5, OCT_12, OCT_19, bag, files_in, local, scores, write_file
 
 YEAR_BEFORE = date(2021, 10, 12)
 ROWS = [("a", 1, OCT_5), ("b", 2, OCT_12), ("b", 2, OCT_12), ("c", 3, NOV_2), ("d", 4, YEAR_BEFORE), ("e", 5, None)]
@@ -108,6 +108,17 @@ def test_days_and_months_cannot_share_a_folder(spark, any_table):
     assert bag(any_table.read()) == bag(ROWS)
 
 
+@pytest.mark.parametrize("foreign", ["_delta_log/0.json", "metadata/v1.metadata.json", "notes.txt"])
+def test_a_folder_with_other_contents_is_neither_replaced_nor_exported(lake, foreign):
+    table = lake.scores_by_path()
+    write_file(local(table.path) / foreign, "someone else's")
+    before = files_in(table.path)
+    for action in (table.truncate, lambda: table.read_days(OCT_5, OCT_5)):
+        with pytest.raises(TableMismatch, match=foreign.split("/")[0]):
+            action()
+    assert files_in(table.path) == before
+
+
 def test_a_database_is_described_without_temporary_views(spark, lake, table):
     scores(spark).createOrReplaceTempView("passing_view")
     assert bag(catalog.describe_tables(spark, lake.database)) == bag(
