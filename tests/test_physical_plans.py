@@ -46,6 +46,7 @@ def small(tables_root):
     ],
 )
 def test_no_python_workers_and_no_joins_of_all_pairs(spark, small, query):
+    """This covers the plan that a query returns, and so not the steps before a checkpoint."""
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", plan_of(query(spark, small)))
 
 
