@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 OUTPUT_SUFFIX = "-nopii"
 FINISHED_MARK = "_SUCCESS"
 
-# Deliveries with one header share a Spark job, up to this many. It is also the most that a stop can waste per job.
+# Deliveries that keep the same columns share a Spark job, up to this many: the most that a stop can waste per job.
 _DELIVERIES_PER_JOB = 100
 
 
@@ -99,7 +99,7 @@ def scrub(
     for output in set(existing) - finished:
         _withdraw(storage, output)
 
-    groups = _groups_by_header([item for item, output in outputs.items() if output not in finished])
+    groups = _groups_by_kept_header([item for item, output in outputs.items() if output not in finished], deny)
     jobs = (partial(_scrub_group, spark, storage, group, outputs, deny, on_finished) for group in groups)
     return ScrubReport([item for done in concurrently(spark, jobs) for item in done], sorted(finished), refused)
 
@@ -126,10 +126,10 @@ def _withdraw(storage: Storage, unfinished: str) -> None:
     log.warning("%s was never finished and is written anew; what it held is now in %s", unfinished, hidden)
 
 
-def _groups_by_header(deliveries: Sequence[Delivery]) -> list[list[Delivery]]:
+def _groups_by_kept_header(deliveries: Sequence[Delivery], deny: DenyList) -> list[list[Delivery]]:
     by_header = defaultdict(list)
     for item in deliveries:
-        by_header[item.header].append(item)
+        by_header[deny.kept_header(item.header)].append(item)
     return [
         items[start : start + _DELIVERIES_PER_JOB]
         for items in by_header.values()
@@ -145,7 +145,7 @@ def _scrub_group(
     deny: DenyList,
     on_finished: Callable[[ScrubbedFile], None],
 ) -> list[ScrubbedFile]:
-    """Scrub deliveries that share a header in one pass without a shuffle, counting their lines on the way."""
+    """Scrub deliveries that keep the same columns in one pass without a shuffle, counting their lines on the way."""
     kept = deny.kept_header(deliveries[0].header)
     log.info("columns kept in %s: %s", ", ".join(item.path for item in deliveries), kept.text)
     observation = Observation()

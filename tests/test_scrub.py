@@ -35,6 +35,13 @@ def test_kept_fields_are_copied_exactly_and_malformed_lines_are_counted(spark, t
     assert lines_in(tmp_path / "in-nopii-nopii") == lines_in(tmp_path / "in-nopii")
 
 
+def test_files_that_keep_the_same_columns_are_each_cut_by_their_own_header(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "id,City,n", "a,Nowhere,1")
+    write_file(tmp_path / "b.csv", "State,id,n,City", "ZZ,b,2,Nowhere")
+    scrub(spark, str(tmp_path))
+    assert [lines_in(tmp_path / f"{name}-nopii") for name in "ab"] == [["id,n", "a,1"], ["id,n", "b,2"]]
+
+
 def test_a_file_without_records_gives_its_header(spark, tmp_path):
     [done] = scrub(spark, write_file(tmp_path / "in.csv", "id,City")).written
     assert (lines_in(done.output), done.record_count) == (["id"], 0)
