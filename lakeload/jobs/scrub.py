@@ -20,7 +20,14 @@ from lakeload.errors import OutputExists
 from lakeload.functions.lines import MALFORMED, RECORD
 from lakeload.operators.privacy import PERSONAL, DenyList, scrub_lines
 from lakeload.session import concurrently
-from lakeload.sources.deliveries import Delivery, complete_folder, find_deliveries, line_writer, read_deliveries
+from lakeload.sources.deliveries import (
+    Delivery,
+    complete_folder,
+    find_deliveries,
+    line_writer,
+    read_deliveries,
+    read_receipt,
+)
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage
 
@@ -98,6 +105,9 @@ def scrub(
     finished = {output for output in existing if storage.exists(f"{output}/{FINISHED_MARK}")}
     for output in set(existing) - finished:
         _withdraw(storage, output)
+    for item, output in outputs.items():
+        if output in finished:
+            _warn_if_replaced(storage, item, output)
 
     groups = _groups_by_kept_header([item for item, output in outputs.items() if output not in finished], deny)
     jobs = (partial(_scrub_group, spark, storage, group, outputs, deny, on_finished) for group in groups)
@@ -126,6 +136,13 @@ def _withdraw(storage: Storage, unfinished: str) -> None:
     log.warning("%s was never finished and is written anew; what it held is now in %s", unfinished, hidden)
 
 
+def _warn_if_replaced(storage: Storage, source: Delivery, finished: str) -> None:
+    """Copying a file also makes it look newer, so it is for an operator to say whether the output is out of date."""
+    copied = read_receipt(storage, finished)
+    if copied and copied.received_at < source.arrival.received_at:
+        log.warning("%s has changed since it was scrubbed; move %s away to scrub it again", source.path, finished)
+
+
 def _groups_by_kept_header(deliveries: Sequence[Delivery], deny: DenyList) -> list[list[Delivery]]:
     by_header = defaultdict(list)
     for item in deliveries:

@@ -102,15 +102,20 @@ def deliveries_of(listing: DataFrame) -> list[Delivery]:
 
 def _describe(storage: Storage, found: Row) -> Delivery:
     in_parts = found.first_file != found.delivery
-    if in_parts and storage.exists(f"{found.delivery}/{RECEIPT}"):
-        receipt = json.loads(storage.first_line(f"{found.delivery}/{RECEIPT}"))
-        arrival = Arrival(**receipt | {"received_at": datetime.fromisoformat(receipt["received_at"])})
-    else:
-        arrival = Arrival(datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0, found.delivery)
+    receipt = read_receipt(storage, found.delivery) if in_parts else None
+    arrival = receipt or Arrival(datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0, found.delivery)
     header = Header(storage.first_line(found.first_file))
     return Delivery(arrival, found.delivery, storage.uri(found.delivery), header, in_parts)
 
 
+def read_receipt(storage: Storage, folder: str) -> Arrival | None:
+    """The place in the load order that ``folder`` was given, if any."""
+    if not storage.exists(f"{folder}/{RECEIPT}"):
+        return None
+    noted = json.loads(storage.first_line(f"{folder}/{RECEIPT}"))
+    return Arrival(datetime.fromisoformat(noted["received_at"]), noted["sequence"], noted["original_path"])
+
+
 def write_receipt(storage: Storage, folder: str, arrival: Arrival) -> None:
     """Give the delivery in ``folder`` its place in the load order."""
     storage.write_text(f"{folder}/{RECEIPT}", json.dumps(arrival._asdict(), default=datetime.isoformat))

@@ -116,6 +116,16 @@ def test_a_resumed_scrub_keeps_finished_outputs_and_distrusts_the_others(spark,
     assert scrub(spark, str(tmp_path), resume=True).written == []
 
 
+def test_a_resumed_scrub_reports_a_source_that_was_replaced_meanwhile(spark, tmp_path, caplog):
+    source = write_file(tmp_path / "a.csv", "id,City", "1,x", received=10)
+    scrub(spark, source)
+    scrub(spark, source, resume=True)
+    assert "has changed" not in caplog.text
+    scrub(spark, write_file(tmp_path / "a.csv", "id,City", "2,x", received=20), resume=True)
+    assert "a.csv has changed" in caplog.text
+    assert lines_in(tmp_path / "a-nopii") == ["id", "1"]
+
+
 def test_columns_of_a_table_are_dropped_ignoring_case(spark):
     frame = small_frame(spark, [], "`zip code` string, ZipCode string, `a.b` map<string, int>")
     assert drop_columns(frame).columns == ["ZipCode", "a.b"]
