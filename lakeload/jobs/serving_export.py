@@ -35,11 +35,12 @@ def export_date(lake: Lake, database: Database, day: date) -> int:
 def export_changes(wanted: DataFrame, database: Database) -> DataFrame:
     """Upsert those of the ``wanted`` scores (one per key) that the database lacks or holds differently.
 
-    Returns what was sent, with the action and the old score. The comparison is complete before the first row is
-    written, so readers and writers are never connected at the same time.
+    Returns what was sent, with the action and the old score. The database is asked only for the wanted members and
+    dates. The comparison is complete before the first row is written, so readers and writers are never connected at
+    the same time.
     """
-    table = serving_table(database)
-    changes = checkpoint(serving_changes(wanted, table.read(wanted.sparkSession)))
+    table, wanted = serving_table(database), checkpoint(wanted.select(*SCORE_SCHEMA.names))
+    changes = checkpoint(serving_changes(wanted, table.look_up(wanted)))
     log.info("sent %d new or changed scores", table.upsert(changes.withColumnRenamed("new_score", SCORE)))
     return changes
 

@@ -6,9 +6,10 @@ client package but no installation of ours.
 
 from __future__ import annotations
 
+import pkgutil
 import sqlite3
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from itertools import chain
@@ -32,6 +33,10 @@ def _connect_to_postgres(url: str) -> Any:
     return psycopg2.connect(url)
 
 
+def _connect_by_factory(name: str) -> Any:
+    return pkgutil.resolve_name(name)()
+
+
 class Database(NamedTuple):
     """``connect`` opens a DB-API connection and must be picklable. It runs in each task, so it is also the place to
     fetch short-lived credentials. ``placeholder`` is the client's mark for a bound parameter."""
@@ -41,14 +46,28 @@ class Database(NamedTuple):
 
     @classmethod
     def at(cls, url: str) -> Database:
-        """``postgresql://user@host/name``, or ``sqlite:///path`` for a file that all executors can open."""
+        """``postgresql://user@host/name``, ``sqlite:///path`` for a file that all executors can open, or
+        ``factory://package.module:function`` for a function that all executors can import and that connects."""
         scheme, _, location = url.partition("://")
+        if scheme == "factory":
+            return cls.from_factory(partial(_connect_by_factory, location))
         if scheme in ("postgres", "postgresql"):
             return cls(partial(_connect_to_postgres, url))
         if scheme == "sqlite":
             options = {"timeout": SQLITE_LOCK_WAIT_SECONDS, "isolation_level": "IMMEDIATE"}
             return cls(partial(sqlite3.connect, location, **options), "?")
-        raise ValueError("a database URL must start with postgresql:// or sqlite://")
+        raise ValueError("a database URL must start with postgresql://, sqlite:// or factory://")
+
+    @classmethod
+    def from_factory(cls, connect: Callable[[], Any]) -> Database:
+        """Connect once, to learn from the client how it marks parameters."""
+        with closing(connect()) as connection:
+            client = sys.modules[type(connection).__module__.partition(".")[0]]
+        return cls(connect, "?" if getattr(client, "paramstyle", None) == "qmark" else "%s")
+
+    def marks(self, count: int) -> str:
+        """The SQL for a list of ``count`` bound parameters."""
+        return ", ".join([self.placeholder] * count)
 
 
 @contextmanager
@@ -63,37 +82,55 @@ def transaction(connection: Any) -> Iterator[Any]:
         raise
 
 
+def _statements(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of ``batches`` in lists that fit one statement."""
+    for batch in batches:
+        rows = list(zip(*(values.to_pylist() for values in batch.columns)))
+        yield from (rows[start : start + ROWS_PER_STATEMENT] for start in range(0, len(rows), ROWS_PER_STATEMENT))
+
+
 def write_batches(
-    database: Database, insert: str, on_conflict: str, batches: Iterable[pa.RecordBatch]
+    database: Database, before: str, after: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send one task's rows as bound parameters, a transaction per batch, and yield their number.
-
-    A task without rows does not connect.
-    """
-    filled = (batch for batch in batches if batch.num_rows)
-    first = next(filled, None)
-    if first is None:
+    """Send one task's rows as a bound ``VALUES`` list between the texts ``before`` and ``after``, and yield their
+    number. All are one transaction, so a task that fails leaves nothing. A task without rows does not connect."""
+    statements = _statements(batches)
+    if (first := next(statements, None)) is None:
         return
-    marks = f"({', '.join([database.placeholder] * first.num_columns)})"
-    sent = 0
-    with closing(database.connect()) as connection:
-        for batch in chain([first], filled):
-            rows = list(zip(*(values.to_pylist() for values in batch.columns)))
-            with transaction(connection) as cursor:
-                for start in range(0, len(rows), ROWS_PER_STATEMENT):
-                    some = rows[start : start + ROWS_PER_STATEMENT]
-                    statement = f"{insert} VALUES {', '.join([marks] * len(some))} {on_conflict}"
-                    cursor.execute(statement, list(chain.from_iterable(some)))
+    marks, sent = f"({database.marks(len(first[0]))})", 0
+    with closing(database.connect()) as connection, transaction(connection) as cursor:
+        for rows in chain([first], statements):
+            cursor.execute(f"{before} VALUES {', '.join([marks] * len(rows))} {after}", list(chain.from_iterable(rows)))
             sent += len(rows)
     yield pa.record_batch({"sent": [sent]})
 
 
+def _as_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [pa.array(values).cast(item.type) for values, item in zip(zip(*rows), schema)]
+    return pa.record_batch(columns, schema=schema)
+
+
 def read_ranges(database: Database, schema: pa.Schema, ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the results of one task's statements (``statement``, ``bounds``)."""
     for key_range in chain.from_iterable(batch.to_pylist() for batch in ranges):
         with closing(database.connect()) as connection, transaction(connection) as cursor:
             cursor.execute(key_range["statement"], key_range["bounds"])
             while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield pa.record_batch(
-                    [pa.array(values).cast(item.type) for values, item in zip(zip(*rows), schema)], schema=schema
-                )
+                yield _as_batch(rows, schema)
+
+
+def read_matches(
+    database: Database, schema: pa.Schema, select: str, columns: Mapping[str, int], keys: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``select`` that have one of a task's ``keys``, which are texts. ``columns`` maps the SQL names of
+    their parts to their places in the rows. A task without keys does not connect."""
+    statements = _statements(keys)
+    if (first := next(statements, None)) is None:
+        return
+    with closing(database.connect()) as connection, transaction(connection) as cursor:
+        for wanted in map(set, chain([first], statements)):
+            lists = [sorted(set(values)) for values in zip(*wanted)]
+            conditions = (f"{name} IN ({database.marks(len(values))})" for name, values in zip(columns, lists))
+            cursor.execute(f"{select} WHERE {' AND '.join(conditions)}", list(chain.from_iterable(lists)))
+            if rows := [row for row in cursor.fetchall() if tuple(str(row[at]) for at in columns.values()) in wanted]:
+                yield _as_batch(rows, schema)

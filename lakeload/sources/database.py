@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from lakeload.functions.names import column
 from lakeload.session import small_frame
-from lakeload.sources.connections import Database, read_ranges, transaction, write_batches
+from lakeload.sources.connections import Database, read_matches, read_ranges, transaction, write_batches
 
 MAX_CONNECTIONS = 10
 
@@ -56,6 +56,10 @@ class DatabaseTable:
     def _table(self) -> str:
         return ".".join(map(_quote, self.name.split(".")))
 
+    @property
+    def _select(self) -> str:
+        return f"SELECT {_listed(self.schema.names)} FROM {self._table}"
+
     def create(self) -> DatabaseTable:
         """Create the table if absent, and add the version columns to one that lacks them."""
         columns = ", ".join(map(_declared, self.schema))
@@ -71,26 +75,47 @@ class DatabaseTable:
     def upsert(self, rows: DataFrame) -> int:
         """Insert or update ``rows``, whose keys must be complete and unique, and return how many were sent.
 
-        Each writer has its own range of keys, and so its own rows and pages of the unique index. Writers commit
-        independently: after a failure some rows are stored and others are not, and sending all again is harmless.
+        Each writer has its own range of keys, and so its own rows and pages of the unique index. Each commits once,
+        on its own: after a failure some writers' rows are stored and others' are not, and sending again is harmless.
         """
-        keys = [column(key) for key in self.keys]
-        values = [
-            column(field.name).cast("string" if field.dataType == DateType() else field.dataType)
-            for field in self.schema
-        ]
-        writers = rows.repartitionByRange(self.max_connections, *keys).sortWithinPartitions(*keys).select(*values)
         insert = f"INSERT INTO {self._table} AS stored ({_listed(self.schema.names)})"
-        counts = writers.mapInArrow(partial(write_batches, self.database, insert, self._on_conflict()), "sent bigint")
-        return sum(row.sent for row in counts.collect())
+        return self._write(self._dealt(rows, self.schema.names), insert, self._on_conflict())
+
+    def delete(self, keys: DataFrame) -> None:
+        """Delete the rows that have one of ``keys``, which may be just the first key columns. Writers commit as in
+        ``upsert``, and deleting again is harmless."""
+        names = [key for key in self.keys if key in keys.columns]
+        self._write(self._dealt(keys, names), f"DELETE FROM {self._table} WHERE ({_listed(names)}) IN (", ")")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, fetched by the executors in ranges of the first key column when the result is used."""
-        ranges = self._key_ranges()
-        statements = small_frame(spark, ranges, "statement string, bounds array<string>")
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct and complete ``keys``, which may be just the first key columns.
+
+        The executors ask for these very keys when the result is used, so the rest of the table is not read.
+        """
+        names = [key for key in self.keys if key in keys.columns]
+        places = {_quote(name): self.schema.names.index(name) for name in names}
+        fetch = partial(read_matches, self.database, to_arrow_schema(self.schema), self._select, places)
+        texts = self._dealt(keys, names).select(*(column(name).cast("string") for name in names))
+        return texts.mapInArrow(fetch, self.schema)
+
+    def read(self, spark: SparkSession, **only: object) -> DataFrame:
+        """All rows, or those with the values ``only`` in some columns, which the database then selects itself. The
+        executors fetch them in ranges of the first key column when the result is used."""
+        statements = small_frame(spark, self._key_ranges(only), "statement string, bounds array<string>")
         fetch = partial(read_ranges, self.database, to_arrow_schema(self.schema))
         return statements.coalesce(self.max_connections).mapInArrow(fetch, self.schema)
 
+    def _dealt(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The columns ``names`` as they are bound, in one sorted range of keys per connection."""
+        keys = [column(key) for key in self.keys if key in names]
+        types = {name: self.schema[name].dataType for name in names}
+        values = [column(name).cast("string" if kind == DateType() else kind) for name, kind in types.items()]
+        return rows.repartitionByRange(self.max_connections, *keys).sortWithinPartitions(*keys).select(*values)
+
+    def _write(self, dealt: DataFrame, before: str, after: str) -> int:
+        counts = dealt.mapInArrow(partial(write_batches, self.database, before, after), "sent bigint")
+        return sum(row.sent for row in counts.collect())
+
     def _on_conflict(self) -> str:
         clause = f"ON CONFLICT ({_listed(self.keys)}) DO"
         values = [_quote(name) for name in self.schema.names if name not in self.keys]
@@ -102,26 +127,28 @@ class DatabaseTable:
             clause += f" WHERE stored.{_quote(self.version[0])} IS NULL OR ({stored}) < ({sent})"
         return clause
 
-    def _key_ranges(self) -> list[tuple[str, list[str]]]:
-        """Statements and their bounds that together select each row once; the bounds come from the unique index."""
+    def _key_ranges(self, only: Mapping[str, object]) -> list[tuple[str, list[str]]]:
+        """Statements and their parameters that together select each row once; the bounds come from the unique index."""
         key, mark = _quote(self.keys[0]), self.database.placeholder
-        bounds: list[str] = []
+        where = " AND ".join(["WHERE true", *(f"{_quote(name)} = {mark}" for name in only)])
+        values, bounds = list(map(str, only.values())), []
         with closing(self.database.connect()) as connection, transaction(connection) as cursor:
-            cursor.execute(f"SELECT count(*) FROM {self._table}")
+            cursor.execute(f"SELECT count(*) FROM {self._table} {where}", values)
             step = min(math.ceil(cursor.fetchone()[0] / self.max_connections), MAX_ROWS_PER_RANGE)
             while True:
                 beyond = f"{key} > {mark}" if bounds else f"{key} IS NOT NULL"
                 cursor.execute(
-                    f"SELECT {key} FROM {self._table} WHERE {beyond} ORDER BY {key} LIMIT 1 OFFSET {step}", bounds[-1:]
+                    f"SELECT {key} FROM {self._table} {where} AND {beyond} ORDER BY {key} LIMIT 1 OFFSET {step}",
+                    values + bounds[-1:],
                 )
                 if (found := cursor.fetchone()) is None:
                     break
                 bounds.append(str(found[0]))
-        select = f"SELECT {_listed(self.schema.names)} FROM {self._table}"
+        select = f"{self._select} {where}"
         if not bounds:
-            return [(select, [])]
+            return [(select, values)]
         return [
-            (f"{select} WHERE {key} < {mark} OR {key} IS NULL", bounds[:1]),
-            *((f"{select} WHERE {key} >= {mark} AND {key} < {mark}", list(pair)) for pair in pairwise(bounds)),
-            (f"{select} WHERE {key} >= {mark}", bounds[-1:]),
+            (f"{select} AND ({key} < {mark} OR {key} IS NULL)", values + bounds[:1]),
+            *((f"{select} AND {key} >= {mark} AND {key} < {mark}", [*values, *pair]) for pair in pairwise(bounds)),
+            (f"{select} AND {key} >= {mark}", values + bounds[-1:]),
         ]

@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from lakeload.jobs.serving_export import backfill, export_changes, export_date, serving_table
 from lakeload.sources import database as database_module
 from lakeload.sources.connections import Database, write_batches
-from tests.support import OCT_5, OCT_12, bag, local, scores, served
+from tests.support import OCT_5, OCT_12, OCT_19, bag, local, scores, served
 
 # An attempt at SQL injection, made up for the test.
 HOSTILE = "o'x\"); DROP TABLE credit_score_delta; -- %s ?"
@@ -60,10 +60,22 @@ def test_a_failing_writer_rolls_back_and_closes():
     batches = [pa.record_batch({"member": [HOSTILE], "score": [n]}) for n in (1, 2)]
     with pytest.raises(sqlite3.OperationalError):
         list(write_batches(Database(lambda: connection), "INSERT INTO t", "ON CONFLICT", batches))
-    assert [name for name, *_ in connection.method_calls if name != "cursor"] == ["commit", "rollback", "close"]
+    assert [name for name, *_ in connection.method_calls if name != "cursor"] == ["rollback", "close"]
     connection.cursor().execute.assert_called_with("INSERT INTO t VALUES (%s, %s) ON CONFLICT", [HOSTILE, 2])
 
 
+def test_a_writer_that_fails_on_its_last_row_leaves_none(spark, database):
+    execute(
+        database,
+        """CREATE TRIGGER disk_full BEFORE INSERT ON credit_score_delta
+           WHEN new.vantage_v3_score = 25000 BEGIN SELECT RAISE(ABORT, 'no space'); END""",
+    )
+    rows = scores(spark, *((f"m{n:05}", n, OCT_12) for n in range(1, 25_001)))
+    with pytest.raises(PythonException, match="no space"):
+        replace(serving_table(database), max_connections=1).upsert(rows)
+    assert not served(database)
+
+
 def test_a_backfill_that_failed_halfway_sends_only_the_rest(spark, lake, database):
     lake.scores_by_path().append(scores(spark, *MANY))
     execute(
@@ -90,6 +102,32 @@ def test_only_changes_are_sent(spark, database):
     assert export_changes(wanted, database).count() == 0
 
 
+def test_the_database_is_asked_only_for_the_wanted_members_and_dates(spark, database, tmp_path):
+    log, connect = tmp_path / "statements", database.connect
+
+    def note(statement):
+        with log.open("a") as statements:
+            print(statement, file=statements)
+
+    def traced_connect():
+        connection = connect()
+        connection.set_trace_callback(note)
+        return connection
+
+    serving_table(database).upsert(scores(spark, *MANY, ("m7", 1, OCT_5)))
+    export_changes(scores(spark, ("m7", 2, OCT_5)), Database(traced_connect, "?"))
+    [asked] = [line for line in log.read_text().splitlines() if line.startswith("SELECT")]
+    assert asked.endswith("""WHERE "member_uuid" IN ('m7') AND "trade_date" IN ('2022-10-05')""")
+
+
+def test_a_look_up_gives_each_wanted_row_once_and_no_other(spark, database):
+    rows = [(f"m{n}", n, day) for n in range(700) for day in (OCT_5, OCT_12, OCT_19)] + [(HOSTILE, None, OCT_5)]
+    table, wanted = replace(serving_table(database), max_connections=1), [*rows[::2], *rows[1::6]]
+    table.upsert(scores(spark, *rows))
+    assert bag(table.look_up(scores(spark, *wanted, ("absent", 1, OCT_5)))) == bag(wanted)
+    assert bag(serving_table(database).read(spark, trade_date=OCT_19)) == bag(rows[2::3])
+
+
 def test_reading_in_many_ranges_gives_each_row_once_over_ten_connections(spark, database, monkeypatch):
     monkeypatch.setattr(database_module, "MAX_ROWS_PER_RANGE", 25)
     table = serving_table(database)
