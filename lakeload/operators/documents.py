@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from lakeload.functions.evaluation import once
 from lakeload.functions.json_text import parse_sealed, sealed_object
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
 
 def parse_documents(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """``lines`` with the struct ``document``, which has the fields of ``schema`` and is null unless ``line_text`` is
@@ -20,9 +22,8 @@ def parse_documents(lines: DataFrame, schema: StructType | None = None) -> DataF
 
 def _shape(text: Column) -> Column:
     """Valid JSON ``text`` with every string value emptied and every number set to zero; names stay."""
-    body = r'(?:[^"\\]++|\\.)*+'
-    unpadded = F.btrim(text, F.lit(" \t"))
-    marked = F.regexp_replace(unpadded, rf'("{body}")(?=\s*+:)|("){body}(")|-?[0-9][0-9.eE+-]*+', "$1$2$3\n")
+    name_or_value = rf'("{_STRING_BODY}")(?=\s*+:)|("){_STRING_BODY}(")|-?[0-9][0-9.eE+-]*+'
+    marked = F.regexp_replace(F.btrim(text, F.lit(" \t")), name_or_value, "$1$2$3\n")
     return F.replace(F.replace(marked, F.lit('"\n'), F.lit('"')), F.lit("\n"), F.lit("0"))
 
 
@@ -52,17 +53,26 @@ def _children(node: Column) -> Column:
     return F.when(value.startswith("{"), members).when(value.startswith("["), elements).otherwise(F.array())
 
 
+def _depth(shape: Column) -> Column:
+    """How many objects and arrays are open at the deepest point of a shape."""
+    brackets = F.regexp_replace(shape, rf'"{_STRING_BODY}"|[^\[\]{{}}"]++', "")
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        depth = so_far["depth"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, so_far["deepest"]).alias("deepest"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    return F.aggregate(F.split(brackets, ""), start, step)["deepest"]
+
+
 def _descendants(shape: Column) -> Column:
-    """All values inside a shape with their paths, gathered level by level within the row."""
+    """All values inside a shape with their paths, gathered within the row in one step per level."""
 
     def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        below = F.flatten(F.transform(deepest, _children))
-        return F.when(F.size(deepest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
+        return F.concat(levels, F.array(F.flatten(F.transform(F.element_at(levels, -1), _children))))
 
     root = F.array(F.array(_node(F.lit(None), shape))).cast("array<array<struct<path: string, value: string>>>")
-    depth_bound = F.regexp_count(shape, F.lit(r"[\[{]"))
-    levels = F.aggregate(F.array_repeat(F.lit(0), depth_bound), root, descend)
+    levels = F.aggregate(F.array_repeat(F.lit(0), _depth(shape)), root, descend)
     return F.filter(F.flatten(levels), lambda node: node["path"].isNotNull())
 
 

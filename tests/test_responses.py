@@ -1,6 +1,7 @@
 """Loading and summarising screening responses. The damaged JSON here is made up for the tests."""
 
 import json
+import time
 from collections import Counter
 
 import pytest
@@ -63,6 +64,17 @@ def test_a_name_given_twice_does_not_cost_the_line(spark):
     assert bag(discover_schema(lines))["note", "number", 2, 1] == 1
 
 
+def test_a_line_with_very_many_objects_costs_about_as_much_as_many_lines(spark):
+    def seconds(*documents):
+        started = time.perf_counter()
+        found = bag(discover_schema(text_lines(spark, *map(json.dumps, documents))))
+        assert found["[{[].a", "number", 32_000, len(documents)] == 1
+        return time.perf_counter() - started
+
+    spread = seconds(*({"[{": [{"a": 1}] * 100, str(n): 1} for n in range(320)))
+    assert seconds({"[{": [{"a": 1}] * 32_000}) < 10 * spread
+
+
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 TEXTS = st.text('a.1:"\\[] \nü', max_size=3)
 LEAVES = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS
