@@ -10,7 +10,7 @@ class NoInput(LakeError):
 
 
 class HeaderMismatch(LakeError):
-    """Files that were to be read as one input do not have the same columns in the same order."""
+    """A header cannot be read, or files that are one input do not have the same columns in the same order."""
 
 
 class OutputExists(LakeError):

@@ -27,6 +27,9 @@ _QUOTED_FIELD_OR_REST = rf'"(?:(?<![^,]"){_QUOTED_BODY}(?=,)|(?s:.*+))'
 # No field of a record can equal this, since it holds a line break.
 _END_MARK = "\nend of line"
 
+# A ``FieldCut`` as a column.
+FIELD_CUT_TYPE = "struct<pattern: string, replacement: string>"
+
 
 def is_record(line: Column, field_count: Column) -> Column:
     """Whether ``line`` is a correctly quoted record of exactly ``field_count`` fields.

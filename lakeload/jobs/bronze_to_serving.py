@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from lakeload.errors import HeaderMismatch
 from lakeload.jobs.score_load import load_by_path
 from lakeload.jobs.scrub import scrub
 from lakeload.jobs.serving_export import export_date
@@ -15,7 +16,11 @@ def bronze_to_serving(lake: Lake, source: str, database: Database, day: date) ->
     """Scrub the deliveries at or below ``source``, load their scrubbed copies, and export ``day``.
 
     Each stage reads what the one before has stored, so the load never sees a personal column. Running again skips
-    the files that are scrubbed already. Returns the number of rows sent.
+    the files that are scrubbed already and have not changed since. If the scrub refuses a file, nothing is loaded.
+    Returns the number of rows sent.
     """
-    load_by_path(lake, *scrub(lake.spark, source, resume=True).outputs)
+    report = scrub(lake.spark, source, resume=True)
+    if report.refused:
+        raise HeaderMismatch(f"the header's quoting is broken in {', '.join(report.refused)}")
+    load_by_path(lake, *report.outputs)
     return export_date(lake, database, day)

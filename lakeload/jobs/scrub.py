@@ -11,7 +11,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeload.errors import OutputExists
 from lakeload.functions.lines import MALFORMED, RECORD
 from lakeload.operators.privacy import PERSONAL, DenyList, scrub_lines
-from lakeload.session import concurrently
+from lakeload.session import MAX_CONCURRENT_JOBS, concurrently
 from lakeload.sources.deliveries import (
     Delivery,
     complete_folder,
@@ -85,33 +85,38 @@ def scrub(
     strict: bool = False,
     resume: bool = False,
     on_finished: Callable[[ScrubbedFile], None] = log_progress,
+    parallel_moves: int = MAX_CONCURRENT_JOBS,
 ) -> ScrubReport:
     """Scrub every delivery at or below ``source``, beside itself or at the same relative path below ``output_root``.
 
     An existing output raises ``OutputExists`` before anything is written, unless ``resume`` is set: finished outputs
-    are then left untouched, and unfinished ones are renamed to hidden folders and written anew. A ``strict`` scrub
-    writes nothing for a file whose header lacks a denied name, since the column may be there in another spelling.
+    are then left untouched if their source still has the same length and modification time, and all others are
+    renamed to hidden folders and written anew. A ``strict`` scrub writes nothing for a file whose header lacks a denied
+    name, since the column may be there in another spelling. A header with broken quoting is always held to that rule.
+    Each Spark job moves up to ``parallel_moves`` of its outputs into place at a time.
     """
     storage = Storage(spark, output_root or source)
     outputs = _plan_outputs(spark, source, output_root)
-    refused = {item.path: missing for item in outputs if strict and (missing := deny.missing_from(item.header))}
+    doubtful = (item for item in outputs if strict or not item.header.is_record)
+    refused = {item.path: missing for item in doubtful if (missing := deny.missing_from(item.header))}
     for path, missing in refused.items():
         log.warning("%s is refused: it has no column %s", path, ", ".join(missing))
     outputs = {item: output for item, output in outputs.items() if item.path not in refused}
 
-    existing = [output for output in outputs.values() if storage.exists(output)]
+    existing = {item: output for item, output in outputs.items() if storage.exists(output)}
     if existing and not resume:
-        raise OutputExists(f"{existing[0]} exists already")
-    finished = {output for output in existing if storage.exists(f"{output}/{FINISHED_MARK}")}
-    for output in set(existing) - finished:
-        _withdraw(storage, output)
-    for item, output in outputs.items():
-        if output in finished:
-            _warn_if_replaced(storage, item, output)
+        raise OutputExists(f"{next(iter(existing.values()))} exists already")
+    finished = set()
+    for item, output in existing.items():
+        if flaw := _flaw(storage, item, output):
+            _withdraw(storage, output, flaw)
+        else:
+            finished.add(output)
 
     groups = _groups_by_kept_header([item for item, output in outputs.items() if output not in finished], deny)
-    jobs = (partial(_scrub_group, spark, storage, group, outputs, deny, on_finished) for group in groups)
-    return ScrubReport([item for done in concurrently(spark, jobs) for item in done], sorted(finished), refused)
+    run = partial(_scrub_group, spark, storage, outputs, deny, on_finished, parallel_moves)
+    written = concurrently(spark, (partial(run, group) for group in groups))
+    return ScrubReport([item for done in written for item in done], sorted(finished), refused)
 
 
 def _plan_outputs(spark: SparkSession, source: str, output_root: str | None) -> dict[Delivery, str]:
@@ -129,24 +134,27 @@ def _plan_outputs(spark: SparkSession, source: str, output_root: str | None) ->
     return outputs
 
 
-def _withdraw(storage: Storage, unfinished: str) -> None:
-    parent, _, name = unfinished.rpartition("/")
-    hidden = f"{parent}/.unfinished-{uuid.uuid4().hex}-{name}"
-    storage.move(unfinished, hidden)
-    log.warning("%s was never finished and is written anew; what it held is now in %s", unfinished, hidden)
+def _flaw(storage: Storage, source: Delivery, output: str) -> str | None:
+    """Why an existing output cannot stand for its source, if there is a reason."""
+    if not storage.exists(f"{output}/{FINISHED_MARK}"):
+        return "it was never finished"
+    receipt = read_receipt(storage, output)
+    if receipt is None or receipt.source != source.version:
+        return f"{source.path} has changed since it was scrubbed"
+    return None
 
 
-def _warn_if_replaced(storage: Storage, source: Delivery, finished: str) -> None:
-    """Copying a file also makes it look newer, so it is for an operator to say whether the output is out of date."""
-    copied = read_receipt(storage, finished)
-    if copied and copied.received_at < source.arrival.received_at:
-        log.warning("%s has changed since it was scrubbed; move %s away to scrub it again", source.path, finished)
+def _withdraw(storage: Storage, output: str, reason: str) -> None:
+    parent, _, name = output.rpartition("/")
+    hidden = f"{parent}/.withdrawn-{uuid.uuid4().hex}-{name}"
+    storage.move(output, hidden)
+    log.warning("%s is written anew because %s; what it held is now in %s", output, reason, hidden)
 
 
 def _groups_by_kept_header(deliveries: Sequence[Delivery], deny: DenyList) -> list[list[Delivery]]:
-    by_header = defaultdict(list)
+    by_header, kept_header = defaultdict(list), cache(deny.kept_header)
     for item in deliveries:
-        by_header[deny.kept_header(item.header)].append(item)
+        by_header[kept_header(item.header)].append(item)
     return [
         items[start : start + _DELIVERIES_PER_JOB]
         for items in by_header.values()
@@ -157,31 +165,33 @@ def _groups_by_kept_header(deliveries: Sequence[Delivery], deny: DenyList) -> li
 def _scrub_group(
     spark: SparkSession,
     storage: Storage,
-    deliveries: Sequence[Delivery],
     outputs: Mapping[Delivery, str],
     deny: DenyList,
     on_finished: Callable[[ScrubbedFile], None],
+    parallel_moves: int,
+    deliveries: Sequence[Delivery],
 ) -> list[ScrubbedFile]:
     """Scrub deliveries that keep the same columns in one pass without a shuffle, counting their lines on the way."""
     kept = deny.kept_header(deliveries[0].header)
     log.info("columns kept in %s: %s", ", ".join(item.path for item in deliveries), kept.text)
-    observation = Observation()
-    counters = [
-        F.expr(f"count_if(file_id = {file_id} AND kind = '{kind}') AS {kind}_{file_id}")
-        for file_id in range(len(deliveries))
-        for kind in (RECORD, MALFORMED)
-    ]
-    lines = scrub_lines(read_deliveries(spark, deliveries), deny).observe(observation, *counters)
-    done = []
+    # An observation cannot group, but a histogram with a bin for each file and kind counts just as exactly.
+    kind = F.col("kind")
+    counter = F.when(kind == RECORD, 0.0).when(kind == MALFORMED, 1.0) + 2 * F.col("file_id")
+    observation, histogram = Observation(), F.histogram_numeric(counter, F.lit(2 * len(deliveries)))
+    lines = scrub_lines(read_deliveries(spark, deliveries), deny).observe(observation, histogram.alias("bins"))
     with storage.staging_folder(outputs[deliveries[0]].rpartition("/")[0]) as staging:
-        line_writer(lines.where(F.col("kind") == RECORD), kept, "file_id").mode("append").save(staging)
-        counts = observation.get
-        for file_id, item in enumerate(deliveries):
+        line_writer(lines.where(kind == RECORD), kept, "file_id").mode("append").save(staging)
+        counts = Counter()
+        for centre, height in observation.get["bins"] or ():
+            counts[round(centre)] += round(height)
+
+        def finish(file_id: int, item: Delivery) -> ScrubbedFile:
             staged, output = f"{staging}/file_id={file_id}", outputs[item]
-            complete_folder(storage, staged, kept, item.arrival)
+            complete_folder(storage, staged, kept, item)
             storage.move(staged, output)
             storage.write_text(f"{output}/{FINISHED_MARK}", "")
-            records, malformed = counts[f"{RECORD}_{file_id}"], counts[f"{MALFORMED}_{file_id}"]
-            done.append(ScrubbedFile(item.path, output, kept, records, malformed))
-            on_finished(done[-1])
-    return done
+            done = ScrubbedFile(item.path, output, kept, counts[2 * file_id], counts[2 * file_id + 1])
+            on_finished(done)
+            return done
+
+        return concurrently(spark, (partial(finish, *numbered) for numbered in enumerate(deliveries)), parallel_moves)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakeload.lake import MEMBER, SCORE, SCORE_KEY, SCORE_SCHEMA, TRADE_DATE, Lake
-from lakeload.operators.attributes import attribute_columns, attribute_names, latest_records
-from lakeload.session import checkpoint, tuned
+from lakeload.operators.attributes import (
+    attribute_columns,
+    attribute_names,
+    attribute_records,
+    chosen_by_date,
+    latest_serials,
+)
+from lakeload.session import checkpoint, stored, tuned
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
 from lakeload.sources.manifest import data_files
 from lakeload.sources.table import LakeTable
@@ -40,17 +46,18 @@ def stored_attributes(lake: Lake) -> list[str]:
 def load_wide(lake: Lake, *sources: str) -> LakeTable:
     """Merge the deliveries at or below ``sources``; per key, the last line of the last file sets every column.
 
-    The table keeps the attributes it has and gains those that are new. Lines are shuffled as text, which is a third
-    the size of their numbers, and become columns only in the tasks that write them.
+    The table keeps the attributes it has and gains those that are new. Each line loses all other fields in the
+    task that reads it, so none reaches a shuffle or the shared folder. The attributes are shuffled once and as text,
+    which is a third the size of their numbers, and become columns only in the tasks that write them.
     """
     feed = read_deliveries(lake.spark, find_deliveries(lake.spark, *sources))
     names = sorted({*stored_attributes(lake), *attribute_names(feed)})
     table = wide_table(lake, names)
 
-    winners = checkpoint(latest_records(feed))
+    records = stored(attribute_records(feed), "attribute-records")
+    winners = checkpoint(latest_serials(records))
     touched = table.partitions_of(winners)
-    # Keys are unique now, so their ranges give every writer an equal share of few dates.
-    rows = attribute_columns(feed, winners.repartitionByRange(TRADE_DATE, MEMBER), names, SCORE_SCHEMA.names)
+    rows = attribute_columns(feed, chosen_by_date(records, winners), names, SCORE_SCHEMA.names)
     if folders := table.folders(touched):
         kept = table.read_paths(folders).join(winners, list(SCORE_KEY), "left_anti")
         rows = rows.unionByName(kept.hint("rebalance", TRADE_DATE))

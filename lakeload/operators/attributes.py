@@ -7,33 +7,34 @@ plans and generated code stay small however wide the files are. An attribute's `
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lakeload.functions.conversions import is_empty_field, plain_number
-from lakeload.functions.csv_text import number_fields
+from lakeload.functions.csv_text import FIELD_CUT_TYPE, FieldCut, number_fields, without_fields
 from lakeload.functions.names import quote_name
 from lakeload.functions.times import month_of
 from lakeload.lake import SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.keys import greatest_per_key, has_key
 from lakeload.operators.score_lines import FILE_ORDER, scored_records
-from lakeload.profiling.estimates import HLL_BITS
-from lakeload.profiling.quantiles import quantile_neighbours
-from lakeload.session import checkpoint, small_frame
-from lakeload.sources.feed import BureauFeed, field_rows
+from lakeload.profiling.estimates import HLL_BITS, KLL_SIZE
+from lakeload.session import checkpoint, small_frame, tuned
+from lakeload.sources.feed import BureauFeed, HeaderFact, field_rows
 from lakeload.sources.field_blocks import Block, Summarise, map_blocks
+from lakeload.sources.header import Header
 
-# A block hands on at most this many points of an attribute's distribution, which moves no rank by half a percent.
-POINTS_PER_BLOCK = 200
+# By default, a task that meets more than 128 groups with sketches sorts all its remaining rows.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def attribute_names(feed: BureauFeed) -> list[str]:
     """The lower-cased attributes of all headers, sorted."""
-    return sorted({name for header in feed.headers for name in header.attributes})
+    return sorted({name for header in feed.headers.values() for name in header.attributes})
 
 
 def map_attributes(
@@ -47,7 +48,7 @@ def map_attributes(
 ) -> DataFrame:
     """``map_blocks`` for records of ``feed`` that carry their ``layout``. Whatever a file's header, the fields of its
     blocks are the attributes ``names``, in that order."""
-    indexes = [np.array(header.indexes(names), np.int32) for header in feed.headers]
+    indexes = {layout: np.array(header.indexes(names), np.int32) for layout, header in feed.headers.items()}
 
     def in_order(blocks: Iterator[Block]) -> Iterator[dict]:
         return summarise(block.select(indexes[block.shared("layout").as_py()]) for block in blocks)
@@ -61,16 +62,47 @@ def _named(feed: BureauFeed, per_slot: DataFrame, counts: Sequence[str]) -> Data
     return slots.join(per_slot, "slot", "left").drop("slot").fillna(0, list(counts))
 
 
-def latest_records(feed: BureauFeed) -> DataFrame:
-    """Per key, the last record of the last file that holds it, with its score."""
+def _attribute_positions(header: Header) -> list[int]:
+    return [header.positions[name] for name in header.attributes]
+
+
+def attribute_records(feed: BureauFeed) -> DataFrame:
+    """The records that have a key, with their score, their order, a ``serial`` number, and a ``line_text`` that is cut
+    down to the attributes. No personal column is left. The numbers hold only once the rows are stored."""
+
+    def cut(header: Header) -> FieldCut:
+        return FieldCut.of(set(range(1, len(header.names) + 1)) - set(_attribute_positions(header)))
+
+    width = HeaderFact("int", lambda header: max(1, len(header.attributes)))
+    keyed = scored_records(feed, cut=HeaderFact(FIELD_CUT_TYPE, cut), width=width).where(has_key(SCORE_KEY))
+    return keyed.select(
+        *(*SCORE_KEY, SCORE, *FILE_ORDER, "line_id", "layout"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("width").alias("column_count"),
+        without_fields(F.col("line_text"), F.col("cut.pattern"), F.col("cut.replacement")).alias("line_text"),
+    )
+
+
+def latest_serials(records: DataFrame) -> DataFrame:
+    """Per key of stored ``attribute_records``, the ``serial`` of the last record of the last file. No text is read."""
     order = (*FILE_ORDER, "line_id")
-    keyed = scored_records(feed, layout=feed.layout).where(has_key(SCORE_KEY))
-    keyed = keyed.select(*SCORE_KEY, *order, SCORE, "layout", "column_count", "line_text")
-    return greatest_per_key(keyed, SCORE_KEY, order).drop(*order)
+    return greatest_per_key(records.select(*SCORE_KEY, *order, "serial"), SCORE_KEY, order).drop(*order)
+
+
+def chosen_by_date(records: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``records`` whose date and ``serial`` are in ``chosen``, in partitions of equal size and few dates.
+
+    One shuffle does both: each choice is sorted in beside its record. A key with many records spreads like any others.
+    """
+    place = (TRADE_DATE, "serial")
+    together = records.unionByName(chosen.select(*place), allowMissingColumns=True).repartitionByRange(*place)
+    marked = together.withColumn("is_chosen", F.count("*").over(Window.partitionBy(*place)) > 1)
+    return marked.where(F.col("is_chosen") & F.col("line_text").isNotNull()).drop("is_chosen")
 
 
 def attribute_columns(feed: BureauFeed, records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` of ``records`` and a double for each of ``names``: null if empty, unreadable or absent."""
+    """The columns ``keep`` of some ``attribute_records``, and a double for each of ``names`` that is null if the
+    field is empty, unreadable or absent."""
 
     def convert(blocks: Iterator[Block]) -> Iterator[dict]:
         for block in blocks:
@@ -80,7 +112,8 @@ def attribute_columns(feed: BureauFeed, records: DataFrame, names: Sequence[str]
             yield {name: block.rows[name] for name in keep} | {"numbers": per_line}
 
     schema = StructType([*records.select(*keep).schema, StructField("numbers", ArrayType(DoubleType()))])
-    converted = map_attributes(feed, records, names, convert, schema, keep=keep)
+    headers = {layout: header.only(_attribute_positions(header)) for layout, header in feed.headers.items()}
+    converted = map_attributes(replace(feed, headers=headers), records, names, convert, schema, keep=keep)
     return converted.selectExpr(*keep, *(f"get(numbers, {at}) AS {quote_name(name)}" for at, name in enumerate(names)))
 
 
@@ -96,8 +129,7 @@ def profile_attributes(feed: BureauFeed) -> DataFrame:
             slots, codes, rows = block.counts()
             yield {"slot": slots, "raw": block.spellings.take(codes), "lines": rows}
 
-    records = feed.records(layout=feed.layout)
-    spellings = map_attributes(feed, records, attribute_names(feed), count, "slot int, raw string, lines bigint")
+    spellings = map_attributes(feed, feed.records(), attribute_names(feed), count, "slot int, raw string, lines bigint")
     raw, lines, number = F.col("raw"), F.col("lines"), F.col("number")
     values = spellings.groupBy("slot", is_empty_field(raw).alias("empty"), plain_number(raw).alias("number"))
     values = checkpoint(values.agg(F.sum(lines).alias("lines")))
@@ -123,49 +155,46 @@ def profile_attributes(feed: BureauFeed) -> DataFrame:
     return _named(feed, profile.agg(*(figure.alias(name) for name, figure in figures.items())), counts)
 
 
-def estimate_attributes(feed: BureauFeed, points: int = POINTS_PER_BLOCK) -> DataFrame:
-    """Per attribute, the count of its numbers and estimates of their distinct count, median and 95th percentile.
+def sketch_attributes(feed: BureauFeed) -> DataFrame:
+    """Per ``slot`` that has numbers, their ``value_count`` and two mergeable sketches: ``distinct`` (HyperLogLog) and
+    ``ranks`` (KLL). The lines are read once, and a task hands on one such row per attribute however many it reads."""
+    slot_of = {name: slot for slot, name in enumerate(attribute_names(feed))}
 
-    The lines are read once. A block's sorted numbers are cut into ``points`` slices of equal rank, each of which is
-    stood for by its lowest number; all other numbers are shuffled only inside a HyperLogLog sketch.
-    """
+    def slots(header: Header) -> list[int | None]:
+        by_position = {position: slot_of.get(name) for name, position in header.positions.items()}
+        return [by_position.get(position) for position in range(1, len(header.names) + 1)]
 
-    def thin_out(blocks: Iterator[Block]) -> Iterator[dict]:
-        for block in blocks:
-            slots, codes, rows = block.counts()
-            numbers = block.number_by_code()[codes]
-            order = np.lexsort((numbers, slots))
-            order = order[~np.isnan(numbers[order])]
-            slots, numbers, rows = slots[order], numbers[order], rows[order]
-            totals = np.bincount(slots, rows).astype(np.int64)
-            ranks = np.cumsum(rows) - 1 - (np.cumsum(totals) - totals)[slots]
-            _, lowest = np.unique(slots * points + ranks * points // totals[slots], return_index=True)
-            weights = np.zeros_like(rows)
-            weights[lowest] = np.add.reduceat(rows, lowest)
-            yield {"slot": slots, "value": numbers, "weight": weights}
-
-    records = feed.records(layout=feed.layout)
-    weighted = map_attributes(feed, records, attribute_names(feed), thin_out, "slot int, value double, weight bigint")
-    summary = checkpoint(
-        weighted.groupBy("slot", F.when(F.col("weight") > 0, F.col("value")).alias("number")).agg(
-            F.sum("weight").alias("value_count"), F.hll_sketch_agg(F.xxhash64("value"), HLL_BITS).alias("sketch")
-        )
+    fields = field_rows(feed.records(slots=HeaderFact("array<int>", slots)), number_fields, "slots")
+    numbers = fields.select(F.get("slots", "index").alias("slot"), plain_number(F.col("raw")).alias("number"))
+    sketches = numbers.where(F.col("slot").isNotNull()).groupBy("slot").agg(
+        F.count("number").alias("value_count"),
+        F.hll_sketch_agg(F.when(F.col("number").isNotNull(), F.xxhash64("number")), HLL_BITS).alias("distinct"),
+        F.kll_sketch_agg_double("number", KLL_SIZE).alias("ranks"),
     )
-    distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("value_count"))
-    counts = summary.groupBy("slot").agg(F.sum("value_count").alias("value_count"), distinct.alias("distinct_estimate"))
-    levels = {"median_estimate": 50, "p95_estimate": 95}
-    quantiles = (
-        quantile_neighbours(summary.where(F.col("number").isNotNull()), "slot", list(levels.values()))
-        .groupBy("slot")
-        .agg(*(F.min(F.when(F.col("percent_level") == at, F.col("below"))).alias(name) for name, at in levels.items()))
+    with tuned(feed.lines.sparkSession, _SKETCHES_IN_MEMORY):
+        return checkpoint(sketches.where(F.col("value_count") > 0))
+
+
+def estimate_attributes(feed: BureauFeed) -> DataFrame:
+    """Per attribute, the count of its numbers and estimates of their distinct count, median and 95th percentile."""
+
+    def at_rank(rank: float) -> Column:
+        return F.kll_sketch_get_quantile_double("ranks", F.lit(rank))
+
+    estimates = sketch_attributes(feed).select(
+        "slot",
+        "value_count",
+        F.least(F.hll_sketch_estimate("distinct"), "value_count").alias("distinct_estimate"),
+        at_rank(0.5).alias("median_estimate"),
+        at_rank(0.95).alias("p95_estimate"),
     )
-    return _named(feed, counts.join(quantiles, "slot"), ["value_count", "distinct_estimate"])
+    return _named(feed, estimates, ["value_count", "distinct_estimate"])
 
 
 def _monthly_sums(feed: BureauFeed) -> DataFrame:
     """Per month and ``layout``: its ``lines``, and by field index how many hold a number (``filled``) and their
     ``total``. The map ``fields`` is as large as a header, whatever the number of lines."""
-    dated = scored_records(feed, layout=feed.layout).where(F.col(TRADE_DATE).isNotNull())
+    dated = scored_records(feed).where(F.col(TRADE_DATE).isNotNull())
     dated = dated.withColumn("trade_month", month_of(F.col(TRADE_DATE)))
     sums = F.struct(F.count("number").alias("filled"), F.sum("number").alias("total"))
     return (
@@ -182,16 +211,14 @@ def attribute_drift(feed: BureauFeed) -> DataFrame:
     """Per month and attribute, the share of lines that have a number for it and their mean, beside the same figures
     of the nearest earlier month. A jump shows that the bureau has changed what the attribute means."""
     names = attribute_names(feed)
-    layouts = small_frame(
-        feed.files.sparkSession,
-        [(layout, names, header.indexes(names)) for layout, header in enumerate(feed.headers)],
-        "layout int, column_name array<string>, index array<int>",
-    )
+    facts = {
+        "column_name": HeaderFact("array<string>", lambda _: names),
+        "index": HeaderFact("array<int>", lambda header: header.indexes(names)),
+    }
     field = F.try_element_at("fields", "index")
     filled = F.zeroifnull(F.sum(field["filled"]))
     monthly = (
-        _monthly_sums(feed)
-        .join(feed.broadcast_if_small(layouts), "layout")
+        feed.with_facts(_monthly_sums(feed), **facts)
         .select("trade_month", "lines", "fields", F.inline(F.arrays_zip("column_name", "index")))
         .groupBy("trade_month", "column_name")
         .agg(

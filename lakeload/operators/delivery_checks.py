@@ -53,8 +53,8 @@ def _changes(baseline: Header, header: Header) -> list[tuple]:
 def header_drift(feed: BureauFeed) -> DataFrame:
     """Per file, the columns that are added, missing or moved compared with the first file received, and the number
     of lines that reading by position would get wrong."""
-    first = feed.files.orderBy("received_at", "file_id").select("header_text").first()
-    baseline = Header(first.header_text if first else "")
+    first = feed.files.orderBy("received_at", "file_id").select("layout").first()
+    baseline = feed.headers[first.layout] if first else Header("")
     changes = HeaderFact(
         "array<struct<column_name: string, change_type: string, baseline_position: int, file_position: int>>",
         lambda header: _changes(baseline, header),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.csv_text import FieldCut, field_at, raw_fields, without_fields
+from lakeload.functions.csv_text import FIELD_CUT_TYPE, FieldCut, field_at, raw_fields, without_fields
 from lakeload.functions.evaluation import once
 from lakeload.functions.lines import RECORD
 from lakeload.sources.feed import COLUMN_NAMES, BureauFeed, HeaderFact, field_rows
@@ -58,7 +58,7 @@ class DenyList:
 
     def kept_header(self, header: Header) -> Header:
         """The header of the scrubbed copy."""
-        return Header(",".join(name for name in header.names if not self.denies(name)))
+        return header.only(self.kept_positions(header))
 
     def missing_from(self, header: Header) -> list[str]:
         """The listed names that ``header`` lacks, perhaps because it spells them differently."""
@@ -74,9 +74,7 @@ def drop_columns(frame: DataFrame, deny: DenyList = PERSONAL) -> DataFrame:
 
 
 def _cut(deny: DenyList) -> HeaderFact:
-    return HeaderFact(
-        "struct<pattern: string, replacement: string>", lambda header: FieldCut.of(deny.dropped_positions(header))
-    )
+    return HeaderFact(FIELD_CUT_TYPE, lambda header: FieldCut.of(deny.dropped_positions(header)))
 
 
 def _scrubbed_text() -> Column:

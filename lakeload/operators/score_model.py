@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakeload.errors import LakeError
 from lakeload.lake import HIGHEST_SCORE, LOWEST_SCORE, SCORE, SCORE_KEY, TRADE_DATE
 from lakeload.operators.attributes import attribute_names, map_attributes
 from lakeload.operators.score_lines import scored_records
@@ -30,9 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # In score points. It keeps the fit stable even when there are fewer training lines than attributes.
 RIDGE_PENALTY = 20.0
 
-# The normal equations take eight bytes per pair of attributes, in every task and where they are solved.
-MAX_ATTRIBUTES = 4096
-
 # Amounts beyond e ** 50 carry no further information, and must not become infinite.
 _LARGEST_FEATURE = 50.0
 
@@ -49,13 +45,15 @@ def _features(block: Block) -> np.ndarray:
 
 
 def _cross_products(blocks: Iterator[Block]) -> Iterator[dict]:
-    """One task's part of the sums of products between the score, a constant 1 and the features, row by row."""
-    products = None
+    """One task's part of the sums of products between the score, a constant 1 and the features, without zero rows."""
+    rows: dict[int, np.ndarray] = {}
     for block in blocks:
         terms = np.column_stack([block.rows["actual_score"].to_numpy(), np.ones(len(block.rows)), _features(block)])
-        products = terms.T @ terms if products is None else products + terms.T @ terms
-    if products is not None:
-        yield {"row": np.arange(len(products)), "products": pa.array(list(products))}
+        used = np.flatnonzero(terms.any(axis=0))
+        for row, products in zip(used.tolist(), terms[:, used].T @ terms):
+            rows[row] = rows.get(row, 0) + products
+    if rows:
+        yield {"row": list(rows), "products": pa.array(list(rows.values()))}
 
 
 def _fit(products: np.ndarray) -> tuple[list[float], float]:
@@ -74,7 +72,7 @@ def _fit(products: np.ndarray) -> tuple[list[float], float]:
 def _labelled_records(feed: BureauFeed) -> DataFrame:
     """The records with their ``actual_score``, which is null unless it is in range."""
     actual = F.when(F.col(SCORE).between(LOWEST_SCORE, HIGHEST_SCORE), F.col(SCORE))
-    return scored_records(feed, layout=feed.layout).withColumn("actual_score", actual)
+    return scored_records(feed).withColumn("actual_score", actual)
 
 
 def _is_training_line(before: date) -> Column:
@@ -96,11 +94,10 @@ class ScoreModel:
     def train(cls, feed: BureauFeed, before: date) -> ScoreModel:
         """Fit to the records dated before ``before`` that have a score in range.
 
-        The normal equations need one pass over the lines, and their size depends on the attributes only.
+        The normal equations need one pass over the lines, and eight bytes per pair of attributes however many lines
+        there are. Attributes that are zero or unknown in all these lines take no room and are not in the model.
         """
         attributes = attribute_names(feed)
-        if len(attributes) > MAX_ATTRIBUTES:
-            raise LakeError(f"the headers name {len(attributes)} attributes; the model takes {MAX_ATTRIBUTES}")
         examples = _labelled_records(feed).where(_is_training_line(before))
         parts = map_attributes(
             feed, examples, attributes, _cross_products, "row int, products array<double>", keep=["actual_score"]
@@ -109,7 +106,9 @@ class ScoreModel:
         rows = parts.groupBy("row").agg(summed).toArrow().sort_by("row")
         if not rows.num_rows:
             return cls([], [], None)
-        return cls(attributes, *_fit(np.stack(rows["products"].to_numpy())))
+        terms = rows["row"].to_numpy()
+        products = np.stack([row[terms] for row in rows["products"].to_numpy()])
+        return cls([attributes[term - 2] for term in terms[2:]], *_fit(products))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ScoreModel:

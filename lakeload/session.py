@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeload.errors import LakeError
+from lakeload.sources.storage import escape_glob
 
 T = TypeVar("T")
 
@@ -32,10 +34,15 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# One scan reads deliveries with different headers on purpose, and this logger would print each of them as a warning.
+_HEADER_WARNINGS = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's recommended settings; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(_HEADER_WARNINGS, "ERROR")
+    return spark
 
 
 @contextmanager
@@ -86,24 +93,47 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written as Parquet to the shared folder and read again. Unlike after a ``checkpoint``, Spark then
+    reads only the columns it needs and knows their true size, by which it decides on broadcasts."""
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """``rows`` as an Arrow table of the same types."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of metadata such as column or file names.
 
     Going through Arrow gives a relation whose size the optimizer knows, and starts no Python worker.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    If one fails, those not yet begun are cancelled and its error is raised once the others have ended.
+    If one fails, those not yet begun are skipped and its error is raised once the others have ended.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    failed = threading.Event()
+
+    def run(action: Callable[[], T]) -> T | None:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.sources.deliveries import FILES_SCHEMA, LINES_SCHEMA
 from lakeload.sources.feed import BureauFeed
+from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage
 
 _SCORES = "member_uuid string, vantage_v3_score int, trade_date date"
 UPDATES_SCHEMA = f"update_id bigint, batch_date date, {_SCORES}, score_segment string"
 
-# Lines compress so well that a data set below this size can be minutes of parsing in a single row group.
-_SPREAD_BELOW_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Datasets:
@@ -29,8 +28,9 @@ class Datasets:
         return f"{self.folder}/{name}.parquet"
 
     def bureau(self) -> BureauFeed:
-        """The delivered CSV files and the lines below their headers."""
-        return BureauFeed.of(self._read("bureau_files", FILES_SCHEMA), self._read_lines("bureau_lines", LINES_SCHEMA))
+        """The delivered CSV files and the lines below their headers, whose names are stored without CSV quoting."""
+        files, lines = self._read("bureau_files", FILES_SCHEMA), self._read_lines("bureau_lines", LINES_SCHEMA)
+        return BureauFeed.of(files, lines, Header.literal)
 
     def response_lines(self) -> DataFrame:
         """The lines of the screening service's JSON-lines files."""
@@ -56,9 +56,9 @@ class Datasets:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _read_lines(self, name: str, schema: str) -> DataFrame:
-        lines = self._read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(lines.inputFiles()) < cores
-        if few_files and Storage(self.spark, self.folder).size(self.path(name)) < _SPREAD_BELOW_BYTES:
-            return lines.repartition(cores, "line_id")
-        return lines
+        """Parsing a line costs far more than moving it, so lines are dealt out if there are too few row groups to
+        keep all cores busy."""
+        lines, storage = self._read(name, schema), Storage(self.spark, self.folder)
+        cores, files = self.spark.sparkContext.defaultParallelism, lines.inputFiles()
+        enough = len(files) >= cores or any(total >= cores for total in accumulate(map(storage.row_groups, files)))
+        return lines if enough else lines.repartition(cores, "line_id")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -19,16 +19,21 @@ from lakeload.functions.conversions import INFERRED_TYPES, type_rank
 from lakeload.functions.csv_text import number_fields
 from lakeload.functions.names import quote_name
 from lakeload.session import concurrently, small_frame
-from lakeload.sources.feed import BureauFeed, field_rows
+from lakeload.sources.feed import BureauFeed, Lookup, field_rows
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage, escape_glob
 
 FILES_SCHEMA = "file_id bigint, file_path string, received_at timestamp_ntz, header_text string"
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 
-# A note in a delivery's folder that says when the original arrived, so that a copy keeps its place in the order.
 RECEIPT = "_receipt.json"
 
+_LISTING_SCHEMA = "file_id bigint, file_path string, received_at timestamp_ntz, layout string"
+_EPOCH = datetime(1970, 1, 1)
+
+# Fetching a header is mostly waiting for storage.
+_OPEN_FILES = 32
+
 _PART_GLOB = "part-[0-9][0-9][0-9][0-9][0-9]*"
 _PART_PATTERN = r"/part-[0-9]{5}[^/]*\z"
 
@@ -49,6 +54,9 @@ _WHOLE_LINES = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Read as UTF-8, the first line of every split would lose a leading U+FEFF to the parser. This passes on each byte.
+_BYTES_AS_CHARACTERS = "ISO-8859-1"
+
 # Ordinary CSV in which quotes are doubled and padding is kept.
 _EXACT_FIELDS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -61,6 +69,21 @@ class Arrival(NamedTuple):
     original_path: str
 
 
+class Version(NamedTuple):
+    """The ``n_bytes`` of a delivery's files and when the last was ``modified``, in microseconds since 1970."""
+
+    n_bytes: int
+    modified: int
+
+
+class Receipt(NamedTuple):
+    """The note in a folder that was written as a whole. It gives a copy the place of its original in the load order,
+    and tells from which version of its source it was made."""
+
+    arrival: Arrival
+    source: Version | None = None
+
+
 @dataclass(frozen=True, order=True)
 class Delivery:
     """A file, or a folder if it comes ``in_parts``. ``uri`` is its path with the escapes that Spark's scans use."""
@@ -70,6 +93,7 @@ class Delivery:
     uri: str = field(compare=False, repr=False)
     header: Header = field(compare=False, repr=False)
     in_parts: bool = field(compare=False)
+    version: Version = field(compare=False)
 
 
 def find_deliveries(spark: SparkSession, *sources: str) -> list[Delivery]:
@@ -85,75 +109,102 @@ def find_deliveries(spark: SparkSession, *sources: str) -> list[Delivery]:
 def deliveries_of(listing: DataFrame) -> list[Delivery]:
     """The deliveries to which the files of a ``binaryFile`` listing belong, in load order.
 
-    Spark groups the files, and only one header line per delivery is fetched. Without a receipt, a delivery counts as
-    received when its last file was written.
+    Spark groups the files. Only header lines are fetched, and equal ones are held once. Without a receipt, a delivery
+    counts as received when its last file was written, and a part with another header than the first is an error.
     """
     spark = listing.sparkSession
     found = (
         listing.groupBy(F.regexp_replace("path", _PART_PATTERN, "").alias("delivery"))
-        .agg(F.min("path").alias("first_file"), F.max(F.unix_micros("modificationTime")).alias("modified"))
+        .agg(
+            F.min("path").alias("first_file"),
+            F.sum("length").alias("n_bytes"),
+            F.max(F.unix_micros("modificationTime")).alias("modified"),
+        )
         .collect()
     )
     if not found:
         return []
-    storage = Storage(spark, found[0].delivery)
-    return sorted(concurrently(spark, (partial(_describe, storage, row) for row in found)))
+    describe = partial(_describe, Storage(spark, found[0].delivery), cache(Header))
+    return sorted(concurrently(spark, (partial(describe, row) for row in found), _OPEN_FILES))
+
+
+def _describe(storage: Storage, header_of: Callable[[str], Header], found: Row) -> Delivery:
+    path, header = found.delivery, header_of(storage.first_line(found.first_file))
+    in_parts = found.first_file != path
+    receipt = read_receipt(storage, path) if in_parts else None
+    if in_parts and not receipt:
+        _check_parts(storage, path, header)
+    arrival = receipt.arrival if receipt else Arrival(_EPOCH + timedelta(microseconds=found.modified), 0, path)
+    return Delivery(arrival, path, storage.uri(path), header, in_parts, Version(found.n_bytes, found.modified))
 
 
-def _describe(storage: Storage, found: Row) -> Delivery:
-    in_parts = found.first_file != found.delivery
-    receipt = read_receipt(storage, found.delivery) if in_parts else None
-    arrival = receipt or Arrival(datetime(1970, 1, 1) + timedelta(microseconds=found.modified), 0, found.delivery)
-    header = Header(storage.first_line(found.first_file))
-    return Delivery(arrival, found.delivery, storage.uri(found.delivery), header, in_parts)
+def _check_parts(storage: Storage, folder: str, header: Header) -> None:
+    for part in storage.matches(f"{escape_glob(folder)}/{_PART_GLOB}"):
+        if storage.first_line(part).lower() not in (header.text.lower(), ""):
+            raise HeaderMismatch(f"{part} has another header than the first part of its folder")
 
 
-def read_receipt(storage: Storage, folder: str) -> Arrival | None:
-    """The place in the load order that ``folder`` was given, if any."""
+def read_receipt(storage: Storage, folder: str) -> Receipt | None:
+    """The receipt in ``folder``, if any."""
     if not storage.exists(f"{folder}/{RECEIPT}"):
         return None
     noted = json.loads(storage.first_line(f"{folder}/{RECEIPT}"))
-    return Arrival(datetime.fromisoformat(noted["received_at"]), noted["sequence"], noted["original_path"])
+    arrival = Arrival(datetime.fromisoformat(noted["received_at"]), noted["sequence"], noted["original_path"])
+    return Receipt(arrival, Version(*noted["source"]) if noted.get("source") else None)
 
 
-def write_receipt(storage: Storage, folder: str, arrival: Arrival) -> None:
-    """Give the delivery in ``folder`` its place in the load order."""
-    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(arrival._asdict(), default=datetime.isoformat))
+def write_receipt(storage: Storage, folder: str, receipt: Receipt) -> None:
+    """Put ``receipt`` into a folder whose parts all have the same header."""
+    noted = {**receipt.arrival._asdict(), "source": receipt.source}
+    storage.write_text(f"{folder}/{RECEIPT}", json.dumps(noted, default=datetime.isoformat))
 
 
-def complete_folder(storage: Storage, folder: str, header: Header, arrival: Arrival) -> None:
-    """Turn a folder of written parts into a delivery. If no part was written, it gets one with just the header."""
+def complete_folder(storage: Storage, folder: str, header: Header, source: Delivery) -> None:
+    """Turn a folder of parts that were copied from ``source`` into a delivery. If no part was written, it gets one
+    with just the header."""
     if not storage.exists(folder):
         storage.write_text(f"{folder}/part-00000.csv", header.text + "\n")
-    write_receipt(storage, folder, arrival)
+    write_receipt(storage, folder, Receipt(source.arrival, source.version))
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> BureauFeed:
     """The lines of ``deliveries``, each with its own header. A delivery's ``file_id`` is its index in the list.
 
-    Blank lines are skipped. Reading fails on a part whose header is not that of its folder.
+    One scan serves all files and one all folders, whatever their headers. Blank lines are skipped. Reading fails on a
+    file that was written after it was found, since its header may be another by now.
     """
-    if not deliveries:
-        return BureauFeed(small_frame(spark, [], FILES_SCHEMA), small_frame(spark, [], LINES_SCHEMA), {})
-    rows = [(at, item.path, item.arrival.received_at, item.header.text) for at, item in enumerate(deliveries)]
-    scans = defaultdict(list)
-    for item in deliveries:
-        scans[item.header, item.in_parts].append(escape_glob(item.path))
-    lines = reduce(DataFrame.union, (_scan_lines(spark, paths, *kind) for kind, paths in scans.items()))
-    feed = BureauFeed(small_frame(spark, rows, FILES_SCHEMA), lines, Counter(item.header for item in deliveries))
-    file_ids = small_frame(spark, enumerate(item.uri for item in deliveries), "file_id bigint, uri string")
-    return replace(feed, lines=lines.join(feed.broadcast_if_small(file_ids), "uri").drop("uri"))
-
-
-def _scan_lines(spark: SparkSession, paths: list[str], header: Header, in_parts: bool) -> DataFrame:
-    """``line_text``, ``line_id`` and the delivery's ``uri`` for files or for folders that all have ``header``."""
-    schema = StructType([StructField(header.text, StringType())])
-    reader = spark.read.schema(schema).options(**_WHOLE_LINES, enforceSchema=False)
+    popular = Counter(item.header for item in deliveries).most_common()
+    layouts = {header: str(number) for number, (header, _) in enumerate(popular)}
+    files = ((at, item.path, item.arrival.received_at, layouts[item.header]) for at, item in enumerate(deliveries))
+    lines = _read_lines(spark, deliveries, popular[0][0]) if deliveries else small_frame(spark, [], LINES_SCHEMA)
+    headers = {layout: header for header, layout in layouts.items()}
+    return BureauFeed(Lookup.of(spark, files, _LISTING_SCHEMA), lines, headers)
+
+
+def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery], usual: Header) -> DataFrame:
+    scans = (
+        _scan_lines(spark, [item.path for item in deliveries if item.in_parts == in_parts], usual, in_parts)
+        for in_parts in sorted({item.in_parts for item in deliveries})
+    )
+    found = ((item.uri, at, item.version.modified) for at, item in enumerate(deliveries))
+    lookup = Lookup.of(spark, found, "uri string, file_id bigint, found_modified bigint")
+    lines = lookup.joined_to(reduce(DataFrame.union, scans), "uri")
+    text = "if(modified > found_modified, raise_error(uri || ' has changed since it was found'), line_text)"
+    return lines.selectExpr(f"{text} AS line_text", "line_id", "file_id")
+
+
+def _scan_lines(spark: SparkSession, paths: list[str], usual: Header, in_parts: bool) -> DataFrame:
+    """The lines of files, or of folders. Spark logs each header that is not the ``usual`` one."""
+    schema = StructType([StructField(usual.text.encode().decode(_BYTES_AS_CHARACTERS), StringType())])
+    reader = spark.read.schema(schema).options(**_WHOLE_LINES, encoding=_BYTES_AS_CHARACTERS)
     uri = "_metadata.file_path"
     if in_parts:
         reader = reader.option("pathGlobFilter", _PART_GLOB)
         uri = f"left({uri}, length({uri}) - length(substring_index({uri}, '/', -1)) - 1)"
-    return reader.csv(paths).selectExpr("*", _LINE_ID, uri).toDF("line_text", "line_id", "uri")
+    scan = reader.csv(list(map(escape_glob, paths)))
+    lines = scan.selectExpr("*", _LINE_ID, uri, "unix_micros(_metadata.file_modification_time)")
+    text = F.encode("line_text", _BYTES_AS_CHARACTERS).cast("string")
+    return lines.toDF("line_text", "line_id", "uri", "modified").withColumn("line_text", text)
 
 
 def line_writer(lines: DataFrame, header: Header, *partition_by: str) -> DataFrameWriter:
@@ -166,18 +217,21 @@ def read_csv(spark: SparkSession, source: str, infer_types: bool = False) -> Dat
     """All deliveries at or below ``source`` as one table with a column per header name.
 
     Spark binds CSV fields by position, so headers that differ in more than case raise ``HeaderMismatch`` instead of
-    silently swapping values. This is for exploring sound files; the jobs use the stricter ``read_deliveries``.
+    silently swapping values. In folders of parts, quoted values may span lines; single files are split at any line
+    end, so that many tasks read them. This is for sound files; the jobs use the stricter ``read_deliveries``.
     """
     deliveries = find_deliveries(spark, source)
     if not deliveries:
         raise NoInput(f"{source} holds no files")
     first = deliveries[0]
-    if others := [item.path for item in deliveries if item.header.text.lower() != first.header.text.lower()]:
+    names = {header: [name.lower() for name in header.names] for header in {item.header for item in deliveries}}
+    if others := [item.path for item in deliveries if names[item.header] != names[first.header]]:
         raise HeaderMismatch(f"{len(others)} files have another header than {first.path}, such as {others[0]}")
     types = _widest_types(read_deliveries(spark, deliveries)) if infer_types else {}
     schema = ", ".join(f"{quote_name(name)} {types.get(at, 'string')}" for at, name in enumerate(first.header.names))
     reader = spark.read.schema(schema).options(**_EXACT_FIELDS, enforceSchema=False)
-    return reader.csv([escape_glob(item.path) for item in deliveries])
+    multi_line = all(item.in_parts for item in deliveries)
+    return reader.csv([escape_glob(item.path) for item in deliveries], multiLine=multi_line)
 
 
 def _widest_types(feed: BureauFeed) -> dict[int, str]:
@@ -186,5 +240,8 @@ def _widest_types(feed: BureauFeed) -> dict[int, str]:
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Save ``frame`` as a new CSV folder from which ``read_csv`` gets the same text back."""
-    frame.write.options(**_EXACT_FIELDS).csv(path)
+    """Save ``frame`` as a new CSV folder from which ``read_csv`` gets the same text back, line breaks included.
+
+    The one exception is empty text, which is null in all CSV that this library reads.
+    """
+    frame.write.options(**_EXACT_FIELDS).csv(path, quoteAll=True)

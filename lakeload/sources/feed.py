@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeload.errors import LakeError
 from lakeload.functions.csv_text import is_record
 from lakeload.functions.evaluation import once
 from lakeload.functions.lines import is_blank, line_kind
-from lakeload.session import small_frame
+from lakeload.session import arrow_table
 from lakeload.sources.header import Header
 
-# Distinct headers are schemas and are held in memory like any schema. So many of them mean a wrong input.
-MAX_DISTINCT_HEADERS = 10_000
+# At a path and a few numbers each, about a million deliveries fit.
+MAX_LOOKUP_BYTES = 256 << 20
 
-# What is derived from a header is about as large as the header; up to this total it is broadcast.
-MAX_BROADCAST_HEADER_CHARACTERS = 64 << 20
+# What a broadcast row takes besides its texts.
+_ROW_BYTES = 96
 
 
 class HeaderFact(NamedTuple):
@@ -39,44 +39,67 @@ def position_of(name: str) -> HeaderFact:
     return HeaderFact("int", lambda header: header.position(name))
 
 
+class Lookup(NamedTuple):
+    """A ``frame`` with one row per file or header, and its measured size."""
+
+    frame: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Lookup:
+        """Measure ``rows`` that are at hand."""
+        struct = StructType.fromDDL(schema)
+        table = arrow_table(rows, struct)
+        return cls(spark.createDataFrame(table, struct), table.nbytes + _ROW_BYTES * table.num_rows)
+
+    def joined_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """``rows`` with the columns of their ``key``. They stay where they are if this side is small enough to
+        broadcast; otherwise Spark shuffles them and splits large files."""
+        return rows.join(F.broadcast(self.frame) if self.n_bytes <= MAX_LOOKUP_BYTES else self.frame, key, how)
+
+
 @dataclass(frozen=True)
 class BureauFeed:
-    """``files`` has ``file_id``, ``file_path``, ``received_at`` and ``header_text``; later files are those with the
-    later ``received_at``, then the higher ``file_id``. ``lines`` has ``file_id``, ``line_text`` and a ``line_id``
-    that rises within a file. ``headers`` counts the files of each distinct header.
+    """The ``listing`` has ``file_id``, ``file_path``, ``received_at`` and ``layout``; later files are those with the
+    later ``received_at``, then the higher ``file_id``. ``headers`` holds the header of each layout, once for all its
+    files. ``lines`` has ``file_id``, ``line_text`` and a ``line_id`` that rises within a file.
 
     Lines are never grouped by file, so a file of any size is spread over as many tasks as its scan has.
     """
 
-    files: DataFrame
+    listing: Lookup
     lines: DataFrame
-    headers: Mapping[Header, int]
+    headers: Mapping[str, Header]
 
     @classmethod
-    def of(cls, files: DataFrame, lines: DataFrame) -> BureauFeed:
-        """The feed of deliveries that are kept as tables. Only their distinct headers are fetched."""
-        counts = files.groupBy("header_text").count().take(MAX_DISTINCT_HEADERS + 1)
-        if len(counts) > MAX_DISTINCT_HEADERS:
-            raise LakeError(f"more than {MAX_DISTINCT_HEADERS} different headers; do the files have header lines?")
-        return cls(files, lines, {Header(text): count for text, count in sorted(counts)})
+    def of(cls, files: DataFrame, lines: DataFrame, read_header: Callable[[str], Header] = Header) -> BureauFeed:
+        """The feed of deliveries that are kept as tables. Only their distinct ``header_text``s are fetched."""
+        files = files.withColumn("layout", F.sha2("header_text", 256))
+        size = F.sum(F.octet_length("file_path") + F.octet_length("layout") + _ROW_BYTES).alias("n_bytes")
+        distinct = sorted(files.groupBy("header_text", "layout").agg(size).collect())
+        listing = Lookup(files.drop("header_text"), sum(row.n_bytes for row in distinct))
+        return cls(listing, lines, {row.layout: read_header(row.header_text) for row in distinct})
 
     @property
-    def layout(self) -> HeaderFact:
-        """The index of a file's header in ``headers``."""
-        return HeaderFact("int", {header: index for index, header in enumerate(self.headers)}.get)
+    def files(self) -> DataFrame:
+        """The rows of the ``listing``."""
+        return self.listing.frame
 
-    def describe_files(self, **facts: HeaderFact) -> DataFrame:
-        """``files`` with one column per fact in place of the header."""
+    def with_facts(self, rows: DataFrame, how: str = "inner", **facts: HeaderFact) -> DataFrame:
+        """``rows`` with one more column per fact about their ``layout``."""
         if not facts:
-            return self.files.drop("header_text")
-        schema = ", ".join(["header_text string", *(f"{name} {fact.data_type}" for name, fact in facts.items())])
-        rows = [(header.text, *(fact.of(header) for fact in facts.values())) for header in self.headers]
-        by_header = small_frame(self.files.sparkSession, rows, schema)
-        return self.files.join(self.broadcast_if_small(by_header), "header_text").drop("header_text")
+            return rows
+        schema = ", ".join(["layout string", *(f"{name} {fact.data_type}" for name, fact in facts.items())])
+        values = ((layout, *(fact.of(header) for fact in facts.values())) for layout, header in self.headers.items())
+        return Lookup.of(self.files.sparkSession, values, schema).joined_to(rows, "layout", how)
+
+    def describe_files(self, **facts: HeaderFact) -> DataFrame:
+        """``files`` with the ``facts``."""
+        return self.with_facts(self.files, **facts)
 
     def with_files(self, rows: DataFrame, how: str = "inner", **facts: HeaderFact) -> DataFrame:
-        """``rows`` joined by ``file_id`` to ``describe_files``."""
-        return rows.join(self.broadcast_if_small(self.describe_files(**facts)), "file_id", how)
+        """``rows`` with the columns of their ``file_id`` in ``files``, and the ``facts``."""
+        return self.with_facts(self.listing.joined_to(rows, "file_id", how), how, **facts)
 
     def classified_lines(self, **facts: HeaderFact) -> DataFrame:
         """Every line with its file's columns, the ``facts`` and its ``kind``. A line of an unknown file cannot be a
@@ -91,11 +114,6 @@ class BureauFeed:
         text = F.col("line_text")
         return lines.where(~is_blank(text) & is_record(text, F.col("column_count")))
 
-    def broadcast_if_small(self, per_file: DataFrame) -> DataFrame:
-        """Mark a frame of one row per file for broadcast. Beyond the bound, Spark shuffles and splits large files."""
-        characters = sum(len(header.text) * files for header, files in self.headers.items())
-        return F.broadcast(per_file) if characters <= MAX_BROADCAST_HEADER_CHARACTERS else per_file
-
 
 def field_rows(records: DataFrame, split: Callable[[Column], Column], *keep: str) -> DataFrame:
     """The columns ``keep`` with one row per field that ``split`` finds in ``line_text``: its ``index``, counted from

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,17 +14,45 @@ DATE_FIELD = "TRADE_DATE"
 PIN_FIELD = "ENCRYPTED_PIN"
 ATTRIBUTE_PREFIXES = ("tv_", "pv12_")
 
+_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^",]*+),'
+
+
+def quoted(name: str) -> str:
+    """``name`` as a CSV field in quotes."""
+    return '"' + name.replace('"', '""') + '"'
+
 
 @dataclass(frozen=True)
 class Header:
-    """Names are what lies between the commas. They match ignoring case, and the first of equal names counts."""
+    """A CSV record of names, quoted or not. They match ignoring case, and the first of equal names counts.
+
+    If the quoting is broken, the names are simply what lies between the commas.
+    """
 
     text: str
 
+    @classmethod
+    def literal(cls, text: str) -> Header:
+        """The header whose names are what lies between the commas of ``text``, with any quotes as part of them."""
+        return cls(",".join(quoted(name) if '"' in name else name for name in text.split(",")))
+
+    @cached_property
+    def is_record(self) -> bool:
+        """Whether the quoting is sound."""
+        return '"' not in self.text or re.fullmatch(f"(?:{_FIELD_AND_COMMA})*", f"{self.text},") is not None
+
+    @property
+    def _spellings(self) -> list[str]:
+        in_quotes = '"' in self.text and self.is_record
+        return re.findall(_FIELD_AND_COMMA, f"{self.text},") if in_quotes else self.text.split(",")
+
     @cached_property
     def names(self) -> list[str]:
-        """The names as delivered."""
-        return self.text.split(",")
+        """The names as delivered, without their quotes."""
+        return [
+            name[1:-1].replace('""', '"') if self.is_record and name.startswith('"') else name
+            for name in self._spellings
+        ]
 
     @cached_property
     def positions(self) -> dict[str, int]:
@@ -41,7 +70,12 @@ class Header:
         """Where each of ``names`` is, counted from 0; -1 if nowhere."""
         return [(self.position(name) or 0) - 1 for name in names]
 
+    def only(self, positions: Iterable[int]) -> Header:
+        """The header of the fields at ``positions``, each spelled as it is here."""
+        spellings = self._spellings
+        return Header(",".join(spellings[position - 1] for position in positions))
+
     @property
     def attributes(self) -> list[str]:
-        """The lower-cased names of the credit attributes."""
+        """The lower-cased names of the credit attributes, in their order."""
         return [name for name in self.positions if name.startswith(ATTRIBUTE_PREFIXES)]

@@ -39,9 +39,12 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def row_groups(self, uri: str) -> int:
+        """The number of row groups in the Parquet file at a ``uri``, each of which only one task can read."""
+        file = self._path(getattr(self._jvm, "java.net.URI")(uri))
+        opened = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(file, self._conf)
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+            return reader.getRowGroups().size()
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""
@@ -53,6 +56,10 @@ class Storage:
         """The files and folders that match a glob."""
         return self._paths_of(self._fs.globStatus(self._path(pattern)) or ())
 
+    def count_matches(self, pattern: str) -> int:
+        """The number of ``matches``, without fetching them."""
+        return len(self._fs.globStatus(self._path(pattern)) or ())
+
     @staticmethod
     def _paths_of(statuses: Sequence[Any]) -> list[str]:
         return [statuses[index].getPath().toString() for index in range(len(statuses))]

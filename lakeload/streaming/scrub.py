@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import StorageLevel
@@ -22,28 +23,34 @@ MALFORMED_COUNTS = "_malformed/counts"
 
 
 def scrub_stream(
-    lines: DataFrame, files_path: str, output_root: str, progress: Progress, deny: DenyList = PERSONAL
+    lines: DataFrame,
+    files_path: str,
+    output_root: str,
+    progress: Progress,
+    deny: DenyList = PERSONAL,
+    read_header: Callable[[str], Header] = Header,
 ) -> StreamingQuery:
     """Scrub a stream of (``file_id``, ``line_text``) by the headers in the Parquet table at ``files_path``.
 
     That table is read anew for each increment and must know a file before its lines arrive. Records go to CSV parts
     with header in ``<output_root>/file_id=.../increment=...``, which a repeated increment replaces, and the
-    malformed lines per file are counted in ``MALFORMED_COUNTS`` below the same root.
+    malformed lines per file are counted in ``MALFORMED_COUNTS`` below the same root. Headers are CSV records, unless
+    ``read_header`` is ``Header.literal``.
     """
     spark = lines.sparkSession
 
-    def write(scrubbed: DataFrame, layout: int, header: Header) -> None:
-        records = scrubbed.where((F.col("layout") == layout) & (F.col("kind") == RECORD))
+    def write(scrubbed: DataFrame, index: int, header: Header) -> None:
+        records = scrubbed.where((F.col("kept") == index) & (F.col("kind") == RECORD))
         save(spark, line_writer(records, header, "file_id", "increment"), output_root, Replacing.WRITTEN_PARTITIONS)
 
     def store(arrived: DataFrame, increment: int) -> None:
-        feed = BureauFeed.of(spark.read.schema(FILES_SCHEMA).parquet(files_path), arrived)
-        layouts = {kept: index for index, kept in enumerate(dict.fromkeys(map(deny.kept_header, feed.headers)))}
-        scrubbed = scrub_lines(feed, deny, layout=HeaderFact("int", lambda header: layouts[deny.kept_header(header)]))
+        feed = BureauFeed.of(spark.read.schema(FILES_SCHEMA).parquet(files_path), arrived, read_header)
+        indexes = {kept: index for index, kept in enumerate(map(deny.kept_header, feed.headers.values()))}
+        scrubbed = scrub_lines(feed, deny, kept=HeaderFact("int", lambda header: indexes[deny.kept_header(header)]))
         scrubbed = scrubbed.withColumn("increment", F.lit(increment)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            present = {row.layout for row in scrubbed.select("layout").distinct().collect()}
-            writes = [partial(write, scrubbed, index, kept) for kept, index in layouts.items() if index in present]
+            present = {row.kept for row in scrubbed.select("kept").distinct().collect()}
+            writes = [partial(write, scrubbed, index, kept) for kept, index in indexes.items() if index in present]
             counts = partial(count_malformed, scrubbed, increment, f"{output_root}/{MALFORMED_COUNTS}", "file_id")
             concurrently(spark, [*writes, counts])
         finally:

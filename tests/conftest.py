@@ -2,13 +2,14 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lakeload.jobs.serving_export import serving_table
 from lakeload.lake import Lake
 from lakeload.session import build_session
 from lakeload.sources.connections import Database
 from tests import awkward_data
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.checkpoint.compress": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,7 +41,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables_root():
     """The folder that holds the sample data sets at their several scales."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample data")
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
@@ -79,3 +81,23 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """A function that gives the plan of a frame, after those of all frames that the test has checkpointed or saved."""
+    plans = []
+
+    def record(kind, method, frame_of):
+        original = getattr(kind, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for method in ("parquet", "save"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return lambda frame: "\n".join([*plans, plan_of(frame)])

@@ -2,10 +2,10 @@
 
 import math
 import os
+import re
 from collections import Counter
-from contextlib import closing, redirect_stdout
+from contextlib import closing
 from datetime import date, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,12 +39,16 @@ def text_lines(spark, *texts):
     return small_frame(spark, enumerate(texts), "line_id bigint, line_text string")
 
 
-def feed_of(spark, *files):
-    """A feed from lists of a header and its lines; the files are numbered from 0 and received a day apart."""
+def bureau_tables(spark, *files):
+    """Files and lines from lists of a header and its lines; the files are numbered from 0 and received a day apart."""
     described = [(n, f"{n}.csv", datetime(2022, 1, 1) + timedelta(n), file[0]) for n, file in enumerate(files)]
     texts = [(n, text) for n, file in enumerate(files) for text in file[1:]]
     lines = [(line_id, *line) for line_id, line in enumerate(texts)]
-    return BureauFeed.of(small_frame(spark, described, FILES_SCHEMA), small_frame(spark, lines, LINES_SCHEMA))
+    return small_frame(spark, described, FILES_SCHEMA), small_frame(spark, lines, LINES_SCHEMA)
+
+
+def feed_of(spark, *files):
+    return BureauFeed.of(*bureau_tables(spark, *files))
 
 
 def write_file(path, *lines, received=None):
@@ -79,16 +83,19 @@ def served(database):
 
 def plan_of(frame):
     """The physical plan; the adaptive one if ``frame`` has been collected."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(plan):
+    """For each shuffle in a plan, the names of the columns that it moves."""
+    return [set(re.findall(r"(\w+)#", moved)) for moved in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
 
 
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the data sets in ``data_dir``."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

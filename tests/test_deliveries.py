@@ -6,6 +6,7 @@ from lakeload.errors import HeaderMismatch, NoInput
 from lakeload.operators.score_lines import scored_records
 from lakeload.session import small_frame
 from lakeload.sources.deliveries import find_deliveries, read_csv, read_deliveries, write_csv
+from lakeload.sources.header import Header
 from tests.support import OCT_12, SCORE_HEADER, bag, local, write_file
 
 
@@ -44,6 +45,19 @@ def test_a_part_with_another_header_than_its_folder_fails(spark, tmp_path):
         feed_at(spark, tmp_path).lines.collect()
 
 
+def test_a_file_that_changes_after_it_was_found_is_not_read_by_its_old_header(spark, tmp_path):
+    found = find_deliveries(spark, write_file(tmp_path / "a.csv", "a,b", "1,2", received=10))
+    write_file(tmp_path / "a.csv", "b,a", "2,1", received=20)
+    with pytest.raises(Exception, match="a.csv has changed"):
+        read_deliveries(spark, found).lines.collect()
+
+
+@pytest.mark.parametrize("text", ["a,,b", '"a","b,c"', 'a"b,""', '"', ""])
+def test_literal_names_are_what_lies_between_the_commas(text):
+    header = Header.literal(text)
+    assert header.is_record and header.names == Header(header.text).names == text.split(",")
+
+
 def test_a_strict_read_refuses_differing_headers(spark, tmp_path):
     with pytest.raises(NoInput):
         read_csv(spark, str(tmp_path))
@@ -57,6 +71,7 @@ def test_a_strict_read_refuses_differing_headers(spark, tmp_path):
 
 
 def test_text_survives_the_way_through_csv(spark, tmp_path):
-    rows = [(text, "x") for text in ("01234", " padded ", 'x "q", y', "back\\", "#", None)]
+    texts = ("01234", " padded ", 'x "q", y', "back\\", "#", None, "two\nlines", "\r\n\r", '"\n"', "\ufeff")
+    rows = [(text, other) for text in texts for other in ("x", text)]
     write_csv(small_frame(spark, rows, "`a b` string, c string"), str(tmp_path / "out"))
     assert bag(read_csv(spark, str(tmp_path / "out"))) == bag(rows)

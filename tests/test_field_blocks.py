@@ -2,12 +2,13 @@
 
 import random
 import statistics
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeload.operators.attributes import estimate_attributes, profile_attributes
+from lakeload.operators.attributes import estimate_attributes, profile_attributes, sketch_attributes
 from lakeload.sources.field_blocks import ABSENT, Block
 from tests.support import feed_of
 from tests.test_estimates import has_rank, is_near
@@ -34,7 +35,7 @@ def test_absent_fields_have_no_number_and_are_not_counted():
 
 @pytest.fixture(scope="module")
 def numbers():
-    """Far more distinct numbers per block than it hands on, in orders that make the blocks unlike each other."""
+    """Far more distinct numbers than a sketch holds, in orders that make the blocks unlike each other."""
     chance, lines = random.Random(0), range(30_000)
     return {
         "tv_rising": list(lines),
@@ -50,7 +51,7 @@ def long_feed(spark, numbers):
     return feed_of(spark, [",".join(numbers), *lines])
 
 
-def test_thinned_out_blocks_keep_the_ranks(long_feed, numbers):
+def test_merged_sketches_keep_the_ranks(long_feed, numbers):
     found = estimate_attributes(long_feed).collect()
     assert len(found) == len(numbers)
     for name, count, distinct, median, high in found:
@@ -59,6 +60,16 @@ def test_thinned_out_blocks_keep_the_ranks(long_feed, numbers):
         assert has_rank(median, ordered, 0.5) and has_rank(high, ordered, 0.95)
 
 
+def test_ten_times_the_lines_give_a_summary_of_about_the_same_size(spark):
+    def summary_bytes(count):
+        lines = spark.range(0, count, 1, 4).selectExpr("0L AS file_id", "id || ',' || -id AS line_text")
+        summary = sketch_attributes(replace(feed_of(spark, ["TV_A,TV_B"]), lines=lines)).collect()
+        assert [row.value_count for row in summary] == [count, count]
+        return sum(len(row.distinct) + len(row.ranks) for row in summary)
+
+    assert summary_bytes(1_000_000) < 1.3 * summary_bytes(100_000)
+
+
 def test_the_counts_of_many_blocks_add_up_to_the_exact_profile(long_feed, numbers):
     found = {row.column_name: row for row in profile_attributes(long_feed).collect()}
     for name, values in numbers.items():

@@ -103,7 +103,7 @@ def test_a_resumed_scrub_keeps_finished_outputs_and_distrusts_the_others(spark,
     for received, name in enumerate("abc"):
         write_file(tmp_path / f"{name}.csv", "id,City,n", f"{name},x,1", f"{name},x,1", received=received)
     with pytest.raises(KeyboardInterrupt):
-        scrub(spark, str(tmp_path), on_finished=stop)
+        scrub(spark, str(tmp_path), on_finished=stop, parallel_moves=1)
     assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["a-nopii"]
     finished = files_in(tmp_path / "a-nopii")
     write_file(tmp_path / "b-nopii/part-00000.csv", "id,n", "b,1")
@@ -116,14 +116,44 @@ def test_a_resumed_scrub_keeps_finished_outputs_and_distrusts_the_others(spark,
     assert scrub(spark, str(tmp_path), resume=True).written == []
 
 
-def test_a_resumed_scrub_reports_a_source_that_was_replaced_meanwhile(spark, tmp_path, caplog):
+@pytest.mark.parametrize(("member", "received"), [("2", 20), ("2", 5), ("22", 10)])
+def test_a_resumed_scrub_redoes_a_source_that_was_replaced_meanwhile(spark, tmp_path, caplog, member, received):
     source = write_file(tmp_path / "a.csv", "id,City", "1,x", received=10)
     scrub(spark, source)
     scrub(spark, source, resume=True)
     assert "has changed" not in caplog.text
-    scrub(spark, write_file(tmp_path / "a.csv", "id,City", "2,x", received=20), resume=True)
+    scrub(spark, write_file(tmp_path / "a.csv", "id,City", f"{member},x", received=received), resume=True)
     assert "a.csv has changed" in caplog.text
-    assert lines_in(tmp_path / "a-nopii") == ["id", "1"]
+    assert lines_in(tmp_path / "a-nopii") == ["id", member]
+
+
+def test_quoted_names_are_dropped_and_the_others_keep_their_spelling(spark, tmp_path):
+    header = ",".join(['"Note, ""free"" text"', *(f'"{name}"' for name in PERSONAL_COLUMNS), "id"])
+    [done] = scrub(spark, write_file(tmp_path / "in.csv", header, "n" + ",x" * 9 + ",1"), strict=True).written
+    assert lines_in(done.output) == ['"Note, ""free"" text",id', "n,1"]
+    assert done.kept.names == ['Note, "free" text', "id"]
+
+
+def test_a_header_with_broken_quoting_is_refused(spark, tmp_path):
+    report = scrub(spark, write_file(tmp_path / "in.csv", '"id", "Last Name"', "1,Doe"))
+    assert (len(report.refused), report.outputs) == (1, [])
+
+
+def test_many_files_in_many_tasks_are_each_counted_exactly(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    for n in range(12):
+        write_file(tmp_path / f"{n}.csv", "id,City", *["1,x", "cut", "2,x"] * 7 * n, received=n)
+    counts = [(done.record_count, done.malformed_count) for done in scrub(spark, str(tmp_path)).written]
+    assert counts == [(14 * n, 7 * n) for n in range(12)]
+
+
+@pytest.mark.parametrize("split_bytes", [200, 1 << 20])
+def test_a_byte_order_mark_inside_a_file_is_text_at_any_split_size(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"})
+    values = [f"\ufeff{n}\x85\U0001f600" for n in range(400)]
+    source = write_file(tmp_path / "in.csv", "\ufeffid,City", *(f"{value},x" for value in values))
+    [done] = scrub(spark, source).written
+    assert sorted(line for line in lines_in(done.output) if line != "id") == sorted(values)
 
 
 def test_columns_of_a_table_are_dropped_ignoring_case(spark):
