@@ -16,21 +16,24 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.errors import LakeError
+from lakeload.errors import LakeError, NoInput
 from lakeload.jobs.batch_load import load_batches
 from lakeload.jobs.bronze_to_serving import bronze_to_serving
 from lakeload.jobs.compaction import compact
+from lakeload.jobs.erasure import erase_members
 from lakeload.jobs.inspection import CHECKS, inspect_deliveries
 from lakeload.jobs.profile_report import profile_dataset
 from lakeload.jobs.response_load import PREFIXES, load_responses
+from lakeload.jobs.rollback import roll_back
 from lakeload.jobs.score_load import high_scores, load_by_name, load_by_path
 from lakeload.jobs.scrub import scrub
 from lakeload.jobs.serving_export import backfill, export_date, serving_table
 from lakeload.jobs.table_repair import repair_keys
 from lakeload.jobs.wide_load import load_wide
-from lakeload.lake import DATABASE, SCORE, SCORES_BY_PATH, Lake
+from lakeload.lake import DATABASE, MEMBER, SCORE, SCORES_BY_PATH, Lake
+from lakeload.operators.privacy import PERSONAL, DenyList, drop_columns
 from lakeload.operators.score_model import ScoreModel
-from lakeload.plans import bureau, merges, profiles, responses, scores, serving, tables
+from lakeload.plans import bureau, members, merges, profiles, responses, scores, serving, tables
 from lakeload.profiling.expectations import learn_expectations, validate
 from lakeload.profiling.report import Profile
 from lakeload.session import build_session
@@ -40,7 +43,7 @@ from lakeload.sources.datasets import UPDATES_SCHEMA
 from lakeload.sources.deliveries import LINES_SCHEMA, find_deliveries, read_deliveries
 from lakeload.sources.manifest import CURRENT, audit_manifest, publish_manifest
 from lakeload.streaming.profile import profile_stream
-from lakeload.streaming.progress import Progress, arriving
+from lakeload.streaming.progress import STATE_PARTITIONS, Progress, arriving
 from lakeload.streaming.responses import arriving_lines, flatten_stream, hourly_stream
 from lakeload.streaming.scores import load_stream, serve_stream
 from lakeload.streaming.scrub import scrub_stream
@@ -54,7 +57,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of ``lakeload.plans`` by ``module.function``."""
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": query
-        for module in (bureau, merges, profiles, responses, scores, serving, tables)
+        for module in (bureau, members, merges, profiles, responses, scores, serving, tables)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -75,7 +78,7 @@ def _database(url: str) -> Database:
     """A URL may hold a password, so it is not repeated in the message."""
     try:
         return Database.at(url)
-    except ValueError as error:
+    except (ValueError, ImportError, AttributeError) as error:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
@@ -89,7 +92,10 @@ _ARGUMENTS: dict[str, dict] = {
     "files_table": {"help": "the Parquet table of the files' headers"},
     "date_column": {"help": "the date by whose month to profile"},
     "checkpoint": {"help": "the folder on shared storage in which the stream saves its progress"},
-    "database": {"type": _database, "help": "postgresql://user@host/name or sqlite:///path"},
+    "database": {"type": _database, "help": "postgresql://user@host/name, sqlite:///path or factory://module:function"},
+    "deliveries": {"nargs": "+", "help": "the paths at which the files were delivered or loaded"},
+    "members": {"help": "a text file or folder with one member id per line"},
+    "statement": {"help": "a SQL query on the lake's catalog tables"},
     "date": {"type": _iso_date, "help": "the trade date"},
     "before": {"type": _iso_date, "help": "train on the lines dated before this"},
     "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of the queries below"},
@@ -100,6 +106,9 @@ _ARGUMENTS: dict[str, dict] = {
     "--strict": {"action": "store_true", "help": "refuse files that lack a personal column"},
     "--resume": {"action": "store_true", "help": "skip finished outputs and redo unfinished ones"},
     "--truncate": {"action": "store_true", "help": "empty the table first"},
+    "--keep-history": {"action": "store_true", "help": "from now on, note what a rollback needs"},
+    "--drop-personal": {"action": "store_true", "help": "leave out the columns that identify a person"},
+    "--state-partitions": {"type": int, "default": STATE_PARTITIONS, "help": "fixed by the stream's first start"},
     "--monthly": {"action": "store_true", "help": "the table is partitioned by month and not by day"},
     "--catalog-database": {"default": DATABASE, "help": "default: %(default)s"},
     "--prefixes": {"nargs": "+", "default": PREFIXES, "help": "beginnings of file names; default: %(default)s"},
@@ -126,6 +135,16 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake_root, getattr(args, "catalog_database", DATABASE))
 
 
+def _catalog_lake(spark: SparkSession, args: Namespace) -> Lake:
+    """The lake of a command that registers tables."""
+    if not catalog.is_lasting(spark):
+        log.warning(
+            "this session's catalog ends with the command; query the tables with 'lakeload sql', or set "
+            "spark.sql.catalogImplementation=hive so that other applications find them too"
+        )
+    return _lake(spark, args)
+
+
 def _prepared(database: Database) -> Database:
     serving_table(database).create()
     return database
@@ -156,16 +175,38 @@ def _scrub(spark: SparkSession, args: Namespace) -> None:
         raise LakeError(f"{len(report.refused)} files were refused")
 
 
-@_command("load-scores", "source", "lake_root", "--truncate")
+@_command("load-scores", "source", "lake_root", "--truncate", "--keep-history")
 def _load_scores(spark: SparkSession, args: Namespace) -> None:
     """Merge bureau files into the score table at its path and publish its manifest."""
-    load_by_path(_lake(spark, args), args.source, truncate=args.truncate)
+    load_by_path(_lake(spark, args), args.source, truncate=args.truncate, keep_history=args.keep_history)
+
+
+@_command("rollback", "lake_root", "deliveries")
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Take deliveries that were loaded with a history back out of the score table."""
+    roll_back(_lake(spark, args), *args.deliveries)
+
+
+@_command("erase", "members", "lake_root", "database", "--output", "--catalog-database")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete members from the lake's tables and the serving database, and show or save the counts."""
+    _show_or_save(erase_members(_lake(spark, args), spark.read.text(args.members).toDF(MEMBER), args.database), args)
+
+
+@_command("sql", "lake_root", "statement", "--output", "--catalog-database")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query by name the tables that earlier commands have registered, and show or save the result."""
+    lake = _lake(spark, args)
+    if not lake.reopen():
+        raise NoInput(f"{lake.root} has no tables in the database {lake.database}")
+    catalog.use_database(spark, lake.database, lake.path())
+    _show_or_save(spark.sql(args.statement), args)
 
 
 @_command("load-catalog-scores", "source", "lake_root", "--monthly", "--catalog-database")
 def _load_catalog_scores(spark: SparkSession, args: Namespace) -> None:
     """Merge bureau files into the catalog's score table and show high scores."""
-    high_scores(spark, load_by_name(_lake(spark, args), args.source, monthly=args.monthly).table.name).show()
+    high_scores(spark, load_by_name(_catalog_lake(spark, args), args.source, monthly=args.monthly).table.name).show()
 
 
 @_command("load-attributes", "source", "lake_root")
@@ -183,7 +224,7 @@ def _load_batches(spark: SparkSession, args: Namespace) -> None:
 @_command("load-responses", "source", "lake_root", "--prefixes", "--catalog-database", "--preview")
 def _load_responses(spark: SparkSession, args: Namespace) -> None:
     """Replace the response table by the flattened JSON responses."""
-    lake = _lake(spark, args)
+    lake = _catalog_lake(spark, args)
     load_responses(lake, args.source, args.prefixes)
     log.info("tables in %s: %s", lake.database, ", ".join(catalog.list_tables(spark, lake.database)))
     if args.preview:
@@ -238,12 +279,13 @@ def _bronze_to_serving(spark: SparkSession, args: Namespace) -> None:
     bronze_to_serving(_lake(spark, args), args.source, _prepared(args.database), args.date)
 
 
-@_command("profile", "source", "report_root", "--rows", "--estimate", "--preview")
+@_command("profile", "source", "report_root", "--rows", "--estimate", "--preview", "--drop-personal")
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Profile a Parquet data set and save an HTML report."""
+    deny = PERSONAL if args.drop_personal else DenyList(())
     if args.preview:
-        spark.read.parquet(args.source).show()
-    profile_dataset(spark, args.source, args.report_root, partial(Profile.of, exact=not args.estimate), args.rows)
+        drop_columns(spark.read.parquet(args.source), deny).show()
+    profile_dataset(spark, args.source, args.report_root, partial(Profile.of, exact=not args.estimate), args.rows, deny)
 
 
 @_command("validate", "source", "baseline")
@@ -293,20 +335,23 @@ def _stream_serving(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-responses", "inbox", "lake_root", "checkpoint", "--interval", "--catalog-database")
 def _stream_responses(spark: SparkSession, args: Namespace) -> None:
     """Append JSON responses to the response table as they arrive."""
-    flatten_stream(_lake(spark, args), arriving_lines(spark, args.inbox), _progress(args)).awaitTermination()
+    flatten_stream(_catalog_lake(spark, args), arriving_lines(spark, args.inbox), _progress(args)).awaitTermination()
 
 
-@_command("stream-hourly", "inbox", "lake_root", "checkpoint", "--interval")
+@_command("stream-hourly", "inbox", "lake_root", "checkpoint", "--interval", "--state-partitions")
 def _stream_hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of the arriving JSON responses."""
-    hourly_stream(_lake(spark, args), arriving_lines(spark, args.inbox), _progress(args)).awaitTermination()
+    lines = arriving_lines(spark, args.inbox)
+    hourly_stream(_lake(spark, args), lines, _progress(args), args.state_partitions).awaitTermination()
 
 
-@_command("stream-profile", "inbox", "date_column", "output", "checkpoint", "--interval")
+@_command("stream-profile", "inbox", "date_column", "output", "checkpoint", "--interval", "--state-partitions")
 def _stream_profile(spark: SparkSession, args: Namespace) -> None:
     """Keep a monthly numeric profile of arriving Parquet files, with the schema of those already there."""
     rows = arriving(spark, args.inbox, "parquet", spark.read.parquet(args.inbox, recursiveFileLookup=True).schema)
-    profile_stream(rows, args.date_column, f"{args.date_column}_month", args.output, _progress(args)).awaitTermination()
+    month = f"{args.date_column}_month"
+    stream = profile_stream(rows, args.date_column, month, args.output, _progress(args), args.state_partitions)
+    stream.awaitTermination()
 
 
 @_command("query", "name", "data_dir", "--output", epilog=_described(reports()))

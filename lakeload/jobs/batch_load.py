@@ -38,8 +38,8 @@ class BatchJournal:
 
     @classmethod
     def of(cls, lake: Lake) -> BatchJournal:
-        """The journal of the lake's score table at its path."""
-        return cls(lake.spark, lake.path("journals", SCORES_BY_PATH))
+        """The journal of the lake's score table at its path. It lies in that folder, and is emptied with it."""
+        return cls(lake.spark, lake.path(SCORES_BY_PATH, "_batches"))
 
     def finished(self) -> set[date]:
         """The batches recorded so far."""

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeload.operators.privacy import DenyList, drop_columns
 from lakeload.profiling.report import Profile
 from lakeload.profiling.sampling import any_rows
 from lakeload.sources.storage import Storage
@@ -29,11 +30,12 @@ def profile_dataset(
     report_root: str,
     profiler: Callable[[DataFrame], Profile] = Profile.of,
     sample_rows: int | None = None,
+    deny: DenyList = DenyList(()),
 ) -> SavedProfile:
     """Write ``<report_root>/<UTC time of the run>/profile.html`` about all rows of ``source``, or about any
-    ``sample_rows`` of them for a quick look."""
+    ``sample_rows`` of them for a quick look. The page shows frequent values, so ``deny`` can keep columns off it."""
     started = datetime.now(UTC)
-    frame, title = spark.read.parquet(source), f"Profile of {source}"
+    frame, title = drop_columns(spark.read.parquet(source), deny), f"Profile of {source}"
     if sample_rows is not None:
         frame, title = any_rows(frame, sample_rows), f"{title} (at most {sample_rows:,} rows)"
     profile = profiler(frame)

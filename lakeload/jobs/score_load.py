@@ -7,6 +7,7 @@ file win per key gives the same table as merging the files one after the other.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from lakeload.errors import NoInput
 from lakeload.functions.names import quote_table
-from lakeload.lake import HIGH_SCORE, SCORE, SCORE_KEY, SCORE_SCHEMA, Lake
+from lakeload.lake import HIGH_SCORE, LOAD, SCORE, SCORE_KEY, SCORE_SCHEMA, Lake
+from lakeload.operators.load_history import new_entries
 from lakeload.operators.merge import merge_by_name, merge_into
 from lakeload.operators.score_lines import FILE_ORDER, accepted_scores, check_lines, rejected_lines
 from lakeload.session import checkpoint, concurrently
 from lakeload.sources.deliveries import Delivery, find_deliveries, read_deliveries
-from lakeload.sources.feed import BureauFeed
+from lakeload.sources.feed import BureauFeed, Lookup
 from lakeload.sources.manifest import publish_manifest
 from lakeload.sources.quarantine import set_aside
 from lakeload.sources.table import LakeTable, Partition
@@ -51,19 +53,22 @@ class LoadReport:
     row_count: int
 
 
-def load_by_path(lake: Lake, *sources: str, truncate: bool = False) -> LoadReport:
+def load_by_path(lake: Lake, *sources: str, truncate: bool = False, keep_history: bool = False) -> LoadReport:
     """Merge the deliveries at or below ``sources`` into the score table at its path, and publish its manifest.
 
-    With ``truncate`` the table is emptied first, once the sources are known to hold files.
+    With ``truncate`` the table is emptied first, once the sources are known to hold files. With ``keep_history`` the
+    load notes what it sets and overwrites, so that a delivery can be rolled back; later loads then do so unasked.
     """
     deliveries = find_deliveries(lake.spark, *sources)
     if truncate and not deliveries:
         raise NoInput(f"there are no files in {', '.join(sources)} to reload the table from")
-    table = lake.scores_by_path().create()
+    table, keep_history = lake.scores_by_path().create(), keep_history or lake.load_history().exists()
     if truncate:
         table.truncate()
 
     def merge(accepted: DataFrame) -> set[Partition]:
+        if keep_history:
+            _note_in_history(table, lake.load_history().create(), deliveries, accepted)
         written = merge_into(table, accepted, order_by=FILE_ORDER)
         publish_manifest(table, written)
         return written
@@ -71,6 +76,16 @@ def load_by_path(lake: Lake, *sources: str, truncate: bool = False) -> LoadRepor
     return _report(table, *take_in(lake, deliveries, merge))
 
 
+def _note_in_history(table: LakeTable, history: LakeTable, deliveries: Sequence[Delivery], accepted: DataFrame) -> None:
+    """This comes before the merge, so no stop can lose the rows that it overwrites."""
+    run = time.time_ns() // 1000
+    loads = ((file_id, (run, item.arrival, item.path)) for file_id, item in enumerate(deliveries))
+    of_file = Lookup.of(table.spark, loads, f"file_id bigint, {LOAD}")
+    loaded = checkpoint(history.conform(of_file.joined_to(accepted, "file_id")))
+    dates = history.partitions_of(loaded)
+    history.append(new_entries(loaded, history.read_partitions(dates), table.read_partitions(dates)))
+
+
 def load_by_name(lake: Lake, *sources: str, monthly: bool = False) -> LoadReport:
     """Merge the deliveries at or below ``sources`` into the catalog's score table, updating only the score."""
     table = lake.scores_by_name(monthly=monthly).create()

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from lakeload.sources import catalog
 from lakeload.sources.storage import Storage
-from lakeload.sources.table import LakeTable
+from lakeload.sources.table import DEFINITIONS, LakeTable
 
 # The names under which the lake's readers know its database and tables.
 DATABASE = "data_lake_silver"
@@ -39,6 +39,12 @@ SCORE_SCHEMA = StructType(
     [StructField(MEMBER, StringType()), StructField(SCORE, IntegerType()), StructField(TRADE_DATE, DateType())]
 )
 
+# Where and when a delivery arrived, as a column by which deliveries sort in load order.
+ORIGIN = "origin struct<received_at: timestamp_ntz, sequence: bigint, original_path: string>"
+
+# The run that loaded a delivery, in microseconds since 1970, then its origin and the path from which it was read.
+LOAD = f"load struct<run: bigint, {ORIGIN}, file_path: string>"
+
 RESPONSE_SCHEMA = StructType(
     [
         StructField("request_time", TimestampType()),
@@ -80,6 +86,15 @@ class Lake:
         """A score table that is addressed by its folder."""
         return LakeTable(self.spark, self.path(table), schema, TRADE_DATE, SCORE_KEY, monthly)
 
+    def score_origins(self) -> LakeTable:
+        """Which streamed delivery last set each key of the score table at its path. It is emptied with that table."""
+        schema = StructType([*(SCORE_SCHEMA[name] for name in SCORE_KEY), *StructType.fromDDL(ORIGIN)])
+        return self.scores_by_path(f"{SCORES_BY_PATH}/_origins", schema)
+
+    def load_history(self) -> LakeTable:
+        """What the loads of the score table at its path have set and overwritten. It is emptied with that table."""
+        return self.scores_by_path(f"{SCORES_BY_PATH}/_history", StructType([*SCORE_SCHEMA, *StructType.fromDDL(LOAD)]))
+
     def scores_by_name(
         self, table: str = SCORES_BY_NAME, schema: StructType = SCORE_SCHEMA, monthly: bool = False
     ) -> LakeTable:
@@ -89,3 +104,17 @@ class Lake:
     def responses(self, table: str = RESPONSES) -> LakeTable:
         """The catalog table of flattened screening responses."""
         return LakeTable(self.spark, self.path(table), RESPONSE_SCHEMA, "request_date", name=self.catalog_name(table))
+
+    def named_tables(self) -> list[LakeTable]:
+        """The tables that any run has created in the database, from the definitions below the root."""
+        catalog.create_database(self.spark, self.database, self.path())
+        names = sorted(Storage(self.spark, self.root).names_in(self.path(DEFINITIONS)))
+        own = (name for name in names if name.partition(".")[0] == self.database)
+        return [LakeTable.from_definition(self.spark, self.path(), name) for name in own]
+
+    def reopen(self) -> list[LakeTable]:
+        """Make the ``named_tables`` and their partitions known to this session's catalog. No file is written."""
+        tables = self.named_tables()
+        for table in tables:
+            table.register()
+        return tables

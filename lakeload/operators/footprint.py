@@ -7,6 +7,8 @@ be broadcast, so that those partitions are filtered where they are read instead
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from lakeload.sources.table import LakeTable, Partition
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A row that holds just one hash.
+_HASH_BYTES = 16
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -50,3 +55,19 @@ def possible_matches(stored: DataFrame, incoming: DataFrame, names: Sequence[str
         return stored
     hashed = F.xxhash64(*map(column, names))
     return stored.join(F.broadcast(incoming.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+
+
+def stored_matches(table: LakeTable, incoming: DataFrame, names: Sequence[str]) -> tuple[set[Partition], DataFrame]:
+    """The partitions of the checkpointed ``incoming`` rows, and the ``possible_matches`` that ``table`` holds there.
+
+    Hashes are broadcast partition by partition, those with the fewest incoming rows first, for as long as they fit.
+    So a few late rows never cause a shuffle of their dates, however many others arrive with them.
+    """
+    partition = table.partition_of(column(table.date_column)).cast("string")
+    counts = sorted(incoming.groupBy(partition).count().collect(), key=itemgetter(1))
+    so_far = accumulate(_HASH_BYTES * count for _, count in counts)
+    sparse = [first_day for (first_day, _), n_bytes in zip(counts, so_far) if n_bytes <= MAX_BROADCAST_BYTES]
+    crowded = [first_day for first_day, _ in counts[len(sparse) :]]
+    few = incoming.where(F.coalesce(partition, F.lit("")).isin([first_day or "" for first_day in sparse]))
+    matches = possible_matches(table.read_partitions(sparse), few, names, is_small=True)
+    return {*sparse, *crowded}, matches.union(table.read_partitions(crowded))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.errors import DuplicateKeys
 from lakeload.functions.names import column, quote_name
-from lakeload.operators.footprint import Footprint, possible_matches
+from lakeload.operators.footprint import Footprint, possible_matches, stored_matches
 from lakeload.operators.keys import greatest_per_key, has_key, look_up, repeated_keys
 from lakeload.session import checkpoint
 from lakeload.sources.table import LakeTable, Partition
@@ -111,9 +111,8 @@ def append_new(table: LakeTable, rows: DataFrame) -> None:
     """Add those of the checkpointed ``rows`` that ``table`` does not hold yet, each once. Here the whole row is the
     key and null equals null, so nothing stored has to be rewritten."""
     rows = table.conform(rows)
-    touched, is_small = Footprint.of(table, rows)
     table.recover()
-    stored = possible_matches(table.read_partitions(touched), rows, rows.columns, is_small)
+    touched, stored = stored_matches(table, rows, rows.columns)
     table.append(rows.distinct().subtract(stored), touched)
 
 

@@ -23,6 +23,11 @@ def partition_value(folder_name: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(location)}")
@@ -45,6 +50,10 @@ def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_table(name)}").collect())
 
 
+def _settings(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in properties.items())
+
+
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str, properties: Mapping[str, str]
 ) -> None:
@@ -63,15 +72,41 @@ def register_table(
             raise TableMismatch(f"{name} is registered with other columns than {schema.simpleString()}")
         return
     columns = ", ".join(f"{quote_name(column)} {data_type}" for column, data_type in types.items())
-    settings = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in properties.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-        f"PARTITIONED BY ({quote_name(partition_column)}) LOCATION {quote_text(path)} TBLPROPERTIES ({settings})"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({quote_name(partition_column)}) "
+        f"LOCATION {quote_text(path)} TBLPROPERTIES ({_settings(properties)})"
     )
     if Storage(spark, path).names_in(path):
         sync_partitions(spark, name)
 
 
+def hide_months(
+    spark: SparkSession, view: str, table: str, date_column: str, month_column: str, properties: Mapping[str, str]
+) -> None:
+    """Define ``view`` as ``table`` without its partition column, which holds the month of ``date_column``.
+
+    The view takes its dates from a calendar of the table's months. A condition on them selects days there, from which
+    Spark prunes the partitions at run time. Rows without a date have a branch that such a condition rules out, and
+    months that are added behind the view's back have one that is always read.
+    """
+    day, month, stored = quote_name(date_column), quote_name(month_column), f"{quote_table(table)} stored"
+    known = sorted(filter(None, list_partitions(spark, table)))
+    months = f"cast(array({', '.join(map(quote_text, known))}) AS array<date>)"
+    names = [quote_name(name) for name in spark.table(quote_table(table)).columns if name != month_column]
+
+    def columns(date: str) -> str:
+        return ", ".join(f"{date} AS {day}" if name == day else f"stored.{name}" for name in names)
+
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {quote_table(view)} TBLPROPERTIES ({_settings(properties)}) AS
+        SELECT /*+ BROADCAST(days) */ {columns(f"days.{day}")} FROM {stored}
+        JOIN (SELECT col AS {month}, explode(sequence(col, last_day(col))) AS {day} FROM explode({months})) days
+            ON stored.{month} = days.{month} AND stored.{day} = days.{day}
+        UNION ALL SELECT {columns("date(NULL)")} FROM {stored} WHERE {month} IS NULL
+        UNION ALL SELECT {columns(day)} FROM {stored} WHERE NOT array_contains({months}, {month})"""
+    )
+
+
 def list_partitions(spark: SparkSession, name: str) -> set[str | None]:
     """The partition values that the catalog knows."""
     return {partition_value(row.partition) for row in spark.sql(f"SHOW PARTITIONS {quote_table(name)}").collect()}

@@ -56,8 +56,8 @@ def publish_manifest(table: LakeTable, partitions: Collection[Partition] | None
     save(table.spark, writer, manifest_path(table), Replacing.EVERYTHING if whole else Replacing.WRITTEN_PARTITIONS)
 
 
-def refresh_manifest(table: LakeTable, partitions: Collection[Partition]) -> None:
-    """Publish rewritten ``partitions`` again if the table has a manifest, and give it none otherwise."""
+def refresh_manifest(table: LakeTable, partitions: Collection[Partition] | None = None) -> None:
+    """Publish ``partitions``, by default all, again if the table has a manifest, and give it none otherwise."""
     if is_published(table):
         publish_manifest(table, partitions)
 

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 # A write costs time per file as well as per byte, so even a small one is worth all cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
-_COMPLETE_STAGING = ".spark-staging-*/_SUCCESS"
+_STAGING = ".spark-staging-*"
 _FINISHED_MARK = "_FINISHED"
 
 
@@ -46,9 +46,14 @@ def finish_interrupted_swaps(spark: SparkSession, path: str, write_again: Callab
     The folder itself is only marked, and is left for an operator to remove.
     """
     storage = Storage(spark, path)
-    for success in storage.matches(f"{escape_glob(path)}/{_COMPLETE_STAGING}"):
+    for success in storage.matches(f"{escape_glob(path)}/{_STAGING}/_SUCCESS"):
         staging = success.rpartition("/")[0]
         if not storage.exists(f"{staging}/{_FINISHED_MARK}"):
             write_again(staging)
             storage.write_text(f"{staging}/{_FINISHED_MARK}", "")
             log.warning("finished an interrupted write to %s; %s is no longer needed", path, staging)
+
+
+def staging_leftovers(spark: SparkSession, path: str) -> list[str]:
+    """The hidden folders that killed writes have left in ``path``, complete or not."""
+    return Storage(spark, path).matches(f"{escape_glob(path)}/{_STAGING}")

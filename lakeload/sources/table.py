@@ -7,6 +7,7 @@ from it (see ``lakeload.sources.partitioned``).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -21,13 +22,19 @@ from lakeload.functions.times import month_of
 from lakeload.session import small_frame
 from lakeload.sources import catalog
 from lakeload.sources.partitioned import Replacing, finish_interrupted_swaps, save
-from lakeload.sources.storage import Storage
+from lakeload.sources.storage import Storage, escape_glob
 
 # A partition is named by its first day in ISO form; None is the partition of rows without a date.
 Partition = str | None
 
 _KEYS_PROPERTY = "lakeload.keys"
 _DATE_PROPERTY = "lakeload.date_column"
+_MONTHLY_PROPERTY = "lakeload.monthly"
+
+# Beside the folders of named tables, this one holds their definitions, as one file per name.
+DEFINITIONS = "_catalog"
+
+_BY_MONTH = "_by_month"
 
 # A Delta Lake table has the same partition folders, but only this log says which of the files in them count.
 _DELTA_LOG = "_delta_log"
@@ -36,6 +43,7 @@ _DELTA_LOG = "_delta_log"
 @dataclass(frozen=True)
 class LakeTable:
     """A table at ``path``. With a ``name`` (``database.table``), every write also keeps the catalog up to date.
+    The name of a ``monthly`` table is a view that hides the month from SQL users.
 
     ``keys`` identify a row for merges. They must include ``date_column``: a key then lies in exactly one partition,
     and a merge can leave all others unread.
@@ -63,12 +71,22 @@ class LakeTable:
         properties = catalog.properties_of(spark, name)
         if _DATE_PROPERTY not in properties:
             raise TableMismatch(f"{name} was not created by this library, so its keys are unknown")
-        date_column = properties[_DATE_PROPERTY]
-        fields = spark.table(quote_table(name)).schema.fields
-        monthly = fields[-1].name != date_column
+        monthly = properties.get(_MONTHLY_PROPERTY) == str(True)
         keys = tuple(filter(None, properties[_KEYS_PROPERTY].split(",")))
-        schema = StructType(fields[:-1] if monthly else fields)
-        return cls(spark, catalog.location_of(spark, name), schema, date_column, keys, monthly, name)
+        path = catalog.location_of(spark, name + _BY_MONTH if monthly else name)
+        return cls(spark, path, spark.table(quote_table(name)).schema, properties[_DATE_PROPERTY], keys, monthly, name)
+
+    @classmethod
+    def from_definition(cls, spark: SparkSession, root: str, name: str) -> LakeTable:
+        """The table below ``root`` that was created under ``name``, whether or not the session's catalog knows it."""
+        noted = json.loads(Storage(spark, root).first_line(f"{root}/{DEFINITIONS}/{name}"))
+        path, schema = f"{root}/{noted['folder']}", StructType.fromJson(noted["schema"])
+        return cls(spark, path, schema, noted["date_column"], tuple(noted["keys"]), noted["monthly"], name)
+
+    @property
+    def stored_name(self) -> str | None:
+        """The catalog's name for the partitioned folder itself."""
+        return self.name + _BY_MONTH if self.name and self.monthly else self.name
 
     @property
     def partition_column(self) -> str:
@@ -89,6 +107,20 @@ class LakeTable:
         """The name of a partition's folder."""
         return f"{self.partition_column}={partition or catalog.NULL_PARTITION}"
 
+    def exists(self) -> bool:
+        """Whether the table has a folder."""
+        return Storage(self.spark, self.path).exists(self.path)
+
+    def with_stored_columns(self) -> LakeTable:
+        """The table with any further columns that one of its files has, so that rewriting rows keeps them."""
+        storage = Storage(self.spark, self.path)
+        for folder in sorted(self.folders(self.partitions())):
+            if storage.count_matches(f"{escape_glob(folder)}/*.parquet"):
+                found = self.spark.read.parquet(escape_glob(folder)).schema
+                more = [item for item in found if item.name not in self.schema.names]
+                return replace(self, schema=StructType(self.schema.fields + more))
+        return self
+
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder.
 
@@ -114,13 +146,19 @@ class LakeTable:
         if not self.partitions():
             Storage(self.spark, self.path).make_folder(self.path)
         if self.name:
-            properties = {_DATE_PROPERTY: self.date_column, _KEYS_PROPERTY: ",".join(self.keys)}
-            catalog.register_table(
-                self.spark, self.name, self.path, self.stored_schema, self.partition_column, properties
-            )
+            self.register()
+            self._save_definition()
         self.recover()
         return self
 
+    def register(self) -> None:
+        """Make the table known by its name, if it is not yet. Nothing is written to its folder."""
+        catalog.register_table(
+            self.spark, self.stored_name, self.path, self.stored_schema, self.partition_column, self._properties()
+        )
+        if self.monthly and not self.spark.catalog.tableExists(quote_table(self.name)):
+            self._define_view()
+
     def recover(self) -> None:
         """Finish a write that was killed in its last step. Whoever rewrites stored rows calls this before reading."""
 
@@ -146,7 +184,7 @@ class LakeTable:
         if self.name:
             concerned = column(self.partition_column).between(first_partition, last)
             return self._visible(self._stored().where(concerned & in_range))
-        if not Storage(self.spark, self.path).exists(self.path):
+        if not self.exists():
             raise NoInput(f"there is no table at {self.path}")
         wanted = [day for day in self.partitions() if day and str(first_partition) <= day <= str(last)]
         return self.read_paths([f"{self.path}/{self.folder_name(day)}" for day in wanted]).where(in_range)
@@ -196,8 +234,18 @@ class LakeTable:
         self._write(rows, Replacing.WRITTEN_PARTITIONS, arrange)
         self._update_catalog(partitions)
 
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Make ``partitions`` hold just ``rows``, which may be read from them; those that get no row are emptied."""
+        if partitions:
+            filled = self.partitions_of(rows)
+            self.overwrite_partitions(rows, filled)
+            self.truncate(set(partitions) - filled)
+
     def truncate(self, partitions: Collection[Partition] | None = None) -> None:
-        """Empty some partitions, or the whole table. Its schema, location and name stay."""
+        """Empty some partitions, or the whole table with its manifest and its records of earlier loads.
+
+        Its schema, location and name stay.
+        """
         nothing = small_frame(self.spark, [], self.schema)
         if partitions is None:
             self.overwrite(nothing)
@@ -209,7 +257,7 @@ class LakeTable:
 
     def _stored(self) -> DataFrame:
         if self.name:
-            return self.spark.table(quote_table(self.name))
+            return self.spark.table(quote_table(self.stored_name))
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
@@ -236,6 +284,29 @@ class LakeTable:
         if not self.name:
             return
         if written is None or None in written:
-            catalog.sync_partitions(self.spark, self.name)
+            catalog.sync_partitions(self.spark, self.stored_name)
         else:
-            catalog.add_partitions(self.spark, self.name, self.partition_column, written)
+            catalog.add_partitions(self.spark, self.stored_name, self.partition_column, written)
+        if self.monthly:
+            self._define_view()
+
+    def _properties(self) -> dict[str, str]:
+        keys = ",".join(self.keys)
+        return {_DATE_PROPERTY: self.date_column, _KEYS_PROPERTY: keys, _MONTHLY_PROPERTY: str(self.monthly)}
+
+    def _define_view(self) -> None:
+        names = self.name, self.stored_name, self.date_column, self.partition_column
+        catalog.hide_months(self.spark, *names, self._properties())
+
+    def _save_definition(self) -> None:
+        """A definition outlives any catalog, so it is also what keeps a later run from redefining the name."""
+        root, _, folder = self.path.rpartition("/")
+        storage, target = Storage(self.spark, root), f"{root}/{DEFINITIONS}/{self.name}"
+        layout = {"folder": folder, "date_column": self.date_column, "keys": self.keys, "monthly": self.monthly}
+        definition = json.dumps({**layout, "schema": self.schema.toNullable().jsonValue()})
+        if not storage.exists(target):
+            with storage.staging_folder(f"{root}/{DEFINITIONS}") as staging:
+                storage.write_text(f"{staging}/definition", definition)
+                storage.move(f"{staging}/definition", target)
+        elif storage.first_line(target) != definition:
+            raise TableMismatch(f"{self.name} is defined differently in {target}")

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from lakeload.profiling.statistics import monthly_stats
 from lakeload.sources.table import LakeTable
-from lakeload.streaming.progress import Progress, small_state
+from lakeload.streaming.progress import STATE_PARTITIONS, Progress, with_state_partitions
 
 _FIGURES = """
     column_name string, row_count bigint, null_count bigint,
@@ -22,7 +22,14 @@ def profile_table(spark: SparkSession, path: str, month_name: str) -> LakeTable:
     return LakeTable(spark, path, schema, month_name)
 
 
-def profile_stream(rows: DataFrame, date_column: str, month_name: str, path: str, progress: Progress) -> StreamingQuery:
+def profile_stream(
+    rows: DataFrame,
+    date_column: str,
+    month_name: str,
+    path: str,
+    progress: Progress,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Maintain a table at ``path`` with one row per month of ``date_column`` and numeric column of ``rows``.
 
     The state is each month's counts and moments, which combine exactly like those of two tasks. A row counts for
@@ -30,8 +37,8 @@ def profile_stream(rows: DataFrame, date_column: str, month_name: str, path: str
     """
     table = profile_table(rows.sparkSession, path, month_name).create()
 
-    def store(months: DataFrame, _: int) -> None:
-        table.overwrite_partitions(months)
+    def store(changed: DataFrame, _: int) -> None:
+        table.overwrite_partitions(changed)
 
-    with small_state(rows.sparkSession):
-        return progress.start(monthly_stats(rows, date_column, month_name), store, "update")
+    months = with_state_partitions(monthly_stats(rows, date_column, month_name), state_partitions)
+    return progress.start(months, store, "update")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,6 @@ FILES_PER_INCREMENT = 1000
 # cluster has shuffle partitions, and commit every one of these in every increment.
 STATE_PARTITIONS = 2
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,15 +38,21 @@ def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
     return _watcher(spark, "binaryFile", _LISTING_SCHEMA).load(inbox).drop("content")
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """A stream that is first started within the block keeps ``STATE_PARTITIONS`` for good."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """``stream`` in a session of its own, whose only difference is that it spreads state over ``count`` partitions.
+
+    A stream keeps the count with which it was first started.
+    """
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", count)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.catalog.dropGlobalTempView(view)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from lakeload.operators.merge import append_new, merge_into
 from lakeload.operators.responses import flatten, hourly_counts, parse_lines, well_formed
 from lakeload.session import checkpoint, concurrently
 from lakeload.sources.table import LakeTable
-from lakeload.streaming.progress import Progress, arriving, count_malformed, small_state
+from lakeload.streaming.progress import STATE_PARTITIONS, Progress, arriving, count_malformed, with_state_partitions
 
 MALFORMED_RESPONSES = "response_counts"
 
@@ -50,7 +50,9 @@ def hourly_table(lake: Lake) -> LakeTable:
     return LakeTable(lake.spark, lake.path("response_hours"), schema, "request_date", keys, monthly=True)
 
 
-def hourly_stream(lake: Lake, lines: DataFrame, progress: Progress) -> StreamingQuery:
+def hourly_stream(
+    lake: Lake, lines: DataFrame, progress: Progress, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep the counts per hour of request up to date in ``hourly_table``.
 
     There is no watermark, since a line counts however late it is; the state is three counters per hour. Each
@@ -61,5 +63,5 @@ def hourly_stream(lake: Lake, lines: DataFrame, progress: Progress) -> Streaming
     def store(hours: DataFrame, _: int) -> None:
         merge_into(table, hours.withColumn("request_date", utc_day(F.col("hour_start"))))
 
-    with small_state(lines.sparkSession):
-        return progress.start(hourly_counts(well_formed(parse_lines(lines))), store, "update")
+    counts = with_state_partitions(hourly_counts(well_formed(parse_lines(lines))), state_partitions)
+    return progress.start(counts, store, "update")

@@ -4,6 +4,7 @@ stored with the key, so the streams hold no state that would grow."""
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from lakeload.jobs.score_load import take_in
 from lakeload.jobs.serving_export import serving_table
-from lakeload.lake import SCORE, SCORE_KEY, SCORE_SCHEMA, SCORES_BY_PATH, UPDATE_ORDER, Lake
-from lakeload.operators.footprint import Footprint, possible_matches
+from lakeload.lake import ORIGIN, SCORE, SCORE_KEY, SCORE_SCHEMA, UPDATE_ORDER, Lake
+from lakeload.operators.footprint import stored_matches
 from lakeload.operators.keys import greatest_per_key
 from lakeload.operators.merge import merge_winners
 from lakeload.operators.score_history import latest_updates
@@ -24,24 +25,21 @@ from lakeload.sources.manifest import publish_manifest
 from lakeload.sources.table import LakeTable, Partition
 from lakeload.streaming.progress import Progress, arriving_files
 
-_ORIGIN = "origin struct<received_at: timestamp_ntz, sequence: bigint, original_path: string>"
-
 
 def load_stream(lake: Lake, inbox: str, progress: Progress) -> StreamingQuery:
     """Merge bureau deliveries into the score table at its path as they are moved into ``inbox``, each as a whole.
 
     The stream carries only file names, and a delivery is always read in full, because its lines are checked against
-    each other. A second table notes which deliveries have set each key, so one that comes late but was received
+    each other. A second table notes which delivery last set each key, so one that comes late but was received
     earlier does not overwrite a newer score.
     """
     spark = lake.spark
     table = lake.scores_by_path().create()
-    origins_schema = StructType.fromDDL(f"member_uuid string, trade_date date, {_ORIGIN}")
-    origins = lake.scores_by_path(f"{SCORES_BY_PATH}_origins", origins_schema).create()
+    origins = lake.score_origins().create()
 
     def store(listing: DataFrame, _: int) -> None:
         deliveries = deliveries_of(listing)
-        of_file = small_frame(spark, enumerate(item.arrival for item in deliveries), f"file_id bigint, {_ORIGIN}")
+        of_file = small_frame(spark, enumerate(item.arrival for item in deliveries), f"file_id bigint, {ORIGIN}")
         take_in(lake, deliveries, lambda accepted: _merge_newer(table, origins, accepted.join(of_file, "file_id")))
 
     return progress.start(arriving_files(spark, inbox), store)
@@ -50,11 +48,10 @@ def load_stream(lake: Lake, inbox: str, progress: Progress) -> StreamingQuery:
 def _merge_newer(table: LakeTable, origins: LakeTable, scores: DataFrame) -> set[Partition]:
     """A score from the very delivery that set the key counts as newer, which lets an interrupted increment finish."""
     latest = checkpoint(greatest_per_key(scores.select(*SCORE_KEY, "origin", SCORE), SCORE_KEY, ["origin"]))
-    dates, is_small = Footprint.of(origins, latest.select(*SCORE_KEY))
-    known = possible_matches(origins.read_partitions(dates), latest, SCORE_KEY, is_small)
-    compared = latest.join(known.groupBy(*SCORE_KEY).agg(F.max("origin").alias("known")), list(SCORE_KEY), "left")
+    _, known = stored_matches(origins, latest, SCORE_KEY)
+    compared = latest.join(known.withColumnRenamed("origin", "known"), list(SCORE_KEY), "left")
     newer = checkpoint(compared.where(F.col("known").isNull() | (F.col("origin") >= F.col("known"))).drop("known"))
-    written, _ = concurrently(table.spark, [lambda: merge_winners(table, newer), lambda: origins.append(newer)])
+    written, _ = concurrently(table.spark, (partial(merge_winners, target, newer) for target in (table, origins)))
     publish_manifest(table, written)
     return written
 

@@ -1,24 +1,29 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeload.lake import SCORE_KEY
+from lakeload.operators import footprint
 from lakeload.operators.delivery_checks import file_shapes
-from lakeload.operators.footprint import MAX_BROADCAST_BYTES, Footprint
+from lakeload.operators.footprint import MAX_BROADCAST_BYTES, Footprint, stored_matches
 from lakeload.operators.identity import identity_groups
 from lakeload.operators.merge import upsert
 from lakeload.operators.privacy import scrub_lines
 from lakeload.operators.score_history import highest_scores, score_as_of
+from lakeload.operators.score_lines import check_lines
 from lakeload.plans import bureau, merges, profiles, responses, scores, tables
 from lakeload.sources import feed as feed_module
 from lakeload.sources.datasets import Datasets
 from lakeload.sources.deliveries import find_deliveries, read_deliveries
 from lakeload.sources.manifest import data_files
-from tests.support import OCT_12, bag, plan_of, write_file
+from tests.support import OCT_5, OCT_12, SCORE_HEADER, bag, feed_of, plan_of, shuffled_columns, write_file
 from tests.support import scores as score_rows
 
 
@@ -45,9 +50,13 @@ def small(tables_root):
         scores.date_profiles,
     ],
 )
-def test_no_python_workers_and_no_joins_of_all_pairs(spark, small, query):
-    """This covers the plan that a query returns, and so not the steps before a checkpoint."""
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", plan_of(query(spark, small)))
+def test_no_python_workers_and_no_joins_of_all_pairs(spark, small, query, all_plans):
+    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", all_plans(query(spark, small)))
+
+
+def test_the_steps_before_a_checkpoint_are_seen(spark, small, all_plans):
+    profile = bureau.attribute_profile(spark, small)
+    assert "MapInArrow" in all_plans(profile) and "MapInArrow" not in plan_of(profile)
 
 
 def test_the_threshold_and_the_months_reach_the_scan(spark, small):
@@ -78,11 +87,37 @@ def test_the_scrub_does_not_shuffle(spark, tmp_path, settings):
     assert "hashpartitioning" not in plan_of(scrub_lines(feed))
 
 
+def test_twenty_thousand_wide_deliveries_take_one_scan_and_no_shuffle(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for n in range(6):
+        write_file(tmp_path / f"{n}.csv", ",".join([SCORE_HEADER, *(f"TV_{n % 3}_{at:08}" for at in range(1000))]))
+    found = find_deliveries(spark, str(tmp_path))
+    assert len({id(item.header) for item in found}) == 3
+    # Only the plan matters, so the same few files stand for all.
+    feed = read_deliveries(spark, [replace(found[n % 6], uri=f"{found[0].uri}-{n}") for n in range(20_000)])
+    plan = plan_of(check_lines(feed))
+    assert plan.count(") Scan csv") == 1 and shuffled_columns(plan) == []
+    assert len(feed.headers) == 3 and feed.listing.n_bytes < 10 << 20
+
+
+def test_any_number_of_distinct_headers_is_read(spark):
+    shapes = file_shapes(feed_of(spark, *([f"id,c{n}", "1,2"] for n in range(10_001))))
+    assert bag(shapes.select("column_count", "record_count")) == {(2, 1): 10_001}
+
+
+@pytest.mark.parametrize(("rows_per_group", "dealt_out"), [(1000, True), (1, False)])
+def test_lines_are_dealt_out_if_row_groups_are_too_few_for_the_cores(spark, tmp_path, rows_per_group, dealt_out):
+    lines = pa.table({"line_id": range(1000), "file_name": ["a"] * 1000, "line_text": ["{}"] * 1000})
+    pq.write_table(lines, tmp_path / "response_lines.parquet", row_group_size=rows_per_group)
+    shuffles = shuffled_columns(plan_of(Datasets(spark, str(tmp_path)).response_lines()))
+    assert bool(shuffles) == (dealt_out and spark.sparkContext.defaultParallelism > 1)
+
+
 def test_headers_beyond_the_bound_are_joined_without_a_broadcast(spark, small, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     feed = Datasets(spark, small).bureau()
     expected = bag(file_shapes(feed))
-    monkeypatch.setattr(feed_module, "MAX_BROADCAST_HEADER_CHARACTERS", 0)
+    monkeypatch.setattr(feed_module, "MAX_LOOKUP_BYTES", 0)
     assert "Broadcast" not in plan_of(file_shapes(feed))
     assert bag(file_shapes(feed)) == expected
 
@@ -167,3 +202,12 @@ def test_a_source_is_measured_in_bytes_and_not_in_rows(spark, lake):
     assert Footprint.of(lake.scores_by_path(), few) == ({str(OCT_12), None}, True)
     long_members = few.withColumn("member_uuid", F.repeat("member_uuid", MAX_BROADCAST_BYTES))
     assert not Footprint.of(lake.scores_by_path(), long_members).is_small
+
+
+def test_a_few_late_rows_do_not_shuffle_their_stored_dates_however_many_others_arrive(spark, lake, monkeypatch):
+    monkeypatch.setattr(footprint, "MAX_BROADCAST_BYTES", 1000)
+    table, on_time = lake.scores_by_path(), [(f"m{n}", n, OCT_12) for n in range(500)]
+    table.append(score_rows(spark, *((f"m{n}", n, day) for n in range(500) for day in (None, OCT_5, OCT_12))))
+    late = [("m1", 1, OCT_5), ("m2", 2, None)]
+    touched, compared = stored_matches(table, score_rows(spark, *on_time, *late, ("new", 1, OCT_5)), SCORE_KEY)
+    assert (touched, bag(compared)) == ({None, str(OCT_5), str(OCT_12)}, bag(on_time + late))

@@ -9,8 +9,22 @@ from lakeload.jobs.bronze_to_serving import bronze_to_serving
 from lakeload.jobs.score_load import REJECTED_LINES, high_scores, load_by_name, load_by_path
 from lakeload.jobs.wide_load import load_wide
 from lakeload.lake import SCORE_SCHEMA
+from lakeload.session import shared_folder
 from lakeload.sources.manifest import read_through_manifest
-from tests.support import NOV_2, OCT_5, OCT_12, OCT_19, SCORE_HEADER, bag, files_in, scores, served, updates, write_file
+from tests.support import (
+    NOV_2,
+    OCT_5,
+    OCT_12,
+    OCT_19,
+    SCORE_HEADER,
+    bag,
+    files_in,
+    scores,
+    served,
+    shuffled_columns,
+    updates,
+    write_file,
+)
 
 MALFORMED_LINE = "Doe,Jane,e,1,20221012"
 LOADED = [("a", None, OCT_12), ("b", 701, OCT_12), ("c", 700, OCT_19)]
@@ -92,6 +106,25 @@ def test_raw_files_reach_the_serving_database_in_their_original_order(lake, bron
         assert served(database) == bag(LOADED[:2])
 
 
+def test_a_corrected_file_with_quoted_names_reaches_the_serving_database(lake, database, tmp_path):
+    header = '"Last Name","Member UUID","VANTAGE_V3_SCORE","TRADE_DATE"'
+    for score in (600, 750):
+        source = write_file(tmp_path / "bronze/a.csv", header, f'"Doe","a","{score}","20221012"', received=score)
+        bronze_to_serving(lake, source, database, OCT_12)
+        assert served(database) == bag([("a", score, OCT_12)])
+
+
+def test_the_wide_load_shuffles_attributes_once_and_personal_fields_never(spark, lake, tmp_path, settings, all_plans):
+    settings({"spark.sql.parquet.compression.codec": "none"})
+    shared, number = shared_folder(spark), "000-12-3456"
+    earlier = files_in(shared)
+    header = f"Social Security Number,{SCORE_HEADER},TV_A,Remark"
+    table = load_wide(lake, write_file(tmp_path / "1.csv", header, f"{number},a,1,20221012,4321.25,{number}"))
+    assert sum("line_text" in columns for columns in shuffled_columns(all_plans(table.read()))) == 1
+    written = b"".join(path.read_bytes() for path in [*files_in(shared).keys() - earlier, *files_in(lake.path())])
+    assert b"4321.25" in written and number.encode() not in written
+
+
 def test_the_wide_table_gains_attributes_and_carries_nothing_over(lake, tmp_path):
     first = ["Doe,a,1,20221012,9,9", "Doe,a,2,20221012,1.5,N/A", "Doe,b,3,20221012,-1,4", "Doe,c,4,20221005,5,6"]
     load_wide(lake, write_file(tmp_path / "1.csv", f"Last Name,{SCORE_HEADER},TV_A,pv12_b", *first))
@@ -132,6 +165,14 @@ def test_stopped_batches_resume_without_redoing_or_doubling(spark, lake):
     assert files_in(lake.path()) == everything
 
 
+def test_batches_are_merged_again_into_a_truncated_table(spark, lake):
+    staged = updates(spark, (1, OCT_5, "a", 1, OCT_5))
+    load_batches(lake, staged)
+    lake.scores_by_path().truncate()
+    assert load_batches(lake, staged) == [OCT_5]
+    assert bag(read_through_manifest(lake.scores_by_path())) == bag([("a", 1, OCT_5)])
+
+
 def test_a_batch_that_turns_up_late_does_not_undo_later_ones(spark, lake):
     on_time = [(1, OCT_19, "a", 1, OCT_5), (2, OCT_19, "c", 1, OCT_5)]
     load_batches(lake, updates(spark, *on_time))

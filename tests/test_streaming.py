@@ -16,7 +16,7 @@ from lakeload.sources.deliveries import LINES_SCHEMA
 from lakeload.sources.manifest import read_through_manifest
 from lakeload.streaming import progress as progress_module
 from lakeload.streaming.profile import profile_stream, profile_table
-from lakeload.streaming.progress import Progress, arriving
+from lakeload.streaming.progress import Progress, arriving, with_state_partitions
 from lakeload.streaming.responses import (
     MALFORMED_RESPONSES,
     arriving_lines,
@@ -27,7 +27,7 @@ from lakeload.streaming.responses import (
 from lakeload.streaming.scores import load_stream, serve_stream
 from lakeload.streaming.scrub import MALFORMED_COUNTS, scrub_stream
 from tests.awkward_data import response
-from tests.support import OCT_5, OCT_12, OCT_19, SCORE_HEADER, bag, feed_of, scores, served, updates, write_file
+from tests.support import OCT_5, OCT_12, OCT_19, SCORE_HEADER, bag, bureau_tables, scores, served, updates, write_file
 
 MIDNIGHT, HOUR = 1665532800000, 3_600_000
 
@@ -62,7 +62,7 @@ def catch_up(tmp_path):
 
 
 def test_scrubbed_records_are_written_once(spark, inbox, catch_up, tmp_path):
-    feed_of(spark, ["id,City,n"], ["City,other,n"]).files.write.parquet(f"{tmp_path}/files")
+    bureau_tables(spark, ["id,City,n"], ["City,other,n"])[0].write.parquet(f"{tmp_path}/files")
     output = f"{tmp_path}/out"
 
     def start(progress):
@@ -91,6 +91,12 @@ def test_a_file_that_arrives_late_does_not_overwrite_a_newer_one(spark, lake, in
     expected = [("a", None, OCT_12), ("b", 3, OCT_12), ("c", 1, OCT_12)]
     assert bag(read_through_manifest(lake.scores_by_path())) == bag(expected)
     assert spark.read.parquet(lake.quarantine_path(REJECTED_LINES)).count() == 1
+    assert bag(lake.score_origins().read().select("member_uuid")) == bag("abc")
+
+    lake.scores_by_path().truncate()
+    write_file(inbox / "oldest.csv", SCORE_HEADER, "a,4,20221012", received=5 * year)
+    catch_up(start)
+    assert bag(lake.scores_by_path().read()) == bag([("a", 4, OCT_12)])
 
 
 def test_a_delivery_is_checked_as_a_whole_and_once_however_many_parts_it_has(
@@ -146,6 +152,13 @@ def test_a_late_response_counts_in_its_own_hour(spark, lake, inbox, catch_up, tm
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_stream_sets_its_state_partitions_on_a_session_of_its_own(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "12345"})
+    own = with_state_partitions(arriving_lines(spark, str(tmp_path)), 5).sparkSession
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["5", "8"]
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "12345"
+
+
 def test_the_profile_grows_without_reading_earlier_rows(spark, inbox, catch_up, tmp_path):
     schema = "day date, fare double"
 

@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from lakeload.errors import NoInput, TableMismatch
 from lakeload.jobs.compaction import compact
 from lakeload.jobs.table_repair import repair_keys
-from lakeload.lake import SCORE, SCORE_SCHEMA
+from lakeload.lake import SCORE, SCORE_SCHEMA, Lake
 from lakeload.operators.merge import merge_into
 from lakeload.sources import catalog
 from lakeload.sources.manifest import (
@@ -91,6 +92,39 @@ def test_the_catalog_remembers_how_a_table_is_laid_out(spark, lake, monthly):
     assert LakeTable.from_catalog(spark, table.name) == table
 
 
+def test_sql_users_see_no_month_and_open_no_file_of_other_months(spark, lake):
+    table = lake.scores_by_name(monthly=True)
+    table.append(scores(spark, *ROWS))
+    assert bag(spark.sql(f"SELECT * FROM {table.name}")) == bag(ROWS)
+    for path in local(table.path).glob("*/*.parquet"):
+        if "=2022-10" not in path.parent.name:
+            path.write_bytes(b"damaged on purpose")
+    asked = f"SELECT * FROM {table.name} WHERE trade_date BETWEEN '2022-10-06' AND '2022-10-31'"
+    assert bag(spark.sql(asked)) == bag(ROWS[1:3])
+
+
+def test_sql_users_see_a_month_that_another_writer_has_registered(spark, lake):
+    table = lake.scores_by_name(monthly=True).create()
+    replace(table, name=None).append(scores(spark, *ROWS))
+    catalog.sync_partitions(spark, table.stored_name)
+    assert bag(spark.table(table.name)) == bag(ROWS)
+
+
+def test_a_later_run_reopens_the_tables_from_storage_alone(spark, lake):
+    tables = [lake.scores_by_name("by_day"), lake.scores_by_name("by_year_and_month", monthly=True)]
+    for table in tables:
+        table.append(scores(spark, *ROWS))
+    before = files_in(lake.path())
+    # Unlike a new session, this one shares no catalog with the first.
+    apart = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")(spark._jsc.sc())
+    later = Lake(SparkSession(spark.sparkContext, apart), lake.root, lake.database)
+    assert not later.spark.catalog.databaseExists(lake.database)
+    for _ in range(2):
+        assert later.reopen() == tables
+        assert all(bag(later.spark.sql(f"SELECT * FROM {table.name}")) == bag(ROWS) for table in tables)
+    assert files_in(lake.path()) == before
+
+
 def test_a_name_cannot_stand_for_two_tables(spark, lake, table):
     elsewhere = replace(table, path=lake.path("elsewhere"))
     with pytest.raises(TableMismatch, match="registered at"):
