@@ -15,8 +15,8 @@ from lakeload.llm.mixing import Mix, cycling_weights
 from lakeload.llm.packing import pack_sequences
 from lakeload.llm.quality_rules import QualityRules
 from lakeload.llm.queries import SOURCE_WEIGHTS, documents
-from lakeload.llm.rows import stored
 from lakeload.llm.simhash import drop_near_duplicates
+from lakeload.session import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
