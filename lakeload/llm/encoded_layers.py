@@ -121,16 +121,16 @@ def _inflate(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
     return bytes(content), end - len(stream.unused_data)
 
 
-def _inflated_payloads(layer: Layer, limit: int) -> Iterator[Layer]:
+def _inflated_payloads(layer: Layer, limit: Callable[[], int]) -> Iterator[Layer]:
     data = layer.text.encode(errors="surrogateescape")
     for match in _COMPRESSED.finditer(data):
-        content, end = _inflate(data, match.start(), limit)
+        content, end = _inflate(data, match.start(), limit())
         if text := _as_text(content):
             source = len(_as_text(data[: match.start()])), len(_as_text(data[:end]))
             yield layer.inner(text, "compressed", [(0, len(text), *source)])
 
 
-def _inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
+def _inner_layers(layer: Layer, limit: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped(layer, "url", _PERCENT, _percent_value)
     yield from _unescaped(layer, "unicode", _UNICODE, _unicode_value)
     yield from _base64_payloads(layer)
@@ -142,21 +142,25 @@ def unwrap(text: str, max_decoded_bytes: int) -> Iterator[tuple[Layer, bool]]:
     """``text`` and every layer inside it, outer ones first, until decoding gives nothing new.
 
     A layer is dropped if the same place has given the same content before, which ends cycles and makes the order of
-    independent decodings irrelevant. Each comes with whether it was opened: one that would bring the decoded total
-    above ``max_decoded_bytes``, as a decompression bomb does, may be incomplete and is not looked into further.
+    independent decodings irrelevant. Each comes with whether it was opened: one that takes more than half of what is
+    left of ``max_decoded_bytes``, as a decompression bomb does, may be incomplete and is not looked into further.
     """
     worklist, seen, room = deque([Layer(text)]), set(), max_decoded_bytes
+
+    def allowance() -> int:
+        return room // 2
+
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for inner in _inner_layers(layer, room):
+        for inner in _inner_layers(layer, allowance):
             data = inner.text.encode(errors="surrogateescape")
             identity = inner.locate(0, len(inner.text)), hashlib.sha256(data).digest()
             if not data or identity in seen:
                 continue
             seen.add(identity)
-            if len(data) > room:
+            if len(data) > allowance():
                 yield inner, False
             else:
-                room -= len(data)
                 worklist.append(inner)
+            room -= min(len(data), allowance())

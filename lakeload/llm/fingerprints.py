@@ -7,6 +7,7 @@ are stored (Li and König, 2010). All of it is Spark expressions on one row: the
 
 from __future__ import annotations
 
+from ctypes import c_int64
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,7 +54,7 @@ class MinHash:
 
         Unrelated bins agree in their stored bits once in ``2 ** bits`` times, and that share is taken out.
         """
-        lowest_bits = sum(1 << shift for shift in range(0, 64, self.bits))
+        lowest_bits = c_int64(sum(1 << shift for shift in range(0, 64, self.bits))).value
 
         def differing_bins(total: Column, changed: Column) -> Column:
             folded = _bitwise_or([F.shiftrightunsigned(changed, shift) for shift in range(self.bits)])

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.pigeonhole import ProbePlan, bit_masks, plan_probes
-from lakeload.llm.rows import stored
 from lakeload.operators.identity import connected_components
-from lakeload.session import checkpoint
+from lakeload.session import checkpoint, stored
 
 # A bucket is verified in tiles of about this many probes by this many entries.
 TILE_SIDE = 1024

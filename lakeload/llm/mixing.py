@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.rows import keyed_rows, row_key, running_totals, stored
+from lakeload.llm.rows import keyed_rows, row_key, running_totals
 from lakeload.llm.text import word_count
 from lakeload.operators.keys import look_up
-from lakeload.session import checkpoint
+from lakeload.session import checkpoint, stored
 
 
 def _queue() -> Column:

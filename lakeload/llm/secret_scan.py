@@ -58,8 +58,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_decoded_byt
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points of the original text, and the
     ``encodings`` that hid it, outermost first; none if it stands in the open. Inside base64 or compressed data the
-    span is that whole run, which is what a redaction must remove. Decoding goes to any depth, and whatever would
-    exceed ``max_decoded_bytes`` for one document is reported with the kind ``unopened`` instead of being passed over.
+    span is that whole run, which is what a redaction must remove. Decoding goes to any depth, and whatever does not
+    fit a document's ``max_decoded_bytes`` is reported with the kind ``unopened`` instead of being passed over.
 
     Null and empty texts have no secrets. A column already named ``secrets`` is replaced. There is no shuffle.
     """
