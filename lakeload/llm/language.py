@@ -10,12 +10,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.byte_gru import PADDING, gradients, initial_weights, label_positions
-from lakeload.llm.learning import SampleBound, Weights, minimize, training_sample
-from lakeload.llm.rows import keyed_rows
+from lakeload.llm.learning import SampleBound, Weights, load_weights, minimize, save_weights, training_sample
+from lakeload.llm.rows import whole_row
 from lakeload.llm.text import map_texts
 
 UNDETERMINED = "und"
@@ -71,7 +71,7 @@ class LanguageModel(NamedTuple):
         raise it, and ``steps``, for more than a handful of languages.
         """
         with_letters = docs.where(F.col("text").rlike(_LETTER))
-        texts, marks = training_sample(with_letters, docs.select("doc_id", F.col("lang").alias("label")), bound)
+        texts, marks, _ = training_sample(with_letters, docs.select("doc_id", F.col("lang").alias("label")), bound)
         languages, random = sorted(set(marks)), np.random.default_rng(seed)
         examples = [[data for data, mark in zip(texts, marks) if mark == language] for language in languages]
         weights = initial_weights(random, width, len(languages))
@@ -89,6 +89,15 @@ class LanguageModel(NamedTuple):
             minimize(weights, batch_gradients, steps, rate=0.03)
         return cls(languages, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved at ``path``."""
+        return cls(*load_weights(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the new file ``path``."""
+        save_weights(spark, path, self.weights, self.languages)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the likeliest language of its whole ``text`` as ``lang_pred``
         and its probability as ``score``. Of equally likely languages the first by code point wins.
@@ -106,5 +115,5 @@ class LanguageModel(NamedTuple):
 
         text = F.col("row.text")
         verdict = map_texts(F.when(text.rlike(_LETTER), text), verdicts, "struct<lang_pred: string, score: double>")
-        judged = keyed_rows(docs.drop("lang_pred", "score")).select("row", verdict.alias("verdict"))
+        judged = docs.select(whole_row(docs.drop("lang_pred", "score"))).withColumn("verdict", verdict)
         return judged.select("row.*", "verdict.*")

@@ -1,14 +1,18 @@
-"""What the learned operators share: a stable hold-out, a bounded training sample, and the optimizer."""
+"""What the learned operators share: a stable hold-out, a bounded training sample, the optimizer and storage."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeload.session import stored
+from lakeload.sources.storage import Storage
+
 Weights = dict[str, np.ndarray]
 
 
@@ -25,24 +29,47 @@ class SampleBound(NamedTuple):
     text_bytes: int = 32 << 20
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[list[bytes], list[Any]]:
-    """UTF-8 texts of ``docs`` and their ``label`` from ``labels``, matched by ``doc_id``. Null texts count as empty.
+class Sample(NamedTuple):
+    """UTF-8 ``texts`` with their ``labels``, and how often each label occurs in all that they were drawn from."""
+
+    texts: list[bytes]
+    labels: list[Any]
+    totals: dict[Any, int]
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sample:
+    """Texts of ``docs`` and their ``label`` from ``labels``, matched by ``doc_id``. Null texts count as empty.
 
-    The labels take turns in giving their next document by hash, so rare ones are well represented and equal rows give
-    an equal sample. Null ids and labels are left out, and an id with several labels is an example of each. Ids are
-    drawn first and broadcast, so no text outside the sample is shuffled.
+    The labels take turns in giving a document, so rare ones are well represented. A document's turn is its hash scaled
+    to the size of its label, so no label has to be sorted and equal rows give an equal sample. Null ids and labels are
+    left out, and an id with several labels is an example of each. Only the drawn ids are broadcast, and only their
+    texts are shuffled.
     """
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = labels.select("doc_id", "label").dropna().distinct().withColumn("turn", turn)
-    # Spark applies this limit in each task before it shuffles, so a common label is never gathered whole.
-    drawn = ranked.where(F.col("turn") <= bound.documents).orderBy("turn", "label").limit(bound.documents)
+    labels = labels.select("doc_id", "label").dropna().distinct()
+    totals = stored(labels.groupBy("label").count(), "label-totals")
+    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    early = labels.join(totals, "label").withColumn("turn", turn).where(F.col("turn") < 2 * bound.documents)
+    drawn = early.orderBy("turn", "label").limit(bound.documents)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     examples = texts.join(F.broadcast(drawn), "doc_id").where(F.length("data") <= bound.text_bytes // 16)
     order = ["turn", "label", "data"]
     so_far = F.sum(F.length("data")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     sized = examples.orderBy(*order).limit(bound.documents).withColumn("so_far", so_far)
     sample = sized.where(F.col("so_far") <= bound.text_bytes).select("data", "label").toArrow()
-    return sample["data"].to_pylist(), sample["label"].to_pylist()
+    return Sample(sample["data"].to_pylist(), sample["label"].to_pylist(), dict(totals.collect()))
+
+
+def save_weights(spark: SparkSession, path: str, weights: Weights, labels: Sequence[str] = ()) -> None:
+    """Store ``weights`` and the names of a model's outputs as the new JSON file ``path``."""
+    arrays = {name: {"shape": values.shape, "values": values.ravel().tolist()} for name, values in weights.items()}
+    Storage(spark, path).write_text(path, json.dumps({"labels": labels, "weights": arrays}))
+
+
+def load_weights(spark: SparkSession, path: str) -> tuple[list[str], Weights]:
+    """The labels and weights that were saved at ``path``."""
+    saved = json.loads(Storage(spark, path).first_line(path))
+    arrays = {name: np.float32(item["values"]).reshape(item["shape"]) for name, item in saved["weights"].items()}
+    return saved["labels"], arrays
 
 
 def random_weights(random: np.random.Generator, **shapes: tuple[int, ...]) -> Weights:

@@ -12,10 +12,18 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.learning import SampleBound, Weights, minimize, random_weights, training_sample
+from lakeload.llm.learning import (
+    SampleBound,
+    Weights,
+    load_weights,
+    minimize,
+    random_weights,
+    save_weights,
+    training_sample,
+)
 from lakeload.llm.text import map_texts
 
 PASSAGE_WORDS = 64
@@ -107,7 +115,7 @@ class QualityModel(NamedTuple):
         labels, so that a score is a probability. Without any example, every text scores 0.5.
         """
         labels = labels.select("doc_id", (F.col("quality") > 0).alias("label"))
-        texts, marks = training_sample(docs, labels, bound)
+        texts, marks, totals = training_sample(docs, labels, bound)
         random = np.random.default_rng(seed)
         attention = {"content": (width // 2, width), "gate": (width // 2, width), "relevance": (width // 2,)}
         weights = random_weights(random, encoder=(width, _FEATURES), **attention)
@@ -115,8 +123,7 @@ class QualityModel(NamedTuple):
         if not texts:
             return cls(weights)
         bags, targets = [passage_features(data) for data in texts], np.array(marks, np.float32)
-        labelled = dict(labels.dropna().groupBy("label").count().collect())
-        stands_for = {mark: labelled[mark] / marks.count(mark) for mark in set(marks)}
+        stands_for = {mark: totals[mark] / marks.count(mark) for mark in set(marks)}
         chances = np.array([stands_for[mark] for mark in marks])
 
         def gradients() -> Weights:
@@ -126,6 +133,15 @@ class QualityModel(NamedTuple):
         minimize(weights, gradients, steps, rate=0.02, decay=0.1)
         return cls(weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that was saved at ``path``."""
+        return cls(load_weights(spark, path)[1])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the new file ``path``."""
+        save_weights(spark, path, self.weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the probability that its whole ``text`` is good as ``score``.
 

@@ -21,9 +21,14 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", content.alias("content"))
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as the struct ``row``, where their names cannot clash with an operator's own."""
+    return F.struct(*map(column, docs.columns)).alias("row")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``key`` and the whole ``row`` as a struct, where its names cannot clash with an operator's own."""
-    return docs.select(row_key(docs).alias("key"), F.struct(*map(column, docs.columns)).alias("row"))
+    """The ``key`` and the whole ``row``."""
+    return docs.select(row_key(docs).alias("key"), whole_row(docs))
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:

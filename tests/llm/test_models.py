@@ -35,10 +35,11 @@ def test_the_sample_is_bounded_balanced_and_independent_of_the_order_of_rows(spa
     rows = [*((at, f"{at:>100}") for at in range(1000)), (None, "no id"), (1000, "x" * 5000), *[(3, "copy")] * 500]
     docs = corpus(spark, rows)
     labels = docs.select("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") > 990).alias("label"))
-    texts, marks = training_sample(docs, labels, SampleBound(50, 64_000))
+    texts, marks, totals = sample = training_sample(docs, labels, SampleBound(50, 64_000))
+    assert totals == {True: 10, False: 987}
     assert Counter(marks) == {True: 9, False: 40} and [int(text) > 990 for text in texts] == marks
-    assert training_sample(docs.repartition(3), labels.repartition(5), SampleBound(50, 64_000)) == (texts, marks)
-    assert training_sample(docs, labels, SampleBound(50, 2000)) == (texts[:20], marks[:20])
+    assert training_sample(docs.repartition(3), labels.repartition(5), SampleBound(50, 64_000)) == sample
+    assert training_sample(docs, labels, SampleBound(50, 2000)) == (texts[:20], marks[:20], totals)
     assert len(training_sample(docs, docs.selectExpr("3L AS doc_id", "1 AS label"), SampleBound(50))[0]) == 50
 
 
@@ -151,6 +152,16 @@ def test_a_probability_does_not_depend_on_the_other_texts_of_a_batch(anagram_mod
     np.testing.assert_allclose(pooled_probabilities(anagram_model.weights, texts), alone, atol=1e-5)
 
 
+def test_saved_models_give_the_same_results(spark, anagram_model, tmp_path):
+    docs = corpus(spark, [prose(0), "abc abd"])
+    quality = QualityModel.fit(docs, docs.selectExpr("doc_id", "doc_id AS quality"), steps=5)
+    quality.save(spark, f"{tmp_path}/quality.json")
+    anagram_model.save(spark, f"{tmp_path}/language.json")
+    assert bag(QualityModel.load(spark, f"{tmp_path}/quality.json").score(docs)) == bag(quality.score(docs))
+    loaded = LanguageModel.load(spark, f"{tmp_path}/language.json")
+    assert bag(loaded.identify(docs)) == bag(anagram_model.identify(docs))
+
+
 def test_languages_of_odd_rows(spark, anagram_model):
     docs = with_clashes(corpus(spark, [(None, text) for text in [*ODD_TEXTS, "中"] * 2]), "score", "lang_pred")
     found = anagram_model.identify(docs).collect()
