@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.rows import running_totals
-from lakeload.llm.text import word_count
+from lakeload.llm.text import word_count, words
+from lakeload.operators.keys import look_up
 from lakeload.session import checkpoint
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -52,15 +53,20 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(number, capacities[number], offset) for number, offset in places]
 
 
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("text_key")
+
+
 def _numbered_pieces(docs: DataFrame, size: Column, longest: int) -> DataFrame:
     """The pieces of the documents, numbered as ``slot`` in a shuffled order that does not depend on partitioning."""
     tokens = F.greatest(size.cast("bigint"), F.lit(0)).alias("doc_size")
-    items = checkpoint(docs.select("doc_id", tokens, F.monotonically_increasing_id().alias("serial")))
+    items = checkpoint(docs.select("doc_id", _text_key(), tokens, F.monotonically_increasing_id().alias("serial")))
     count = F.greatest(F.ceil(F.col("doc_size") / longest), F.lit(1))
-    ranked = running_totals(items, [F.xxhash64("doc_id", "doc_size"), "doc_id", "doc_size", "serial"], end=count)
+    ranked = running_totals(items, ["text_key", "doc_id", "doc_size", "serial"], end=count)
     item, start = F.col("end") - count, F.col("piece") * longest
     return ranked.withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1))).select(
         "doc_id",
+        "text_key",
         item.alias("item_id"),
         "doc_size",
         start.alias("doc_offset"),
@@ -79,8 +85,9 @@ def pack_sequences(
 
     A row says that ``n_tokens`` of the ``doc_size`` tokens of ``doc_id``, from ``doc_offset`` on, stand at
     ``sequence_offset`` in ``sequence_id``, whose length is ``capacity``. Repeated rows and null or repeated ids are
-    documents of their own, which ``item_id`` tells apart. A document without tokens, as with a null text, is one piece
-    that takes no room. Other columns do not matter, and equal rows give an equal result.
+    documents of their own, which ``item_id`` tells apart; ``text_key`` is a hash of id and text. A document without
+    tokens, as with a null text, is one piece that takes no room. Other columns do not matter, and equal rows give an
+    equal result.
     """
     costs = dict(training_costs(SEQUENCE_LENGTHS) if costs is None else costs)
     if min(costs, default=0) < 1:
@@ -99,3 +106,21 @@ def pack_sequences(
     schema = f"{result.toNullable().toDDL()}, sequence_id bigint, capacity bigint, sequence_offset bigint"
     shards = pieces.withColumn("first_slot", F.col("slot") - F.col("slot") % shard_pieces)
     return shards.groupBy("first_slot").applyInArrow(pack_shard, schema)
+
+
+def assemble_sequences(docs: DataFrame, pieces: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """The sequences that ``pack_sequences`` has planned for ``docs``: ``sequence_id``, ``capacity``, the ``tokens``
+    without padding, and the ``doc_ids`` and ``lengths`` of their pieces, by which attention can be masked.
+
+    ``tokens`` gives the array whose size was packed, by default the words.
+    """
+    which = F.struct("doc_id", "text_key").alias("which")
+    content = (words(F.col("text")) if tokens is None else tokens).alias("content")
+    distinct = docs.select("doc_id", _text_key(), content).select(which, "content").dropDuplicates(["which"])
+    cut = F.slice("content", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    piece = F.struct("sequence_offset", "n_tokens", "doc_id", F.coalesce(cut, F.array()).alias("tokens"))
+    filled = look_up(pieces.select("*", which), distinct, ["which"], "inner")
+    sequences = filled.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return sequences.withColumns(
+        {"tokens": F.flatten("pieces.tokens"), "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.n_tokens")}
+    ).drop("pieces")

@@ -1,15 +1,19 @@
-"""What the corpus operators call a word, and how they hand texts to Python."""
+"""What the corpus operators call a word or a token, and how they hand texts to Python."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from lakeload.sources.storage import escape_glob
+
 # A run of anything but ASCII white space. ``bytes.split()`` finds the same words in UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,6 +28,11 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
+def shingles(tokens: Sequence[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
+    """Every run of ``size`` consecutive ``tokens``, in order."""
+    return zip(*(islice(tokens, skipped, None) for skipped in range(size)))
+
+
 def map_texts(text: Column, function: Callable[[list[bytes]], Sequence], data_type: str) -> Column:
     """Apply ``function`` to batches of whole UTF-8 texts, of which it returns one value each. Null counts as empty."""
     spark_type = DataType.fromDDL(data_type)
@@ -34,3 +43,22 @@ def map_texts(text: Column, function: Callable[[list[bytes]], Sequence], data_ty
 
     # The mark keeps Spark from running the function once more for each filter on its result.
     return F.arrow_udf(on_texts, spark_type).asNondeterministic()(text.cast("binary"))
+
+
+def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """The ids of all tokens of ``text``, to mix and pack by tokens instead of words; none for null.
+
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` package, which the executors then need.
+    """
+    definition = spark.read.text(escape_glob(tokenizer_path), wholetext=True).first().value
+
+    def encode(texts: list[bytes]) -> list[np.ndarray]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encodings = (tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False) for data in texts)
+        return [np.array(encoding.ids, np.int32) for encoding in encodings]
+
+    return map_texts(text, encode, "array<int>")

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from lakeload.llm import queries
-from lakeload.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences
+from lakeload.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, best_fit, pack_sequences
+from lakeload.llm.text import token_ids
 from tests.llm.support import ODD_TEXTS, corpus, table_rows, with_clashes, words_of
 from tests.support import bag
 
@@ -78,3 +80,27 @@ def test_sizes_may_be_given_and_there_may_be_nothing_to_pack(spark):
     assert pack_sequences(docs.limit(0)).collect() == []
     with pytest.raises(ValueError, match="positive"):
         pack_sequences(docs, {})
+
+
+def pieces_of(sequences):
+    for row in sequences.collect():
+        assert sum(row.lengths) == len(row.tokens) <= row.capacity
+        for doc_id, start, length in zip(row.doc_ids, accumulate(row.lengths, initial=0), row.lengths):
+            yield doc_id, *row.tokens[start : start + length]
+
+
+def test_assembled_sequences_hold_every_word_in_order(spark):
+    rows = [*enumerate(ODD_TEXTS), (5, "a b c"), (5, "a b c"), (None, "d e"), (20, " ".join(map(str, range(70))))]
+    docs = with_clashes(corpus(spark, rows), "content", "which", "text_key")
+    split = [(doc_id, words_of(text)) for doc_id, text in rows]
+    expected = [(doc_id, *words[at : at + 32]) for doc_id, words in split for at in range(0, len(words) or 1, 32)]
+    assert bag(pieces_of(assemble_sequences(docs, pack_sequences(docs, COSTS)))) == bag(expected)
+
+
+def test_documents_can_be_packed_by_the_tokens_of_a_tokenizer(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.enable_truncation(2)
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    docs, ids = corpus(spark, ["abba" * 11, None]), token_ids(spark, F.col("text"), f"{tmp_path}/tokenizer.json")
+    sequences = assemble_sequences(docs, pack_sequences(docs, COSTS, F.size(ids)), ids)
+    assert bag(pieces_of(sequences)) == bag([(0, *[2, 1, 0] * 10, 2, 1), (0, 0), (1,)])
