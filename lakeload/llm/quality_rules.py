@@ -2,23 +2,27 @@
 
 Prose compresses to a share of its size that depends mostly on its length. Far below that share a text repeats
 itself, and far above it is noise such as encoded data. Fixed chunks show either where the whole text hides it.
+The limits for each length start from those of ordinary prose, and can be calibrated on the corpus itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from dataclasses import dataclass
-from itertools import islice, pairwise
+import operator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.rows import keyed_rows
-from lakeload.llm.text import map_texts
+from lakeload.llm.rows import whole_row
+from lakeload.llm.text import map_texts, shingles
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -28,11 +32,21 @@ _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 5
 _ZSTD_LEVEL = 3
 
+# Calibration counts ratios in thousandths, in classes of lengths that lie this factor apart.
+_LENGTH_STEP = 2**0.5
+_RATIO_STEPS = 1000
+
+# In a calibrated limit, the one before counts as much as this many documents.
+_PRIOR_DOCUMENTS = 20
+
+# However alike the documents of one length are, their band reaches at least from and to these shares of the median.
+_LEAST_BAND = (0.9, 1.35)
+
 
 class Band(NamedTuple):
     """Prose of ``n_bytes`` compresses to a share of its size from ``lowest`` to ``highest``."""
 
-    n_bytes: int
+    n_bytes: float
     lowest: float
     highest: float
 
@@ -50,7 +64,7 @@ PROSE_BANDS = (
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, skipped, None) for skipped in range(_REPEAT_WINDOW))))
+    windows = list(shingles(words, _REPEAT_WINDOW))
     times = Counter(windows)
     if len(times) == len(windows):
         return 0
@@ -66,12 +80,35 @@ def _counts(data: bytes) -> tuple[int, ...]:
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words)
 
 
+def _ratio_meter() -> Callable[[bytes], float | None]:
+    compressor = zstandard.ZstdCompressor(_ZSTD_LEVEL, write_content_size=False)
+    return lambda data: len(compressor.compress(data)) / len(data) if data else None
+
+
+def _ratios_and_families(texts: list[bytes]) -> list[tuple]:
+    """Exact copies, and most near ones, are of one family: they share their shingle of least hash."""
+    ratio = _ratio_meter()
+
+    def family(data: bytes) -> bytes | None:
+        return min(map(xxhash.xxh3_64_digest, map(b" ".join, shingles(data.split(), _REPEAT_WINDOW))), default=None)
+
+    return [(ratio(data), family(data)) for data in texts]
+
+
+def _fitted(prior: Band, histogram: Mapping[float, int]) -> Band:
+    """Tukey's outer fences around the ratios in ``histogram``, drawn towards the ``prior`` where these are few."""
+    if not histogram:
+        return prior
+    counts = list(histogram.values())
+    low, median, high = np.quantile(list(histogram), [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+    reach, least = 3 * (high - low), median * np.array(_LEAST_BAND)
+    fences = min(low - reach, least[0]), max(high + reach, least[1])
+    return Band(prior.n_bytes, *np.average([prior[1:], fences], 0, [_PRIOR_DOCUMENTS, sum(counts)]).tolist())
+
+
 def _measures(text: Column, chunk_bytes: int) -> Column:
     def measure(texts: list[bytes]) -> list[tuple]:
-        compressor = zstandard.ZstdCompressor(_ZSTD_LEVEL, write_content_size=False)
-
-        def ratio(data: bytes) -> float | None:
-            return len(compressor.compress(data)) / len(data) if data else None
+        ratio = _ratio_meter()
 
         def chunk_ratios(data: bytes) -> list[float]:
             last = len(data) - chunk_bytes
@@ -89,16 +126,38 @@ class QualityRules:
     them in five-word windows that it holds twice.
 
     It also fails if its Zstandard ratio is outside the ``bands``, which are interpolated for its length, or if more
-    than ``max_odd_chunk_share`` of its chunks of ``chunk_bytes`` are on one side of theirs. The last chunk ends with
-    the text and overlaps the one before. Scripts that compress differently, such as Chinese, need their own bands.
+    than ``max_odd_chunk_share`` of its chunks are on one side of the ``chunk_band``, which also gives their size. The
+    last chunk ends with the text and overlaps the one before. Documents in scripts that compress differently, such as
+    Cyrillic or Chinese, need rules of their own.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: tuple[Band, ...] = PROSE_BANDS
-    chunk_bytes: int = 1024
+    chunk_band: Band = Band(1024, 0.28, 0.73)
     max_odd_chunk_share: float = 0.25
 
+    def calibrated(self, docs: DataFrame) -> QualityRules:
+        """These rules with ``bands`` that are fitted to the ratios of all ``docs``, length by length.
+
+        Copies count once, so that no text sets the standard by being repeated. Texts of fewer than five words, and
+        those that are too repetitive already, do not count. Only a histogram of the ratios is fetched.
+        """
+        measured = map_texts(F.col("text"), _ratios_and_families, "struct<ratio: double, family: binary>")
+        texts = docs.select(F.octet_length("text").alias("n_bytes"), measured.alias("of")).select("n_bytes", "of.*")
+        usable = texts.where(F.col("family").isNotNull() & (F.col("ratio") >= self._limit(F.col("n_bytes"), "lowest")))
+        families = usable.groupBy(F.round(F.log(_LENGTH_STEP, "n_bytes")).cast("int").alias("length_class"), "family")
+        ratios = families.agg((F.round(F.min("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio"))
+        histograms: dict[int, dict[float, int]] = defaultdict(dict)
+        for length_class, ratio, count in ratios.groupBy("length_class", "ratio").count().collect():
+            histograms[length_class][ratio] = count
+
+        lengths, *sides = zip(*self.bands)
+        places = np.log(lengths) / math.log(_LENGTH_STEP)
+        classes = range(math.floor(places[0]), max([math.ceil(places[-1]), *histograms]) + 2)
+        priors = {at: Band(_LENGTH_STEP**at, *(float(np.interp(at, places, side)) for side in sides)) for at in classes}
+        return replace(self, bands=tuple(_fitted(prior, histograms[at]) for at, prior in priors.items()))
+
     def assess(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the figures of its whole ``text`` and the verdict.
 
@@ -116,7 +175,8 @@ class QualityRules:
         return self._measured(docs).where(self._verdict(F.col("measures"))["kept"]).select("row.*")
 
     def _measured(self, docs: DataFrame) -> DataFrame:
-        return keyed_rows(docs).select("row", _measures(F.col("row.text"), self.chunk_bytes).alias("measures"))
+        measures = _measures(F.col("row.text"), int(self.chunk_band.n_bytes))
+        return docs.select(whole_row(docs)).withColumn("measures", measures)
 
     def _limit(self, n_bytes: Column, side: str) -> Column:
         """One side of the bands, linear in the logarithm of the length between them and level beyond them."""
@@ -127,12 +187,10 @@ class QualityRules:
         return limit.otherwise(getattr(self.bands[-1], side))
 
     def _beyond(self, measures: Column, side: str) -> Column:
-        def is_odd(ratio: Column, n_bytes: Column) -> Column:
-            return ratio < self._limit(n_bytes, side) if side == "lowest" else ratio > self._limit(n_bytes, side)
-
-        odd_chunks = F.filter(measures["chunks"], lambda ratio: is_odd(ratio, F.lit(self.chunk_bytes)))
+        is_beyond = operator.lt if side == "lowest" else operator.gt
+        odd_chunks = F.filter(measures["chunks"], lambda ratio: is_beyond(ratio, getattr(self.chunk_band, side)))
         too_many = F.size(odd_chunks) > self.max_odd_chunk_share * F.size(measures["chunks"])
-        return is_odd(measures["ratio"], measures["n_bytes"]) | too_many
+        return is_beyond(measures["ratio"], self._limit(measures["n_bytes"], side)) | too_many
 
     def _verdict(self, measures: Column) -> dict[str, Column]:
         too_short = measures["n_words"] < self.min_words

@@ -135,5 +135,6 @@ FROM documents LEFT JOIN cleaned USING (doc_id)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its word and repetition counts, and whether the quality rules keep it."""
-    return QualityRules().assess(documents(spark, folder).select("doc_id", "text")).drop("text")
+    """Per document, its word and repetition counts, and whether rules calibrated on the corpus keep it."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return QualityRules().calibrated(docs).assess(docs).drop("text")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import xxhash
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.llm.hamming import hamming_groups
 from lakeload.llm.pigeonhole import bit_matrix
 from lakeload.llm.rows import keyed_rows, row_key
-from lakeload.llm.text import map_texts
+from lakeload.llm.text import map_texts, shingles
 from lakeload.operators.keys import look_up
 from lakeload.session import checkpoint
 
@@ -25,8 +25,8 @@ _VOTES_PER_STEP = np.iinfo(np.uint16).max
 
 def _simhash(data: bytes, shingle_words: int) -> int:
     words = data.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    joined = map(b" ".join, shingles(words, min(shingle_words, len(words))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _VOTES_PER_STEP):
         votes += bit_matrix(hashes[start : start + _VOTES_PER_STEP]).sum(axis=0, dtype=np.uint16)

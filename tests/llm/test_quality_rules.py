@@ -44,6 +44,7 @@ def test_the_sample_is_counted_like_by_hand_and_no_good_text_is_out_of_band(spar
     found = queries.quality_verdicts(spark, sample).collect()
     assert {row.doc_id: row[1:7] for row in found} == {doc_id: counts_by_hand(text) for doc_id, text in texts.items()}
     assert not any(row.kept for row in found if row.base_failed)
+    assert any(row.reason == "repetitive" for row in found)
     assert all(row.kept for row in found if row.doc_id in good and not row.base_failed)
 
 
@@ -81,6 +82,22 @@ def test_limits_are_interpolated_by_length(spark):
         assert reasons(spark, [prose(0)], QualityRules(bands=bands, max_odd_chunk_share=1.0)) == [reason]
 
 
+def test_calibration_narrows_the_bands_to_the_corpus_and_is_not_swayed_by_copies(spark):
+    ordinary = [prose(seed, 900 + seed) for seed in range(200)]
+    padded = prose(-1, 600).replace(" ", "$$$$ ")
+    near_copies = [f"{noise(4000)} {at}" for at in range(1000)]
+    assert reasons(spark, [padded]) == [None]
+    for texts in (ordinary, [*ordinary, *near_copies, *ODD_TEXTS]):
+        rules = QualityRules().calibrated(with_clashes(corpus(spark, texts), "of", "ratio", "n_bytes"))
+        assert reasons(spark, [padded, near_copies[0]], rules) == ["repetitive", "incompressible"]
+        assert set(reasons(spark, [*ordinary, prose(0, 30), prose(0, 50_000)], rules)) == {None}
+
+
+def test_an_empty_corpus_leaves_the_limits_as_they_are(spark):
+    bands = {round(band.n_bytes): band[1:] for band in QualityRules().calibrated(corpus(spark, [])).bands}
+    assert all(bands[band.n_bytes] == pytest.approx(band[1:]) for band in QualityRules().bands)
+
+
 def test_rows_and_other_columns_pass_through_in_one_pass(spark):
     docs = with_clashes(corpus(spark, [(None, prose(0)), (None, prose(0)), (1, None)]), "kept", "n_words")
     assessed, kept = QualityRules().assess(docs).collect(), QualityRules().keep(docs)
