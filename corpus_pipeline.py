@@ -2,11 +2,13 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of the data sets. All but the last
 return the columns of ``documents``. Every result is written as Parquet to the shared folder and read again, so losing
-an executor never repeats a finished stage.
+an executor never repeats a finished stage. Further columns pass through, and no documents give no sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from lakeload.llm.packing import pack_sequences
 from lakeload.llm.quality_rules import QualityRules
 from lakeload.llm.queries import SOURCE_WEIGHTS, documents
 from lakeload.llm.simhash import drop_near_duplicates
-from lakeload.session import stored
+from lakeload.session import build_session, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or incompressible. Repeated rows share their verdict."""
-    return QualityRules().keep(docs)
+    """Drop texts that are null or too short, or that compress unlike the others of their length. Repeated rows share
+    their verdict."""
+    return QualityRules().calibrated(docs).keep(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
