@@ -19,6 +19,8 @@ from lakeload.llm.text import word_count
 from lakeload.operators.keys import look_up
 from lakeload.session import checkpoint, stored
 
+MAX_PICKS_IN_ONE_TASK = 100
+
 
 def _queue() -> Column:
     """The source as a join key under which null is a source like any other."""
@@ -107,7 +109,13 @@ class Mix:
 
     def documents(self, position: str | None = None) -> DataFrame:
         """The whole rows, each as often as it is taken. If ``position`` is given, a column of that name, which
-        replaces any other, numbers them from 1 in the order of the stream."""
-        taken = look_up(self.picks, keyed_rows(self.docs).dropDuplicates(["key"]), ["key"], "inner")
+        replaces any other, numbers them from 1 in the order of the stream.
+
+        The texts are shuffled once. Only a row that is picked too often for one task moves again, to be spread out.
+        """
+        picks, distinct = checkpoint(self.picks), keyed_rows(self.docs).dropDuplicates(["key"])
+        hot = stored(picks.groupBy("key").count().where(F.col("count") > MAX_PICKS_IN_ONE_TASK), "hot-rows")
+        usual = picks.join(hot, "key", "left_anti").join(distinct, "key")
+        taken = usual.union(look_up(picks, distinct.join(hot, "key", "left_semi"), ["key"], "inner"))
         row = F.col("row") if position is None else F.col("row").withField(position, F.col("position"))
         return taken.select(row.alias("row")).select("row.*")
