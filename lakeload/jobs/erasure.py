@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from lakeload.functions.names import column
 from lakeload.jobs.serving_export import serving_table
 from lakeload.jobs.wide_load import stored_attributes, wide_table
-from lakeload.lake import MEMBER, RESPONSES, SCORES_BY_PATH, TRADE_DATE, Lake
+from lakeload.lake import MEMBER, RESPONSES, SCORES_BY_NAME, SCORES_BY_PATH, TRADE_DATE, Lake
 from lakeload.operators.responses import ENTITY
 from lakeload.session import concurrently, small_frame, stored
 from lakeload.sources.connections import Database
 from lakeload.sources.manifest import refresh_manifest
 from lakeload.sources.partitioned import staging_leftovers
+from lakeload.sources.storage import Storage, escape_glob
 from lakeload.sources.table import LakeTable
 
 log = logging.getLogger(__name__)
@@ -34,15 +36,25 @@ _STORE_NAMES = {SCORES_BY_PATH: "scores", RESPONSES: "responses"}
 Counts = list[tuple[date | None, int]]
 
 
+def _usual_tables(lake: Lake) -> list[LakeTable]:
+    """The tables that the jobs keep, found by their folders in case they were named in another database."""
+    months = f"{escape_glob(lake.path(SCORES_BY_NAME))}/{TRADE_DATE}_month=*"
+    tables = [
+        lake.scores_by_path(),
+        lake.load_history(),
+        lake.score_origins(),
+        lake.scores_by_path(SCORES_BY_NAME, monthly=Storage(lake.spark, lake.root).count_matches(months) > 0),
+        replace(lake.responses(), name=None),
+    ]
+    found = [table.with_stored_columns() for table in tables if table.exists()]
+    return [*found, wide_table(lake, stored_attributes(lake))] if wide_table(lake, []).exists() else found
+
+
 def member_tables(lake: Lake) -> Iterator[tuple[str, LakeTable, str]]:
     """Each table in the lake that holds members: its name as a store, the table, and its member column."""
-    by_path = [lake.scores_by_path(), lake.load_history(), lake.score_origins()]
-    if wide_table(lake, []).exists():
-        by_path.append(wide_table(lake, stored_attributes(lake)))
-    tables = {table.path: table.with_stored_columns() for table in by_path if table.exists()}
-    for path, table in (tables | {table.path: table for table in lake.named_tables()}).items():
+    for path, table in {table.path: table for table in [*_usual_tables(lake), *lake.named_tables()]}.items():
         folder = path.removeprefix(f"{lake.path()}/")
-        for member in {MEMBER, ENTITY} & set(table.schema.names):
+        if member := next((name for name in (MEMBER, ENTITY) if name in table.schema.names), None):
             yield _STORE_NAMES.get(folder, folder), table, member
 
 

@@ -80,7 +80,8 @@ class LakeTable:
     def from_definition(cls, spark: SparkSession, root: str, name: str) -> LakeTable:
         """The table below ``root`` that was created under ``name``, whether or not the session's catalog knows it."""
         noted = json.loads(Storage(spark, root).first_line(f"{root}/{DEFINITIONS}/{name}"))
-        path, schema = f"{root}/{noted['folder']}", StructType.fromJson(noted["schema"])
+        path = f"{root}/{noted['folder']}"
+        schema = StructType([StructField.fromJson(item) for item in noted["columns"].values()])
         return cls(spark, path, schema, noted["date_column"], tuple(noted["keys"]), noted["monthly"], name)
 
     @property
@@ -302,11 +303,16 @@ class LakeTable:
         """A definition outlives any catalog, so it is also what keeps a later run from redefining the name."""
         root, _, folder = self.path.rpartition("/")
         storage, target = Storage(self.spark, root), f"{root}/{DEFINITIONS}/{self.name}"
-        layout = {"folder": folder, "date_column": self.date_column, "keys": self.keys, "monthly": self.monthly}
-        definition = json.dumps({**layout, "schema": self.schema.toNullable().jsonValue()})
+        definition = {
+            "folder": folder,
+            "columns": {item.name: item.jsonValue() for item in self.schema.toNullable()},
+            "date_column": self.date_column,
+            "keys": list(self.keys),
+            "monthly": self.monthly,
+        }
         if not storage.exists(target):
             with storage.staging_folder(f"{root}/{DEFINITIONS}") as staging:
-                storage.write_text(f"{staging}/definition", definition)
+                storage.write_text(f"{staging}/definition", json.dumps(definition))
                 storage.move(f"{staging}/definition", target)
-        elif storage.first_line(target) != definition:
+        elif json.loads(storage.first_line(target)) != definition:
             raise TableMismatch(f"{self.name} is defined differently in {target}")

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 
 from lakeload.jobs.erasure import erase_members
@@ -51,3 +53,10 @@ def test_no_table_keeps_an_erased_member_and_no_rollback_brings_one_back(spark,
     assert lake.responses().read().isEmpty()
     roll_back(lake, delivery)
     assert lake.scores_by_path().read().isEmpty()
+
+
+def test_tables_that_were_named_in_another_database_are_not_missed(spark, lake, database):
+    lake.scores_by_name(monthly=True).append(scores(spark, ("a", 1, OCT_12)))
+    lake.responses().append(flatten(well_formed(parse_lines(text_lines(spark, response(entity="a"))))))
+    erased = erase_members(replace(lake, database=f"{lake.database}_other"), members(spark, "a"), database)
+    assert bag(erased) == bag([("credit_score_iceberg", OCT_12, 1), ("responses", OCT_12, 1)])
