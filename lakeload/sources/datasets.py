@@ -16,6 +16,15 @@ _SCORES = "member_uuid string, vantage_v3_score int, trade_date date"
 UPDATES_SCHEMA = f"update_id bigint, batch_date date, {_SCORES}, score_segment string"
 
 
+def for_all_cores(scan: DataFrame, folder: str, key: str) -> DataFrame:
+    """A Parquet ``scan`` in ``folder`` of rows that cost far more to process than to move. They are dealt out by
+    ``key`` if there are too few row groups to keep all cores busy."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores, row_groups = spark.sparkContext.defaultParallelism, map(Storage(spark, folder).row_groups, files)
+    enough = len(files) >= cores or any(total >= cores for total in accumulate(row_groups))
+    return scan if enough else scan.repartition(cores, key)
+
+
 @dataclass(frozen=True)
 class Datasets:
     """Readers for the data sets in ``folder``."""
@@ -56,9 +65,4 @@ class Datasets:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _read_lines(self, name: str, schema: str) -> DataFrame:
-        """Parsing a line costs far more than moving it, so lines are dealt out if there are too few row groups to
-        keep all cores busy."""
-        lines, storage = self._read(name, schema), Storage(self.spark, self.folder)
-        cores, files = self.spark.sparkContext.defaultParallelism, lines.inputFiles()
-        enough = len(files) >= cores or any(total >= cores for total in accumulate(map(storage.row_groups, files)))
-        return lines if enough else lines.repartition(cores, "line_id")
+        return for_all_cores(self._read(name, schema), self.folder, "line_id")
