@@ -21,6 +21,7 @@ from lakeload.llm.secret_scan import RULES, scan_secrets
 from lakeload.llm.simhash import near_duplicate_groups
 from lakeload.llm.warc import read_archives, write_archives
 from lakeload.session import checkpoint, scratch_folder
+from lakeload.sources.datasets import for_all_cores
 
 SOURCE_WEIGHTS = (1, 2, 3)
 GOOD_FROM_SCORE = 0.7
@@ -28,7 +29,7 @@ GOOD_FROM_SCORE = 0.7
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return for_all_cores(spark.read.parquet(f"{folder}/documents.parquet"), folder, "doc_id")
 
 
 def _span_list(secrets: Column) -> Column:
