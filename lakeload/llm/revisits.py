@@ -42,28 +42,26 @@ def page_captures(pages: DataFrame, fetched_at: datetime) -> DataFrame:
     )
 
 
-def deduplicate(captures: DataFrame, min_payload_bytes: int = MIN_PAYLOAD_BYTES) -> DataFrame:
-    """One record per capture for ``write_archives``, each with a fresh id and payload digest.
-
-    Of captures with equal payloads of at least ``min_payload_bytes``, that with the smallest ``page_id`` is the
-    response and the others revisit it. Null ids come last, then date and address decide, and of repeated rows just one
-    is the response. Smaller payloads are all responses, and a null one is empty. Other columns do not matter.
-    """
+def _measured(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
+    """``captures`` with a fresh ``digest``, and with their payload as ``small_payload`` if it is never revisited."""
     payload = F.coalesce("payload", F.lit(b""))
-    is_small, digest = F.length(payload) < min_payload_bytes, labelled_digest(payload).alias("payload_digest")
-    headers = checkpoint(
-        captures.select(
-            *("page_id", "url", "date", "http_head", digest),
-            F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id"),
-            F.when(is_small, payload).alias("payload"),
-        )
-    )
+    small_payload = F.when(F.length(payload) < min_payload_bytes, payload)
+    return captures.withColumns({"digest": labelled_digest(payload), "small_payload": small_payload})
+
+
+def _fresh_records(headers: DataFrame, measured: DataFrame) -> DataFrame:
+    """A record for each of ``headers``, which are measured captures that need not have their payload any more.
+    Large payloads are taken from ``measured``."""
+    record_id = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id")
+    digest, small_payload = F.col("digest").alias("payload_digest"), F.col("small_payload").alias("payload")
+    headers = checkpoint(headers.select("page_id", "url", "date", "http_head", digest, record_id, small_payload))
     small, large = headers.where(F.col("payload").isNotNull()), headers.where(F.col("payload").isNull()).drop("payload")
     rank = F.struct(_lacks_id(), "page_id", "date", "url", "record_id", "http_head")
     originals = checkpoint(large.groupBy("payload_digest").agg(F.min(rank).alias("original")))
 
-    payloads = captures.where(~is_small).select(digest, "payload").dropDuplicates(["payload_digest"])
-    firsts = originals.select("payload_digest", "original.*").drop("lacks_id").join(payloads, "payload_digest")
+    payloads = measured.where(F.col("small_payload").isNull()).select(digest, "payload")
+    firsts = originals.join(payloads.dropDuplicates(["payload_digest"]), "payload_digest")
+    firsts = firsts.select("payload_digest", "payload", "original.*").drop("lacks_id")
     responses = firsts.unionByName(small).withColumn("record_type", F.lit("response"))
     later = look_up(large, originals, ["payload_digest"], "inner").where("record_id != original.record_id")
     revisits = later.withColumns(
@@ -79,6 +77,17 @@ def deduplicate(captures: DataFrame, min_payload_bytes: int = MIN_PAYLOAD_BYTES)
     return records.withColumn("content_type", F.lit("application/http; msgtype=response"))
 
 
+def deduplicate(captures: DataFrame, min_payload_bytes: int = MIN_PAYLOAD_BYTES) -> DataFrame:
+    """One record per capture for ``write_archives``, each with a fresh id and payload digest.
+
+    Of captures with equal payloads of at least ``min_payload_bytes``, that with the smallest ``page_id`` is the
+    response and the others revisit it. Null ids come last, then date and address decide, and of repeated rows just one
+    is the response. Smaller payloads are all responses, and a null one is empty. Other columns do not matter.
+    """
+    measured = _measured(captures, min_payload_bytes)
+    return _fresh_records(measured, measured)
+
+
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """``records`` in which each revisit has the ``inherited`` columns of the response with its payload digest, and
     that response's ``page_id`` and ``record_id`` in the struct ``original``, which replaces a column of that name.
@@ -95,14 +104,17 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str) -> None:
-    """Write the HTTP captures of the archives in ``source`` to the new folder ``target`` with each payload once.
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_payload_bytes: int = MIN_PAYLOAD_BYTES
+) -> None:
+    """``deduplicate`` the HTTP captures of the archives in ``source`` into the new folder ``target``.
 
-    Revisits whose response is not in ``source`` are copied as they are. Requests and metadata are not copied.
+    Their revisits are resolved on headers alone, and those whose response is not in ``source`` are copied as they are.
+    Requests and metadata are not copied.
     """
-    records = read_archives(spark, source).drop("archive")
+    records = _measured(read_archives(spark, source), min_payload_bytes)
     is_response = (F.col("record_type") == "response") & F.col("content_type").ilike("application/http%")
-    resolved = checkpoint(resolve_revisits(records.where(is_response | (F.col("record_type") == "revisit"))))
-    has_payload = F.col("payload").isNotNull()
-    dangling = resolved.where(~has_payload).drop("original")
-    write_archives(deduplicate(resolved.where(has_payload)).unionByName(dangling), target)
+    headers = checkpoint(records.where(is_response | (F.col("record_type") == "revisit")).drop("archive", "payload"))
+    resolved, is_known = resolve_revisits(headers, ["digest", "small_payload"]), F.col("digest").isNotNull()
+    fresh = _fresh_records(resolved.where(is_known), records.where(is_response))
+    write_archives(fresh.unionByName(resolved.where(~is_known), allowMissingColumns=True), target)

@@ -103,9 +103,12 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _take_records(archive: str, buffer: bytearray) -> Iterator[dict]:
-    """Remove the complete records from the start of ``buffer``."""
+    """Remove the complete records from the start of ``buffer``, and any surplus blank lines between them."""
     while (header_end := buffer.find(_BLANK_LINE)) >= 0:
         header, start = bytes(buffer[:header_end]).lstrip(), header_end + len(_BLANK_LINE)
+        if not header:
+            del buffer[:start]
+            continue
         length = _CONTENT_LENGTH.search(header)
         if not header.startswith(b"WARC/") or not length:
             raise ValueError(f"{archive} holds something that is no WARC record")

@@ -96,7 +96,7 @@ def test_foreign_archives_are_resolved_and_deduplicated_across_files(spark, tmp_
     first = [foreign_record("request", 0, "-"), foreign_record("response", 2, "A", image)]
     second = [foreign_record("revisit", 1, "A"), foreign_record("response", 3, "A", image)]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.warc.gz").write_bytes(gzip.compress(b"".join(first)))
+    (tmp_path / "in/a.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n\r\n".join(first)))
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, [*second, foreign_record("revisit", 4, "B")])))
     deduplicate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     found = resolve_revisits(read_archives(spark, f"{tmp_path}/out")).collect()
