@@ -31,7 +31,10 @@ PASSAGE_WORDS = 64
 _WORD_BUCKETS = 256
 _SHAPE_FEATURES = 6
 _FEATURES = 256 + _WORD_BUCKETS + _SHAPE_FEATURES
+
+# A training step takes this many whole documents, or stops at the one that brings it to this many passages.
 _BAGS_PER_STEP = 64
+_PASSAGES_PER_STEP = 2048
 
 
 def passage_features(data: bytes) -> np.ndarray:
@@ -124,10 +127,11 @@ class QualityModel(NamedTuple):
             return cls(weights)
         bags, targets = [passage_features(data) for data in texts], np.array(marks, np.float32)
         stands_for = {mark: totals[mark] / marks.count(mark) for mark in set(marks)}
-        chances = np.array([stands_for[mark] for mark in marks])
+        chances, sizes = np.array([stands_for[mark] for mark in marks]), np.array([len(bag) for bag in bags])
 
         def gradients() -> Weights:
             drawn = random.choice(len(bags), _BAGS_PER_STEP, p=chances / chances.sum())
+            drawn = drawn[: 1 + sizes[drawn].cumsum().searchsorted(_PASSAGES_PER_STEP)]
             return AttentionPass(weights, [bags[at] for at in drawn]).gradients(targets[drawn])
 
         minimize(weights, gradients, steps, rate=0.02, decay=0.1)

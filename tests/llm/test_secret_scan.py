@@ -82,7 +82,8 @@ def test_a_secret_is_found_below_any_three_layers_and_located_in_the_original(sp
 
 
 def test_spans_are_exact_where_only_a_part_is_escaped(spark):
-    texts = ["%C3%A9 password%253Dmade\\u002dup-value&x", "token: made\u200b-up-value", '{\\"token\\": \\"made-up-1\\"}']
+    texts = ["%C3%A9 password%253Dmade\\u002dup-value&x", "token: made\u200b-up-value"]
+    texts += ['{\\"token\\": \\"made-up-1\\"}']
     found = [(text[item.start : item.end], item.encodings) for text, [item] in zip(texts, secrets_in(spark, texts))]
     assert found == [
         ("made\\u002dup-value", ["url", "url", "unicode"]),
