@@ -19,7 +19,7 @@ from lakeload.llm.text import word_count
 from lakeload.operators.keys import look_up
 from lakeload.session import checkpoint, stored
 
-MAX_PICKS_IN_ONE_TASK = 100
+MAX_REPEATS_IN_ONE_TASK = 100
 
 
 def _queue() -> Column:
@@ -29,8 +29,7 @@ def _queue() -> Column:
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point order with null last."""
-    sources = checkpoint(docs.select("source").distinct())
-    ranked = running_totals(sources, [F.col("source").asc_nulls_last()], rank=F.lit(1))
+    ranked = running_totals(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], rank=F.lit(1))
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
@@ -111,11 +110,11 @@ class Mix:
         """The whole rows, each as often as it is taken. If ``position`` is given, a column of that name, which
         replaces any other, numbers them from 1 in the order of the stream.
 
-        The texts are shuffled once. Only a row that is picked too often for one task moves again, to be spread out.
+        The texts are shuffled once. Only a row that is repeated too often for one task moves again, to be spread out.
         """
-        picks, distinct = checkpoint(self.picks), keyed_rows(self.docs).dropDuplicates(["key"])
-        hot = stored(picks.groupBy("key").count().where(F.col("count") > MAX_PICKS_IN_ONE_TASK), "hot-rows")
-        usual = picks.join(hot, "key", "left_anti").join(distinct, "key")
-        taken = usual.union(look_up(picks, distinct.join(hot, "key", "left_semi"), ["key"], "inner"))
+        distinct = keyed_rows(self.docs).dropDuplicates(["key"])
+        hot = stored(self.queued.groupBy("key").count().where(F.col("count") > MAX_REPEATS_IN_ONE_TASK), "hot-rows")
+        usual = self.picks.join(hot, "key", "left_anti").join(distinct, "key")
+        taken = usual.union(look_up(self.picks, distinct.join(hot, "key", "left_semi"), ["key"], "inner"))
         row = F.col("row") if position is None else F.col("row").withField(position, F.col("position"))
         return taken.select(row.alias("row")).select("row.*")
