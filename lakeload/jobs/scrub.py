@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from lakeload.operators.privacy import PERSONAL, DenyList, scrub_lines
 from lakeload.session import MAX_CONCURRENT_JOBS, concurrently
 from lakeload.sources.deliveries import (
     Delivery,
+    Receipt,
     complete_folder,
     find_deliveries,
     line_writer,
     read_deliveries,
     read_receipt,
+    version_of,
 )
 from lakeload.sources.header import Header
 from lakeload.sources.storage import Storage
@@ -65,6 +68,13 @@ class ScrubReport:
         return self.finished + [item.output for item in self.written]
 
 
+class _Copy(NamedTuple):
+    """Where a delivery's copy goes, and the receipt that it has if it is up to date."""
+
+    output: str
+    receipt: Receipt
+
+
 def output_path(path: str) -> str:
     """The folder for the scrubbed copy of ``path``."""
     return path.removesuffix(".csv") + OUTPUT_SUFFIX
@@ -90,10 +100,10 @@ def scrub(
     """Scrub every delivery at or below ``source``, beside itself or at the same relative path below ``output_root``.
 
     An existing output raises ``OutputExists`` before anything is written, unless ``resume`` is set: finished outputs
-    are then left untouched if their source still has the same length and modification time, and all others are
-    renamed to hidden folders and written anew. A ``strict`` scrub writes nothing for a file whose header lacks a denied
-    name, since the column may be there in another spelling. A header with broken quoting is always held to that rule.
-    Each Spark job moves up to ``parallel_moves`` of its outputs into place at a time.
+    are then left untouched unless their source was written again since, and all others are renamed to hidden folders
+    and written anew. A ``strict`` scrub writes nothing for a file whose header lacks a denied name, since the column
+    may be there in another spelling. A header with broken quoting is always held to that rule. Each Spark job moves up
+    to ``parallel_moves`` of its outputs into place at a time.
     """
     storage = Storage(spark, output_root or source)
     outputs = _plan_outputs(spark, source, output_root)
@@ -106,15 +116,18 @@ def scrub(
     existing = {item: output for item, output in outputs.items() if storage.exists(output)}
     if existing and not resume:
         raise OutputExists(f"{next(iter(existing.values()))} exists already")
+    version = partial(version_of, Storage(spark, source))
+    versions = concurrently(spark, (partial(version, item) for item in outputs))
+    copies = {item: _Copy(outputs[item], Receipt(item.arrival, found)) for item, found in zip(outputs, versions)}
     finished = set()
     for item, output in existing.items():
-        if flaw := _flaw(storage, item, output):
+        if flaw := _flaw(storage, item, copies[item]):
             _withdraw(storage, output, flaw)
         else:
             finished.add(output)
 
     groups = _groups_by_kept_header([item for item, output in outputs.items() if output not in finished], deny)
-    run = partial(_scrub_group, spark, storage, outputs, deny, on_finished, parallel_moves)
+    run = partial(_scrub_group, spark, storage, copies, deny, on_finished, parallel_moves)
     written = concurrently(spark, (partial(run, group) for group in groups))
     return ScrubReport([item for done in written for item in done], sorted(finished), refused)
 
@@ -134,12 +147,11 @@ def _plan_outputs(spark: SparkSession, source: str, output_root: str | None) ->
     return outputs
 
 
-def _flaw(storage: Storage, source: Delivery, output: str) -> str | None:
+def _flaw(storage: Storage, source: Delivery, wanted: _Copy) -> str | None:
     """Why an existing output cannot stand for its source, if there is a reason."""
-    if not storage.exists(f"{output}/{FINISHED_MARK}"):
+    if not storage.exists(f"{wanted.output}/{FINISHED_MARK}"):
         return "it was never finished"
-    receipt = read_receipt(storage, output)
-    if receipt is None or receipt.source != source.version:
+    if read_receipt(storage, wanted.output) != wanted.receipt:
         return f"{source.path} has changed since it was scrubbed"
     return None
 
@@ -165,7 +177,7 @@ def _groups_by_kept_header(deliveries: Sequence[Delivery], deny: DenyList) -> li
 def _scrub_group(
     spark: SparkSession,
     storage: Storage,
-    outputs: Mapping[Delivery, str],
+    copies: Mapping[Delivery, _Copy],
     deny: DenyList,
     on_finished: Callable[[ScrubbedFile], None],
     parallel_moves: int,
@@ -179,15 +191,15 @@ def _scrub_group(
     counter = F.when(kind == RECORD, 0.0).when(kind == MALFORMED, 1.0) + 2 * F.col("file_id")
     observation, histogram = Observation(), F.histogram_numeric(counter, F.lit(2 * len(deliveries)))
     lines = scrub_lines(read_deliveries(spark, deliveries), deny).observe(observation, histogram.alias("bins"))
-    with storage.staging_folder(outputs[deliveries[0]].rpartition("/")[0]) as staging:
+    with storage.staging_folder(copies[deliveries[0]].output.rpartition("/")[0]) as staging:
         line_writer(lines.where(kind == RECORD), kept, "file_id").mode("append").save(staging)
         counts = Counter()
         for centre, height in observation.get["bins"] or ():
             counts[round(centre)] += round(height)
 
         def finish(file_id: int, item: Delivery) -> ScrubbedFile:
-            staged, output = f"{staging}/file_id={file_id}", outputs[item]
-            complete_folder(storage, staged, kept, item)
+            staged, (output, receipt) = f"{staging}/file_id={file_id}", copies[item]
+            complete_folder(storage, staged, kept, receipt)
             storage.move(staged, output)
             storage.write_text(f"{output}/{FINISHED_MARK}", "")
             done = ScrubbedFile(item.path, output, kept, counts[2 * file_id], counts[2 * file_id + 1])

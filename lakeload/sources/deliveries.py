@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -44,7 +45,7 @@ _LINE_ID = """struct(
 )"""
 
 # With special characters that no line can hold, Spark's CSV format passes whole lines through unchanged. Unlike the
-# text format, it still skips, checks and writes the header line of every file.
+# text format, it still skips and writes the header line of every file.
 _WHOLE_LINES = {
     "header": True,
     "sep": "\r",
@@ -69,31 +70,26 @@ class Arrival(NamedTuple):
     original_path: str
 
 
-class Version(NamedTuple):
-    """The ``n_bytes`` of a delivery's files and when the last was ``modified``, in microseconds since 1970."""
-
-    n_bytes: int
-    modified: int
-
-
 class Receipt(NamedTuple):
     """The note in a folder that was written as a whole. It gives a copy the place of its original in the load order,
-    and tells from which version of its source it was made."""
+    and holds the ``version_of`` the ``source`` from which it was made."""
 
     arrival: Arrival
-    source: Version | None = None
+    source: str | None = None
 
 
 @dataclass(frozen=True, order=True)
 class Delivery:
-    """A file, or a folder if it comes ``in_parts``. ``uri`` is its path with the escapes that Spark's scans use."""
+    """A file, or a folder if it comes ``in_parts``. ``uri`` is its path with the escapes that Spark's scans use.
+    ``modified`` is when the last of its files was written, in microseconds since 1970."""
 
     arrival: Arrival
     path: str
     uri: str = field(compare=False, repr=False)
     header: Header = field(compare=False, repr=False)
     in_parts: bool = field(compare=False)
-    version: Version = field(compare=False)
+    n_bytes: int = field(compare=False)
+    modified: int = field(compare=False)
 
 
 def find_deliveries(spark: SparkSession, *sources: str) -> list[Delivery]:
@@ -124,24 +120,36 @@ def deliveries_of(listing: DataFrame) -> list[Delivery]:
     )
     if not found:
         return []
-    describe = partial(_describe, Storage(spark, found[0].delivery), cache(Header))
-    return sorted(concurrently(spark, (partial(describe, row) for row in found), _OPEN_FILES))
-
-
-def _describe(storage: Storage, header_of: Callable[[str], Header], found: Row) -> Delivery:
-    path, header = found.delivery, header_of(storage.first_line(found.first_file))
-    in_parts = found.first_file != path
+    storage, headers = Storage(spark, found[0].delivery), {}
+    described = concurrently(spark, (partial(_describe, storage, headers, row) for row in found), _OPEN_FILES)
+    foreign = [item for item, has_receipt in described if item.in_parts and not has_receipt]
+    checks = (partial(_check_part, storage, part, item.header) for item in foreign for part in _files_of(storage, item))
+    concurrently(spark, checks, _OPEN_FILES)
+    return sorted(item for item, _ in described)
+
+
+def _describe(storage: Storage, headers: dict[str, Header], found: Row) -> tuple[Delivery, bool]:
+    """A delivery, and whether it has a receipt. Its header is taken from ``headers`` or added to them."""
+    path, text = found.delivery, storage.first_line(found.first_file)
+    header, in_parts = headers.setdefault(text, Header(text)), found.first_file != path
     receipt = read_receipt(storage, path) if in_parts else None
-    if in_parts and not receipt:
-        _check_parts(storage, path, header)
     arrival = receipt.arrival if receipt else Arrival(_EPOCH + timedelta(microseconds=found.modified), 0, path)
-    return Delivery(arrival, path, storage.uri(path), header, in_parts, Version(found.n_bytes, found.modified))
+    return Delivery(arrival, path, storage.uri(path), header, in_parts, found.n_bytes, found.modified), bool(receipt)
+
+
+def _files_of(storage: Storage, delivery: Delivery) -> list[str]:
+    return storage.matches(f"{escape_glob(delivery.path)}/{_PART_GLOB}") if delivery.in_parts else [delivery.path]
+
+
+def _check_part(storage: Storage, part: str, header: Header) -> None:
+    if storage.first_line(part).lower() not in (header.text.lower(), ""):
+        raise HeaderMismatch(f"{part} has another header than the first part of its folder")
 
 
-def _check_parts(storage: Storage, folder: str, header: Header) -> None:
-    for part in storage.matches(f"{escape_glob(folder)}/{_PART_GLOB}"):
-        if storage.first_line(part).lower() not in (header.text.lower(), ""):
-            raise HeaderMismatch(f"{part} has another header than the first part of its folder")
+def version_of(storage: Storage, delivery: Delivery) -> str:
+    """A digest that changes whenever one of the delivery's files is written again. None of them is read."""
+    marks = sorted(map(storage.change_mark, _files_of(storage, delivery)))
+    return hashlib.sha256(json.dumps([delivery.n_bytes, delivery.modified, marks]).encode()).hexdigest()
 
 
 def read_receipt(storage: Storage, folder: str) -> Receipt | None:
@@ -150,7 +158,7 @@ def read_receipt(storage: Storage, folder: str) -> Receipt | None:
         return None
     noted = json.loads(storage.first_line(f"{folder}/{RECEIPT}"))
     arrival = Arrival(datetime.fromisoformat(noted["received_at"]), noted["sequence"], noted["original_path"])
-    return Receipt(arrival, Version(*noted["source"]) if noted.get("source") else None)
+    return Receipt(arrival, noted.get("source"))
 
 
 def write_receipt(storage: Storage, folder: str, receipt: Receipt) -> None:
@@ -159,12 +167,11 @@ def write_receipt(storage: Storage, folder: str, receipt: Receipt) -> None:
     storage.write_text(f"{folder}/{RECEIPT}", json.dumps(noted, default=datetime.isoformat))
 
 
-def complete_folder(storage: Storage, folder: str, header: Header, source: Delivery) -> None:
-    """Turn a folder of parts that were copied from ``source`` into a delivery. If no part was written, it gets one
-    with just the header."""
+def complete_folder(storage: Storage, folder: str, header: Header, receipt: Receipt) -> None:
+    """Turn a folder of written parts into a delivery. If no part was written, it gets one with just the header."""
     if not storage.exists(folder):
         storage.write_text(f"{folder}/part-00000.csv", header.text + "\n")
-    write_receipt(storage, folder, Receipt(source.arrival, source.version))
+    write_receipt(storage, folder, receipt)
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> BureauFeed:
@@ -186,7 +193,7 @@ def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery], usual: Head
         _scan_lines(spark, [item.path for item in deliveries if item.in_parts == in_parts], usual, in_parts)
         for in_parts in sorted({item.in_parts for item in deliveries})
     )
-    found = ((item.uri, at, item.version.modified) for at, item in enumerate(deliveries))
+    found = ((item.uri, at, item.modified) for at, item in enumerate(deliveries))
     lookup = Lookup.of(spark, found, "uri string, file_id bigint, found_modified bigint")
     lines = lookup.joined_to(reduce(DataFrame.union, scans), "uri")
     text = "if(modified > found_modified, raise_error(uri || ' has changed since it was found'), line_text)"

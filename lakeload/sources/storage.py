@@ -3,6 +3,7 @@ header lines and short notes."""
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -39,6 +40,15 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def change_mark(self, path: str) -> str:
+        """What shows that a file was replaced although its length and modification time were kept: the file system's
+        checksum, or a mounted file's time of last change. Object stores need neither, as they set the time alone."""
+        file = self._path(path)
+        if self._fs.getUri().getScheme() == "file":
+            return str(os.stat(file.toUri().getPath()).st_ctime_ns)
+        checksum = self._fs.getFileChecksum(file)
+        return checksum.toString() if checksum else ""
+
     def row_groups(self, uri: str) -> int:
         """The number of row groups in the Parquet file at a ``uri``, each of which only one task can read."""
         file = self._path(getattr(self._jvm, "java.net.URI")(uri))

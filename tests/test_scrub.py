@@ -116,7 +116,7 @@ def test_a_resumed_scrub_keeps_finished_outputs_and_distrusts_the_others(spark,
     assert scrub(spark, str(tmp_path), resume=True).written == []
 
 
-@pytest.mark.parametrize(("member", "received"), [("2", 20), ("2", 5), ("22", 10)])
+@pytest.mark.parametrize(("member", "received"), [("2", 20), ("2", 5), ("22", 10), ("2", 10)])
 def test_a_resumed_scrub_redoes_a_source_that_was_replaced_meanwhile(spark, tmp_path, caplog, member, received):
     source = write_file(tmp_path / "a.csv", "id,City", "1,x", received=10)
     scrub(spark, source)
