@@ -45,6 +45,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with the settings of ``spark`` and further ``settings``, which ``spark`` does not see."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session leaves unset.

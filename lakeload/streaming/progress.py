@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakeload.functions.lines import MALFORMED
+from lakeload.session import own_session
 from lakeload.sources.quarantine import set_aside
 
 FILES_PER_INCREMENT = 1000
@@ -44,10 +45,7 @@ def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
     A stream keeps the count with which it was first started.
     """
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
-    own.conf.set("spark.sql.shuffle.partitions", count)
+    own = own_session(spark, {"spark.sql.shuffle.partitions": str(count)})
     stream.createGlobalTempView(view)
     try:
         return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
