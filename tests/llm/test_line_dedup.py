@@ -6,7 +6,7 @@ import pytest
 from lakeload.llm import queries
 from lakeload.llm.line_dedup import remove_repeated_lines, without_repeated_lines
 from tests.llm.support import ODD_TEXTS, corpus, kept_clashes, with_clashes, words_of
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 def dedup_by_hand(texts, size):
@@ -37,6 +37,21 @@ def test_random_texts_lose_the_same_lines_as_by_hand(spark, size):
     assert bag(remove_repeated_lines(docs, size)) == bag(dedup_by_hand(texts, size))
 
 
+def test_a_passage_in_a_third_of_the_documents_is_split_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    docs = spark.range(0, 60_000, 1, 8).selectExpr("id AS doc_id", "'a\nb\n' || if(id % 3 = 0, 0, id) AS text")
+    kept = without_repeated_lines(docs)
+    assert len(kept.collect()) == 40_001 and "skew=true" in plan_of(kept)
+
+
 def test_repeated_rows_agree_and_null_ids_come_last(spark):
     rows = [(None, "a\nb\nc\nown"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "x\ny\nz\n1"), (8, "x\ny\nz\n2")]
     found = remove_repeated_lines(with_clashes(corpus(spark, rows), "n_removed_lines")).collect()
