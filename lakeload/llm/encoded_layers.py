@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import hashlib
 import html
+import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+import numpy as np
 import zstandard
 
 Span = tuple[int, int]
@@ -23,52 +28,121 @@ Edit = tuple[int, int, int, int]
 
 _PERCENT = re.compile(r"%(?:[0-7][0-9A-Fa-f]|[89A-Fa-f][0-9A-Fa-f](?:%[89A-Fa-f][0-9A-Fa-f])*)")
 
-# Backslash escapes, character references, full-width forms and characters without width.
+# Escaped code points, character references, full-width forms and characters without width.
 _UNICODE = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|[\\/\"'])"
+    r"\\(?:u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,5}\}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
+    r"|%u[0-9A-Fa-f]{4}"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon);"
     r"|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
+
+# ASCII in UTF-16 of either byte order, from its first zero byte to its last.
+_UTF16 = re.compile(r"\x00(?:[\t-~]\x00){7,}")
 
 # Either base64 alphabet. A run may go on in the next line after a full one, as in mail and key files.
 _BASE64 = re.compile(r"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
+_LINE_BREAK = re.compile(r"\r?\n")
 
-# The first bytes of gzip, zlib and Zstandard streams.
-_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|\x28\xb5\x2f\xfd")
+# The end of a line after which no base64 run can go on.
+_STRETCH_END = re.compile(r"\n(?<![^ \n]{60}\n)")
 
 # Streams are fed in pieces so short that none inflates to more than a few megabytes.
 _INFLATE_STEP = 128
+_MAX_XZ_MEMORY = 128 << 20
+
+# The first bytes of gzip, zlib, Zstandard, bzip2 and xz streams, and what reads them.
+_DECOMPRESSORS = {
+    b"\x1f\x8b\x08": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    **dict.fromkeys([b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"], zlib.decompressobj),
+    b"\x28\xb5\x2f\xfd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    b"BZh": bz2.BZ2Decompressor,
+    b"\xfd7zXZ\x00": lambda: lzma.LZMADecompressor(memlimit=_MAX_XZ_MEMORY),
+}
+_COMPRESSED = re.compile(b"|".join(map(re.escape, _DECOMPRESSORS)))
+
+
+class Decoded(NamedTuple):
+    """The ``text`` that undoing an ``encoding`` makes of the span ``source`` of a layer.
+
+    ``to_source`` maps a span of the new layer into that span. Without it, every part stems from all of the source.
+    """
+
+    text: str
+    encoding: str
+    source: Span
+    to_source: Callable[[Layer, int, int], Span] | None = None
 
 
-class Layer(NamedTuple):
-    """A ``text``, the ``encodings`` that were undone to get it, outermost first, and the ``edits`` of each."""
+@dataclass(frozen=True, eq=False, repr=False)
+class Layer:
+    """A ``text``. Unless it is the original, it was ``decoded`` from an ``outer`` layer."""
 
     text: str
-    encodings: tuple[str, ...] = ()
-    edits: tuple[list[Edit], ...] = ()
+    outer: Layer | None = None
+    decoded: Decoded | None = None
+
+    def _way_out(self) -> Iterator[Layer]:
+        layer = self
+        while layer.outer:
+            yield layer
+            layer = layer.outer
+
+    @property
+    def encodings(self) -> list[str]:
+        """The encodings that were undone to get the text, outermost first."""
+        return [layer.decoded.encoding for layer in self._way_out()][::-1]
 
     def locate(self, start: int, end: int) -> Span:
         """The span of the original text that encodes a span of this one."""
-        for edits in reversed(self.edits):
-            start, end = _source_of(edits, start)[0], _source_of(edits, end - 1)[1]
+        for layer in self._way_out():
+            to_source = layer.decoded.to_source
+            start, end = to_source(layer, start, end) if to_source else layer.decoded.source
         return start, end
 
-    def inner(self, text: str, encoding: str, edits: list[Edit]) -> Layer:
-        """The layer that undoing one more encoding gives."""
-        return Layer(text, (*self.encodings, encoding), (*self.edits, edits))
-
-
-def _source_of(edits: list[Edit], position: int) -> Span:
-    at = bisect_right(edits, position, key=itemgetter(0))
-    _, end, source_start, source_end = edits[at - 1] if at else (0, 0, 0, 0)
-    copied_from = source_end + position - end
-    return (source_start, source_end) if position < end else (copied_from, copied_from + 1)
+    @cached_property
+    def byte_offsets(self) -> Sequence[int]:
+        """Where each character begins among the bytes of the text, and where the last one ends."""
+        if self.text.isascii():
+            return range(len(self.text) + 1)
+        codes = np.array([self.text]).view(np.uint32)
+        widths = np.uint8(1) + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+        # A byte that is no UTF-8 is held as a lone surrogate.
+        widths[codes >> 8 == 0xDC] = 1
+        return np.insert(widths, 0, 0).cumsum(dtype=np.uint32).data
 
 
 def _as_text(data: bytes) -> str:
     return data.decode(errors="surrogateescape")
 
 
+def _as_bytes(text: str) -> bytes:
+    return text.encode(errors="surrogateescape")
+
+
+def _replaced(text: str, source: Span, pattern: re.Pattern, value_of: Callable[[str], str]) -> tuple[str, list[Edit]]:
+    """The span ``source`` of ``text`` with each match replaced by its value, and the edits that lead there."""
+    first, last = source
+    edits = [(0, 0, first, first)]
+
+    def replace(match: re.Match) -> str:
+        value, (_, end, _, source_end) = value_of(match[0]), edits[-1]
+        start = first + match.start() + end - source_end
+        edits.append((start, start + len(value), first + match.start(), first + match.end()))
+        return value
+
+    return pattern.sub(replace, text[first:last]), edits
+
+
+def _before_edits(edits: list[Edit], _: Layer, start: int, end: int) -> Span:
+    def source_of(position: int) -> Span:
+        _, edit_end, source_start, source_end = edits[bisect_right(edits, position, key=itemgetter(0)) - 1]
+        copied_from = source_end + position - edit_end
+        return (source_start, source_end) if position < edit_end else (copied_from, copied_from + 1)
+
+    return source_of(start)[0], source_of(end - 1)[1]
+
+
 def _percent_value(escape: str) -> str:
     return _as_text(bytes.fromhex(escape.replace("%", "")))
 
@@ -76,65 +150,90 @@ def _percent_value(escape: str) -> str:
 def _unicode_value(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
-    if escape[0] != "\\":
+    if len(escape) == 1:
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
-    character = chr(int(escape[2:], 16)) if len(escape) > 2 else escape[1]
+    if len(escape) == 2:
+        return _CONTROLS.get(escape[1], escape[1])
+    character = chr(int(escape[2:].strip("{}"), 16))
     return "\ufffd" if unicodedata.category(character) == "Cs" else character
 
 
-def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern, value_of: Callable[[str], str]) -> Iterator[Layer]:
-    """Escapes are replaced where they stand, since a secret may be escaped only in part."""
-    edits: list[Edit] = []
+def _unescaped(text: str, encoding: str, pattern: re.Pattern, value_of: Callable[[str], str]) -> Iterator[Decoded]:
+    """Escapes are replaced within their line, since a secret may be escaped only in part. Lines without any are not
+    copied, so deep nesting in one place does not multiply the work on a long text."""
+    match = pattern.search(text)
+    borders = [0, *(found.end() for found in _STRETCH_END.finditer(text)), len(text)] if match else []
+    while match:
+        at = bisect_right(borders, match.start())
+        source = borders[at - 1], borders[at]
+        plain, edits = _replaced(text, source, pattern, value_of)
+        yield Decoded(plain, encoding, source, partial(_before_edits, edits))
+        match = pattern.search(text, borders[at])
 
-    def replace(match: re.Match) -> str:
-        value = value_of(match[0])
-        start = match.start() + (edits[-1][1] - edits[-1][3] if edits else 0)
-        edits.append((start, start + len(value), *match.span()))
-        return value
 
-    text = pattern.sub(replace, layer.text)
-    if edits:
-        yield layer.inner(text, encoding, edits)
+def _code_units(source: Span, first: int, _: Layer, start: int, end: int) -> Span:
+    return max(source[0], first + 2 * start - 1), min(source[1], first + 2 * end)
 
 
-def _base64_payloads(layer: Layer) -> Iterator[Layer]:
-    """A run may begin with something else, such as a URL's path, so it is read in all four alignments."""
-    for match in _BASE64.finditer(layer.text):
-        run = "".join(match[0].rstrip("=").split())
-        for digits in (run[skipped:] for skipped in range(4)):
-            text = _as_text(base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))
-            yield layer.inner(text, "base64", [(0, len(text), *match.span())])
+def _utf16_runs(text: str) -> Iterator[Decoded]:
+    for match in _UTF16.finditer(text):
+        source = max(0, match.start() - 1), min(len(text), match.end() + 1)
+        first = source[0] if match.start() else 1
+        yield Decoded(text[first : source[1] : 2], "utf-16", source, partial(_code_units, source, first))
+
+
+def _digit_groups(edits: list[Edit], skipped: int, n_digits: int, layer: Layer, start: int, end: int) -> Span:
+    """The groups of four base64 digits that hold the bytes of a span."""
+    first, last = layer.byte_offsets[start] // 3, (layer.byte_offsets[end] + 2) // 3
+    return _before_edits(edits, layer, skipped + 4 * first, min(n_digits, skipped + 4 * last))
 
 
-def _inflate(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
-    """What the stream at ``start`` holds until it ends, breaks or exceeds ``limit`` bytes, and where reading ended."""
-    is_zstd = data.startswith(zstandard.FRAME_HEADER, start)
-    stream = zstandard.ZstdDecompressor().decompressobj() if is_zstd else zlib.decompressobj(32 + zlib.MAX_WBITS)
+def _base64_payloads(text: str) -> Iterator[Decoded]:
+    """A run may begin with something else, such as a URL's path, so it is read in all four alignments."""
+    for match in _BASE64.finditer(text):
+        run, edits = _replaced(text, match.span(), _LINE_BREAK, lambda _: "")
+        for skipped in range(4):
+            digits = run[skipped:].rstrip("=")
+            plain = _as_text(base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))
+            yield Decoded(plain, "base64", match.span(), partial(_digit_groups, edits, skipped, len(run)))
+
+
+def _inflate(stream: Any, data: bytes, start: int, limit: int) -> tuple[bytes, int]:
+    """What the stream at ``start`` holds until it ends, breaks or exceeds ``limit`` bytes, and where it ends. One that
+    exceeds the limit is taken to fill the rest of ``data``."""
+    # A few bytes of bzip2 can stand for tens of megabytes, so it is told when to stop.
+    must_be_held = isinstance(stream, bz2.BZ2Decompressor)
     content, end = bytearray(), start
     while end < len(data) and not stream.eof and len(content) <= limit:
         piece = data[end : end + _INFLATE_STEP]
         end += len(piece)
         try:
-            content += stream.decompress(piece)
-        except (zlib.error, zstandard.ZstdError):
+            content += stream.decompress(piece, limit + 1 - len(content)) if must_be_held else stream.decompress(piece)
+        except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
             break
-    return bytes(content), end - len(stream.unused_data)
+    return bytes(content), len(data) if len(content) > limit else end - len(stream.unused_data)
 
 
-def _inflated_payloads(layer: Layer, limit: Callable[[], int]) -> Iterator[Layer]:
-    data = layer.text.encode(errors="surrogateescape")
+def _inflated_payloads(layer: Layer, limit: Callable[[], int]) -> Iterator[Decoded]:
+    """Streams that announce themselves anywhere in a layer, and a bare deflate stream that fills it."""
+    data = _as_bytes(layer.text)
     for match in _COMPRESSED.finditer(data):
-        content, end = _inflate(data, match.start(), limit())
-        if text := _as_text(content):
-            source = len(_as_text(data[: match.start()])), len(_as_text(data[:end]))
-            yield layer.inner(text, "compressed", [(0, len(text), *source)])
-
-
-def _inner_layers(layer: Layer, limit: Callable[[], int]) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _PERCENT, _percent_value)
-    yield from _unescaped(layer, "unicode", _UNICODE, _unicode_value)
-    yield from _base64_payloads(layer)
-    if layer.encodings:
+        content, end = _inflate(_DECOMPRESSORS[match[0]](), data, match.start(), limit())
+        if content:
+            source = bisect_left(layer.byte_offsets, match.start()), bisect_left(layer.byte_offsets, end)
+            yield Decoded(_as_text(content), "compressed", source)
+    bare = zlib.decompressobj(-zlib.MAX_WBITS)
+    content, end = _inflate(bare, data, 0, limit())
+    if (bare.eof and end == len(data)) or len(content) > limit():
+        yield Decoded(_as_text(content), "compressed", (0, len(layer.text)))
+
+
+def _decodings(layer: Layer, limit: Callable[[], int]) -> Iterator[Decoded]:
+    yield from _unescaped(layer.text, "url", _PERCENT, _percent_value)
+    yield from _unescaped(layer.text, "unicode", _UNICODE, _unicode_value)
+    yield from _utf16_runs(layer.text)
+    yield from _base64_payloads(layer.text)
+    if layer.outer:
         yield from _inflated_payloads(layer, limit)
 
 
@@ -153,12 +252,13 @@ def unwrap(text: str, max_decoded_bytes: int) -> Iterator[tuple[Layer, bool]]:
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for inner in _inner_layers(layer, allowance):
-            data = inner.text.encode(errors="surrogateescape")
-            identity = inner.locate(0, len(inner.text)), hashlib.sha256(data).digest()
+        for decoded in _decodings(layer, allowance):
+            data = _as_bytes(decoded.text)
+            identity = layer.locate(*decoded.source), hashlib.sha256(data).digest()
             if not data or identity in seen:
                 continue
             seen.add(identity)
+            inner = Layer(decoded.text, layer, decoded)
             if len(data) > allowance():
                 yield inner, False
             else:

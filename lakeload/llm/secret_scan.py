@@ -17,6 +17,9 @@ FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, encoding
 # The kind of a span that holds more encoded content than a scan may unpack. Treat it like a secret.
 UNOPENED = "unopened"
 
+# Layers of up to this many times a document's length are free, so that no text is left unopened for being long.
+FREE_EXPANSION = 16
+
 
 class Rule(NamedTuple):
     """A secret of some ``kind`` is the ``group`` of a match of ``pattern`` that has at least ``min_length``."""
@@ -44,8 +47,8 @@ RULES = (
 
 def _findings(text: str, rules: Sequence[Rule], max_decoded_bytes: int) -> list[tuple]:
     kinds = [*(rule.kind for rule in rules), UNOPENED]
-    found: dict[tuple[int, int, int], tuple[str, ...]] = {}
-    for layer, opened in unwrap(text, max_decoded_bytes):
+    found: dict[tuple[int, int, int], list[str]] = {}
+    for layer, opened in unwrap(text, max_decoded_bytes + FREE_EXPANSION * len(text)):
         spans = [(rank, span) for rank, rule in enumerate(rules) for span in rule.spans(layer.text)]
         for rank, span in spans if opened else [*spans, (len(rules), (0, len(layer.text)))]:
             start, end = layer.locate(*span)
@@ -57,9 +60,10 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_decoded_byt
     """Every row of ``docs``, repeated or not, with the ``secrets`` of its whole ``text``, by start and then by rule.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points of the original text, and the
-    ``encodings`` that hid it, outermost first; none if it stands in the open. Inside base64 or compressed data the
-    span is that whole run, which is what a redaction must remove. Decoding goes to any depth, and whatever does not
-    fit a document's ``max_decoded_bytes`` is reported with the kind ``unopened`` instead of being passed over.
+    ``encodings`` that hid it, outermost first; none if it stands in the open. The span is what a redaction must
+    remove: in base64 the groups of digits that hold the secret, and in compressed data the whole stream. Decoding goes
+    to any depth. What exceeds a document's ``FREE_EXPANSION`` by more than ``max_decoded_bytes`` is reported with the
+    kind ``unopened`` instead of being passed over.
 
     Null and empty texts have no secrets. A column already named ``secrets`` is replaced. There is no shuffle.
     """

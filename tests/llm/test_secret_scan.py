@@ -1,8 +1,11 @@
 """All credentials here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import json
+import lzma
 import random
 import re
 import zlib
@@ -30,6 +33,11 @@ WRAPPERS = {
     "gzip": lambda text: base64.urlsafe_b64encode(gzip.compress(text.encode())).decode().rstrip("="),
     "zlib": lambda text: quote(zlib.compress(text.encode())),
     "zstd": lambda text: base64.encodebytes(zstandard.compress(text.encode())).decode().strip(),
+    "script escapes": lambda text: "".join(f"%u{ord(letter):04X}" for letter in text),
+    "braces": lambda text: "".join(f"\\u{{{ord(letter):x}}}" for letter in text),
+    "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
+    "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
+    "deflate": lambda text: quote(base64.b64encode(zlib.compress(text.encode(), wbits=-15))),
 }
 
 
@@ -98,6 +106,36 @@ def test_base64_is_found_at_the_end_of_a_path_and_an_open_secret_is_reported_onc
         assert [secret.encodings for secret in secrets] == [[], ["base64"]]
 
 
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.encodebytes])
+def test_each_secret_in_a_base64_run_gets_the_digits_that_hold_it(spark, encode):
+    plain = [f"{'é' * n}\U0001f600 {prose(n, 30)} {ASSIGNMENT} {prose(0, 30)} {ACCESS_KEY} end" for n in range(60)]
+    texts = ["see " + encode(text.encode()).decode() for text in plain]
+    for text, secrets in zip(texts, secrets_in(spark, texts)):
+        for secret, value in zip(secrets, [b"made-up-value", ACCESS_KEY.encode()], strict=True):
+            held = base64.b64decode(text[secret.start : secret.end])
+            assert value in held and len(held) <= len(value) + 4
+
+
+@pytest.mark.parametrize("codec", ["utf-16-le", "utf-16-be"])
+def test_secrets_in_utf16_are_found(spark, codec):
+    hidden = [base64.b64encode(ACCESS_KEY.encode(codec)).decode(), quote(ACCESS_KEY.encode(codec))]
+    for text, [secret] in zip(hidden, secrets_in(spark, [f"run {text} now" for text in hidden])):
+        assert secret[:3] == ("access", 4, 4 + len(text)) and secret.encodings[1:] == ["utf-16"]
+
+
+def test_wrapped_base64_is_joined_across_escapes(spark):
+    wrapped = base64.encodebytes(gzip.compress(f"{prose(0)} {ACCESS_KEY}".encode())).decode()
+    for secrets in secrets_in(spark, [json.dumps(wrapped), wrapped.replace("+", "&#43;").replace("\n", "\r\n")]):
+        assert [secret.encodings for secret in secrets] == [["unicode", "base64", "compressed"]]
+
+
+def test_a_text_is_not_left_unopened_for_its_length(spark):
+    nested = f"%{'25' * 12}41 &{'amp;' * 12}"
+    texts = [f"{prose(0, 50_000)}\n{nested}", f"{prose(0, 50_000, per_line=50_000)} %20 &amp;"]
+    found = secrets_in(spark, [f"{text} {WRAPPERS['url'](ACCESS_KEY)}" for text in texts], max_decoded_bytes=0)
+    assert [[secret.kind for secret in secrets] for secrets in found] == [["access"], ["access"]]
+
+
 def test_decoding_has_no_limit_on_depth(spark):
     [[secret]] = secrets_in(spark, ["token&" + "amp;" * 1200 + "equals;made-up-value"])
     assert len(secret.encodings) == 1201
@@ -105,14 +143,14 @@ def test_decoding_has_no_limit_on_depth(spark):
 
 def test_layers_that_decode_to_each_other_end(monkeypatch):
     def mirrored(layer, _):
-        yield layer.inner(layer.text[::-1], "mirror", [(0, 2, 0, 2)])
+        yield encoded_layers.Decoded(layer.text[::-1], "mirror", (0, 2))
 
-    monkeypatch.setattr(encoded_layers, "_inner_layers", mirrored)
+    monkeypatch.setattr(encoded_layers, "_decodings", mirrored)
     layers = list(encoded_layers.unwrap("ab", 10**6))
     assert len(layers) <= 3 and all(opened for _, opened in layers)
 
 
-@pytest.mark.parametrize("compress", [gzip.compress, zstandard.compress])
+@pytest.mark.parametrize("compress", [gzip.compress, zstandard.compress, bz2.compress, lzma.compress])
 def test_a_decompression_bomb_is_reported_and_hides_nothing_beside_it(spark, compress):
     bomb = base64.b64encode(compress(b" " * 30_000_000)).decode()
     [secrets] = secrets_in(spark, [f"{bomb} {WRAPPERS['gzip'](ACCESS_KEY)}"], max_decoded_bytes=1 << 20)
