@@ -7,6 +7,8 @@ and a task's memory does not depend on their lengths.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,8 @@ from lakeload.llm.text import map_texts
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 
+SPANS_TYPE = "array<struct<lang: string, start: bigint, end: bigint, score: double>>"
+
 _SEGMENTS_PER_BLOCK = 1024
 _SEGMENTS_PER_STEP = 128
 _LETTER = r"\p{L}"
@@ -55,6 +59,23 @@ def pooled_probabilities(weights: Weights, texts: list[bytes]) -> np.ndarray:
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
 
+def _labelled_bytes(weights: Weights, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """The index of each text that is not empty, with the probabilities of the languages at each of its bytes."""
+    blocks = (zip(owners, label_positions(weights, symbols).transpose(2, 0, 1)) for symbols, owners in _blocks(texts))
+    for at, segments in groupby((segment for block in blocks for segment in block), itemgetter(0)):
+        yield at, np.vstack([labels for _, labels in segments])[: len(texts[at])]
+
+
+def _stretches(data: bytes, labels: np.ndarray, reach: int) -> Iterator[tuple[int, int, int, float]]:
+    """Language, start, end and mean probability of each run of characters around which one language prevails."""
+    totals = np.insert(labels, 0, 0, axis=0).cumsum(axis=0, dtype=float)
+    starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+    best = (totals[np.minimum(starts + reach + 1, len(data))] - totals[np.maximum(starts - reach, 0)]).argmax(axis=1)
+    offsets = np.append(starts, len(data))
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(best)) + 1, len(best)]):
+        yield best[start], start, end, labels[offsets[start] : offsets[end], best[start]].mean(dtype=float)
+
+
 class LanguageModel(NamedTuple):
     """The ``languages`` that a network has learned, and its few thousand ``weights``, which travel with the tasks."""
 
@@ -117,3 +138,22 @@ class LanguageModel(NamedTuple):
         verdict = map_texts(F.when(text.rlike(_LETTER), text), verdicts, "struct<lang_pred: string, score: double>")
         judged = docs.select(whole_row(docs.drop("lang_pred", "score"))).withColumn("verdict", verdict)
         return judged.select("row.*", "verdict.*")
+
+    def spans(self, docs: DataFrame, reach: int = SEGMENT_BYTES) -> DataFrame:
+        """Every row of ``docs``, repeated or not, with its ``text`` cut into ``lang_spans`` of one language each.
+
+        A span has its ``lang``, its ``start`` and exclusive ``end`` in code points, and its mean probability as
+        ``score``. A character gets the language that prevails within ``reach`` bytes of it, so a single foreign word
+        makes no span. Texts that ``identify`` calls ``und`` have none. A column already named ``lang_spans`` is
+        replaced, and all others pass through. There is no shuffle, and a task holds the labels of one text at a time.
+        """
+        languages, weights = self
+
+        def spans_of(texts: list[bytes]) -> list[list[tuple]]:
+            found: list[list[tuple]] = [[] for _ in texts]
+            for at, labels in _labelled_bytes(weights, texts if languages else []):
+                found[at] = [(languages[label], *rest) for label, *rest in _stretches(texts[at], labels, reach)]
+            return found
+
+        text = F.col("text")
+        return docs.withColumn("lang_spans", map_texts(F.when(text.rlike(_LETTER), text), spans_of, SPANS_TYPE))

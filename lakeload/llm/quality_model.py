@@ -28,6 +28,8 @@ from lakeload.llm.text import map_texts
 
 PASSAGE_WORDS = 64
 
+PASSAGES_TYPE = "array<struct<start: bigint, end: bigint, attention: double, score: double>>"
+
 _WORD_BUCKETS = 256
 _SHAPE_FEATURES = 6
 _FEATURES = 256 + _WORD_BUCKETS + _SHAPE_FEATURES
@@ -37,15 +39,22 @@ _BAGS_PER_STEP = 64
 _PASSAGES_PER_STEP = 2048
 
 
+def _passage_spans(n_words: int) -> list[tuple[int, int]]:
+    """Passages are equally long and hold all words; a text without any is one empty passage."""
+    count = max(1, math.ceil(n_words / PASSAGE_WORDS))
+    return list(pairwise(n_words * at // count for at in range(count + 1)))
+
+
 def passage_features(data: bytes) -> np.ndarray:
     """One row per passage: its byte and hashed word frequencies, its length, and how much it repeats itself and the
-    passages before it. Passages are equally long and hold all words; a text without any is one empty passage."""
+    passages before it."""
     words = data.split()
-    count = max(1, math.ceil(len(words) / PASSAGE_WORDS))
+    spans = _passage_spans(len(words))
+    count = len(spans)
     buckets = np.fromiter(map(zlib.crc32, words), np.int64) % _WORD_BUCKETS
     features = np.empty((count, _FEATURES), np.float32)
     seen: set[tuple[bytes, ...]] = set()
-    for row, (start, end) in zip(features, pairwise(len(words) * at // count for at in range(count + 1))):
+    for row, (start, end) in zip(features, spans):
         passage, size, known = words[start:end], max(1, end - start), len(seen)
         letters = np.frombuffer(b"".join(passage), np.uint8)
         seen.update(zip(passage, passage[1:], passage[2:]))
@@ -78,6 +87,10 @@ class AttentionPass:
         self.pooled = np.add.reduceat(self.attention[:, None] * self.encoded, starts)
         self.logits = self.pooled @ weights["score"] + weights["bias"]
 
+    def passage_logits(self) -> np.ndarray:
+        """What each passage would score if it had all the attention. A bag's logit is their weighted mean."""
+        return self.encoded @ self.weights["score"] + self.weights["bias"]
+
     def gradients(self, targets: np.ndarray) -> Weights:
         """Of the mean cross-entropy between the bags' scores and their ``targets``."""
         weights = self.weights
@@ -158,3 +171,20 @@ class QualityModel(NamedTuple):
             return [_sigmoid(AttentionPass(weights, [passage_features(data)]).logits.item()) for data in texts]
 
         return docs.withColumn("score", map_texts(F.col("text"), scores, "double"))
+
+    def explain(self, docs: DataFrame) -> DataFrame:
+        """Every row of ``docs``, repeated or not, with the ``passages`` from which its score is made.
+
+        Each has its ``start`` and exclusive ``end`` in words, its share of the ``attention``, and the ``score`` that it
+        argues for. A null or wordless text is one empty passage. A column already named ``passages`` is replaced, and
+        all others pass through. There is no shuffle.
+        """
+        weights = self.weights
+
+        def passages(data: bytes) -> list[tuple]:
+            run = AttentionPass(weights, [passage_features(data)])
+            figures = zip(run.attention.tolist(), _sigmoid(run.passage_logits().astype(float)))
+            return [(*span, *own) for span, own in zip(_passage_spans(len(data.split())), figures)]
+
+        explained = map_texts(F.col("text"), lambda texts: [passages(data) for data in texts], PASSAGES_TYPE)
+        return docs.withColumn("passages", explained)

@@ -14,7 +14,7 @@ from lakeload.llm.language import LanguageModel, pooled_probabilities
 from lakeload.llm.learning import SampleBound, random_weights, training_sample
 from lakeload.llm.quality_model import AttentionPass, QualityModel, passage_features
 from lakeload.session import small_frame
-from tests.llm.support import ODD_TEXTS, corpus, kept_clashes, prose, table_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus, kept_clashes, prose, table_rows, with_clashes, words_of
 from tests.support import bag
 
 
@@ -108,6 +108,19 @@ def test_attention_learns_from_document_labels_which_passage_spoils_a_text(spark
     assert AttentionPass(model.weights, [passage_features(text(500, 4).encode())]).attention.argmax() == 4
     clean, spoiled = model.score(corpus(spark, [text(501, None, 12), text(501, 11, 12)])).collect()
     assert clean.score > 0.9 and spoiled.score < 0.3
+    [explained] = model.explain(corpus(spark, [text(501, 11, 12)])).collect()
+    decisive = max(explained.passages, key=lambda passage: passage.attention)
+    assert decisive[:2] == (11 * 64, 12 * 64) and decisive.score < 0.3
+
+
+def test_the_passages_of_a_text_hold_all_its_words_and_add_up_to_its_score(spark):
+    docs = with_clashes(corpus(spark, [*ODD_TEXTS, prose(0, 65), prose(1, 5000)]), "passages")
+    model = QualityModel.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"), steps=5)
+    for row in model.explain(model.score(docs)).collect():
+        starts, ends, attention, scores = map(np.array, zip(*row.passages))
+        assert [0, *ends] == [*starts, len(words_of(row.text))] and kept_clashes(row)
+        assert attention @ np.log(scores / (1 - scores)) == pytest.approx(np.log(row.score / (1 - row.score)), abs=1e-4)
+    assert model.explain(docs.limit(0)).collect() == []
 
 
 def test_quality_of_odd_rows(spark):
@@ -145,6 +158,24 @@ def test_the_network_learns_the_order_of_bytes_and_reads_texts_to_their_end(spar
     assert [row.score for row in found] == pytest.approx([1, 1, 0.75], abs=0.05)
 
 
+def test_spans_show_where_the_language_changes(spark, anagram_model):
+    up, down = anagram_text(0, "up", 20_000).replace("d a", "d \U0001f600 a", 40), anagram_text(1, "down", 100)
+    one_word = f"{anagram_text(2, 'up')} dba {anagram_text(3, 'up')}"
+    mixed, plain = anagram_model.spans(corpus(spark, [f"{up} {down} {up[-400:]}", one_word])).collect()
+    assert [span.lang for span in mixed.lang_spans] == ["up", "down", "up"]
+    assert mixed.lang_spans[1][1:3] == pytest.approx((len(up), len(up) + len(down)), abs=8)
+    assert [span[:3] for span in plain.lang_spans] == [("up", 0, len(one_word))]
+
+
+def test_spans_cover_odd_texts(spark, anagram_model):
+    docs = with_clashes(corpus(spark, [(None, text) for text in [*ODD_TEXTS, "中"] * 2]), "lang_spans")
+    for row in anagram_model.spans(anagram_model.identify(docs)).collect():
+        length = 0 if row.lang_pred == "und" else len(row.text)
+        assert [0, *(span.end for span in row.lang_spans)] == [*(span.start for span in row.lang_spans), length]
+        assert kept_clashes(row) and all(0 <= span.score <= 1 for span in row.lang_spans)
+    assert not any(row.lang_spans for row in anagram_model._replace(languages=[]).spans(docs).collect())
+
+
 def test_a_probability_does_not_depend_on_the_other_texts_of_a_batch(anagram_model, monkeypatch):
     texts = [anagram_text(count, "up", count).encode() for count in (1, 0, 16, 17, 500)]
     alone = np.vstack([pooled_probabilities(anagram_model.weights, [data]) for data in texts])
