@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import column
+from lakeload.session import stored
 
 SAMPLE_ROWS = 1000
 PREVIEW_ROWS = 20
@@ -16,10 +17,10 @@ PREVIEW_ROWS = 20
 def any_rows(frame: DataFrame, count: int = SAMPLE_ROWS) -> DataFrame:
     """Whichever ``count`` rows are found first, fixed so that every later figure describes the same ones.
 
-    Fetching them stops after the first files that have enough, whereas a limit inside a larger plan starts a task
-    on every file of the table.
+    One task streams them to the shared folder and stops after the first files that have enough, whereas a plain limit
+    starts a task on every file of the table. So ``count`` need not fit into any memory.
     """
-    return frame.sparkSession.createDataFrame(frame.limit(count).toArrow(), frame.schema)
+    return stored(frame.coalesce(1).limit(count), "sample")
 
 
 def first_rows(frame: DataFrame, order_by: Sequence[str], count: int = SAMPLE_ROWS) -> DataFrame:

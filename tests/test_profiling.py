@@ -4,6 +4,8 @@ from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lakeload.jobs.profile_report import profile_dataset
@@ -110,6 +112,16 @@ def test_any_rows_are_rows_of_the_table(mixed):
     assert set(sample.toJSON().collect()) < set(mixed.toJSON().collect())
 
 
+def test_any_rows_stay_on_storage_and_later_files_are_not_opened(spark, tmp_path):
+    for name, count in [("large", 50_000), ("broken", 1)]:
+        pq.write_table(pa.table({"id": range(count)}), tmp_path / f"{name}.parquet")
+    table = spark.read.schema("id bigint").parquet(str(tmp_path))
+    # A damaged file, made up for the test. Spark reads the largest files first.
+    (tmp_path / "broken.parquet").write_bytes(b"no Parquet")
+    sample = any_rows(table, 20_000)
+    assert sample.inputFiles() and sample.distinct().count() == 20_000
+
+
 def test_the_quick_profile_stays_within_the_whole_one(spark, data_dir):
     whole = {row["column_name"]: row for row in run_sql(profiles.OVERVIEW_SQL, data_dir).to_pylist()}
     quick = profiles.quick_profile(spark, data_dir).collect()
