@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import operator
+import statistics
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -34,7 +35,7 @@ _ZSTD_LEVEL = 3
 
 # Calibration counts ratios in thousandths, in classes of lengths that lie this factor apart.
 _LENGTH_STEP = 2**0.5
-_RATIO_STEPS = 1000
+_RATIO_DIGITS = 3
 
 # In a calibrated limit, the one before counts as much as this many documents.
 _PRIOR_DOCUMENTS = 20
@@ -42,6 +43,9 @@ _PRIOR_DOCUMENTS = 20
 # However alike the documents of one length are, their band reaches at least from and to these shares of the median.
 _LEAST_BAND = (0.9, 1.35)
 
+# The same for chunks, of which a sound text may have some that are lists or tables.
+_LEAST_CHUNK_BAND = (0.5, 1.35)
+
 
 class Band(NamedTuple):
     """Prose of ``n_bytes`` compresses to a share of its size from ``lowest`` to ``highest``."""
@@ -85,23 +89,38 @@ def _ratio_meter() -> Callable[[bytes], float | None]:
     return lambda data: len(compressor.compress(data)) / len(data) if data else None
 
 
-def _ratios_and_families(texts: list[bytes]) -> list[tuple]:
+def _chunks(data: bytes, chunk_bytes: int) -> Iterator[bytes]:
+    last = len(data) - chunk_bytes
+    starts = [*range(0, last, chunk_bytes), last] if last >= 0 else []
+    return (data[start : start + chunk_bytes] for start in starts)
+
+
+def _family(data: bytes) -> bytes | None:
     """Exact copies, and most near ones, are of one family: they share their shingle of least hash."""
-    ratio = _ratio_meter()
+    return min(map(xxhash.xxh3_64_digest, map(b" ".join, shingles(data.split(), _REPEAT_WINDOW))), default=None)
 
-    def family(data: bytes) -> bytes | None:
-        return min(map(xxhash.xxh3_64_digest, map(b" ".join, shingles(data.split(), _REPEAT_WINDOW))), default=None)
 
-    return [(ratio(data), family(data)) for data in texts]
+def _calibration_measures(text: Column, chunk_bytes: int) -> Column:
+    """A text's ``ratio``, the median ``chunk_ratio`` if it fills a chunk, and its ``family``."""
+
+    def measure(texts: list[bytes]) -> list[tuple]:
+        ratio = _ratio_meter()
 
+        def chunk_ratio(data: bytes) -> float | None:
+            return statistics.median(map(ratio, _chunks(data, chunk_bytes))) if len(data) >= chunk_bytes else None
 
-def _fitted(prior: Band, histogram: Mapping[float, int]) -> Band:
+        return [(ratio(data), chunk_ratio(data), _family(data)) for data in texts]
+
+    return map_texts(text, measure, "struct<ratio: double, chunk_ratio: double, family: binary>")
+
+
+def _fitted(prior: Band, histogram: Mapping[float, int], least_band: tuple[float, float] = _LEAST_BAND) -> Band:
     """Tukey's outer fences around the ratios in ``histogram``, drawn towards the ``prior`` where these are few."""
     if not histogram:
         return prior
     counts = list(histogram.values())
     low, median, high = np.quantile(list(histogram), [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
-    reach, least = 3 * (high - low), median * np.array(_LEAST_BAND)
+    reach, least = 3 * (high - low), median * np.array(least_band)
     fences = min(low - reach, least[0]), max(high + reach, least[1])
     return Band(prior.n_bytes, *np.average([prior[1:], fences], 0, [_PRIOR_DOCUMENTS, sum(counts)]).tolist())
 
@@ -109,13 +128,7 @@ def _fitted(prior: Band, histogram: Mapping[float, int]) -> Band:
 def _measures(text: Column, chunk_bytes: int) -> Column:
     def measure(texts: list[bytes]) -> list[tuple]:
         ratio = _ratio_meter()
-
-        def chunk_ratios(data: bytes) -> list[float]:
-            last = len(data) - chunk_bytes
-            starts = [*range(0, last, chunk_bytes), last] if last >= 0 else []
-            return [ratio(data[start : start + chunk_bytes]) for start in starts]
-
-        return [(*_counts(data), len(data), ratio(data), chunk_ratios(data)) for data in texts]
+        return [(*_counts(data), len(data), ratio(data), [*map(ratio, _chunks(data, chunk_bytes))]) for data in texts]
 
     return map_texts(text, measure, _MEASURES_TYPE)
 
@@ -128,7 +141,7 @@ class QualityRules:
     It also fails if its Zstandard ratio is outside the ``bands``, which are interpolated for its length, or if more
     than ``max_odd_chunk_share`` of its chunks are on one side of the ``chunk_band``, which also gives their size. The
     last chunk ends with the text and overlaps the one before. Documents in scripts that compress differently, such as
-    Cyrillic or Chinese, need rules of their own.
+    Cyrillic or Chinese, need rules that are calibrated on them.
     """
 
     min_words: int = 10
@@ -138,25 +151,30 @@ class QualityRules:
     max_odd_chunk_share: float = 0.25
 
     def calibrated(self, docs: DataFrame) -> QualityRules:
-        """These rules with ``bands`` that are fitted to the ratios of all ``docs``, length by length.
+        """These rules with ``bands`` that are fitted to the ratios of all ``docs``, length by length, and a
+        ``chunk_band`` that is fitted to the median chunk of each.
 
         Copies count once, so that no text sets the standard by being repeated. Texts of fewer than five words, and
         those that are too repetitive already, do not count. Only a histogram of the ratios is fetched.
         """
-        measured = map_texts(F.col("text"), _ratios_and_families, "struct<ratio: double, family: binary>")
+        measured = _calibration_measures(F.col("text"), int(self.chunk_band.n_bytes))
         texts = docs.select(F.octet_length("text").alias("n_bytes"), measured.alias("of")).select("n_bytes", "of.*")
         usable = texts.where(F.col("family").isNotNull() & (F.col("ratio") >= self._limit(F.col("n_bytes"), "lowest")))
         families = usable.groupBy(F.round(F.log(_LENGTH_STEP, "n_bytes")).cast("int").alias("length_class"), "family")
-        ratios = families.agg((F.round(F.min("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio"))
-        histograms: dict[int, dict[float, int]] = defaultdict(dict)
-        for length_class, ratio, count in ratios.groupBy("length_class", "ratio").count().collect():
+        ratios = families.agg(*(F.round(F.min(name), _RATIO_DIGITS).alias(name) for name in ("ratio", "chunk_ratio")))
+        # Chunks are counted under the length class null.
+        votes = ratios.selectExpr("stack(2, length_class, ratio, NULL, chunk_ratio) AS (length_class, ratio)")
+        histograms: dict[int | None, dict[float, int]] = defaultdict(dict)
+        for length_class, ratio, count in votes.dropna(subset="ratio").groupBy(votes.columns).count().collect():
             histograms[length_class][ratio] = count
+        chunk_band = _fitted(self.chunk_band, histograms.pop(None, {}), _LEAST_CHUNK_BAND)
 
         lengths, *sides = zip(*self.bands)
         places = np.log(lengths) / math.log(_LENGTH_STEP)
         classes = range(math.floor(places[0]), max([math.ceil(places[-1]), *histograms]) + 2)
         priors = {at: Band(_LENGTH_STEP**at, *(float(np.interp(at, places, side)) for side in sides)) for at in classes}
-        return replace(self, bands=tuple(_fitted(prior, histograms[at]) for at, prior in priors.items()))
+        bands = tuple(_fitted(prior, histograms[at]) for at, prior in priors.items())
+        return replace(self, bands=bands, chunk_band=chunk_band)
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the figures of its whole ``text`` and the verdict.

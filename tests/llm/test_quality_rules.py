@@ -93,8 +93,19 @@ def test_calibration_narrows_the_bands_to_the_corpus_and_is_not_swayed_by_copies
         assert set(reasons(spark, [*ordinary, prose(0, 30), prose(0, 50_000)], rules)) == {None}
 
 
+def test_calibration_moves_the_chunk_band_to_a_script_that_compresses_less(spark):
+    chance, signs = random.Random(0), [chr(0x4E00 + 7 * at) for at in range(2900)]
+    texts = [" ".join("".join(chance.choices(signs, k=8)) for _ in range(150 + at % 20)) for at in range(300)]
+    rules = QualityRules().calibrated(corpus(spark, texts))
+    assert set(reasons(spark, texts)) == {"incompressible"}
+    assert set(reasons(spark, texts, rules)) == {None}
+    assert reasons(spark, [template(110)], rules) == ["repetitive"]
+
+
 def test_an_empty_corpus_leaves_the_limits_as_they_are(spark):
-    bands = {round(band.n_bytes): band[1:] for band in QualityRules().calibrated(corpus(spark, [])).bands}
+    rules = QualityRules().calibrated(corpus(spark, []))
+    bands = {round(band.n_bytes): band[1:] for band in rules.bands}
+    assert rules.chunk_band == QualityRules().chunk_band
     assert all(bands[band.n_bytes] == pytest.approx(band[1:]) for band in QualityRules().bands)
 
 
