@@ -55,7 +55,7 @@ def _cleaned_rows(docs: DataFrame, size: int) -> DataFrame:
     if size < 1:
         raise ValueError("a window needs at least one line")
     text, affected = F.col("row.text"), F.col("starts").isNotNull()
-    joined = keyed_rows(docs).join(_later_windows(docs, size), "key", "left")
+    joined = look_up(keyed_rows(docs), _later_windows(docs, size), ["key"])
     split = joined.select("row", "starts", once(lines=F.when(affected, F.split(text, "\n"))))
     cut = split.select("*", once(kept=F.when(affected, _uncovered(F.col("lines"), F.col("starts"), size))))
     return cut.select(

@@ -37,7 +37,8 @@ def test_random_texts_lose_the_same_lines_as_by_hand(spark, size):
     assert bag(remove_repeated_lines(docs, size)) == bag(dedup_by_hand(texts, size))
 
 
-def test_a_passage_in_a_third_of_the_documents_is_split_over_tasks(spark, settings):
+@pytest.fixture
+def low_skew_limits(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,6 +48,20 @@ def test_a_passage_in_a_third_of_the_documents_is_split_over_tasks(spark, settin
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
+
+
+@pytest.mark.usefixtures("low_skew_limits")
+def test_a_row_that_is_a_third_of_the_corpus_is_split_over_tasks(spark):
+    ids = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    # Long enough that its copies do not vanish in the compression of the shuffle.
+    hot_text = random.Random(0).randbytes(2000).hex()
+    docs = ids.selectExpr("doc_id", f"if(doc_id = 0, '{hot_text}', repeat(doc_id || '\n', 4)) AS text")
+    kept = without_repeated_lines(docs)
+    assert len(kept.collect()) == 60_000 and "SortMergeJoin(skew=true) LeftOuter" in plan_of(kept)
+
+
+@pytest.mark.usefixtures("low_skew_limits")
+def test_a_passage_in_a_third_of_the_documents_is_split_over_tasks(spark):
     docs = spark.range(0, 60_000, 1, 8).selectExpr("id AS doc_id", "'a\nb\n' || if(id % 3 = 0, 0, id) AS text")
     kept = without_repeated_lines(docs)
     assert len(kept.collect()) == 40_001 and "skew=true" in plan_of(kept)
