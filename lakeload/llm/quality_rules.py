@@ -1,60 +1,28 @@
 """Rules that reject junk without a model: too few words, repeated wording, and unusual compressibility.
 
-Prose compresses to a share of its size that depends mostly on its length. Far below that share a text repeats
-itself, and far above it is noise such as encoded data. Fixed chunks show either where the whole text hides it.
-The limits for each length start from those of ordinary prose, and can be calibrated on the corpus itself.
+Prose compresses to a share of its size that depends mostly on its script and length. Far below that share a text
+repeats itself, and far above it is noise such as encoded data. Fixed chunks show either where the whole text hides it.
+The limits start from those of ordinary prose, and can be calibrated on the corpus itself.
 """
 
 from __future__ import annotations
 
-import math
-import operator
 import statistics
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.compression_bands import LENGTH_STEP, SCRIPTS, Band, Limits, ratio_meter, script_of
 from lakeload.llm.rows import whole_row
 from lakeload.llm.text import map_texts, shingles
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_MEASURES_TYPE = f"struct<{': bigint, '.join(COUNTS)}: bigint, n_bytes: bigint, ratio: double, chunks: array<double>>"
-_SYMBOLS = b"#*$%&|<>"
-_SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-_REPEAT_WINDOW = 5
-_ZSTD_LEVEL = 3
-
-# Calibration counts ratios in thousandths, in classes of lengths that lie this factor apart.
-_LENGTH_STEP = 2**0.5
-_RATIO_DIGITS = 3
-
-# In a calibrated limit, the one before counts as much as this many documents.
-_PRIOR_DOCUMENTS = 20
-
-# However alike the documents of one length are, their band reaches at least from and to these shares of the median.
-_LEAST_BAND = (0.9, 1.35)
-
-# The same for chunks, of which a sound text may have some that are lists or tables.
-_LEAST_CHUNK_BAND = (0.5, 1.35)
-
-
-class Band(NamedTuple):
-    """Prose of ``n_bytes`` compresses to a share of its size from ``lowest`` to ``highest``."""
-
-    n_bytes: float
-    lowest: float
-    highest: float
-
-
 # About half and four thirds of what prose in Latin script reaches. The shortest texts grow by the frame's header.
 PROSE_BANDS = (
     Band(16, 0.70, 1.90),
@@ -66,6 +34,15 @@ PROSE_BANDS = (
     Band(65536, 0.17, 0.54),
 )
 
+_MEASURES_TYPE = f"struct<{': bigint, '.join(COUNTS)}: bigint, ratio: double, band_fault: string>"
+_EXAMPLE_TYPE = "struct<script: string, n_bytes: bigint, ratio: double, chunk_ratio: double, family: binary>"
+_SYMBOLS = b"#*$%&|<>"
+_SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_REPEAT_WINDOW = 5
+
+# Calibration counts ratios in thousandths.
+_RATIO_DIGITS = 3
+
 
 def _repeated_words(words: list[bytes]) -> int:
     windows = list(shingles(words, _REPEAT_WINDOW))
@@ -84,53 +61,43 @@ def _counts(data: bytes) -> tuple[int, ...]:
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words)
 
 
-def _ratio_meter() -> Callable[[bytes], float | None]:
-    compressor = zstandard.ZstdCompressor(_ZSTD_LEVEL, write_content_size=False)
-    return lambda data: len(compressor.compress(data)) / len(data) if data else None
-
-
-def _chunks(data: bytes, chunk_bytes: int) -> Iterator[bytes]:
-    last = len(data) - chunk_bytes
-    starts = [*range(0, last, chunk_bytes), last] if last >= 0 else []
-    return (data[start : start + chunk_bytes] for start in starts)
-
-
 def _family(data: bytes) -> bytes | None:
     """Exact copies, and most near ones, are of one family: they share their shingle of least hash."""
     return min(map(xxhash.xxh3_64_digest, map(b" ".join, shingles(data.split(), _REPEAT_WINDOW))), default=None)
 
 
-def _calibration_measures(text: Column, chunk_bytes: int) -> Column:
-    """A text's ``ratio``, the median ``chunk_ratio`` if it fills a chunk, and its ``family``."""
+def _calibration_example(text: Column, by_script: Mapping[str, Limits]) -> Column:
+    """What a text says about prose of its script and length; null if it has no family or is too repetitive already.
+    The ``chunk_ratio`` is the median of its chunks."""
 
-    def measure(texts: list[bytes]) -> list[tuple]:
-        ratio = _ratio_meter()
+    def examples(texts: list[bytes]) -> list[tuple | None]:
+        ratio_of = ratio_meter()
 
-        def chunk_ratio(data: bytes) -> float | None:
-            return statistics.median(map(ratio, _chunks(data, chunk_bytes))) if len(data) >= chunk_bytes else None
+        def example(data: bytes) -> tuple | None:
+            script, family = script_of(data), _family(data)
+            if family is None or (ratio := ratio_of(data)) < by_script[script].band_at(len(data)).lowest:
+                return None
+            chunk_ratios = [*map(ratio_of, by_script[script].chunks(data))]
+            return script, len(data), ratio, statistics.median(chunk_ratios) if chunk_ratios else None, family
 
-        return [(ratio(data), chunk_ratio(data), _family(data)) for data in texts]
+        return [*map(example, texts)]
 
-    return map_texts(text, measure, "struct<ratio: double, chunk_ratio: double, family: binary>")
+    return map_texts(text, examples, _EXAMPLE_TYPE)
 
 
-def _fitted(prior: Band, histogram: Mapping[float, int], least_band: tuple[float, float] = _LEAST_BAND) -> Band:
-    """Tukey's outer fences around the ratios in ``histogram``, drawn towards the ``prior`` where these are few."""
-    if not histogram:
-        return prior
-    counts = list(histogram.values())
-    low, median, high = np.quantile(list(histogram), [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
-    reach, least = 3 * (high - low), median * np.array(least_band)
-    fences = min(low - reach, least[0]), max(high + reach, least[1])
-    return Band(prior.n_bytes, *np.average([prior[1:], fences], 0, [_PRIOR_DOCUMENTS, sum(counts)]).tolist())
+def _measures(text: Column, by_script: Mapping[str, Limits], max_odd_chunk_share: float) -> Column:
+    def measures(texts: list[bytes]) -> list[tuple]:
+        ratio_of = ratio_meter()
 
+        def compression(data: bytes) -> tuple[float | None, str | None]:
+            if not data:
+                return None, None
+            limits, ratio = by_script[script_of(data)], ratio_of(data)
+            return ratio, limits.fault(len(data), ratio, [*map(ratio_of, limits.chunks(data))], max_odd_chunk_share)
 
-def _measures(text: Column, chunk_bytes: int) -> Column:
-    def measure(texts: list[bytes]) -> list[tuple]:
-        ratio = _ratio_meter()
-        return [(*_counts(data), len(data), ratio(data), [*map(ratio, _chunks(data, chunk_bytes))]) for data in texts]
+        return [(*_counts(data), *compression(data)) for data in texts]
 
-    return map_texts(text, measure, _MEASURES_TYPE)
+    return map_texts(text, measures, _MEASURES_TYPE)
 
 
 @dataclass(frozen=True)
@@ -139,9 +106,9 @@ class QualityRules:
     them in five-word windows that it holds twice.
 
     It also fails if its Zstandard ratio is outside the ``bands``, which are interpolated for its length, or if more
-    than ``max_odd_chunk_share`` of its chunks are on one side of the ``chunk_band``, which also gives their size. The
-    last chunk ends with the text and overlaps the one before. Documents in scripts that compress differently, such as
-    Cyrillic or Chinese, need rules that are calibrated on them.
+    than ``max_odd_chunk_share`` of its chunks are on one side of the ``chunk_band``, which also gives their size.
+    These limits are for Latin script, and their lower side is scaled to alphabets that take several bytes a letter.
+    An entry in ``by_script`` replaces them for one script. A text counts for the script that fills most of it.
     """
 
     min_words: int = 10
@@ -149,32 +116,35 @@ class QualityRules:
     bands: tuple[Band, ...] = PROSE_BANDS
     chunk_band: Band = Band(1024, 0.28, 0.73)
     max_odd_chunk_share: float = 0.25
+    by_script: Mapping[str, Limits] = field(default_factory=dict)
+
+    def limits(self) -> dict[str, Limits]:
+        """The limits that hold for each of the ``SCRIPTS``."""
+        latin = Limits(self.bands, self.chunk_band)
+        return {script.name: latin.lowered(script.density) for script in SCRIPTS} | dict(self.by_script)
 
     def calibrated(self, docs: DataFrame) -> QualityRules:
-        """These rules with ``bands`` that are fitted to the ratios of all ``docs``, length by length, and a
-        ``chunk_band`` that is fitted to the median chunk of each.
+        """These rules with limits for each script in ``docs``, fitted to the ratios of all its texts, length by length,
+        and to the median chunk of each. So a rare script is not held to the standard of the common one.
 
         Copies count once, so that no text sets the standard by being repeated. Texts of fewer than five words, and
         those that are too repetitive already, do not count. Only a histogram of the ratios is fetched.
         """
-        measured = _calibration_measures(F.col("text"), int(self.chunk_band.n_bytes))
-        texts = docs.select(F.octet_length("text").alias("n_bytes"), measured.alias("of")).select("n_bytes", "of.*")
-        usable = texts.where(F.col("family").isNotNull() & (F.col("ratio") >= self._limit(F.col("n_bytes"), "lowest")))
-        families = usable.groupBy(F.round(F.log(_LENGTH_STEP, "n_bytes")).cast("int").alias("length_class"), "family")
+        before = self.limits()
+        examples = docs.select(_calibration_example(F.col("text"), before).alias("of")).dropna().select("of.*")
+        length_class = F.round(F.log(LENGTH_STEP, "n_bytes")).cast("int").alias("length_class")
+        families = examples.groupBy("script", length_class, "family")
         ratios = families.agg(*(F.round(F.min(name), _RATIO_DIGITS).alias(name) for name in ("ratio", "chunk_ratio")))
         # Chunks are counted under the length class null.
-        votes = ratios.selectExpr("stack(2, length_class, ratio, NULL, chunk_ratio) AS (length_class, ratio)")
-        histograms: dict[int | None, dict[float, int]] = defaultdict(dict)
-        for length_class, ratio, count in votes.dropna(subset="ratio").groupBy(votes.columns).count().collect():
-            histograms[length_class][ratio] = count
-        chunk_band = _fitted(self.chunk_band, histograms.pop(None, {}), _LEAST_CHUNK_BAND)
-
-        lengths, *sides = zip(*self.bands)
-        places = np.log(lengths) / math.log(_LENGTH_STEP)
-        classes = range(math.floor(places[0]), max([math.ceil(places[-1]), *histograms]) + 2)
-        priors = {at: Band(_LENGTH_STEP**at, *(float(np.interp(at, places, side)) for side in sides)) for at in classes}
-        bands = tuple(_fitted(prior, histograms[at]) for at, prior in priors.items())
-        return replace(self, bands=bands, chunk_band=chunk_band)
+        votes = ratios.selectExpr("script", "stack(2, length_class, ratio, NULL, chunk_ratio) AS (length_class, ratio)")
+        seen: dict[str, dict[int | None, dict[float, int]]] = defaultdict(lambda: defaultdict(dict))
+        for script, at, ratio, count in votes.dropna(subset="ratio").groupBy(votes.columns).count().collect():
+            seen[script][at][ratio] = count
+        by_script = dict(self.by_script)
+        for script, histograms in seen.items():
+            of_chunks = histograms.pop(None, {})
+            by_script[script] = before[script].fitted(histograms, of_chunks)
+        return replace(self, by_script=by_script)
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with the figures of its whole ``text`` and the verdict.
@@ -193,32 +163,13 @@ class QualityRules:
         return self._measured(docs).where(self._verdict(F.col("measures"))["kept"]).select("row.*")
 
     def _measured(self, docs: DataFrame) -> DataFrame:
-        measures = _measures(F.col("row.text"), int(self.chunk_band.n_bytes))
+        measures = _measures(F.col("row.text"), self.limits(), self.max_odd_chunk_share)
         return docs.select(whole_row(docs)).withColumn("measures", measures)
 
-    def _limit(self, n_bytes: Column, side: str) -> Column:
-        """One side of the bands, linear in the logarithm of the length between them and level beyond them."""
-        limit = F.when(n_bytes <= self.bands[0].n_bytes, getattr(self.bands[0], side))
-        for short, long in pairwise(self.bands):
-            slope = (getattr(long, side) - getattr(short, side)) / math.log(long.n_bytes / short.n_bytes)
-            limit = limit.when(n_bytes <= long.n_bytes, getattr(short, side) + slope * F.log(n_bytes / short.n_bytes))
-        return limit.otherwise(getattr(self.bands[-1], side))
-
-    def _beyond(self, measures: Column, side: str) -> Column:
-        is_beyond = operator.lt if side == "lowest" else operator.gt
-        odd_chunks = F.filter(measures["chunks"], lambda ratio: is_beyond(ratio, getattr(self.chunk_band, side)))
-        too_many = F.size(odd_chunks) > self.max_odd_chunk_share * F.size(measures["chunks"])
-        return is_beyond(measures["ratio"], self._limit(measures["n_bytes"], side)) | too_many
-
     def _verdict(self, measures: Column) -> dict[str, Column]:
         too_short = measures["n_words"] < self.min_words
         repeats_words = 100 * measures["n_repeat_words"] > self.max_repeat_percent * measures["n_words"]
-        reason = (
-            F.when(too_short, "too_short")
-            .when(repeats_words, "repeated_words")
-            .when(self._beyond(measures, "lowest"), "repetitive")
-            .when(self._beyond(measures, "highest"), "incompressible")
-        )
+        reason = F.when(too_short, "too_short").when(repeats_words, "repeated_words").otherwise(measures["band_fault"])
         return {
             **{name: measures[name] for name in COUNTS},
             "base_failed": too_short | repeats_words,

@@ -9,10 +9,14 @@ import pytest
 import zstandard
 
 from lakeload.llm import queries
-from lakeload.llm.quality_rules import COUNTS, Band, QualityRules
+from lakeload.llm.compression_bands import Band, script_of
+from lakeload.llm.quality_rules import COUNTS, QualityRules
 from tests.llm.support import ODD_TEXTS, corpus, kept_clashes, prose, table_rows, with_clashes, words_of
 from tests.support import plan_of
 
+# Where the Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari and Georgian letters start.
+ALPHABETS = "\u03b1\u0430\u0561\u05d0\u0628\u0915\u10d0"
+
 
 def counts_by_hand(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
@@ -34,6 +38,11 @@ def template(count):
     return " ".join(f"navigation-menu-entry-placeholder-{at}" for at in range(count))
 
 
+def respelled(text, first_letter):
+    """The same wording in the alphabet that starts with ``first_letter``."""
+    return text.translate({ord("a") + at: ord(first_letter) + at for at in range(26)})
+
+
 def reasons(spark, texts, rules=QualityRules()):
     return [row.reason for row in rules.assess(corpus(spark, texts)).collect()]
 
@@ -102,10 +111,43 @@ def test_calibration_moves_the_chunk_band_to_a_script_that_compresses_less(spark
     assert reasons(spark, [template(110)], rules) == ["repetitive"]
 
 
+def test_a_text_counts_for_the_script_that_fills_most_of_it():
+    scripts = {
+        "": "latin",
+        "12 + 34 \U0001f600": "latin",
+        "Tiếng Việt rất đẹp": "latin",
+        "the word λόγος is Greek": "latin",
+        "Скачать файл PDF": "cyrillic",
+        "नमस्ते world": "indic",
+        "これは日本語 text": "han",
+        "한국어 text": "hangul",
+    }
+    assert {text: script_of(text.encode()) for text in scripts} == scripts
+
+
+def test_prose_is_not_repetitive_for_having_letters_of_several_bytes(spark):
+    sound = [respelled(prose(0, count), letter) for letter in ALPHABETS for count in (12, 200, 3000, 30_000)]
+    junk = [respelled(template(count), letter) for letter in ALPHABETS for count in (40, 3000)]
+    assert set(reasons(spark, sound)) == {None}
+    assert set(reasons(spark, junk)) == {"repetitive"}
+
+
+def test_each_script_of_a_mixed_corpus_is_held_to_its_own_standard(spark):
+    chance, signs = random.Random(0), [chr(0x4E00 + 7 * at) for at in range(2900)]
+    han = [" ".join("".join(chance.choices(signs, k=8)) for _ in range(200)) for _ in range(80)]
+    others = [respelled(prose(seed, count), letter) for letter, count in (("а", 500), ("क", 350)) for seed in range(80)]
+    texts = [*(prose(seed, 900) for seed in range(900)), *han, *others]
+    rules = QualityRules().calibrated(corpus(spark, texts))
+    assert set(reasons(spark, texts, rules)) == {None}
+    assert reasons(spark, [respelled(prose(0, 500), "α")], rules) == [None]
+    junk = [prose(-1, 600).replace(" ", "$$$$ "), respelled(template(60), "क"), noise(4000)]
+    assert reasons(spark, junk, rules) == ["repetitive", "repetitive", "incompressible"]
+
+
 def test_an_empty_corpus_leaves_the_limits_as_they_are(spark):
     rules = QualityRules().calibrated(corpus(spark, []))
     bands = {round(band.n_bytes): band[1:] for band in rules.bands}
-    assert rules.chunk_band == QualityRules().chunk_band
+    assert rules.chunk_band == QualityRules().chunk_band and rules.limits() == QualityRules().limits()
     assert all(bands[band.n_bytes] == pytest.approx(band[1:]) for band in QualityRules().bands)
 
 
