@@ -1,7 +1,8 @@
 """Packing documents into training sequences of several permitted lengths, with little padding and no needless cuts.
 
-This is best-fit decreasing for bins of variable size and cost (Crainic et al., 2011). The pieces are shuffled into
-shards of a fixed size, which are packed side by side; that loses about one sequence per shard against one big run.
+This is best-fit decreasing for bins of variable size and cost (Crainic et al., 2011), repeated with each length as the
+shortest that may be opened. The pieces are shuffled into shards of a fixed size, which are packed side by side; that
+loses about one sequence per shard against one big run.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from lakeload.session import checkpoint
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
+# The number of an item's bin, the capacity of that bin, and the item's offset in it.
+Place = tuple[int, int, int]
+
 
 def training_costs(lengths: Iterable[int], overhead: int = 64, attention_parity: int = 65536) -> dict[int, float]:
     """The cost of a sequence of each length, in tokens: a fixed ``overhead``, its tokens, and attention, which grows
@@ -27,14 +31,15 @@ def training_costs(lengths: Iterable[int], overhead: int = 64, attention_parity:
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
-def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
-    """For each of the falling ``sizes``, the number of its bin, the capacity of that bin, and its offset in it.
+def best_fit(sizes: Sequence[int], costs: Mapping[int, float], least_opened: int = 0) -> list[Place]:
+    """The place of each of the falling ``sizes``.
 
     An item goes where it leaves the least room, among the open bins of all capacities. If it fits nowhere, it opens
-    the capacity that holds it at the least cost per token. In the end, each bin shrinks to the cheapest that holds
-    its contents.
+    the capacity from ``least_opened`` on that holds it at the least cost per token. In the end, each bin shrinks to
+    the cheapest of all capacities that holds its contents.
     """
-    by_rate = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))
+    opened = (capacity for capacity in costs if capacity >= least_opened)
+    by_rate = sorted(opened, key=lambda capacity: (costs[capacity] / capacity, -capacity))
     by_cost = sorted(costs, key=lambda capacity: (costs[capacity], capacity))
     rooms: list[tuple[int, int]] = []
     loads: list[int] = []
@@ -53,6 +58,19 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(number, capacities[number], offset) for number, offset in places]
 
 
+def cheapest_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[Place]:
+    """The ``best_fit`` whose bins cost least in total, over all values of ``least_opened``; of equals, the lowest.
+
+    The length with the best rate is only cheap when it gets filled. Items just over half as long would each leave the
+    rest of one empty, while several of them fill a longer sequence.
+    """
+
+    def total_cost(places: list[Place]) -> float:
+        return sum({number: costs[capacity] for number, capacity, _ in places}.values())
+
+    return min((best_fit(sizes, costs, least_opened) for least_opened in sorted(costs)), key=total_cost)
+
+
 def _text_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_key")
 
@@ -98,7 +116,7 @@ def pack_sequences(
 
     def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("n_tokens", "descending"), ("slot", "ascending")]).select(carried)
-        numbers, capacities, offsets = zip(*best_fit(shard["n_tokens"].to_pylist(), costs))
+        numbers, capacities, offsets = zip(*cheapest_fit(shard["n_tokens"].to_pylist(), costs))
         first_id = key[0].as_py()
         shard = shard.append_column("sequence_id", pa.array([first_id + number for number in numbers]))
         return shard.append_column("capacity", pa.array(capacities)).append_column("sequence_offset", pa.array(offsets))

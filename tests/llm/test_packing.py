@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from lakeload.llm import queries
-from lakeload.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, best_fit, pack_sequences
+from lakeload.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, best_fit, cheapest_fit, pack_sequences
 from lakeload.llm.text import token_ids
 from tests.llm.support import ODD_TEXTS, corpus, table_rows, with_clashes, words_of
 from tests.support import bag
@@ -58,6 +58,26 @@ def test_bins_open_at_the_best_rate_fill_across_lengths_and_shrink():
     assert best_fit([20, 13, 12, 5, 3], COSTS) == [(0, 32, 0), (1, 16, 0), (0, 32, 20), (2, 8, 0), (1, 16, 13)]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(0, 32)), st.fixed_dictionaries(dict.fromkeys(COSTS, st.integers(1, 50))))
+def test_trying_all_lengths_overfills_no_bin_and_never_costs_more(sizes, costs):
+    def total_cost(places):
+        return sum(costs[capacity] for _, capacity in {place[:2] for place in places})
+
+    sizes.sort(reverse=True)
+    places, loads = cheapest_fit(sizes, costs), defaultdict(int)
+    for size, (number, capacity, offset) in zip(sizes, places, strict=True):
+        assert offset == loads[number] <= capacity - size
+        loads[number] += size
+    assert total_cost(places) <= total_cost(best_fit_by_hand(sizes, costs))
+
+
+@pytest.mark.parametrize(("size", "least_used"), [(700, 0.9), (1100, 0.9), (2600, 0.9), (2100, 0.75)])
+def test_documents_that_fit_the_cheapest_length_badly_share_longer_sequences(spark, size, least_used):
+    found = pack_sequences(corpus(spark, [None] * 500), size=F.lit(size)).collect()
+    assert assert_packed(found, [(doc_id, size) for doc_id in range(500)], SEQUENCE_LENGTHS) > least_used
+
+
 def test_the_sample_is_packed_with_little_padding(spark, sample):
     documents = [(row["doc_id"], len(words_of(row["text"]))) for row in table_rows(sample, "documents")]
     assert assert_packed(queries.packed_sequences(spark, sample).collect(), documents, SEQUENCE_LENGTHS) > 0.99
