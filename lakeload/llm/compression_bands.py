@@ -27,6 +27,15 @@ _LEAST_BAND = (0.9, 1.35)
 # The same for chunks, of which a sound text may have some that are lists or tables.
 _LEAST_CHUNK_BAND = (0.5, 1.35)
 
+# However scattered the ratios are, their band reaches at most from and to these shares of the median.
+_WIDEST_BAND = (0.5, 1.5)
+
+# In symmetric data, Tukey's outer fence lies this many median absolute deviations from the median.
+_FENCE_DEVIATIONS = 7
+
+# Ratios within this factor of a typical one are taken to be of the same kind of text.
+_SAME_KIND = 1.2
+
 
 class Script(NamedTuple):
     """The code points of some ``letters``, most of which take ``width`` bytes in UTF-8. Where several bytes say no more
@@ -82,6 +91,10 @@ def ratio_meter() -> Callable[[bytes], float]:
     return lambda data: len(compressor.compress(data)) / len(data)
 
 
+def _median(values: Sequence[float], counts: Sequence[int]) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
 class Band(NamedTuple):
     """Prose of ``n_bytes`` compresses to a share of its size from ``lowest`` to ``highest``."""
 
@@ -89,15 +102,37 @@ class Band(NamedTuple):
     lowest: float
     highest: float
 
-    def fitted(self, histogram: Histogram, least_band: tuple[float, float]) -> Band:
-        """Tukey's outer fences around the ratios in ``histogram``, drawn towards this band where these are few."""
-        if not histogram:
+    def _prose_in(self, histogram: Histogram, level: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ratios that can be prose, which is expected at ``level`` times ``highest``, and their counts.
+
+        Those above this band count only near what is expected. Those below what is expected count as far as the
+        median follows them down, so a separate cluster stays out however large it is.
+        """
+        ratios, counts = np.array(list(histogram)), np.array(list(histogram.values()))
+        typical = level * self.highest
+        no_noise = ratios <= max(self.highest, _SAME_KIND * typical)
+        ratios, counts = ratios[no_noise], counts[no_noise]
+        if not ratios.size:
+            return ratios, counts
+        typical = min(typical, ratios.max())
+        while True:
+            near = ratios >= typical / _SAME_KIND
+            if (median := _median(ratios[near], counts[near])) >= typical:
+                return ratios[near], counts[near]
+            typical = median
+
+    def fitted(self, histogram: Histogram, least_band: tuple[float, float], level: float) -> Band:
+        """Fences around the ratios of prose in ``histogram``, drawn towards this band where these are few."""
+        ratios, counts = self._prose_in(histogram, level)
+        if not ratios.size:
             return self
-        counts = list(histogram.values())
-        low, median, high = np.quantile(list(histogram), [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
-        reach, least = 3 * (high - low), median * np.array(least_band)
-        fences = min(low - reach, least[0]), max(high + reach, least[1])
-        lowest, highest = np.average([self[1:], fences], 0, [_PRIOR_DOCUMENTS, sum(counts)]).tolist()
+        low, median, high = np.quantile(ratios, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+        deviation = _median(abs(ratios - median), counts)
+        # Ratios trail off downwards, so that side has Tukey's outer fence, from an upper quartile that junk can't lift.
+        below, above = low - 3 * (min(high, median + deviation) - low), median + _FENCE_DEVIATIONS * deviation
+        least, widest = median * np.array([least_band, _WIDEST_BAND])
+        fences = np.clip(below, widest[0], least[0]), np.clip(above, least[1], widest[1])
+        lowest, highest = np.average([self[1:], fences], 0, [_PRIOR_DOCUMENTS, counts.sum()]).tolist()
         return self._replace(lowest=lowest, highest=highest)
 
 
@@ -135,9 +170,23 @@ class Limits(NamedTuple):
         *bands, chunk_band = (band._replace(lowest=density * band.lowest) for band in (*self.bands, self.chunk_band))
         return self._replace(bands=tuple(bands), chunk_band=chunk_band)
 
+    def _level(self, by_length_class: Mapping[int, Histogram]) -> float:
+        """The share of its upper limit that the median text of all lengths reaches. A ratio above 1 counts as 1, since
+        the rest is only the frame's header."""
+        shares = [
+            (min(ratio, 1) / self.band_at(LENGTH_STEP**at).highest, count)
+            for at, histogram in by_length_class.items()
+            for ratio, count in histogram.items()
+        ]
+        return _median(*zip(*shares)) if shares else 0.0
+
     def fitted(self, by_length_class: Mapping[int, Histogram], of_chunks: Histogram) -> Limits:
-        """A band for every class of lengths, fitted to the ratios that were seen in it."""
+        """A band for every class of lengths, fitted to the ratios that were seen in it. All lengths together decide
+        what prose is like, so junk does not set the standard by crowding a few of them."""
         shortest, longest = (math.log(band.n_bytes, LENGTH_STEP) for band in (self.bands[0], self.bands[-1]))
         classes = range(math.floor(shortest), max([math.ceil(longest), *by_length_class]) + 2)
-        bands = (self.band_at(LENGTH_STEP**at).fitted(by_length_class.get(at, {}), _LEAST_BAND) for at in classes)
-        return self._replace(bands=tuple(bands), chunk_band=self.chunk_band.fitted(of_chunks, _LEAST_CHUNK_BAND))
+        level = self._level(by_length_class)
+        bands = tuple(
+            self.band_at(LENGTH_STEP**at).fitted(by_length_class.get(at, {}), _LEAST_BAND, level) for at in classes
+        )
+        return self._replace(bands=bands, chunk_band=self.chunk_band.fitted(of_chunks, _LEAST_CHUNK_BAND, level))

@@ -128,7 +128,8 @@ class QualityRules:
         and to the median chunk of each. So a rare script is not held to the standard of the common one.
 
         Copies count once, so that no text sets the standard by being repeated. Texts of fewer than five words, and
-        those that are too repetitive already, do not count. Only a histogram of the ratios is fetched.
+        those that are too repetitive already, do not count. Nor does junk that compresses far unlike most texts of its
+        script, even at lengths where it outnumbers them. Only a histogram of the ratios is fetched.
         """
         before = self.limits()
         examples = docs.select(_calibration_example(F.col("text"), before).alias("of")).dropna().select("of.*")

@@ -102,6 +102,39 @@ def test_calibration_narrows_the_bands_to_the_corpus_and_is_not_swayed_by_copies
         assert set(reasons(spark, [*ordinary, prose(0, 30), prose(0, 50_000)], rules)) == {None}
 
 
+@pytest.mark.parametrize(
+    "word_counts, noise_bytes",
+    [([750], 3000), ([50, 100, 150, 400, 750], 3000), ([12, 100], 3000), ([130, 200, 750], 520)],
+    ids=["a third of its length", "most of its length", "all of its length", "short"],
+)
+def test_calibration_is_not_swayed_by_a_third_of_distinct_noise(spark, word_counts, noise_bytes):
+    sound = [prose(seed, word_counts[seed % len(word_counts)]) for seed in range(400)]
+    junk = [noise(noise_bytes + at) for at in range(200)]
+    rules = QualityRules().calibrated(corpus(spark, [*sound, *junk]))
+    assert set(reasons(spark, junk, rules)) == {"incompressible"}
+    assert set(reasons(spark, [*sound, prose(-1, 750)], rules)) == {None}
+    partly_noise = f"{prose(0, 3000)}\n{noise(7000)}"
+    assert reasons(spark, [template(110), partly_noise], rules) == ["repetitive", "incompressible"]
+
+
+def test_padded_texts_do_not_set_the_standard_of_a_length_that_they_crowd(spark):
+    sound = [prose(seed, (50, 100, 150, 900)[seed % 4]) for seed in range(800)]
+    padded = [prose(-seed, 600).replace(" ", "$$$$ ") for seed in range(1, 401)]
+    rules = QualityRules().calibrated(corpus(spark, [*sound, *padded]))
+    assert set(reasons(spark, padded, rules)) == {"repetitive"}
+    assert set(reasons(spark, sound, rules)) == {None}
+
+
+def test_scattered_ratios_do_not_widen_a_band_without_bound(spark):
+    scattered = {ratio / 100: 1000 for ratio in range(30, 61)}
+    limits = QualityRules().limits()["latin"].fitted({24: scattered}, scattered)
+    for band in (limits.band_at(4096), limits.chunk_band):
+        assert 0.2 < band.lowest < min(scattered) and max(scattered) < band.highest
+    rules = QualityRules(by_script={"latin": limits})
+    junk = [template(110), noise(3000), f"{prose(0, 3000)}\n{noise(7000)}"]
+    assert reasons(spark, junk, rules) == ["repetitive", "incompressible", "incompressible"]
+
+
 def test_calibration_moves_the_chunk_band_to_a_script_that_compresses_less(spark):
     chance, signs = random.Random(0), [chr(0x4E00 + 7 * at) for at in range(2900)]
     texts = [" ".join("".join(chance.choices(signs, k=8)) for _ in range(150 + at % 20)) for at in range(300)]
