@@ -157,12 +157,17 @@ class Limits(NamedTuple):
         return (data[start : start + size] for start in starts)
 
     def fault(self, n_bytes: int, ratio: float, chunk_ratios: Sequence[float], max_odd_share: float) -> str | None:
-        """On which side a text is out of band, as a whole or in more than ``max_odd_share`` of its chunks."""
-        band, tolerated = self.band_at(n_bytes), max_odd_share * len(chunk_ratios)
-        if ratio < band.lowest or sum(chunk < self.chunk_band.lowest for chunk in chunk_ratios) > tolerated:
+        """On which side a text is out of band as a whole. Failing that, if more than ``max_odd_share`` of its chunks
+        are out of band on the two sides together, the side that has more of them, or the repetitive one of equals."""
+        band = self.band_at(n_bytes)
+        if ratio < band.lowest:
             return "repetitive"
-        if ratio > band.highest or sum(chunk > self.chunk_band.highest for chunk in chunk_ratios) > tolerated:
+        if ratio > band.highest:
             return "incompressible"
+        below = sum(chunk < self.chunk_band.lowest for chunk in chunk_ratios)
+        above = sum(chunk > self.chunk_band.highest for chunk in chunk_ratios)
+        if below + above > max_odd_share * len(chunk_ratios):
+            return "repetitive" if below >= above else "incompressible"
         return None
 
     def lowered(self, density: float) -> Limits:

@@ -106,7 +106,7 @@ class QualityRules:
     them in five-word windows that it holds twice.
 
     It also fails if its Zstandard ratio is outside the ``bands``, which are interpolated for its length, or if more
-    than ``max_odd_chunk_share`` of its chunks are on one side of the ``chunk_band``, which also gives their size.
+    than ``max_odd_chunk_share`` of its chunks are outside the ``chunk_band``, which also gives their size.
     These limits are for Latin script, and their lower side is scaled to alphabets that take several bytes a letter.
     An entry in ``by_script`` replaces them for one script. A text counts for the script that fills most of it.
     """

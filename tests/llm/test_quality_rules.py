@@ -83,6 +83,15 @@ def test_chunks_show_junk_that_cancels_out_in_the_whole(spark):
     assert reasons(spark, [mixed, f"{prose(0, 5000)}\n{noise(1500)}"]) == ["repetitive", None]
 
 
+@pytest.mark.parametrize(
+    "n_repetitive, n_noisy, reason",
+    [(5, 5, "repetitive"), (4, 2, "repetitive"), (2, 4, "incompressible"), (6, 7, "incompressible"), (2, 3, None)],
+)
+def test_odd_chunks_of_both_kinds_share_one_tolerance(spark, n_repetitive, n_noisy, reason):
+    parts = [(template(300), n_repetitive), (noise(8000), n_noisy), (prose(0, 5000), 20 - n_repetitive - n_noisy)]
+    assert reasons(spark, ["".join(text[: 1024 * n_chunks] for text, n_chunks in parts)]) == [reason]
+
+
 def test_limits_are_interpolated_by_length(spark):
     data = prose(0).encode()
     ratio = len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / len(data)
