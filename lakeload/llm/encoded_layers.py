@@ -15,6 +15,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby, product
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -42,9 +43,17 @@ _UTF16 = re.compile(r"\x00(?:[\t-~]\x00){7,}")
 
 # Either base64 alphabet. A run may go on in the next line after a full one, as in mail and key files.
 _BASE64 = re.compile(r"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_LINE_BREAK = re.compile(r"\r?\n")
+_MIN_DIGITS = 19
+_WHITE_SPACE = re.compile(r"\s+", re.ASCII)
+_TOKEN = re.compile(r"\S+", re.ASCII)
 
-# The end of a line after which no base64 run can go on.
+# Lines of any width and indentation that may be one wrapped block: of digits, or of digits that are partly escaped.
+# They may as well be separate values, so they are read both ways.
+_WRAP = r"[ \t]*+[\r\n]\s*+"
+_BASE64_BLOCK = re.compile(rf"(?<![\w+/-])[\w+/-]++(?:{_WRAP}[\w+/-]++)++(?:(?:{_WRAP})?=){{0,2}}", re.ASCII)
+_ESCAPED_BLOCK = re.compile(rf"(?<!\S)\S++(?:{_WRAP}\S++)++", re.ASCII)
+
+# The end of a line that is not full.
 _STRETCH_END = re.compile(r"\n(?<![^ \n]{60}\n)")
 
 # Streams are fed in pieces so short that none inflates to more than a few megabytes.
@@ -158,17 +167,30 @@ def _unicode_value(escape: str) -> str:
     return "\ufffd" if unicodedata.category(character) == "Cs" else character
 
 
-def _unescaped(text: str, encoding: str, pattern: re.Pattern, value_of: Callable[[str], str]) -> Iterator[Decoded]:
-    """Escapes are replaced within their line, since a secret may be escaped only in part. Lines without any are not
-    copied, so deep nesting in one place does not multiply the work on a long text."""
-    match = pattern.search(text)
-    borders = [0, *(found.end() for found in _STRETCH_END.finditer(text)), len(text)] if match else []
+def _blocks(text: str, pattern: re.Pattern) -> list[Span]:
+    return [match.span() for match in pattern.finditer(text) if len(match[0]) > _MIN_DIGITS]
+
+
+def _stretches(text: str, pattern: re.Pattern) -> Iterator[Span]:
+    """The lines that hold a match, and then the wrapped blocks that hold one and reach over several of them."""
+    if not (match := pattern.search(text)):
+        return
+    borders = [0, *(found.end() for found in _STRETCH_END.finditer(text)), len(text)]
     while match:
         at = bisect_right(borders, match.start())
-        source = borders[at - 1], borders[at]
+        yield borders[at - 1], borders[at]
+        match = pattern.search(text, borders[at])
+    for start, end in _blocks(text, _ESCAPED_BLOCK):
+        if borders[bisect_right(borders, start)] < end and pattern.search(text, start, end):
+            yield start, end
+
+
+def _unescaped(text: str, encoding: str, pattern: re.Pattern, value_of: Callable[[str], str]) -> Iterator[Decoded]:
+    """Escapes are replaced within their line or block, since a secret may be escaped only in part. Other lines are not
+    copied, so deep nesting in one place does not multiply the work on a long text."""
+    for source in _stretches(text, pattern):
         plain, edits = _replaced(text, source, pattern, value_of)
         yield Decoded(plain, encoding, source, partial(_before_edits, edits))
-        match = pattern.search(text, borders[at])
 
 
 def _code_units(source: Span, first: int, _: Layer, start: int, end: int) -> Span:
@@ -188,14 +210,36 @@ def _digit_groups(edits: list[Edit], skipped: int, n_digits: int, layer: Layer,
     return _before_edits(edits, layer, skipped + 4 * first, min(n_digits, skipped + 4 * last))
 
 
-def _base64_payloads(text: str) -> Iterator[Decoded]:
+def _base64_readings(text: str, source: Span) -> Iterator[Decoded]:
     """A run may begin with something else, such as a URL's path, so it is read in all four alignments."""
-    for match in _BASE64.finditer(text):
-        run, edits = _replaced(text, match.span(), _LINE_BREAK, lambda _: "")
-        for skipped in range(4):
-            digits = run[skipped:].rstrip("=")
-            plain = _as_text(base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))
-            yield Decoded(plain, "base64", match.span(), partial(_digit_groups, edits, skipped, len(run)))
+    run, edits = _replaced(text, source, _WHITE_SPACE, lambda _: "")
+    for skipped in range(4):
+        digits = run[skipped:].rstrip("=")
+        plain = _as_text(base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))
+        yield Decoded(plain, "base64", source, partial(_digit_groups, edits, skipped, len(run)))
+
+
+def _even_parts(text: str, block: Span) -> Iterator[Span]:
+    """The successive lines of one width in a block, with and without the line before and the line after."""
+    lines = [match.span() for match in _TOKEN.finditer(text, *block)]
+    for _, group in groupby(range(len(lines)), lambda at: lines[at][1] - lines[at][0]):
+        even = list(group)
+        for first, last in product((even[0] - 1, even[0]), (even[-1], even[-1] + 1)):
+            if 0 <= first < last < len(lines) and lines[last][1] - lines[first][0] > _MIN_DIGITS:
+                yield lines[first][0], lines[last][1]
+
+
+def _base64_payloads(text: str, limit: Callable[[], int]) -> Iterator[Decoded]:
+    """Runs and blocks. A block takes in the words next to it, which would hide a bare deflate stream, as that has no
+    mark to be found by. So its parts are tried for one as well."""
+    blocks = _blocks(text, _BASE64_BLOCK)
+    sources = dict.fromkeys([*(match.span() for match in _BASE64.finditer(text)), *blocks])
+    for source in sources:
+        yield from _base64_readings(text, source)
+    for part in dict.fromkeys(part for block in blocks for part in _even_parts(text, block) if part not in sources):
+        reading = next(_base64_readings(text, part))
+        if _bare_deflate(_as_bytes(reading.text), limit()):
+            yield reading
 
 
 def _inflate(stream: Any, data: bytes, start: int, limit: int) -> tuple[bytes, int]:
@@ -214,6 +258,13 @@ def _inflate(stream: Any, data: bytes, start: int, limit: int) -> tuple[bytes, i
     return bytes(content), len(data) if len(content) > limit else end - len(stream.unused_data)
 
 
+def _bare_deflate(data: bytes, limit: int) -> bytes:
+    """What ``data`` holds if a deflate stream without a header fills it."""
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    content, end = _inflate(stream, data, 0, limit)
+    return content if (stream.eof and end == len(data)) or len(content) > limit else b""
+
+
 def _inflated_payloads(layer: Layer, limit: Callable[[], int]) -> Iterator[Decoded]:
     """Streams that announce themselves anywhere in a layer, and a bare deflate stream that fills it."""
     data = _as_bytes(layer.text)
@@ -222,9 +273,7 @@ def _inflated_payloads(layer: Layer, limit: Callable[[], int]) -> Iterator[Decod
         if content:
             source = bisect_left(layer.byte_offsets, match.start()), bisect_left(layer.byte_offsets, end)
             yield Decoded(_as_text(content), "compressed", source)
-    bare = zlib.decompressobj(-zlib.MAX_WBITS)
-    content, end = _inflate(bare, data, 0, limit())
-    if (bare.eof and end == len(data)) or len(content) > limit():
+    if content := _bare_deflate(data, limit()):
         yield Decoded(_as_text(content), "compressed", (0, len(layer.text)))
 
 
@@ -232,7 +281,7 @@ def _decodings(layer: Layer, limit: Callable[[], int]) -> Iterator[Decoded]:
     yield from _unescaped(layer.text, "url", _PERCENT, _percent_value)
     yield from _unescaped(layer.text, "unicode", _UNICODE, _unicode_value)
     yield from _utf16_runs(layer.text)
-    yield from _base64_payloads(layer.text)
+    yield from _base64_payloads(layer.text, limit)
     if layer.outer:
         yield from _inflated_payloads(layer, limit)
 

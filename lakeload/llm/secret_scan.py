@@ -45,6 +45,18 @@ RULES = (
 )
 
 
+def _without_fragments(findings: list[tuple]) -> list[tuple]:
+    """One line of a base64 block may show a part of what the whole block shows. Such a part is left out."""
+    reached, fragments = {}, set()
+    for kind, start, end, encodings in sorted(findings, key=lambda finding: (finding[1], -finding[2])):
+        way = kind, *encodings
+        if "base64" in encodings and end <= reached.get(way, 0):
+            fragments.add((kind, start, end))
+        else:
+            reached[way] = end
+    return [finding for finding in findings if finding[:3] not in fragments]
+
+
 def _findings(text: str, rules: Sequence[Rule], max_decoded_bytes: int) -> list[tuple]:
     kinds = [*(rule.kind for rule in rules), UNOPENED]
     found: dict[tuple[int, int, int], list[str]] = {}
@@ -53,7 +65,8 @@ def _findings(text: str, rules: Sequence[Rule], max_decoded_bytes: int) -> list[
         for rank, span in spans if opened else [*spans, (len(rules), (0, len(layer.text)))]:
             start, end = layer.locate(*span)
             found.setdefault((start, rank, end), layer.encodings)
-    return [(kinds[rank], start, end, encodings) for (start, rank, end), encodings in sorted(found.items())]
+    findings = [(kinds[rank], start, end, encodings) for (start, rank, end), encodings in sorted(found.items())]
+    return _without_fragments(findings)
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_decoded_bytes: int = 64 << 20) -> DataFrame:

@@ -24,6 +24,9 @@ from tests.support import bag, plan_of
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 ASSIGNMENT = "password=made-up-value"
 
+# The width of a wrapped block, and what stands between its lines.
+LAYOUTS = [(76, "\n    "), (64, "\r\n\t"), (76, "\n\n  "), (40, "\n"), (30, " \n"), (16, "\n  "), (5, "\n")]
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escapes": lambda text: "".join(f"\\u{ord(letter):04x}" for letter in text),
@@ -53,6 +56,11 @@ def base_spans(text):
     return [span for *_, span in sorted(found)]
 
 
+def base64_block(data, width, line_break):
+    digits = base64.b64encode(data).decode()
+    return line_break.join(digits[start : start + width] for start in range(0, len(digits), width))
+
+
 def secrets_in(spark, texts, **options):
     return [row.secrets for row in scan_secrets(corpus(spark, texts), **options).collect()]
 
@@ -129,6 +137,36 @@ def test_wrapped_base64_is_joined_across_escapes(spark):
         assert [secret.encodings for secret in secrets] == [["unicode", "base64", "compressed"]]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, lambda data: zlib.compress(data, wbits=-15)])
+def test_a_compressed_block_is_inflated_whole_at_any_width_and_indentation(spark, compress):
+    streams = [compress(f"{prose(seed)} {ACCESS_KEY}".encode()) for seed in range(6)]
+    blocks = [base64_block(stream, *layout) for stream in streams for layout in LAYOUTS]
+    for block, secrets in zip(blocks, secrets_in(spark, [f"payload\n  {block}\nnext: 1" for block in blocks])):
+        assert list(map(tuple, secrets)) == [("access", 10, 10 + len(block), ["base64", "compressed"])]
+
+
+def test_a_secret_across_the_lines_of_a_block_gets_one_whole_span(spark):
+    plain = [f"{'.' * n} {ASSIGNMENT} {ACCESS_KEY} end".encode() for n in range(60)]
+    texts = [f"data: {base64_block(data, *layout)} and more" for data in plain for layout in LAYOUTS]
+    for text, secrets in zip(texts, secrets_in(spark, texts)):
+        for secret, value in zip(secrets, [b"made-up-value", ACCESS_KEY.encode()], strict=True):
+            held = base64.b64decode(text[secret.start : secret.end])
+            assert value in held and len(held) <= len(value) + 4
+
+
+def test_narrow_and_indented_blocks_are_joined_across_escapes(spark):
+    blocks = [base64_block(gzip.compress(f"{prose(0)} {ACCESS_KEY}".encode()), *layout) for layout in LAYOUTS]
+    for secrets in secrets_in(spark, [*map(json.dumps, blocks), *(block.replace("+", "&#43;") for block in blocks)]):
+        assert [secret.encodings for secret in secrets] == [["unicode", "base64", "compressed"]]
+
+
+def test_separate_values_in_successive_lines_are_all_covered(spark):
+    lines = [WRAPPERS["base64"](value) for value in ("password=made-up-value-1", "token: made-up-value-2nd")]
+    [secrets] = secrets_in(spark, ["\n".join(lines)])
+    for start, end in ((12, 32), (41, 65)):
+        assert any(secret.start <= start and end <= secret.end for secret in secrets)
+
+
 def test_a_text_is_not_left_unopened_for_its_length(spark):
     nested = f"%{'25' * 12}41 &{'amp;' * 12}"
     texts = [f"{prose(0, 50_000)}\n{nested}", f"{prose(0, 50_000, per_line=50_000)} %20 &amp;"]
