@@ -37,15 +37,19 @@ def _span_list(secrets: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, counts and a digest of the secrets that stand in the open, and the spans of all, hidden or not."""
+    """Per document, counts and a digest of the secrets that stand in the open, and the spans of all, hidden or not.
+
+    The span of an assignment reaches from its name to the end of its value.
+    """
+    rules = [rule._replace(whole_match=True) for rule in RULES]
     in_the_open = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
 
     def count(kind: str) -> Column:
         return F.size(F.filter(in_the_open, lambda secret: secret["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return scan_secrets(documents(spark, folder).select("doc_id", "text")).select(
+    return scan_secrets(documents(spark, folder).select("doc_id", "text"), rules).select(
         "doc_id",
-        *(count(rule.kind) for rule in RULES),
+        *(count(rule.kind) for rule in rules),
         F.sha2(_span_list(in_the_open), 256).alias("base_sha256"),
         _span_list(F.col("secrets")).alias("spans"),
     )

@@ -22,17 +22,23 @@ FREE_EXPANSION = 16
 
 
 class Rule(NamedTuple):
-    """A secret of some ``kind`` is the ``group`` of a match of ``pattern`` that has at least ``min_length``."""
+    """A secret of some ``kind`` is the ``group`` of a match of ``pattern`` that has at least ``min_length``.
+
+    Its span is that of the group or, with ``whole_match``, of the match, such as a password together with its name.
+    """
 
     kind: str
     pattern: re.Pattern
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The secrets among the leftmost matches that do not overlap."""
-        found = (match.span(self.group) for match in self.pattern.finditer(text))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in self.pattern.finditer(text):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

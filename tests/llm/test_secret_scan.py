@@ -48,7 +48,7 @@ def base_spans(text):
     name = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", name, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, length) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -89,6 +89,15 @@ def test_open_secrets_in_random_fragments(spark, tmp_path):
     assert_open_secrets(spark, str(tmp_path))
 
 
+def test_a_listed_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    texts = [f"é {ASSIGNMENT}", f'Token = "{"0f" * 16}"', "password = made-up", "token%3Dmade-up-1"]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == ["assign:2:24", "assign:0:41,hex:9:41", "", "assign:0:17"]
+    assert [row.n_assign for row in found] == [1, 1, 0, 0]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:2:24").hexdigest()
+
+
 def test_a_secret_is_found_below_any_three_layers_and_located_in_the_original(spark):
     chains = [chain for depth in (1, 2, 3) for chain in product(WRAPPERS, repeat=depth)]
     hidden = [reduce(lambda text, name: WRAPPERS[name](text), chain, ACCESS_KEY) for chain in chains]
