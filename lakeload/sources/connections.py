@@ -9,12 +9,14 @@ from __future__ import annotations
 import pkgutil
 import sqlite3
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -24,6 +26,8 @@ ROWS_PER_STATEMENT = 500
 ROWS_PER_FETCH = 50_000
 SQLITE_LOCK_WAIT_SECONDS = 3600
 
+_STAGING_TABLE = "lakeload_staged_rows"
+
 
 def _connect_to_postgres(url: str) -> Any:
     try:
@@ -39,10 +43,12 @@ def _connect_by_factory(name: str) -> Any:
 
 class Database(NamedTuple):
     """``connect`` opens a DB-API connection and must be picklable. It runs in each task, so it is also the place to
-    fetch short-lived credentials. ``placeholder`` is the client's mark for a bound parameter."""
+    fetch short-lived credentials. ``placeholder`` is the client's mark for a bound parameter. ``single_writer`` is for
+    SQLite, where a transaction that has changed a row keeps all other writers waiting."""
 
     connect: Callable[[], Any]
     placeholder: str = "%s"
+    single_writer: bool = False
 
     @classmethod
     def at(cls, url: str) -> Database:
@@ -55,7 +61,7 @@ class Database(NamedTuple):
             return cls(partial(_connect_to_postgres, url))
         if scheme == "sqlite":
             options = {"timeout": SQLITE_LOCK_WAIT_SECONDS, "isolation_level": "IMMEDIATE"}
-            return cls(partial(sqlite3.connect, location, **options), "?")
+            return cls(partial(sqlite3.connect, location, **options), "?", single_writer=True)
         raise ValueError("a database URL must start with postgresql://, sqlite:// or factory://")
 
     @classmethod
@@ -82,26 +88,53 @@ def transaction(connection: Any) -> Iterator[Any]:
         raise
 
 
-def _statements(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows of ``batches`` in lists that fit one statement."""
-    for batch in batches:
-        rows = list(zip(*(values.to_pylist() for values in batch.columns)))
-        yield from (rows[start : start + ROWS_PER_STATEMENT] for start in range(0, len(rows), ROWS_PER_STATEMENT))
+def _bindable(batch: pa.RecordBatch) -> np.ndarray:
+    """``batch`` as a matrix of Python values. Columns are converted whole: value by value, that takes longer than the
+    database needs to store them."""
+    matrix = np.empty((batch.num_rows, batch.num_columns), object)
+    for at, values in enumerate(batch.columns):
+        # Together with nulls, integers would become floats.
+        known = values.is_valid().to_numpy(zero_copy_only=False) if values.null_count else slice(None)
+        matrix[known, at] = values.drop_null().to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def _per_statement(rows: Sequence) -> Iterator[Sequence]:
+    return (rows[start : start + ROWS_PER_STATEMENT] for start in range(0, len(rows), ROWS_PER_STATEMENT))
 
 
 def write_batches(
     database: Database, before: str, after: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send one task's rows as a bound ``VALUES`` list between the texts ``before`` and ``after``, and yield their
-    number. All are one transaction, so a task that fails leaves nothing. A task without rows does not connect."""
-    statements = _statements(batches)
+    number. All are one transaction, so a task that fails leaves nothing. A task without rows does not connect.
+
+    Where writers must take turns, the rows go to a temporary table of the connection first. All tasks do that side by
+    side, and each needs its turn only for the one statement that applies them.
+    """
+    statements = chain.from_iterable(_per_statement(_bindable(batch)) for batch in batches)
     if (first := next(statements, None)) is None:
         return
-    marks, sent = f"({database.marks(len(first[0]))})", 0
-    with closing(database.connect()) as connection, transaction(connection) as cursor:
+    width = len(first[0])
+
+    def send(cursor: Any, head: str, tail: str) -> int:
+        marks, count = f"({database.marks(width)})", 0
         for rows in chain([first], statements):
-            cursor.execute(f"{before} VALUES {', '.join([marks] * len(rows))} {after}", list(chain.from_iterable(rows)))
-            sent += len(rows)
+            cursor.execute(f"{head} VALUES {', '.join([marks] * len(rows))} {tail}", rows.ravel().tolist())
+            count += len(rows)
+        return count
+
+    with closing(database.connect()) as connection, transaction(connection) as cursor:
+        if database.single_writer:
+            columns = ", ".join(f"value_{at}" for at in range(width))
+            cursor.execute(f"CREATE TEMPORARY TABLE {_STAGING_TABLE} ({columns})")
+            # The transaction that the client would begin by itself takes the lock at once.
+            cursor.execute("BEGIN DEFERRED")
+            sent = send(cursor, f"INSERT INTO {_STAGING_TABLE}", "")
+            # Without a WHERE, SQLite would read a following ON CONFLICT as the start of a join condition.
+            cursor.execute(f"{before} SELECT * FROM {_STAGING_TABLE} WHERE true {after}")
+        else:
+            sent = send(cursor, before, after)
     yield pa.record_batch({"sent": [sent]})
 
 
@@ -119,18 +152,32 @@ def read_ranges(database: Database, schema: pa.Schema, ranges: Iterable[pa.Recor
                 yield _as_batch(rows, schema)
 
 
+def _key_lists(keys: Iterable[pa.RecordBatch]) -> Iterator[list[list]]:
+    """Per statement, the values wanted of each part of the key. A database tries all their combinations, so only
+    keys that agree in everything but their first part share a statement."""
+    for batch in keys:
+        alike = defaultdict(list)
+        for key in zip(*_bindable(batch).T.tolist()):
+            alike[key[1:]].append(key[0])
+        for rest, firsts in alike.items():
+            yield from ([values, *([part] for part in rest)] for values in _per_statement(firsts))
+
+
 def read_matches(
-    database: Database, schema: pa.Schema, select: str, columns: Mapping[str, int], keys: Iterable[pa.RecordBatch]
+    database: Database, schema: pa.Schema, select: str, columns: Sequence[str], keys: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of ``select`` that have one of a task's ``keys``, which are texts. ``columns`` maps the SQL names of
-    their parts to their places in the rows. A task without keys does not connect."""
-    statements = _statements(keys)
+    """The rows of ``select`` that have one of a task's ``keys``, which are texts. ``columns`` are the SQL names of
+    their parts. A task without keys does not connect."""
+    statements, rows = _key_lists(keys), []
     if (first := next(statements, None)) is None:
         return
     with closing(database.connect()) as connection, transaction(connection) as cursor:
-        for wanted in map(set, chain([first], statements)):
-            lists = [sorted(set(values)) for values in zip(*wanted)]
+        for lists in chain([first], statements):
             conditions = (f"{name} IN ({database.marks(len(values))})" for name, values in zip(columns, lists))
             cursor.execute(f"{select} WHERE {' AND '.join(conditions)}", list(chain.from_iterable(lists)))
-            if rows := [row for row in cursor.fetchall() if tuple(str(row[at]) for at in columns.values()) in wanted]:
+            rows += cursor.fetchall()
+            if len(rows) >= ROWS_PER_FETCH:
                 yield _as_batch(rows, schema)
+                rows = []
+    if rows:
+        yield _as_batch(rows, schema)

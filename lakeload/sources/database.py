@@ -93,8 +93,8 @@ class DatabaseTable:
         The executors ask for these very keys when the result is used, so the rest of the table is not read.
         """
         names = [key for key in self.keys if key in keys.columns]
-        places = {_quote(name): self.schema.names.index(name) for name in names}
-        fetch = partial(read_matches, self.database, to_arrow_schema(self.schema), self._select, places)
+        quoted = list(map(_quote, names))
+        fetch = partial(read_matches, self.database, to_arrow_schema(self.schema), self._select, quoted)
         texts = self._dealt(keys, names).select(*(column(name).cast("string") for name in names))
         return texts.mapInArrow(fetch, self.schema)
 

@@ -3,6 +3,7 @@ import subprocess
 import sys
 from contextlib import closing
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from tempfile import mkdtemp
 from unittest.mock import MagicMock
@@ -14,7 +15,7 @@ from pyspark.errors import PythonException
 
 from lakeload.jobs.serving_export import backfill, export_changes, export_date, serving_table
 from lakeload.sources import database as database_module
-from lakeload.sources.connections import Database, write_batches
+from lakeload.sources.connections import ROWS_PER_FETCH, Database, write_batches
 from tests.support import OCT_5, OCT_12, OCT_19, bag, local, scores, served
 
 # An attempt at SQL injection, made up for the test.
@@ -76,6 +77,17 @@ def test_a_writer_that_fails_on_its_last_row_leaves_none(spark, database):
     assert not served(database)
 
 
+def test_a_writer_that_is_still_receiving_rows_keeps_no_other_waiting(database):
+    def batches():
+        yield pa.record_batch({"member": ["a"], "score": [1], "day": [str(OCT_5)]})
+        execute(database, f"PRAGMA busy_timeout = 0; INSERT INTO credit_score_delta VALUES ('other', 2, '{OCT_5}')")
+        assert served(database) == bag([("other", 2, OCT_5)])
+        yield pa.record_batch({"member": ["007"], "score": [3], "day": [str(OCT_5)]})
+
+    list(write_batches(database, "INSERT INTO credit_score_delta", "", batches()))
+    assert served(database) == bag([("a", 1, OCT_5), ("other", 2, OCT_5), ("007", 3, OCT_5)])
+
+
 def test_a_backfill_that_failed_halfway_sends_only_the_rest(spark, lake, database):
     lake.scores_by_path().append(scores(spark, *MANY))
     execute(
@@ -128,6 +140,41 @@ def test_a_look_up_gives_each_wanted_row_once_and_no_other(spark, database):
     assert bag(serving_table(database).read(spark, trade_date=OCT_19)) == bag(rows[2::3])
 
 
+def test_a_look_up_does_not_ask_for_one_member_on_the_dates_of_others(spark, database, tmp_path):
+    log, connect = tmp_path / "fetched", database.connect
+
+    def note(_, row):
+        with log.open("a") as fetched:
+            print(row, file=fetched)
+        return row
+
+    def traced_connect():
+        connection = connect()
+        connection.row_factory = note
+        return connection
+
+    rows = [(f"m{n}", n, OCT_5 + timedelta(days)) for n in range(40) for days in range(40)]
+    serving_table(database).upsert(scores(spark, *rows))
+    table, wanted = serving_table(Database(traced_connect, "?")), rows[::41]
+    assert bag(table.look_up(scores(spark, *wanted))) == bag(wanted)
+    assert len(log.read_text().splitlines()) == len(wanted)
+
+
+def test_a_look_up_of_more_rows_than_one_fetch_gives_each_once(spark, database):
+    rows = [(f"m{n}", n, OCT_5) for n in range(ROWS_PER_FETCH + 700)]
+    table = replace(serving_table(database), max_connections=1)
+    table.upsert(scores(spark, *rows))
+    assert bag(table.look_up(scores(spark, *rows))) == bag(rows)
+
+
+def test_values_beside_nulls_are_bound_exactly_and_as_plain_types():
+    connection = MagicMock()
+    batch = pa.record_batch({"text": ["ü", None], "long": [None, 2**63 - 1], "real": [0.1, None], "full": [1, 2]})
+    list(write_batches(Database(lambda: connection), "", "", [batch]))
+    bound = connection.cursor().execute.call_args.args[1]
+    assert repr(bound) == repr(["ü", None, 0.1, 1, None, 2**63 - 1, None, 2])
+
+
 def test_reading_in_many_ranges_gives_each_row_once_over_ten_connections(spark, database, monkeypatch):
     monkeypatch.setattr(database_module, "MAX_ROWS_PER_RANGE", 25)
     table = serving_table(database)
