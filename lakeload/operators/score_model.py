@@ -35,6 +35,9 @@ _LARGEST_FEATURE = 50.0
 # A variance below this is the rounding error of a constant.
 _LEAST_VARIANCE = 1e-9
 
+# The matrix of products is added to and handed on in bands, so that a task holds it only once.
+_ROWS_PER_BAND = 128
+
 _LINE = ("line_id", *SCORE_KEY, "actual_score")
 
 
@@ -44,16 +47,21 @@ def _features(block: Block) -> np.ndarray:
     return (np.sign(numbers) * np.minimum(np.log1p(np.abs(numbers)), _LARGEST_FEATURE))[block.codes]
 
 
+def _bands(rows: list[int]) -> Iterator[list[int]]:
+    return (rows[start : start + _ROWS_PER_BAND] for start in range(0, len(rows), _ROWS_PER_BAND))
+
+
 def _cross_products(blocks: Iterator[Block]) -> Iterator[dict]:
     """One task's part of the sums of products between the score, a constant 1 and the features, without zero rows."""
     rows: dict[int, np.ndarray] = {}
     for block in blocks:
         terms = np.column_stack([block.rows["actual_score"].to_numpy(), np.ones(len(block.rows)), _features(block)])
         used = np.flatnonzero(terms.any(axis=0))
-        for row, products in zip(used.tolist(), terms[:, used].T @ terms):
-            rows[row] = rows.get(row, 0) + products
-    if rows:
-        yield {"row": list(rows), "products": pa.array(list(rows.values()))}
+        for band in _bands(used.tolist()):
+            for row, products in zip(band, terms[:, band].T @ terms):
+                rows[row] = rows.get(row, 0) + products
+    for band in _bands(list(rows)):
+        yield {"row": band, "products": pa.array([rows.pop(row) for row in band])}
 
 
 def _fit(products: np.ndarray) -> tuple[list[float], float]:

@@ -25,8 +25,9 @@ from lakeload.functions.conversions import PLAIN_NUMBER
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# This keeps a task's matrices at about a hundred megabytes, however long and wide its input.
-FIELDS_PER_BLOCK = 4_000_000
+# The text of a block, give or take one line. As a field takes at least one byte, this keeps a task's matrices at some
+# tens of megabytes, however many, long and wide its lines.
+BYTES_PER_BLOCK = 1 << 20
 
 # The code of a field that the records' file does not have.
 ABSENT = -1
@@ -86,10 +87,11 @@ Summarise = Callable[[Iterator[Block]], Iterable[Mapping[str, Any]]]
 def _blocks(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[Block]:
     for batch in batches:
         numbered = pa.table(batch.select(by)).append_column("row", pa.array(np.arange(len(batch))))
+        sizes = pc.binary_length(batch["line_text"]).to_numpy() + 1
         for group in numbered.group_by(by, use_threads=False).aggregate([("row", "list")])["row_list"]:
-            rows = batch.take(group.values)
-            step = max(1, FIELDS_PER_BLOCK // rows["column_count"][0].as_py())
-            yield from (Block.of(rows.slice(start, step)) for start in range(0, len(rows), step))
+            rows = group.values.to_numpy()
+            starts = 1 + np.flatnonzero(np.diff(sizes[rows].cumsum() // BYTES_PER_BLOCK))
+            yield from (Block.of(batch.take(part)) for part in np.split(rows, starts))
 
 
 def _as_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:

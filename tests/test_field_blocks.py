@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from lakeload.operators.attributes import estimate_attributes, profile_attributes, sketch_attributes
-from lakeload.sources.field_blocks import ABSENT, Block
+from lakeload.operators.score_model import _cross_products
+from lakeload.sources.field_blocks import ABSENT, Block, _blocks
 from tests.support import feed_of
 from tests.test_estimates import has_rank, is_near
 from tests.test_functions import SHORT_RECORDS, split_by_hand
@@ -33,6 +35,31 @@ def test_absent_fields_have_no_number_and_are_not_counted():
     assert counts == {(0, "N/A", 1), (0, "-2", 1), (2, '"1.5"', 2)}
 
 
+@pytest.mark.parametrize("fields", [["1"] * 500, ["1", "x" * 1000]], ids=["many fields", "long field"])
+def test_ten_times_the_lines_are_summed_in_about_the_same_memory(fields):
+    def peak_bytes(count):
+        record = {"line_text": ",".join(fields), "column_count": len(fields), "actual_score": 600}
+        batch = pa.RecordBatch.from_pylist([record] * count)
+        tracemalloc.start()
+        try:
+            first, *_ = _cross_products(_blocks([batch], ["column_count"]))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert first["products"][1].as_py()[:2] == [600 * count, count]
+        return peak
+
+    # The first call also loads modules.
+    _, few, many = map(peak_bytes, (1, 2_500, 25_000))
+    assert many < 1.3 * few
+
+
+def test_each_line_is_in_one_block_even_if_it_is_longer_than_a_block():
+    lines = [f"{n},{'x' * length}" for n, length in enumerate([3 << 20, 0, 5, 1 << 20, 1 << 19, 1 << 19, 0])]
+    blocks = _blocks([pa.record_batch({"line_text": lines, "column_count": [2] * len(lines)})], ["column_count"])
+    assert [",".join(block.spellings.take(codes).to_pylist()) for block in blocks for codes in block.codes] == lines
+
+
 @pytest.fixture(scope="module")
 def numbers():
     """Far more distinct numbers than a sketch holds, in orders that make the blocks unlike each other."""
